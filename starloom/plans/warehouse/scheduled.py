@@ -1,0 +1,107 @@
+"""Entry points for a scheduler. Both may be stopped at any point and simply started again."""
+
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.ordering import calendar
+from starloom.plans.crawl.scrape import RAW_CSV, scrape_to_raw_csv
+from starloom.plans.warehouse.load import OnTable, Warehouse, log_table, row_counts
+from starloom.plans.warehouse.reports import institutions_with_doctors
+from starloom.register.fields import FIELDS
+from starloom.register.records import raw_records
+from starloom.register.star import FACT
+from starloom.session import side_by_side
+from starloom.sources.csv_files import read_csv
+from starloom.sources.tables import RAW_RECORD_SCHEMA, read_table, table_path, write_table
+from starloom.storage import files
+from starloom.storage.batches import BatchStore
+from starloom.storage.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
+
+REPORT = "facilities_with_doctors"
+LOAD_LOG = "load_log"
+LOAD_LOG_SCHEMA = "round_no int, table_name string, row_count bigint"
+LOADS_AT_ONCE = 3
+
+
+def log_stage(name: str) -> None:
+    log.info("finished stage %s", name)
+
+
+def pages_to_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_stage: Callable[[str], None] = log_stage,
+) -> DataFrame:
+    """Extract the captured pages, load them and report the institutions with a doctor.
+
+    Each stage reads what the one before it wrote. A run that stopped goes on from its first
+    unfinished stage, provided that the input is still the same.
+    """
+    folder = output_dir or scratch_folder(spark)
+    inputs = [table_path(data_dir, name) for name in ("crawl_searches", "detail_pages", "field_rules")]
+    run = BatchStore(spark, f"{folder}/refreshes").begin(files.fingerprint(spark, *inputs))
+    warehouse = Warehouse(spark, folder)
+
+    def extract() -> None:
+        scrape_to_raw_csv(spark, data_dir, run.folder)
+
+    def load() -> None:
+        warehouse.load(read_csv(spark, run.path(RAW_CSV), RAW_RECORD_SCHEMA), run.label)
+
+    def report() -> None:
+        tables = warehouse.tables()
+        staffed = institutions_with_doctors(tables[FACT], tables["dim_institutions"])
+        write_table(staffed, folder, REPORT)
+
+    finished = run.written()
+    for name, work in {"extract": extract, "load": load, "report": report}.items():
+        if name not in finished:
+            work()
+            run.mark_written(name)
+            on_stage(name)
+    run.publish()
+    return read_table(spark, folder, REPORT).orderBy("institution_key")
+
+
+def crawl_warehouse(spark: SparkSession, output_dir: str, round_no: int) -> Warehouse:
+    """The warehouse into which the backfill loads one crawl."""
+    return Warehouse(spark, f"{output_dir}/crawl-{round_no}")
+
+
+def scheduled_round_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reload: Sequence[int] = (),
+    on_table: OnTable = log_table,
+) -> DataFrame:
+    """Give every crawl a star of its own; returns the number of rows in each output.
+
+    Crawls that are complete already are left alone, unless ``reload`` names their round_no.
+    """
+    folder = output_dir or scratch_folder(spark)
+    crawls = calendar(read_table(spark, data_dir, "facility_records"), "round_no")
+    records = raw_records(spark, data_dir, ["round_no", *FIELDS])
+
+    def catch_up(round_no: int) -> str:
+        warehouse = crawl_warehouse(spark, folder, round_no)
+        runs = BatchStore(spark, f"{warehouse.folder}/runs")
+        run = runs.begin("backfill")
+        if runs.latest() and not run.written() and round_no not in reload:
+            return runs.latest().path(LOAD_LOG)
+        run.mark_written("started")
+        load_id = files.fingerprint(spark, table_path(data_dir, "facility_records"))
+        warehouse.load(records.where(F.col("round_no") == round_no), load_id, on_table)
+        outputs = {**warehouse.tables(), "doctors_extract": warehouse.doctors_extract()}
+        run.write(LOAD_LOG, row_counts(outputs).selectExpr(f"{round_no} AS round_no", "*"))
+        run.publish()
+        return run.path(LOAD_LOG)
+
+    logs = side_by_side(spark, catch_up, crawls, LOADS_AT_ONCE)
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(*logs)
