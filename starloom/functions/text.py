@@ -13,11 +13,6 @@ _BASE_LETTERS = {
 }
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark must be given it if it holds dots, slashes or spaces."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def folded(text: Column | str) -> Column:
     """Lower case without outer spaces."""
     return F.lower(F.trim(text))

@@ -8,7 +8,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 
 
 @dataclass(frozen=True)

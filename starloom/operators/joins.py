@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted, struct_of
+from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Measured, measure, stage
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
@@ -43,14 +45,15 @@ def lookup(
     """
     if isinstance(table, DataFrame):
         table = measure(table)
-    key = F.struct(*on)
-    keyed_table = table.frame.withColumn("_key", key).drop(*on)
+    key = struct_of(on)
+    values = [quoted(name) for name in table.frame.columns if name not in on]
+    keyed_table = table.frame.select(key.alias("_key"), *values)
     if fits_broadcast(table):
         return rows.withColumn("_key", key).join(F.broadcast(keyed_table), "_key", how).drop("_key")
 
     if skewed and keys_from is None:
         rows = keys_from = stage(rows)
-    salts = _partitions(rows.sparkSession)
+    salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64("_key")
     is_hot = key_hash.isin(hot_key_hashes(keys_from, on) if skewed else [])
     # Salts come from the row's content, so a retried task deals its rows out the same way.
@@ -64,10 +67,6 @@ def lookup(
 
 def hot_key_hashes(frame: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of at most 1,000 keys, among them every key that would overfill a partition."""
-    share = max(0.5 / _partitions(frame.sparkSession), SMALLEST_HOT_SHARE)
-    hashes = frame.select(F.xxhash64(F.struct(*on)).alias("hash"))
+    share = max(0.5 / shuffle_partitions(frame.sparkSession), SMALLEST_HOT_SHARE)
+    hashes = frame.select(F.xxhash64(struct_of(on)).alias("hash"))
     return sorted(hashes.freqItems(["hash"], share).first()[0])
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

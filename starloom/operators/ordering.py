@@ -5,41 +5,73 @@ rows into ranges of even size instead, and pass a small summary from each range
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import struct_of
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import Measured, measure, stage
+from starloom.storage.scratch import Measured, byte_count, stage
 
 
 def newest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key, reduced in every task before shuffling."""
     others = [name for name in frame.columns if name not in key]
-    newest = F.max_by(F.struct(*others), F.struct(*order)).alias("_newest")
+    newest = F.max_by(struct_of(others), struct_of(order)).alias("_newest")
     return frame.groupBy(*key).agg(newest).select(*key, "_newest.*")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Measured:
-    """Number all rows from 1 without gaps, in a bigint column ``name``.
+    """Number all rows from 1 without gaps, in a bigint column. ``order`` must tell them apart."""
+    ranges = _sorted_ranges(frame, order)
+    return _numbered(ranges, _extents(ranges), name)
 
-    ``order`` must tell all rows apart. The sorted ranges are staged before they are counted,
-    because their bounds come from a sample and would differ if they were computed again.
-    """
-    ranges = measure(
+
+def number_each(frames: Sequence[DataFrame], name: str) -> list[Measured]:
+    """`number_rows` for several frames, each in the order of its columns, in one shared sort."""
+    packed = [
+        frame.select(F.lit(place).alias("_frame"), struct_of(frame.columns).alias(f"_row_{place}"))
+        for place, frame in enumerate(frames)
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
+    ranges = _sorted_ranges(together, together.columns)
+    extents = _extents(ranges, "_frame")
+    return [
+        _numbered(
+            ranges.where(f"_frame = {place}").selectExpr(f"_row_{place}.*", "_range", "_id"),
+            [extent for extent in extents if extent["_frame"] == place],
+            name,
+        )
+        for place in range(len(frames))
+    ]
+
+
+def _sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Staged, because the bounds come from a sample and would differ if computed again."""
+    return stage(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
-    extents = ranges.frame.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts = [0] * (max((extent[0] for extent in extents), default=0) + 1)
-    next_number = 1
-    for range_no, first_id, size in sorted(extents):
-        shifts[range_no] = next_number - first_id
-        next_number += size
-    number = F.expr(f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    numbered = ranges.frame.withColumn(name, number).drop("_range", "_id")
-    return Measured(numbered, ranges.rows, ranges.size_in_bytes)
+
+
+def _extents(ranges: DataFrame, *by: str) -> list[Row]:
+    """The first id, rows and bytes of each range: as many rows as there are partitions."""
+    sizes = [F.expr("min(_id) AS first_id"), F.expr("count(*) AS row_count"), byte_count(ranges)]
+    return sorted(ranges.groupBy("_range", *by).agg(*sizes).collect())
+
+
+def _numbered(ranges: DataFrame, extents: Sequence[Row], name: str) -> Measured:
+    """Shift each range's consecutive ids so that they go on where the range before it ends."""
+    shifts = [0] * (extents[-1]["_range"] + 1 if extents else 1)
+    rows = 0
+    for extent in extents:
+        shifts[extent["_range"]] = rows + 1 - extent.first_id
+        rows += extent.row_count
+    number = F.expr(f"_id + get(array({', '.join(f'{shift}L' for shift in shifts)}), _range)")
+    numbered = ranges.withColumn(name, number).drop("_range", "_id")
+    return Measured(numbered, rows, sum(extent.byte_count for extent in extents))
 
 
 def number_within(

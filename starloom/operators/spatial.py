@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.geo import AXES, chord_of_km, distance_km
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import number_rows
+from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Measured, measure
 
 BOXES_PER_BOX = 16
@@ -83,7 +84,8 @@ def nearest(
         inner = f"explode(sequence(_box * {BOXES_PER_BOX}, (_box + 1) * {BOXES_PER_BOX} - 1))"
         return lookup(frontier.selectExpr(*probes.columns, "_bound", f"{inner} AS _box"), level, [*by, "_box"])
 
-    frontier = probes.selectExpr("*", "0L AS _box", "double('Infinity') AS _bound")
+    frontier = probes.repartition(shuffle_partitions(probes.sparkSession), probe_id)
+    frontier = frontier.selectExpr("*", "0L AS _box", "double('Infinity') AS _bound")
     for boxes in reversed(levels[1:]):
         enough = F.expr(f"if(targets >= {count}, {farthest_corner}, NULL)")
         frontier = (

@@ -1,18 +1,18 @@
 """Building a declared star schema: dimensions with gap-free keys, and the fact that uses them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.normalize import MultiValued, parse_sources
-from starloom.operators.ordering import number_rows
-from starloom.session import side_by_side
-from starloom.storage.scratch import Measured, stage
+from starloom.operators.ordering import number_each, number_rows
+from starloom.session import shuffle_partitions, side_by_side
+from starloom.storage.scratch import Measured, measure, stage_wide
 
-_GREATEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
+GREATEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 @dataclass(frozen=True)
@@ -73,34 +73,36 @@ def distinct_members(parsed: DataFrame, schema: StarSchema, dimension: Dimension
     return rows.groupBy(*dimension.columns).agg(*smallest)
 
 
-def number_members(
-    members: DataFrame, dimension: Dimension, after: int = 0, first_by: Sequence[str] = ()
-) -> Measured:
-    """Give distinct members the keys that follow ``after``, ordered by ``first_by`` and columns."""
-    numbered = number_rows(members, [*first_by, *dimension.columns], dimension.key)
-    if after + numbered.rows > _GREATEST_KEY[dimension.key_type]:
-        raise OverflowError(f"{dimension.table} has too many members for {dimension.key_type} keys")
-    key = F.expr(f"CAST({dimension.key} + {after} AS {dimension.key_type}) AS {dimension.key}")
-    return numbered.select(key, *dimension.columns, *dimension.attributes)
+def number_members(members: DataFrame, dimension: Dimension) -> Measured:
+    """One dimension's table, from its distinct members."""
+    return _with_key(number_rows(members, dimension.columns, "_number"), dimension, after=0)
 
 
-def extend_dimension(
-    stored: DataFrame | None, members: DataFrame, dimension: Dimension, first_by: Sequence[str] = ()
-) -> tuple[Measured, Measured]:
-    """Key ``members`` against a stored dimension, without changing any of its keys.
+def number_dimensions(
+    members: Mapping[Dimension, DataFrame],
+    after: Mapping[Dimension, int] | None = None,
+    first_by: Sequence[str] = (),
+) -> dict[str, Measured]:
+    """Several dimensions' tables by name, from their distinct members.
 
-    Returns the new members, which are to be appended, and all of ``members`` with their keys.
+    Keys go on ``after`` the given ones, in the order of ``first_by`` and then of the columns.
     """
-    if stored is None:
-        added = number_members(members, dimension, first_by=first_by)
-        return added, added
-    columns = dimension.columns
-    wanted = measure(members)
-    known = measure(lookup(stored, wanted, columns, "left_semi", skewed=False))
-    unknown = lookup(wanted.frame, known, columns, "left_anti", skewed=False)
-    greatest_key = stored.agg(F.max(dimension.key)).first()[0] or 0
-    added = number_members(unknown, dimension, greatest_key, first_by)
-    return added, known.union(added)
+    in_order = [
+        frame.selectExpr(*dict.fromkeys([*first_by, *dimension.columns, *dimension.attributes]))
+        for dimension, frame in members.items()
+    ]
+    return {
+        dimension.table: _with_key(numbered, dimension, after[dimension] if after else 0)
+        for dimension, numbered in zip(members, number_each(in_order, "_number"))
+    }
+
+
+def _with_key(numbered: Measured, dimension: Dimension, after: int) -> Measured:
+    if after + numbered.rows > GREATEST_KEY[dimension.key_type]:
+        raise OverflowError(f"{dimension.table} has too many members for {dimension.key_type} keys")
+    key = f"CAST(_number + {after} AS {dimension.key_type}) AS {dimension.key}"
+    keyed = numbered.frame.selectExpr(key, *dimension.columns, *dimension.attributes)
+    return replace(numbered, frame=keyed)
 
 
 @dataclass(frozen=True)
@@ -134,20 +136,17 @@ class Star:
         """
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
-        rows = self.keyed_rows().select(*entry, *sources)
+        rows = self.keyed_rows().selectExpr(*entry, *sources)
         if entry and sources:
-            rows = rows.distinct().repartition(self._fan_out_partitions(), *entry)
-        return self._exploded(rows).select(*self.schema.keys, *self.schema.measures).distinct()
+            # The number is given, or Spark would merge partitions by their size before exploding.
+            rows = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), *entry)
+        return self._exploded(rows).selectExpr(*self.schema.keys, *self.schema.measures).distinct()
 
     def tables(self) -> dict[str, DataFrame]:
         """The fact and every dimension, by table name."""
         dimensions = {table: members.frame for table, members in self.members.items()}
         return {self.schema.fact: self.fact(), **dimensions}
 
-    def _fan_out_partitions(self) -> int:
-        """Stated outright, or Spark would merge partitions by their size before exploding."""
-        return int(self.parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def _exploded(self, rows: DataFrame) -> DataFrame:
         for lists in self.schema.lists:
             rows = self._with_keys(lists.explode(rows), lists)
@@ -156,17 +155,43 @@ class Star:
     def _with_keys(self, rows: DataFrame, lists: MultiValued | None) -> DataFrame:
         source = lists.explode(self.parsed) if lists else self.parsed
         for dimension in self.schema.dimensions_of(lists):
-            keys = self.members[dimension.table].select(dimension.key, *dimension.columns)
+            keys = self.members[dimension.table]
+            if dimension.attributes:
+                keys = keys.select(dimension.key, *dimension.columns)
             rows = lookup(rows, keys, dimension.columns, keys_from=source)
         return rows
 
 
 def build_star(rows: DataFrame, schema: StarSchema) -> Star:
-    """Evaluate cleaned ``rows`` once and number the members of all dimensions side by side."""
-    parsed = stage(parse_sources(rows, schema.lists))
+    """Evaluate cleaned ``rows`` once, and number the members of all dimensions in one sort."""
+    return extend_star(rows, schema, stored={})[0]
 
-    def numbered(dimension: Dimension) -> tuple[str, Measured]:
-        members = distinct_members(parsed, schema, dimension)
-        return dimension.table, number_members(members, dimension)
 
-    return Star(schema, parsed, dict(side_by_side(rows.sparkSession, numbered, schema.dimensions)))
+def extend_star(
+    rows: DataFrame,
+    schema: StarSchema,
+    stored: Mapping[str, DataFrame],
+    first_by: Sequence[str] = (),
+) -> tuple[Star, dict[str, Measured]]:
+    """Key cleaned ``rows`` against ``stored`` dimensions (all, or none yet), changing no key.
+
+    Returns the star of these rows, and the new members that each dimension must be given. Stored
+    dimensions are only scanned: what is sorted and staged grows with the rows alone.
+    """
+    parsed = stage_wide(parse_sources(rows, schema.lists))
+    members = {each: distinct_members(parsed, schema, each) for each in schema.dimensions}
+    if not stored:
+        added = number_dimensions(members, first_by=first_by)
+        return Star(schema, parsed, added), added
+
+    known, unknown, greatest_keys = {}, {}, {}
+
+    def sort_out(dimension: Dimension) -> None:
+        table, columns, wanted = dimension.table, dimension.columns, measure(members[dimension])
+        known[table] = measure(lookup(stored[table], wanted, columns, "left_semi", skewed=False))
+        unknown[dimension] = lookup(wanted.frame, known[table], columns, "left_anti", skewed=False)
+        greatest_keys[dimension] = stored[table].agg(F.max(dimension.key)).first()[0] or 0
+
+    side_by_side(rows.sparkSession, sort_out, schema.dimensions)
+    added = number_dimensions(unknown, greatest_keys, first_by)
+    return Star(schema, parsed, {table: known[table].union(added[table]) for table in added}), added

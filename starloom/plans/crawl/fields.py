@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.markup import Selector
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 from starloom.operators.extraction import Items, Text, extract_field_rows, extract_fields
 from starloom.plans.crawl.rules import read_captures, read_field_rules
 from starloom.sources.tables import read_table, use_all_cores

@@ -3,60 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import struct_of
 from starloom.operators.ordering import calendar
 from starloom.register.fields import DOCTORS, FIELDS
 from starloom.register.records import RECENCY, cleaned
 from starloom.sources.tables import read_table
 from starloom.storage.batches import BatchStore
-from starloom.storage.scratch import scratch_folder
+from starloom.storage.scratch import scratch_folder, stage
 
 CRAWLS_UNTIL_DELISTED = 2
-DETAILS = [*RECENCY, *(name for name in FIELDS if name != "facility_code")]
+DETAILS = (*RECENCY, *(name for name in FIELDS if name != "facility_code"))
+BEGINNING = "0001-01-01"
+
+
+def monthly_batches(records: DataFrame) -> DataFrame:
+    """Reduce raw records to one row per month of landing and code, in the master list's form.
+
+    ``record`` holds the newest record, cleaned. ``sightings_by_month`` counts records under their
+    month, so that merging a month again replaces its count and doesn't add to it.
+    """
+    key = ["month", "facility_code"]
+    month = F.expr("string(trunc(date(landed_at), 'month')) AS month")
+    coded = cleaned(
+        records.select(month, "facility_code", "round_no", *RECENCY, struct_of(DETAILS).alias("raw"))
+    ).where("facility_code IS NOT NULL")
+    newest = coded.groupBy(*key).agg(F.max_by("raw", struct_of(RECENCY)).alias("raw"))
+    newest = cleaned(newest.select(*key, "raw.*")).select(*key, struct_of(DETAILS).alias("record"))
+    seen = coded.groupBy(*key).agg(
+        F.expr("min(scraped_at) AS first_seen_at"),
+        F.expr("max(round_no) AS last_round_no"),
+        F.expr("map(month, count(DISTINCT record_id)) AS sightings_by_month"),
+    )
+    return newest.join(seen, key)
 
 
 class MasterList:
-    """One row per facility code with all 56 cleaned fields, stored in ``folder``.
+    """One row per facility code with its newest record's 56 cleaned fields, stored in ``folder``.
 
-    A ledger of the record ids merged so far makes batches free to repeat, overlap or come in any
-    order. A batch becomes visible as a whole, so a stop leaves the previous list readable.
+    Batches may repeat and come in any order. Each becomes visible as a whole, so a stop leaves
+    the previous list readable.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.batches = BatchStore(spark, folder)
+        self._versions = BatchStore(spark, folder)
 
     def read(self) -> DataFrame | None:
-        latest = self.batches.latest()
+        latest = self._versions.latest()
         return latest.read("master") if latest else None
 
-    def merge(self, records: DataFrame, label: str) -> None:
-        """Insert the new codes among raw ``records`` and update the known ones."""
-        batch = self.batches.begin(label)
-        records = cleaned(records).where("facility_code IS NOT NULL")
-        sightings = records.select("record_id", "facility_code").distinct()
-        ledger = self.batches.accumulated("sightings")
-        if ledger is not None:
-            sightings = sightings.join(ledger.select("record_id"), "record_id", "left_anti")
-        batch.write("sightings", sightings)
-
-        details = f"struct({', '.join(DETAILS)}) AS details"
-        rows = records.selectExpr(
-            "facility_code", details, "scraped_at AS first_seen_at", "round_no AS last_round_no"
-        ).unionByName(
-            batch.read("sightings").selectExpr("facility_code", "1L AS sightings"),
-            allowMissingColumns=True,
-        )
-        known = self.read()
+    def merged_months(self) -> list[str]:
+        return [version.label for version in self._versions.published()]
+
+    def merge(self, batches: DataFrame, month: str) -> None:
+        """Insert the new codes of one of the `monthly_batches`, and update the known ones."""
+        merged, known = batches.where(F.col("month") == month).drop("month"), self.read()
         if known is not None:
-            rows = rows.unionByName(known.selectExpr("*", details).drop(*DETAILS))
-        recency = F.when(F.col("details").isNotNull(), F.struct(*[f"details.{n}" for n in RECENCY]))
-        merged = rows.groupBy("facility_code").agg(
-            F.max_by("details", recency).alias("details"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_round_no").alias("last_round_no"),
-            F.sum("sightings").alias("sightings"),
-        )
-        batch.write("master", merged.select("*", "details.*").drop("details"))
-        batch.publish()
+            old, new = (f"({side}.record.scraped_at, {side}.record.record_id)" for side in ("old", "new"))
+            merged = known.alias("old").join(merged.alias("new"), "facility_code", "full").selectExpr(
+                "facility_code",
+                f"if({new} > {old}, new.record, old.record) AS record",
+                "least(old.first_seen_at, new.first_seen_at) AS first_seen_at",
+                "greatest(old.last_round_no, new.last_round_no) AS last_round_no",
+                "map_zip_with(nvl(old.sightings_by_month, map()), nvl(new.sightings_by_month, map()),"
+                " (month, before, now) -> greatest(before, now)) AS sightings_by_month",
+            )
+        version = self._versions.begin(month)
+        version.write("master", merged)
+        version.publish()
 
 
 def master_list_upsert(
@@ -69,26 +82,17 @@ def master_list_upsert(
     """
     master = MasterList(spark, f"{output_dir or scratch_folder(spark)}/master_list")
     records = read_table(spark, data_dir, "facility_records")
-    last_merged = max((batch.label for batch in master.batches.published()), default="")
-    for month in calendar(records, F.trunc(F.col("landed_at").cast("date"), "month")):
-        if str(month) >= last_merged:
-            start = f"TIMESTAMP_NTZ '{month}'"
-            landed = f"landed_at >= {start} AND landed_at < {start} + INTERVAL 1 MONTH"
-            master.merge(records.where(landed), str(month))
-    if master.batches.latest() is None:
-        master.merge(records, "0")
-
-    newest_crawl = F.lit(records.agg(F.max("round_no")).first()[0])
-    return master.read().select(
+    since = max(master.merged_months(), default=BEGINNING)
+    batches = stage(monthly_batches(records.where(f"landed_at >= TIMESTAMP_NTZ '{since}'")))
+    for month in calendar(batches, "month") or [since]:
+        master.merge(batches, month)
+
+    newest_crawl = records.agg(F.max("round_no")).first()[0] or 0
+    shown = ("record_id", "scraped_at", "facility_name", "state", "lga", "operation_status", DOCTORS)
+    return master.read().selectExpr(
         "facility_code",
-        "record_id",
-        "scraped_at",
-        "facility_name",
-        "state",
-        "lga",
-        "operation_status",
-        DOCTORS,
+        *[f"record.{name}" for name in shown],
         "first_seen_at",
-        "sightings",
-        (newest_crawl - F.col("last_round_no") >= CRAWLS_UNTIL_DELISTED).alias("is_delisted"),
+        "aggregate(map_values(sightings_by_month), 0L, (total, count) -> total + count) AS sightings",
+        f"{newest_crawl}L - last_round_no >= {CRAWLS_UNTIL_DELISTED} AS is_delisted",
     )

@@ -4,12 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.star import Dimension, Star, distinct_members, extend_dimension
+from starloom.operators.star import extend_star
 from starloom.register.records import cleaned, raw_records
 from starloom.register.star import LISTING_DIMENSIONS, REGISTER_STAR
 from starloom.session import side_by_side
 from starloom.storage.batches import BatchStore
-from starloom.storage.scratch import Measured, scratch_folder, stage
+from starloom.storage.scratch import scratch_folder
 
 # Each member is stored with the first crawl that showed it.
 GROWING_STAR = replace(
@@ -27,19 +27,12 @@ def append_members(records: DataFrame, store: BatchStore) -> DataFrame:
     crawls in one call therefore gives the very keys that a call per crawl would. All dimensions
     are published together, so a stop gives out no key.
     """
-    records = stage(records)
+    stored = store.all_accumulated([dimension.table for dimension in GROWING_STAR.dimensions])
+    star, added = extend_star(records, GROWING_STAR, stored, first_by=["round_no"])
     batch = store.begin("members")
-
-    def extend(dimension: Dimension) -> tuple[str, Measured]:
-        members = distinct_members(records, GROWING_STAR, dimension)
-        stored = store.accumulated(dimension.table)
-        added, keyed = extend_dimension(stored, members, dimension, first_by=["round_no"])
-        batch.write(dimension.table, added.frame)
-        return dimension.table, keyed
-
-    members = dict(side_by_side(store.spark, extend, GROWING_STAR.dimensions))
+    side_by_side(store.spark, lambda table: batch.write(table, added[table].frame), added)
     batch.publish()
-    return Star(GROWING_STAR, records, members).keyed_rows()
+    return star.keyed_rows()
 
 
 def stable_dimension_keys(

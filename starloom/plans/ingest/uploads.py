@@ -8,6 +8,7 @@ from starloom.functions.csv_text import has_fields, split_fields, split_records
 from starloom.operators.cleaning import clean
 from starloom.plans.crawl.rules import read_field_rules
 from starloom.plans.ingest.records import (
+    RECORD_ID,
     bad_records,
     good_records,
     is_good,
@@ -55,7 +56,7 @@ def csv_typed_ingest(
     """
     records = read_upload_records(spark, data_dir, latest_only=True)
     write_table(bad_records(records), output_dir, "bad_records")
-    typed = clean(good_records(records, ["file_id", "record_no"]), TYPING_RULES)
+    typed = clean(good_records(records, RECORD_ID), TYPING_RULES)
     return write_table(typed, output_dir, "staged_records")
 
 

@@ -76,8 +76,9 @@ def learn_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
     training = examples.where("NOT held_out").withColumn("label", F.expr("double(is_same)"))
     match_rate = training.agg(F.avg("label")).first()[0]
     if match_rate in (None, 0, 1):
-        scored = examples.withColumn("match_score", F.lit(0.5 if match_rate is None else match_rate))
+        score = F.lit(0.5 if match_rate is None else match_rate)
     else:
         model = LogisticRegression(regParam=0.005, maxIter=20, tol=1e-4).fit(training)
-        scored = model.transform(examples).withColumn("match_score", vector_to_array("probability")[1])
-    return scored.select(*pair, "is_same", "held_out", "match_score")
+        terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+        score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
+    return examples.select(*pair, "is_same", "held_out", score.alias("match_score"))

@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, and records of 56 fields easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes seconds on wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +34,10 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

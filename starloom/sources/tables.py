@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,7 +70,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def use_all_cores(frame: DataFrame, data_dir: str, name: str) -> DataFrame:
+def use_all_cores(
+    frame: DataFrame, data_dir: str, name: str, by: Sequence[str] = ("_metadata.row_index",)
+) -> DataFrame:
     """Deal out rows from a table that is too small to give every core a part of its scan.
 
     Call it ahead of costly work per row. Rows from a large table are not shuffled.
@@ -78,7 +81,7 @@ def use_all_cores(frame: DataFrame, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if files.size_in_bytes(spark, table_path(data_dir, name)) >= cores * _BYTES_PER_SCAN_TASK:
         return frame
-    return frame.repartition(cores)
+    return frame.withColumn("_lot", F.hash(*by)).repartition(cores, "_lot").drop("_lot")
 
 
 def read_stream(

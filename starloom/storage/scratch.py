@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 from starloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORTH_A_TABLE_BYTES = 1024**3
 
 
 @dataclass(frozen=True)
@@ -68,31 +69,38 @@ def stage_as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_wide(frame: DataFrame) -> DataFrame:
+    """Stage rows of which each reader needs only some columns: as Parquet, unless they are few."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stage_as_table(frame) if int(str(estimate)) > WORTH_A_TABLE_BYTES else stage(frame)
+
+
 def measure(frame: DataFrame, as_table: bool = False) -> Measured:
     """Stage ``frame``, counting its rows and bytes in the same pass.
 
     Loops that join their own results should stage them ``as_table``. A checkpoint inherits the
     size estimate of its plan, which such a loop would multiply without bound.
     """
-    widths = [_width(quoted(field.name), field.dataType) for field in frame.schema]
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.expr("count(*) AS row_count"),
-        F.expr(f"coalesce(sum(8L + {' + '.join(widths)}), 0) AS byte_count"),
-    )
+    observed = frame.observe(observation, F.expr("count(*) AS row_count"), byte_count(frame))
     staged = stage_as_table(observed) if as_table else stage(observed)
     totals = observation.get
     return Measured(staged, totals["row_count"], totals["byte_count"])
 
 
+def byte_count(frame: DataFrame) -> Column:
+    """An aggregate of the memory that the frame's rows take up."""
+    widths = [_width(quoted(field.name), field.dataType) for field in frame.schema]
+    return F.expr(f"coalesce(sum(8L + {' + '.join(widths)}), 0) AS byte_count")
+
+
 def _width(value: str, data_type: DataType) -> str:
     """SQL for the bytes that ``value`` takes up in a row."""
     if isinstance(data_type, (StringType, BinaryType)):
         return f"coalesce(octet_length({value}) + 16L, 8L)"
     if isinstance(data_type, StructType):
         parts = [_width(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type]
-        return " + ".join(["16L", *parts])
+        return f"if({value} IS NULL, 8L, {' + '.join(['16L', *parts])})"
     if isinstance(data_type, ArrayType):
         item = _width("item", data_type.elementType)
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 from starloom.functions.times import period_no, seconds_between
 from starloom.operators.copies import once_each
 from starloom.operators.extraction import Items, Text, extract_fields

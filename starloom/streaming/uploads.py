@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.normalize import parse_sources
-from starloom.operators.star import Dimension, Star, distinct_members, extend_dimension
-from starloom.plans.ingest.records import bad_records, good_records, upload_records
+from starloom.operators.star import extend_star
+from starloom.plans.ingest.records import RECORD_ID, bad_records, good_records, upload_records
 from starloom.register.records import cleaned
 from starloom.register.star import (
     FACT,
@@ -14,9 +13,8 @@ from starloom.register.star import (
     declared_types,
     with_attributes,
 )
-from starloom.session import side_by_side
 from starloom.sources.tables import read_stream, use_all_cores
-from starloom.storage.scratch import Measured, scratch_folder, stage
+from starloom.storage.scratch import scratch_folder
 from starloom.streaming.runner import LiveTable, LiveTables
 
 STAR_TABLES = {
@@ -41,21 +39,14 @@ def live_star(spark: SparkSession, output_dir: str) -> LiveTables:
 
 def star_additions(live: LiveTables, records: DataFrame) -> dict[LiveTable, DataFrame]:
     """The members and fact rows in CSV ``records`` that the stored star doesn't have yet."""
-    parsed = stage(parse_sources(cleaned(good_records(records)), REGISTER_STAR.lists))
-
-    def extend(dimension: Dimension) -> tuple[Measured, Measured]:
-        members = distinct_members(parsed, REGISTER_STAR, dimension)
-        return extend_dimension(live.batches.accumulated(dimension.table), members, dimension)
-
-    additions, keyed = {BAD_RECORDS: bad_records(records)}, {}
-    extended = side_by_side(live.spark, extend, REGISTER_STAR.dimensions)
-    for dimension, (added, members) in zip(REGISTER_STAR.dimensions, extended):
-        additions[STAR_TABLES[dimension.table]] = added.frame
-        keyed[dimension.table] = members
-
-    fact = Star(REGISTER_STAR, parsed, keyed).fact()
-    stored = live.read(STAR_TABLES[FACT], only=keyed[INSTITUTIONS.table].select(INSTITUTIONS.key))
-    return {**additions, STAR_TABLES[FACT]: fact.subtract(stored.select(*fact.columns))}
+    dimensions = live.batches.all_accumulated([each.table for each in REGISTER_STAR.dimensions])
+    star, added = extend_star(cleaned(good_records(records)), REGISTER_STAR, dimensions)
+    fact = star.fact()
+    if dimensions:
+        institutions = star.members[INSTITUTIONS.table].select(INSTITUTIONS.key)
+        fact = fact.subtract(live.read(STAR_TABLES[FACT], only=institutions).select(*fact.columns))
+    members = {STAR_TABLES[table]: new.frame for table, new in added.items()}
+    return {**members, STAR_TABLES[FACT]: fact, BAD_RECORDS: bad_records(records)}
 
 
 def stream_csv_to_star(
@@ -67,7 +58,7 @@ def stream_csv_to_star(
     """Merge arriving uploads into the stored star; returns how much of it each facility takes up."""
     live = live_star(spark, output_dir or scratch_folder(spark))
     uploads = read_stream(spark, data_dir, "csv_files", files_per_batch)
-    records = use_all_cores(upload_records(uploads), data_dir, "csv_files")
+    records = use_all_cores(upload_records(uploads), data_dir, "csv_files", RECORD_ID)
     live.follow(records, lambda arrived: star_additions(live, arrived))
 
     # The fact is listed first, so the dimensions that are read after it hold all its members.
