@@ -1,6 +1,6 @@
-"""Referring to columns by names that may hold dots, slashes or spaces."""
+"""Expressions over columns by name, where names may hold dots, slashes or spaces."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,18 @@ def quoted(name: str) -> str:
 def struct_of(names: Iterable[str]) -> Column:
     """The columns as one value. Structs compare field by field, with nulls equal and first."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
+def content_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns that also tells which of them holds a value.
+
+    Spark's hash passes over nulls, and would give ('a', null) the same hash as (null, 'a').
+    """
+    parts = [f"{name}, {name} IS NULL" for name in map(quoted, names)]
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def number_map(entries: Mapping[int, int], value_type: str = "bigint") -> Column:
+    """A literal map between whole numbers, to look up in without a join."""
+    listed = ", ".join(f"{key}, {value}" for key, value in entries.items())
+    return F.expr(f"CAST(map({listed}) AS map<int, {value_type}>)")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from html import unescape
 
 # The HTML elements that never have content or an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -32,6 +32,11 @@ def parse_attributes(source: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(values)) for name, *values in found}
 
 
+def _closes_itself(source: str) -> bool:
+    """Whether a tag's last slash ends the element, and not a value as in <a href=/about/>."""
+    return all(found.end() < len(source) for found in _ATTRIBUTE.finditer(source))
+
+
 @dataclass(frozen=True)
 class Selector:
     """The first element with a tag and, where given, an exact id and a class among its classes."""
@@ -79,7 +84,7 @@ class Page:
                 opened[-1].children.append(element)
                 if "id" in element.attributes:
                     self._first_with_id.setdefault((tag, element.attributes["id"]), element)
-                if tag in VOID_TAGS or source.endswith("/"):
+                if tag in VOID_TAGS or (source.endswith("/") and _closes_itself(source)):
                     element.end = place
                 else:
                     opened.append(element)
@@ -96,7 +101,8 @@ class Page:
             return self._first_with_id.get((tag, selector.id))
         for element in self._root.descendants_tagged(tag):
             has_id = selector.id in (None, element.attributes.get("id"))
-            if has_id and selector.css_class in (None, *element.attributes.get("class", "").split()):
+            has_class = selector.css_class in (None, *element.attributes.get("class", "").split())
+            if has_id and has_class:
                 return element
         return None
 

@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starloom.functions.lists import parse_list
 
@@ -30,13 +31,28 @@ class MultiValued:
 
     def explode(self, parsed: DataFrame) -> DataFrame:
         """Replace the parsed sources by a row per item. Empty lists and items give a null item."""
-        lists = self.sources[0]
-        if self.tag:
-            by_label = F.map_from_arrays(F.lit(list(self.labels)), F.array(*self.sources))
-            lists = "_items"
-            parsed = parsed.select("*", F.explode(by_label).alias(self.tag, lists))
-        rows = parsed.withColumn("_item", F.explode_outer(lists)).drop(lists, *self.sources)
-        return rows.withColumn(self.item, F.expr("nullif(_item, '')")).drop("_item")
+        return self._row_per_item(self._row_per_source(parsed))
+
+    def vocabulary(self, frame: DataFrame) -> DataFrame:
+        """The rows that `explode` would give, without regard to how often each occurs.
+
+        Lists repeat far more than rows do, so only the different ones are taken apart. The sources
+        may be parsed or still text.
+        """
+        lists = self._row_per_source(frame).distinct()
+        if isinstance(lists.schema["_list"].dataType, StringType):
+            lists = lists.withColumn("_list", _parsed_column("_list", self.parse))
+        return self._row_per_item(lists)
+
+    def _row_per_source(self, frame: DataFrame) -> DataFrame:
+        if not self.tag:
+            return frame.withColumnRenamed(self.sources[0], "_list")
+        by_label = F.map_from_arrays(F.lit(list(self.labels)), F.array(*self.sources))
+        return frame.select("*", F.explode(by_label).alias(self.tag, "_list")).drop(*self.sources)
+
+    def _row_per_item(self, lists: DataFrame) -> DataFrame:
+        rows = lists.withColumn("_item", F.explode_outer("_list"))
+        return rows.withColumn(self.item, F.expr("nullif(_item, '')")).drop("_list", "_item")
 
 
 def parse_sources(frame: DataFrame, lists: Sequence[MultiValued]) -> DataFrame:

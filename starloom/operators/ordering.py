@@ -112,9 +112,8 @@ def with_previous(
         .where("NOT is_end")
         .select("_range", "_edge_key", "_carried")
     )
-    earlier = (
-        Window.partitionBy("_range", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    within_range = Window.partitionBy("_range", *key).orderBy(*order)
+    earlier = within_range.rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(
         F.col(name), F.when(F.struct(*key) == F.col("_edge_key"), F.col("_carried"))
     )

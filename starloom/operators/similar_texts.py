@@ -29,7 +29,8 @@ def similar_texts(texts: Measured, threshold: float, crowded: int = CROWDED_BUCK
     is_crowded = F.col("count") > crowded
     meetings = members.where(~is_crowded).select("id", "bucket")
     if not shared.frame.where(is_crowded).isEmpty():
-        meetings = stage(meetings.union(_rare_trigram_buckets(members.where(is_crowded), texts, threshold)))
+        finer = _rare_trigram_buckets(members.where(is_crowded), texts, threshold)
+        meetings = stage(meetings.union(finer))
 
     first, second = (meetings.withColumnRenamed("id", f"id_{side}") for side in "ab")
     pairs = lookup(first, second, ["bucket"], keys_from=first).where("id_a < id_b")

@@ -1,6 +1,7 @@
 """Exact joins by distance on the globe, as equi-joins. Rows hold a ``point`` (see `geo`)."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def nearby_cells(point: str, km: float) -> Column:
     """The eight cubes of that grid that together hold everything within ``km`` of a point."""
     lowest = {axis: f"floor({point}.{axis} / {2 * _reach(km)}D - 0.5D)" for axis in AXES}
     corners = [
-        ", ".join(f"{lowest[axis]} + {corner >> bit & 1} AS {axis}" for bit, axis in enumerate(AXES))
-        for corner in range(8)
+        ", ".join(f"{lowest[axis]} + {step} AS {axis}" for axis, step in zip(AXES, steps))
+        for steps in product((0, 1), repeat=len(AXES))
     ]
     return F.expr(f"array({', '.join(f'struct({corner})' for corner in corners)})")
 
@@ -82,7 +83,8 @@ def nearest(
 
     def descend(frontier: DataFrame, level: Measured) -> DataFrame:
         inner = f"explode(sequence(_box * {BOXES_PER_BOX}, (_box + 1) * {BOXES_PER_BOX} - 1))"
-        return lookup(frontier.selectExpr(*probes.columns, "_bound", f"{inner} AS _box"), level, [*by, "_box"])
+        opened = frontier.selectExpr(*probes.columns, "_bound", f"{inner} AS _box")
+        return lookup(opened, level, [*by, "_box"])
 
     frontier = probes.repartition(shuffle_partitions(probes.sparkSession), probe_id)
     frontier = frontier.selectExpr("*", "0L AS _box", "double('Infinity') AS _bound")

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import content_hash
 from starloom.operators.joins import lookup
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import number_each, number_rows
@@ -30,6 +32,10 @@ class Dimension:
     attributes: tuple[str, ...] = ()
     key_type: str = "int"
 
+    def require_room_for(self, members: int) -> None:
+        if members > GREATEST_KEY[self.key_type]:
+            raise OverflowError(f"{self.table} has too many members for {self.key_type} keys")
+
 
 @dataclass(frozen=True)
 class StarSchema:
@@ -51,22 +57,33 @@ class StarSchema:
     @property
     def input_columns(self) -> list[str]:
         """The columns that the denormalized input must have."""
-        described = [each.columns + each.attributes for each in self.dimensions_of(None)]
+        described = [each.columns + each.attributes for each in self.dimensions]
         groups = [*described, self.measures, *(lists.sources for lists in self.lists)]
-        return list(dict.fromkeys(name for group in groups for name in group))
+        derived = {name for lists in self.lists for name in (lists.item, lists.tag)}
+        return [name for name in dict.fromkeys(chain(*groups)) if name not in derived]
+
+    def narrowed(
+        self, dimensions: Sequence[Dimension], measures: Sequence[str] = ()
+    ) -> "StarSchema":
+        """The same star with only some of its fact's columns, and so with less input to read.
+
+        Every dimension is numbered on its own, so those that remain keep their members and keys.
+        """
+        lists = tuple(each for each in self.lists if each in map(self.list_behind, dimensions))
+        return replace(self, dimensions=tuple(dimensions), measures=tuple(measures), lists=lists)
 
     def list_behind(self, dimension: Dimension) -> MultiValued | None:
-        """The multi-valued column whose items a dimension holds; None if it describes whole rows."""
+        """The multi-valued column whose items a dimension holds; None if it describes rows."""
         return next((lists for lists in self.lists if lists.item in dimension.columns), None)
 
     def dimensions_of(self, lists: MultiValued | None) -> list[Dimension]:
         return [each for each in self.dimensions if self.list_behind(each) == lists]
 
 
-def distinct_members(parsed: DataFrame, schema: StarSchema, dimension: Dimension) -> DataFrame:
-    """A dimension's members, without keys, from rows whose lists are parsed but not exploded."""
-    lists = schema.list_behind(dimension)
-    rows = lists.explode(parsed) if lists else parsed
+def distinct_members(rows: DataFrame, schema: StarSchema, dimension: Dimension) -> DataFrame:
+    """A dimension's members, without keys, from cleaned rows whose lists are not exploded."""
+    if lists := schema.list_behind(dimension):
+        rows = lists.vocabulary(rows.select(*schema.narrowed([dimension]).input_columns))
     if not dimension.attributes:
         return rows.select(*dimension.columns).distinct()
     smallest = [F.min(name).alias(name) for name in dimension.attributes]
@@ -98,8 +115,7 @@ def number_dimensions(
 
 
 def _with_key(numbered: Measured, dimension: Dimension, after: int) -> Measured:
-    if after + numbered.rows > GREATEST_KEY[dimension.key_type]:
-        raise OverflowError(f"{dimension.table} has too many members for {dimension.key_type} keys")
+    dimension.require_room_for(after + numbered.rows)
     key = f"CAST(_number + {after} AS {dimension.key_type}) AS {dimension.key}"
     keyed = numbered.frame.selectExpr(key, *dimension.columns, *dimension.attributes)
     return replace(numbered, frame=keyed)
@@ -144,7 +160,7 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The fact and every dimension, by table name."""
-        dimensions = {table: members.frame for table, members in self.members.items()}
+        dimensions = {table: self.dimension(table) for table in self.members}
         return {self.schema.fact: self.fact(), **dimensions}
 
     def _exploded(self, rows: DataFrame) -> DataFrame:
@@ -162,6 +178,31 @@ class Star:
         return rows
 
 
+class HashKeyedStar(Star):
+    """A star whose keys are hashes of their members, so that rows are keyed without any join."""
+
+    def _with_keys(self, rows: DataFrame, lists: MultiValued | None) -> DataFrame:
+        dimensions = self.schema.dimensions_of(lists)
+        return rows.withColumns({each.key: content_hash(each.columns) for each in dimensions})
+
+
+def build_hash_keyed_star(rows: DataFrame, schema: StarSchema) -> Star:
+    """Like `build_star`, with bigint keys that need no sort and are the same in every load.
+
+    Two members can get the same key, which becomes likely with billions of them. Check the result
+    with `integrity.require_sound_keys`.
+    """
+    parsed = stage_wide(parse_sources(rows, schema.lists))
+
+    def keyed_members(dimension: Dimension) -> tuple[str, Measured]:
+        key = content_hash(dimension.columns).alias(dimension.key)
+        members = distinct_members(parsed, schema, dimension)
+        return dimension.table, measure(members.select(key, "*"))
+
+    members = side_by_side(rows.sparkSession, keyed_members, schema.dimensions)
+    return HashKeyedStar(schema, parsed, dict(members))
+
+
 def build_star(rows: DataFrame, schema: StarSchema) -> Star:
     """Evaluate cleaned ``rows`` once, and number the members of all dimensions in one sort."""
     return extend_star(rows, schema, stored={})[0]

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from starloom.functions.geo import distance_km, is_located, to_point
 from starloom.operators.joins import lookup
 from starloom.operators.spatial import nearest, within_km
-from starloom.register.areas import area_key, located
+from starloom.register.areas import area_key, located, located_wards
 from starloom.register.fields import AREA, COORDINATES, DOCTORS, SERVICE_LISTS
 from starloom.register.records import IS_OPERATING, current_facilities, lists_in_use
-from starloom.sources.tables import read_table
 from starloom.storage.scratch import stage
 
 MISPLACED_KM = 25
@@ -20,10 +19,6 @@ NEARBY_KM = 10
 CATCHMENT_KM = 25
 
 
-def located_wards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located(read_table(spark, data_dir, "wards"))
-
-
 def operating_sites(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     """Code, point and the given fields of the operating facilities that can be located."""
     facilities = current_facilities(spark, data_dir, ["operation_status", *COORDINATES, *fields])
@@ -31,7 +26,7 @@ def operating_sites(spark: SparkSession, data_dir: str, fields: Sequence[str]) -
 
 
 def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities over 25 km from their stated ward: the ward they lie in, and if axes look swapped."""
+    """Facilities over 25 km from their stated ward, and where they may really be."""
     wards = located_wards(spark, data_dir)
     stated = wards.groupBy(area_key(*AREA)).agg(
         F.min("ward_id").alias("stated_ward_id"), F.min_by("point", "ward_id").alias("centre")
@@ -43,7 +38,8 @@ def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(facilities.select("*", area_key(*AREA)), stated, ["area_key"])
         .withColumns({"off_by_km": distance_km("point", "centre"), "swapped": to_point(*swapped)})
         .where(F.col("off_by_km") > MISPLACED_KM)
-        .select("facility_code", "point", "stated_ward_id", "off_by_km", looks_swapped.alias("looks_swapped"))
+        .withColumn("looks_swapped", looks_swapped)
+        .select("facility_code", "point", "stated_ward_id", "off_by_km", "looks_swapped")
     )
     return nearest(misplaced, "facility_code", wards, "ward_id").selectExpr(
         "facility_code",
@@ -60,7 +56,9 @@ def nearest_referral_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = sites.where("facility_level = 'Primary'").select("facility_code", "point")
     hospitals = sites.where(f"facility_level IN ('Secondary', 'Tertiary') AND {DOCTORS} > 0")
     hospitals = hospitals.selectExpr("facility_code AS hospital_code", "point")
-    found = nearest(primary, "facility_code", hospitals, "hospital_code", REFERRALS, to_the_metre=True)
+    found = nearest(
+        primary, "facility_code", hospitals, "hospital_code", count=REFERRALS, to_the_metre=True
+    )
     return found.select("facility_code", "place", "hospital_code", "distance_km")
 
 
@@ -81,9 +79,12 @@ def ward_service_access(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = stage(needs.join(nearby, key, "left"))
     # Only wards with nothing nearby have to search further.
     remote = needs.where("providers IS NULL").select(*key, "point")
-    far = nearest(remote, "ward_id", spots.withColumn("spot", F.col("point")), "spot", by=["field_name"])
+    targets = spots.withColumn("spot", F.col("point"))
+    far = nearest(remote, "ward_id", targets, "spot", by=["field_name"])
     return needs.join(far.select(*key, "distance_km"), key, "left").selectExpr(
-        *key, "nvl(nearby_km, distance_km) AS nearest_km", "nvl(providers, 0) AS providers_within_10km"
+        *key,
+        "nvl(nearby_km, distance_km) AS nearest_km",
+        "nvl(providers, 0) AS providers_within_10km",
     )
 
 

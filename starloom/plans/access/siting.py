@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.spatial import within_km
-from starloom.plans.access.distances import NEARBY_KM, located_wards, operating_sites
+from starloom.plans.access.distances import NEARBY_KM, operating_sites
+from starloom.register.areas import located_wards
 from starloom.sources.tables import small_table
 from starloom.storage.scratch import stage
 

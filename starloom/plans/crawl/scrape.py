@@ -32,28 +32,34 @@ def slot_records(searches: DataFrame, captures: DataFrame, rules: Sequence[Field
         for rule in rules
         if rule.field_name in FIELDS
     ]
-    read = {reader.name for reader in readers}
-    values = [f"nullif({name if name in read else 'string(NULL)'}, '') AS {name}" for name in FIELDS]
+    values = dict.fromkeys(FIELDS, "string(NULL)")
+    values.update({reader.name: f"nullif({reader.name}, '')" for reader in readers})
+    record = ", ".join(f"{value} AS {name}" for name, value in values.items())
     records = extract_fields(captures.where("html <> ''"), readers, "capture_id").selectExpr(
-        *SLOT, "captured_at", "capture_id", f"struct({', '.join(values)}) AS record"
+        *SLOT, "captured_at", "capture_id", f"struct({record}) AS record"
     )
     slots = planned_pages(searches).select(
         *PAGE, F.expr(f"explode(sequence(1, {LISTINGS_PER_PAGE})) AS slot_no")
     )
-    newest = newest_per_key(records, SLOT, ["captured_at", "capture_id"])
+    # The records are already sorted by slot, and merging keeps them spread over their tasks.
+    newest = newest_per_key(records, SLOT, ["captured_at", "capture_id"]).hint("merge")
     return slots.join(newest, SLOT, "left").select(*SLOT, "capture_id", "record.*")
 
 
+def scraped_records(spark: SparkSession, data_dir: str, rules: Sequence[FieldRule]) -> DataFrame:
+    """`slot_records` for every search of which anything has been captured."""
+    started = read_table(spark, data_dir, "detail_pages").select("search_id").distinct()
+    searches = read_table(spark, data_dir, "crawl_searches").join(started, "search_id", "left_semi")
+    return slot_records(searches, read_captures(spark, data_dir, [*SLOT, "captured_at"]), rules)
+
+
 def scrape_to_raw_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Extract the records of every search that has been started, and write them as the raw CSV."""
     started_at = time.monotonic()
     rules = read_field_rules(spark, data_dir)
-    started = read_table(spark, data_dir, "detail_pages").select("search_id").distinct()
-    searches = read_table(spark, data_dir, "crawl_searches").join(started, "search_id", "left_semi")
-    captures = read_captures(spark, data_dir, [*SLOT, "captured_at"])
-    records = stage(slot_records(searches, captures, rules).sortWithinPartitions(*SLOT))
+    records = stage(scraped_records(spark, data_dir, rules))
 
     headers = {rule.field_name: rule.csv_name for rule in rules}
     folder = f"{output_dir or scratch_folder(spark)}/{RAW_CSV}"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import content_hash
 from starloom.operators.normalize import parse_sources
 from starloom.plans.reports.workforce import stated_counts
 from starloom.register.fields import CONTACTS, COUNTS, SERVICE_LISTS
 from starloom.register.records import SERVICES, cleaned, current_facilities, offered_services
-from starloom.register.star import LISTING_DIMENSIONS
+from starloom.register.star import LISTING_DIMENSIONS, REGISTER_STAR
 from starloom.sources.tables import read_table, use_all_cores
 from starloom.storage.batches import BatchStore
 from starloom.storage.scratch import measure, scratch_folder
@@ -30,21 +31,19 @@ FEWEST_HOLDERS = 3
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many members each large dimension will have, per crawl and (null) overall."""
-    columns = [name for dimension in LISTING_DIMENSIONS for name in dimension.columns]
-    records = read_table(spark, data_dir, "facility_records").select("record_id", "round_no", *columns)
-    # The hash passes over nulls, so each value is followed by whether it is null.
-    hashes = [
-        f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in each.columns)}) AS {each.table}"
-        for each in LISTING_DIMENSIONS
+    columns = REGISTER_STAR.narrowed(LISTING_DIMENSIONS).input_columns
+    records = read_table(spark, data_dir, "facility_records")
+    tables = [each.table for each in LISTING_DIMENSIONS]
+    hashes = [content_hash(each.columns).alias(each.table) for each in LISTING_DIMENSIONS]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(table, SKETCH_BITS)).alias(table) for table in tables
     ]
-    tables = [dimension.table for dimension in LISTING_DIMENSIONS]
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)) for name in tables]
     return (
-        cleaned(records)
-        .selectExpr("record_id", "round_no", *hashes)
+        cleaned(records.select("record_id", "round_no", *columns))
+        .select("record_id", "round_no", *hashes)
         .distinct()
         .rollup("round_no")
-        .agg(F.count("*").alias("records"), *[each.alias(name) for name, each in zip(tables, estimates)])
+        .agg(F.count("*").alias("records"), *estimates)
         .unpivot(["round_no", "records"], tables, "table_name", "members")
         .select("table_name", "round_no", "records", "members")
     )
@@ -93,11 +92,12 @@ def approx_staff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staffing norms: quantiles of beds and of every staff count per facility level."""
     group = ["facility_level", "field_name"]
     estimates = F.percentile_approx("stated_count", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    named = [f"q[{at}] AS {name}" for at, name in enumerate(QUANTILES)]
     return (
         stated_counts(current_facilities(spark, data_dir, ["facility_level", *COUNTS]))
         .groupBy(*group)
         .agg(F.count("*").alias("reporting"), estimates.alias("q"))
-        .selectExpr(*group, "reporting", *[f"q[{at}] AS {name}" for at, name in enumerate(QUANTILES)])
+        .selectExpr(*group, "reporting", *named)
     )
 
 

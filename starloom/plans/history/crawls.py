@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import number_map
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import calendar, number_within
 from starloom.register.fields import DOCTORS, FIELDS
@@ -20,8 +21,7 @@ def before_and_after(frame: DataFrame, crawls: Sequence[int], key: Sequence[str]
     ``before`` is the key's value in the preceding one of ``crawls``, and either is null where the
     key is absent. A key has at most one row per crawl, so its window is always small.
     """
-    steps = ", ".join(f"{earlier}, {later}" for earlier, later in pairwise(crawls))
-    following = F.expr(f"CAST(map({steps}) AS map<int, int>)")
+    following = number_map(dict(pairwise(crawls)), "int")
     crawl, value = F.col("round_no"), F.col("value")
     in_order = Window.partitionBy(*key).orderBy("round_no")
     was_in_last = following[F.lag(crawl).over(in_order)] == crawl
@@ -36,7 +36,8 @@ def before_and_after(frame: DataFrame, crawls: Sequence[int], key: Sequence[str]
         )
         .selectExpr(
             *key,
-            "stack(2, round_no, last_value, value, gone_in, value, NULL) AS (round_no, before, after)",
+            "stack(2, round_no, last_value, value, gone_in, value, NULL)"
+            " AS (round_no, before, after)",
         )
         .where(F.col("round_no") > min(crawls, default=0))
     )
@@ -90,11 +91,12 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("facility_code IS NOT NULL")
     figures = F.struct("state", headcount(DOCTORS).alias("doctors"))
     recency = F.struct(*RECENCY)
+    is_on_time = F.expr("date(landed_at) < closed_on")
     return (
         lookup(coded, closes, ["round_no"], keys_from=records)
         .groupBy("round_no", "facility_code")
         .agg(
-            F.max_by(figures, F.when(F.expr("date(landed_at) < closed_on"), recency)).alias("reported"),
+            F.max_by(figures, F.when(is_on_time, recency)).alias("reported"),
             F.max_by(figures, recency).alias("final"),
         )
         .selectExpr("round_no", "stack(2, false, reported, true, final) AS (is_final, figures)")

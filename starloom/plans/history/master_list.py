@@ -13,6 +13,7 @@ from starloom.storage.scratch import scratch_folder, stage
 
 CRAWLS_UNTIL_DELISTED = 2
 DETAILS = (*RECENCY, *(name for name in FIELDS if name != "facility_code"))
+SHOWN = ("record_id", "scraped_at", "facility_name", "state", "lga", "operation_status", DOCTORS)
 BEGINNING = "0001-01-01"
 
 
@@ -24,9 +25,9 @@ def monthly_batches(records: DataFrame) -> DataFrame:
     """
     key = ["month", "facility_code"]
     month = F.expr("string(trunc(date(landed_at), 'month')) AS month")
-    coded = cleaned(
-        records.select(month, "facility_code", "round_no", *RECENCY, struct_of(DETAILS).alias("raw"))
-    ).where("facility_code IS NOT NULL")
+    raw = struct_of(DETAILS).alias("raw")
+    coded = cleaned(records.select(month, "facility_code", "round_no", *RECENCY, raw))
+    coded = coded.where("facility_code IS NOT NULL")
     newest = coded.groupBy(*key).agg(F.max_by("raw", struct_of(RECENCY)).alias("raw"))
     newest = cleaned(newest.select(*key, "raw.*")).select(*key, struct_of(DETAILS).alias("record"))
     seen = coded.groupBy(*key).agg(
@@ -37,6 +38,23 @@ def monthly_batches(records: DataFrame) -> DataFrame:
     return newest.join(seen, key)
 
 
+def upserted(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``known`` list with a batch merged in. Each side has one row per code."""
+    old, new = (f"({side}.record.scraped_at, {side}.record.record_id)" for side in ("old", "new"))
+    sightings = """map_zip_with(
+        nvl(old.sightings_by_month, map()),
+        nvl(new.sightings_by_month, map()),
+        (month, before, now) -> greatest(before, now))"""
+    both = known.alias("old").join(batch.alias("new"), "facility_code", "full")
+    return both.selectExpr(
+        "facility_code",
+        f"if({new} > {old}, new.record, old.record) AS record",
+        "least(old.first_seen_at, new.first_seen_at) AS first_seen_at",
+        "greatest(old.last_round_no, new.last_round_no) AS last_round_no",
+        f"{sightings} AS sightings_by_month",
+    )
+
+
 class MasterList:
     """One row per facility code with its newest record's 56 cleaned fields, stored in ``folder``.
 
@@ -56,19 +74,9 @@ class MasterList:
 
     def merge(self, batches: DataFrame, month: str) -> None:
         """Insert the new codes of one of the `monthly_batches`, and update the known ones."""
-        merged, known = batches.where(F.col("month") == month).drop("month"), self.read()
-        if known is not None:
-            old, new = (f"({side}.record.scraped_at, {side}.record.record_id)" for side in ("old", "new"))
-            merged = known.alias("old").join(merged.alias("new"), "facility_code", "full").selectExpr(
-                "facility_code",
-                f"if({new} > {old}, new.record, old.record) AS record",
-                "least(old.first_seen_at, new.first_seen_at) AS first_seen_at",
-                "greatest(old.last_round_no, new.last_round_no) AS last_round_no",
-                "map_zip_with(nvl(old.sightings_by_month, map()), nvl(new.sightings_by_month, map()),"
-                " (month, before, now) -> greatest(before, now)) AS sightings_by_month",
-            )
+        batch, known = batches.where(F.col("month") == month).drop("month"), self.read()
         version = self._versions.begin(month)
-        version.write("master", merged)
+        version.write("master", batch if known is None else upserted(known, batch))
         version.publish()
 
 
@@ -88,11 +96,10 @@ def master_list_upsert(
         master.merge(batches, month)
 
     newest_crawl = records.agg(F.max("round_no")).first()[0] or 0
-    shown = ("record_id", "scraped_at", "facility_name", "state", "lga", "operation_status", DOCTORS)
     return master.read().selectExpr(
         "facility_code",
-        *[f"record.{name}" for name in shown],
+        *[f"record.{name}" for name in SHOWN],
         "first_seen_at",
-        "aggregate(map_values(sightings_by_month), 0L, (total, count) -> total + count) AS sightings",
+        "aggregate(map_values(sightings_by_month), 0L, (total, more) -> total + more) AS sightings",
         f"{newest_crawl}L - last_round_no >= {CRAWLS_UNTIL_DELISTED} AS is_delisted",
     )

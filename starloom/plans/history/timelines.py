@@ -16,7 +16,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def changes_of(frame: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Each key's first record, and every later one whose non-null ``value`` differs from the last."""
+    """Each key's first record, and every later one that changes its non-null ``value``."""
     rows = with_previous(frame, key, RECENCY, value, "_before")
     return rows.where(f"NOT {value} <=> _before").drop("_before")
 
@@ -62,7 +62,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_previous(runs, key, RECENCY, "run", "last_run")
         .where("last_run IS NOT NULL")
-        .groupBy("field_name", F.expr("last_run.status AS from_status"), F.expr("status AS to_status"))
+        .withColumns({"from_status": F.col("last_run.status"), "to_status": F.col("status")})
+        .groupBy("field_name", "from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("facility_code").alias("facilities"),

@@ -17,11 +17,11 @@ from starloom.plans.ingest.records import (
 )
 from starloom.register.fields import FIELDS
 from starloom.register.records import TYPING_RULES
-from starloom.sources.tables import read_table, write_table
+from starloom.sources.tables import read_table, write_tables
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload: whether its header is right, its good and bad records, and if it is the latest."""
+    """Check each upload: its header, its good and bad records, and whether it is the latest."""
     uploads = read_table(spark, data_dir, "csv_files")
     names = [rule.csv_name or None for rule in read_field_rules(spark, data_dir)]
     header = F.get("records", 0)
@@ -55,9 +55,11 @@ def csv_typed_ingest(
     Only numbers and the date are converted. Text keeps its leading zeros, signs and spaces.
     """
     records = read_upload_records(spark, data_dir, latest_only=True)
-    write_table(bad_records(records), output_dir, "bad_records")
-    typed = clean(good_records(records, RECORD_ID), TYPING_RULES)
-    return write_table(typed, output_dir, "staged_records")
+    tables = {
+        "bad_records": bad_records(records),
+        "staged_records": clean(good_records(records, RECORD_ID), TYPING_RULES),
+    }
+    return write_tables(tables, output_dir)["staged_records"]
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN every(kind IN ('empty', 'int', 'bigint', 'double')) THEN 'double'
              WHEN every(kind IN ('empty', 'date')) THEN 'date'
              ELSE 'string' END AS inferred_type"""
+    is_numeric = F.col("inferred_type").isin("int", "bigint", "double")
     return (
         read_upload_records(spark, data_dir, latest_only=False)
         .where(is_good())
@@ -94,6 +97,6 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kind", kind)
         .groupBy("file_id", F.expr("place + 1 AS field_no"))
         .agg(F.expr(inferred_type), F.count_if(value.rlike(r"\A(?:\+|0[0-9])")).alias("padded"))
-        .withColumn("loses_text", F.expr("inferred_type IN ('int', 'bigint', 'double') AND padded > 0"))
+        .withColumn("loses_text", is_numeric & (F.col("padded") > 0))
         .drop("padded")
     )

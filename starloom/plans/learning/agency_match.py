@@ -1,6 +1,6 @@
 """Whether an agency's entry and a registered facility are one place, learned from clerks."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ PAIR_FEATURES = (
     "entry.state <> facility.state",
     "entry.lga <> facility.lga",
     "shared_trigrams",
-    "1 - levenshtein(entry.name, facility.name) / greatest(length(entry.name), length(facility.name))",
+    "1 - name_edits / greatest(length(entry.name), length(facility.name))",
     "left(entry.name, 4) = left(facility.name, 4)",
     "apart_km IS NOT NULL",
     "exp(-apart_km)",
@@ -49,6 +49,17 @@ def _comparable() -> Column:
     )
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression over ``features``.
+
+    In Spark 4.1 a binary model's own ``transform`` cannot be sent to tasks once its session has
+    observed any metrics.
+    """
+    weights = F.lit(model.coefficients.toArray())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
+
+
 def learn_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each judged pair's last verdict beside its probability of being a match.
 
@@ -67,6 +78,7 @@ def learn_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
     both_located = F.expr("entry.point IS NOT NULL AND facility.point IS NOT NULL")
     measures = {
         "shared_trigrams": jaccard(trigrams("entry.name"), trigrams("facility.name")),
+        "name_edits": F.levenshtein("entry.name", "facility.name"),
         "apart_km": F.when(both_located, distance_km("entry.point", "facility.point")),
         "held_out": F.expr(IS_HELD_OUT),
     }
@@ -78,7 +90,5 @@ def learn_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
     if match_rate in (None, 0, 1):
         score = F.lit(0.5 if match_rate is None else match_rate)
     else:
-        model = LogisticRegression(regParam=0.005, maxIter=20, tol=1e-4).fit(training)
-        terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
-        score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
+        score = _probability(LogisticRegression(regParam=0.005, maxIter=20, tol=1e-4).fit(training))
     return examples.select(*pair, "is_same", "held_out", score.alias("match_score"))

@@ -91,7 +91,8 @@ def learn_facility_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     if profiles.isEmpty():
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=SEGMENTS, seed=1, maxIter=20, tol=0.01).fit(profiles).transform(profiles)
+        model = KMeans(k=SEGMENTS, seed=1, maxIter=20, tol=0.01).fit(profiles)
+        assigned = model.transform(profiles)
 
     clusters = assigned.groupBy("prediction").agg(F.count("*"), F.array(*map(F.avg, COUNTS)))
     largest_first = sorted(clusters.collect(), key=lambda cluster: (-cluster[1], cluster[2]))

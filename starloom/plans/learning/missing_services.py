@@ -104,13 +104,15 @@ def learn_missing_services(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities = current_facilities(spark, data_dir, SERVICE_LISTS)
     offers = measure(facilities.select("facility_code", offered_services().alias("services")))
     names = common_services(offers)
+    vocabulary = F.lit(names).cast("array<string>")
     lots = "transform(common, name -> struct(sha2(concat(facility_code, name), 256), name))"
+    hidden = f"if({IS_HELD_OUT} AND size(common) > 1, array_min({lots}).name, NULL)"
     baskets = stage(
-        offers.frame.withColumn("common", F.array_intersect("services", F.lit(names).cast("array<string>")))
+        offers.frame.withColumn("common", F.array_intersect("services", vocabulary))
         .where("size(common) > 0")
         .selectExpr(
             "facility_code",
-            f"if({IS_HELD_OUT} AND size(common) > 1, array_min({lots}).name, NULL) AS hidden_service",
+            f"{hidden} AS hidden_service",
             "array_except(common, array(hidden_service)) AS visible",
         )
     )

@@ -13,7 +13,7 @@ from starloom.operators.spatial import nearby_cells, own_cell
 from starloom.register.areas import located
 from starloom.register.fields import COORDINATES, DOCTORS
 from starloom.register.records import RECENCY, current_facilities
-from starloom.sources.tables import write_table
+from starloom.sources.tables import write_tables
 from starloom.storage.scratch import measure, stage
 
 SAME_PLACE_KM = 0.2
@@ -69,11 +69,11 @@ def merge_duplicate_facilities(
     # Exact copies are linked through one of them, which stands in for all when sites are paired.
     sites = named_sites(facilities)
     originals = measure(sites.groupBy("text", "point").agg(F.min("code").alias("a")))
-    copies = lookup(sites, originals, ["text", "point"], keys_from=sites).selectExpr("a", "code AS b")
+    copies = lookup(sites, originals, ["text", "point"], keys_from=sites)
     namesakes = close_namesakes(originals.frame.withColumnRenamed("a", "code"))
-    groups = connected_components(copies.union(namesakes.select("code_a", "code_b")))
+    links = copies.selectExpr("a", "code AS b").union(namesakes.select("code_a", "code_b"))
 
-    groups = groups.withColumnRenamed("node", "facility_code")
+    groups = connected_components(links).withColumnRenamed("node", "facility_code")
     members = lookup(facilities, groups, ["facility_code"], "left", skewed=False)
     members = members.withColumn("component", F.coalesce("component", "facility_code"))
     recency = F.struct(*RECENCY)
@@ -88,8 +88,11 @@ def merge_duplicate_facilities(
         )
     )
     mapped = lookup(members.select("facility_code", "component"), merged, ["component"])
-    write_table(merged.frame.drop("component"), output_dir, "merged_facilities")
-    write_table(mapped.select("facility_code", "master_code"), output_dir, "master_codes")
+    tables = {
+        "merged_facilities": merged.frame.drop("component"),
+        "master_codes": mapped.select("facility_code", "master_code"),
+    }
+    write_tables(tables, output_dir)
     return mapped.drop("component")
 
 

@@ -39,12 +39,13 @@ def shared_contact_links(facilities: DataFrame) -> DataFrame:
 
 
 def contact_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities in each chain of shared phones or e-mail addresses, with its size and reach."""
+    """Each chain of shared phones or e-mail addresses: its facilities, its size and its reach."""
     fields = ["state", "phone_number", "alternate_number", "email_address"]
     facilities = stage(current_facilities(spark, data_dir, fields))
     linked = connected_components(shared_contact_links(facilities))
     linked = linked.withColumnRenamed("node", "facility_code")
-    members = lookup(facilities.select("facility_code", "state"), linked, ["facility_code"], skewed=False)
+    states = facilities.select("facility_code", "state")
+    members = lookup(states, linked, ["facility_code"], skewed=False)
     networks = members.groupBy("component").agg(
         F.min("facility_code").alias("network_code"),
         F.count("*").alias("network_size"),

@@ -63,7 +63,8 @@ def canonical_names(spellings: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(label, struct(edits, -users, label)) AS by_typo"))
     )
     remarks = vocabulary.select(F.col("text").alias("bare"), F.col("label").alias("by_remark"))
-    rows = lookup(spellings, terms.withColumn("known", is_established), ["text"], keys_from=spellings)
+    terms = terms.withColumn("known", is_established)
+    rows = lookup(spellings, terms, ["text"], keys_from=spellings)
     rows = lookup(rows, remarks, ["bare"], "left", spellings)
     return lookup(rows, typos, ["text"], "left", spellings).selectExpr(
         "service_name",
@@ -80,9 +81,10 @@ def canonical_service_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spellings are weighed by the facilities that use them, not by how often those were scraped.
     """
-    records = read_table(spark, data_dir, "facility_records").select("facility_code", *SERVICE_LISTS)
+    records = read_table(spark, data_dir, "facility_records")
+    offers = records.select("facility_code", *SERVICE_LISTS).distinct()
     spellings = (
-        parse_sources(cleaned(records.distinct()), [SERVICES])
+        parse_sources(cleaned(offers), [SERVICES])
         .select("facility_code", F.explode(offered_services()).alias("service_name"))
         .groupBy("service_name")
         .agg(F.count_distinct("facility_code").alias("facilities"))

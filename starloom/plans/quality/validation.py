@@ -9,7 +9,7 @@ from starloom.operators.joins import lookup
 from starloom.register.areas import area_key
 from starloom.register.fields import AREA, COUNTS, FIELDS, WEEKDAYS
 from starloom.register.records import cleaned, raw_records
-from starloom.sources.tables import read_table, write_table
+from starloom.sources.tables import read_table, write_tables
 from starloom.storage.scratch import stage
 
 IS_FAILED_LISTING = f"coalesce({', '.join(f'string({name})' for name in FIELDS)}) IS NULL"
@@ -49,8 +49,10 @@ def record_validation(
     records = cleaned(raw_records(spark, data_dir, ["round_no", "scraped_at", *FIELDS]))
     checked = stage(with_broken_rules(records, read_table(spark, data_dir, "wards")))
     is_sound = F.size("broken_rules") == 0
-    write_table(checked.where(is_sound).drop("broken_rules"), output_dir, "accepted_records")
-    quarantined = write_table(checked.where(~is_sound), output_dir, "quarantined_records")
-    return quarantined.selectExpr(
+    tables = {
+        "accepted_records": checked.where(is_sound).drop("broken_rules"),
+        "quarantined_records": checked.where(~is_sound),
+    }
+    return write_tables(tables, output_dir)["quarantined_records"].selectExpr(
         "record_id", "explode(broken_rules) AS rule_name", "facility_code"
     )

@@ -29,7 +29,8 @@ def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
         numPartitions=spark.sparkContext.defaultParallelism,
     )
     bundles = stage(miner.fit(baskets.frame).freqItemsets.where(F.col("freq") >= needed))
-    shares = bundles.where("size(items) = 1").selectExpr("items[0] AS item", f"freq / {total} AS share")
+    singles = bundles.where("size(items) = 1")
+    shares = singles.selectExpr("items[0] AS item", f"freq / {total} AS share")
     members = bundles.selectExpr("sort_array(items) AS sorted", "freq", "explode(items) AS item")
     return (
         lookup(members, shares, ["item"], keys_from=members)

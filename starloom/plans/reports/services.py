@@ -64,7 +64,8 @@ def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     operating = stage(
         current_facilities(spark, data_dir, fields)
         .where(IS_OPERATING)
-        .select("state", "lga", DOCTORS, *[distinct_items(name).alias(name) for name in SERVICE_LISTS])
+        .select("state", "lga", DOCTORS, *SERVICE_LISTS)
+        .withColumns({name: distinct_items(name) for name in SERVICE_LISTS})
     )
     group = ["state", "service_type", "service_name"]
     offered = (
@@ -95,8 +96,8 @@ def service_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     counters = (
         current_facilities(spark, data_dir, fields)
         .where(IS_OPERATING)
-        .select(area_key("state", "lga"), open_weekdays().alias("days"), lists_in_use().alias("lists"))
-        .withColumn("list", F.explode("lists"))
+        .withColumns({"area_key": area_key("state", "lga"), "days": open_weekdays()})
+        .withColumn("list", F.explode(lists_in_use()))
         .groupBy("area_key", "list")
         .agg(F.array(*per_day).alias("per_day"))
         .groupBy("area_key")

@@ -22,7 +22,7 @@ OUTLIER_SPREADS = 10
 
 def staff_by_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities, beds and staff per ward, per lga, per state and in all, in one report."""
-    level = "CASE grouping_id() WHEN 0 THEN 'ward' WHEN 1 THEN 'lga' WHEN 3 THEN 'state' ELSE 'all' END"
+    level = "elt(bit_count(grouping_id()) + 1, 'ward', 'lga', 'state', 'all')"
     totals = {
         "facilities": F.lit(1),
         "beds": headcount(BEDS),
@@ -85,7 +85,8 @@ def top_facilities_by_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities = current_facilities(spark, data_dir, ["state", "facility_name", DOCTORS])
     staffed = stage(facilities.where(F.col(DOCTORS) > 0))
     by_doctors = Window.partitionBy("state").orderBy(F.desc(DOCTORS), "facility_code")
-    top = staffed.withColumn("place", F.row_number().over(by_doctors)).where(f"place <= {TOP_PLACES}")
+    ranked = staffed.withColumn("place", F.row_number().over(by_doctors))
+    top = ranked.where(F.col("place") <= TOP_PLACES)
     totals = staffed.groupBy("state").agg(F.sum(DOCTORS).alias("state_doctors"))
     return lookup(top, totals, ["state"], skewed=False).selectExpr(
         "state",
@@ -99,7 +100,11 @@ def top_facilities_by_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors, nursing staff and beds of operating facilities per 10,000 people in every lga."""
-    sums = {"doctors": headcount(DOCTORS), "nurses": headcount(*NURSING_STAFF), "beds": headcount(BEDS)}
+    sums = {
+        "doctors": headcount(DOCTORS),
+        "nurses": headcount(*NURSING_STAFF),
+        "beds": headcount(BEDS),
+    }
     fields = ["state", "lga", "operation_status", DOCTORS, *NURSING_STAFF, BEDS]
     supply = (
         current_facilities(spark, data_dir, fields)

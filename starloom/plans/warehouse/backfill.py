@@ -4,12 +4,14 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import number_map
 from starloom.operators.ordering import calendar
-from starloom.operators.star import GREATEST_KEY, build_star
+from starloom.operators.star import Star, build_star
 from starloom.plans.warehouse.load import OnTable, log_table
 from starloom.plans.warehouse.tables import rows_with_doctors
 from starloom.register.fields import FIELDS
@@ -39,29 +41,30 @@ STAR_OF_ALL_CRAWLS = replace(
 def outputs_per_crawl(records: DataFrame) -> dict[str, DataFrame]:
     """The seven tables and the doctors extract, with keys that start at 1 in each ``round_no``."""
     star = build_star(cleaned(records), STAR_OF_ALL_CRAWLS)
-    keys = [
-        star.dimension(each.table).selectExpr(f"'{each.key}' AS name", "round_no", f"{each.key} AS key")
-        for each in REGISTER_STAR.dimensions
-    ]
-    runs = (
-        reduce(DataFrame.union, keys)
-        .groupBy("name", "round_no")
-        .agg(F.expr("min(key) - 1 AS before"), F.expr("count(*) AS members"))
-        .collect()
-    )
-    restarted = {}
-    for dimension in REGISTER_STAR.dimensions:
-        own = [run for run in runs if run.name == dimension.key]
-        if any(run.members > GREATEST_KEY[dimension.key_type] for run in own):
-            raise OverflowError(f"{dimension.table} has too many members for its key type")
-        starts = f"CAST(map({', '.join(f'{run.round_no}, {run.before}' for run in own)}) AS map<int, bigint>)"
-        restarted[dimension.key] = F.expr(f"{dimension.key} - {starts}[round_no]").cast(dimension.key_type)
+    keys = _keys_within_crawl(star)
     return {
-        name: frame.withColumns({key: restarted[key] for key in frame.columns if key in restarted})
+        name: frame.withColumns({key: keys[key] for key in frame.columns if key in keys})
         for name, frame in zip(OUTPUTS, [*star.tables().values(), rows_with_doctors(star)])
     }
 
 
+def _keys_within_crawl(star: Star) -> dict[str, Column]:
+    """Each key, less the number of members that earlier crawls have in its dimension."""
+    members = [
+        star.dimension(each.table).select(F.lit(each.key).alias("key"), "round_no")
+        for each in REGISTER_STAR.dimensions
+    ]
+    # One row per dimension and crawl.
+    counted = sorted(reduce(DataFrame.union, members).groupBy("key", "round_no").count().collect())
+    keys = {}
+    for each in REGISTER_STAR.dimensions:
+        sizes = {round_no: size for key, round_no, size in counted if key == each.key}
+        each.require_room_for(max(sizes.values(), default=0))
+        earlier = number_map(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+        keys[each.key] = (F.col(each.key) - earlier[F.col("round_no")]).cast(each.key_type)
+    return keys
+
+
 class CrawlArchive:
     """Every crawl's outputs. A crawl is read from the last complete load that included it."""
 
@@ -94,7 +97,7 @@ class CrawlArchive:
         return reduce(DataFrame.union, logs, small_table(self.spark, [], LOAD_LOG_SCHEMA))
 
     def load(
-        self, records: DataFrame, crawls: Sequence[int], input_id: str, on_table: OnTable = log_table
+        self, records: DataFrame, crawls: Sequence[int], input_id: str, on_table: OnTable
     ) -> None:
         """Replace ``crawls`` from raw records. A stopped load keeps the tables it has completed."""
         batch = self._loads.begin(hashlib.sha256(f"{input_id} {crawls}".encode()).hexdigest()[:16])
@@ -112,7 +115,7 @@ class CrawlArchive:
 
     def _sizes(self, written: Mapping[str, DataFrame], crawls: Sequence[int]) -> DataFrame:
         zeros = [(round_no, table, 0) for round_no in crawls for table in written]
-        ones = [frame.selectExpr("round_no", f"'{table}'", "1L") for table, frame in written.items()]
+        ones = [written[table].selectExpr("round_no", f"'{table}'", "1L") for table in written]
         rows = reduce(DataFrame.union, ones, small_table(self.spark, zeros, LOAD_LOG_SCHEMA))
         return rows.groupBy("round_no", "table_name").agg(F.sum("row_count").alias("row_count"))
 
@@ -131,5 +134,6 @@ def scheduled_round_backfill(
     pending = [round_no for round_no in crawls if round_no not in complete]
     if pending:
         input_id = files.fingerprint(spark, table_path(data_dir, "facility_records"))
-        archive.load(raw_records(spark, data_dir, ["round_no", *FIELDS]), pending, input_id, on_table)
+        records = raw_records(spark, data_dir, ["round_no", *FIELDS])
+        archive.load(records, pending, input_id, on_table)
     return archive.load_log()

@@ -6,17 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.crawl.scrape import RAW_CSV, scrape_to_raw_csv
-from starloom.plans.warehouse.load import Warehouse
+from starloom.plans.warehouse.load import Warehouse, load_raw_csv
 from starloom.plans.warehouse.reports import institutions_with_doctors
-from starloom.register.star import FACT
-from starloom.sources.csv_files import read_csv
-from starloom.sources.tables import RAW_RECORD_SCHEMA, read_table, table_path, write_table
+from starloom.register.star import FACT, INSTITUTIONS
+from starloom.sources.tables import read_table, table_path, write_table
 from starloom.storage import files
 from starloom.storage.batches import BatchStore
 from starloom.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+INPUTS = ("crawl_searches", "detail_pages", "field_rules")
 REPORT = "facilities_with_doctors"
 
 
@@ -36,7 +36,7 @@ def pages_to_report_refresh(
     unfinished stage, provided that the input is still the same.
     """
     folder = output_dir or scratch_folder(spark)
-    inputs = [table_path(data_dir, name) for name in ("crawl_searches", "detail_pages", "field_rules")]
+    inputs = [table_path(data_dir, name) for name in INPUTS]
     run = BatchStore(spark, f"{folder}/refreshes").begin(files.fingerprint(spark, *inputs))
     warehouse = Warehouse(spark, folder)
 
@@ -44,11 +44,11 @@ def pages_to_report_refresh(
         scrape_to_raw_csv(spark, data_dir, run.folder)
 
     def load() -> None:
-        warehouse.load(read_csv(spark, run.path(RAW_CSV), RAW_RECORD_SCHEMA), run.label)
+        load_raw_csv(warehouse, run.path(RAW_CSV))
 
     def report() -> None:
         tables = warehouse.tables()
-        staffed = institutions_with_doctors(tables[FACT], tables["dim_institutions"])
+        staffed = institutions_with_doctors(tables[FACT], tables[INSTITUTIONS.table])
         write_table(staffed, folder, REPORT)
 
     finished = run.written()

@@ -1,13 +1,26 @@
-"""Reports that are answered from the fact and its dimensions."""
+"""Reports that are answered from the fact and its dimensions.
+
+Each report is a function of the star's tables, stored or not. The jobs at the end build those
+tables from the input, and only with the keys and measures that their report reads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.warehouse.load import uploads_star
 from starloom.plans.warehouse.tables import records_star
-from starloom.register.fields import AREA, BEDS, DOCTORS, STAFF, WEEKDAYS
+from starloom.register.fields import AREA, BEDS, COUNTS, DOCTORS, STAFF, WEEKDAYS
 from starloom.register.records import headcount
-from starloom.register.star import Dimensions, with_attributes
+from starloom.register.star import (
+    INSTITUTIONS,
+    LISTING_DIMENSIONS,
+    LOCATIONS,
+    OPERATING_DAYS,
+    REGISTER_STAR,
+    SPECIALIZED_SERVICES,
+    Dimensions,
+    with_attributes,
+)
 
 VIEW_ATTRIBUTES = (
     "facility_code",
@@ -58,8 +71,9 @@ def weekday_coverage(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     One row per institution holds a flag for each day, which replaces eight distinct counts.
     """
     days = [day.lower() for day in WEEKDAYS]
+    staffed = fact.where(F.col(DOCTORS) > 0)
     return (
-        with_attributes(fact.where(F.col(DOCTORS) > 0), dimensions, ["state", "day", "service_name"])
+        with_attributes(staffed, dimensions, ["state", "day", "service_name"])
         .where("service_name IS NOT NULL")
         .withColumn("day", F.lower("day"))
         .groupBy("state", "service_name", "institution_key")
@@ -71,8 +85,8 @@ def weekday_coverage(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def report_facilities_with_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing report over all scraped records: every institution with at least one doctor."""
-    star = records_star(spark, data_dir)
-    return institutions_with_doctors(star.fact(), star.dimension("dim_institutions"))
+    star = records_star(spark, data_dir, REGISTER_STAR.narrowed([INSTITUTIONS], [DOCTORS]))
+    return institutions_with_doctors(star.fact(), star.dimension(INSTITUTIONS.table))
 
 
 def star_reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +97,12 @@ def star_reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds and staff per state and ownership in the uploads' star."""
-    star = uploads_star(spark, data_dir)
+    star = uploads_star(spark, data_dir, REGISTER_STAR.narrowed(LISTING_DIMENSIONS, COUNTS))
     return headcount_by_owner(star.fact(), star.members)
 
 
 def star_weekday_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays each state has a doctor for each service, in the uploads' star."""
-    star = uploads_star(spark, data_dir)
+    dimensions = [INSTITUTIONS, LOCATIONS, OPERATING_DAYS, SPECIALIZED_SERVICES]
+    star = uploads_star(spark, data_dir, REGISTER_STAR.narrowed(dimensions, [DOCTORS]))
     return weekday_coverage(star.fact(), star.members)

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.normalize import parse_sources
-from starloom.operators.star import Dimension, Star, build_star, distinct_members, number_members
+from starloom.operators.star import (
+    Dimension,
+    Star,
+    StarSchema,
+    build_star,
+    distinct_members,
+    number_members,
+)
 from starloom.register import star as model
 from starloom.register.fields import DOCTORS, FIELDS
 from starloom.register.records import cleaned, raw_records
 from starloom.register.star import FACT, REGISTER_STAR
-from starloom.sources.tables import read_table, use_all_cores, write_table
+from starloom.sources.tables import read_table, write_table
 
 ITEM_COLUMNS = ("day", "service_type", "service_name")
 DOCTORS_EXTRACT = "doctors"
 
 
-def records_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star of ``facility_records``. Repeated rows change none of its tables, so they stay."""
-    records = read_table(spark, data_dir, "facility_records").select(*FIELDS)
-    return build_star(cleaned(use_all_cores(records, data_dir, "facility_records")), REGISTER_STAR)
+def records_star(spark: SparkSession, data_dir: str, schema: StarSchema = REGISTER_STAR) -> Star:
+    """The star of ``facility_records``.
+
+    Most listings look the same crawl after crawl. Repeats change no table of the star, so they are
+    dropped before anything is cleaned, parsed or looked up.
+    """
+    listings = read_table(spark, data_dir, "facility_records").select(*schema.input_columns)
+    return build_star(cleaned(listings.distinct()), schema)
 
 
 def _star_by_record(spark: SparkSession, data_dir: str) -> Star:
@@ -55,13 +65,8 @@ def _replace_dimension(
     spark: SparkSession, data_dir: str, dimension: Dimension, output_dir: str | None
 ) -> DataFrame:
     """Build one dimension from just the columns it needs, write it and return it in key order."""
-    lists = REGISTER_STAR.list_behind(dimension)
-    records = read_table(spark, data_dir, "facility_records")
-    if lists:
-        records = use_all_cores(records.select(*lists.sources), data_dir, "facility_records")
-        records = parse_sources(cleaned(records), [lists])
-    else:
-        records = cleaned(records.select(*dimension.columns))
+    columns = REGISTER_STAR.narrowed([dimension]).input_columns
+    records = cleaned(read_table(spark, data_dir, "facility_records").select(*columns))
     members = number_members(distinct_members(records, REGISTER_STAR, dimension), dimension)
     return write_table(members.frame, output_dir, dimension.table).orderBy(dimension.key)
 

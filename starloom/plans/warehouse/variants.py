@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.lists import distinct_items
+from starloom.operators.integrity import require_sound_keys
 from starloom.operators.joins import lookup
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import number_rows
-from starloom.operators.star import Dimension, StarSchema, build_star
-from starloom.register.fields import COUNTS, LIST_FIELDS, SERVICE_LISTS
+from starloom.operators.star import Dimension, StarSchema, build_hash_keyed_star, build_star
+from starloom.register.fields import COUNTS, FIELDS, LIST_FIELDS, SERVICE_LISTS
 from starloom.register.records import (
     SERVICES,
     cleaned,
@@ -16,9 +17,9 @@ from starloom.register.records import (
     offered_services,
     raw_records,
 )
-from starloom.session import side_by_side
-from starloom.sources.tables import read_table, write_table
-from starloom.storage.scratch import stage
+from starloom.register.star import REGISTER_STAR
+from starloom.sources.tables import read_table, use_all_cores, write_tables
+from starloom.storage.scratch import scratch_folder, stage
 
 
 def _words(text: Column) -> Column:
@@ -38,13 +39,17 @@ ORDERS_STAR = StarSchema(
 )
 
 
-def write_star(rows: DataFrame, schema: StarSchema, output_dir: str | None) -> dict[str, DataFrame]:
-    """Build any declared star from denormalized ``rows``; returns its tables as written."""
-    tables = build_star(rows, schema).tables()
-    written = side_by_side(
-        rows.sparkSession, lambda name: write_table(tables[name], output_dir, name), tables
-    )
-    return dict(zip(tables, written))
+def hash_keyed_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the register's star under keys that no reload shifts, and return its fact.
+
+    Each key is a 64-bit hash of its member. That spares the sort and the joins of ranked keys, so
+    the job fails instead of answering wrongly if two members ever share one.
+    """
+    listings = read_table(spark, data_dir, "facility_records").select(*FIELDS).distinct()
+    star = build_hash_keyed_star(cleaned(listings), REGISTER_STAR)
+    written = write_tables(star.tables(), f"{output_dir or scratch_folder(spark)}/hash_keyed")
+    require_sound_keys(written, REGISTER_STAR)
+    return written[REGISTER_STAR.fact]
 
 
 def declared_star_orders(
@@ -64,10 +69,15 @@ def declared_star_orders(
 
     lines = needed(lines, order_id="l_orderkey", part_id="l_partkey")
     orders = needed(orders, order_id="o_orderkey", customer_id="o_custkey")
-    buyers = lookup(orders, needed(customers, customer_id="c_custkey"), ["customer_id"], "left", orders)
-    rows = lookup(lines, buyers, ["order_id"], "left", lines)
-    rows = lookup(rows, needed(parts, part_id="p_partkey"), ["part_id"], "left", lines)
-    return write_star(rows.select(*schema.input_columns), schema, output_dir)[schema.fact]
+    customers = needed(customers, customer_id="c_custkey")
+    parts = needed(parts, part_id="p_partkey")
+
+    buyers = lookup(orders, customers, ["customer_id"], "left", keys_from=orders)
+    rows = use_all_cores(lines, data_dir, "lineitem")
+    rows = lookup(rows, buyers, ["order_id"], "left", keys_from=lines)
+    rows = lookup(rows, parts, ["part_id"], "left", keys_from=lines)
+    star = build_star(rows.select(*schema.input_columns), schema)
+    return write_tables(star.tables(), output_dir)[schema.fact]
 
 
 def services_by_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +119,5 @@ def star_bridges(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "bridge_days": _bridge(facilities, "day", distinct_items("days_of_operation")),
         "bridge_services": _bridge(facilities, "service", offered_services()),
     }
-    _, days, services = side_by_side(
-        spark, lambda name: write_table(tables[name], output_dir, name), tables
-    )
-    return days.union(services)
+    written = write_tables(tables, output_dir)
+    return written["bridge_days"].union(written["bridge_services"])

@@ -78,7 +78,8 @@ def current_facilities(spark: SparkSession, data_dir: str, fields: Sequence[str]
 def without_negative_counts(facilities: DataFrame) -> DataFrame:
     """Treat a negative number of beds or staff as not reported."""
     counts = [name for name in facilities.columns if name in COUNTS]
-    return facilities.withColumns({name: F.expr(f"if({name} < 0, NULL, {name})") for name in counts})
+    reported = {name: F.expr(f"if({name} < 0, NULL, {name})") for name in counts}
+    return facilities.withColumns(reported)
 
 
 def headcount(*counts: str) -> Column:

@@ -3,7 +3,7 @@
 Schemas are declared, so a job neither pays for inferring them nor changes with the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.register.fields import FIELDS
+from starloom.session import side_by_side
 from starloom.storage import files
 from starloom.storage.scratch import scratch_folder
 
@@ -109,3 +110,11 @@ def write_table(frame: DataFrame, output_dir: str | None, name: str) -> DataFram
     path = table_path(output_dir or scratch_folder(spark), name)
     frame.write.mode("overwrite").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_tables(tables: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
+    """`write_table` for several tables at once, all into the same folder."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = output_dir or scratch_folder(spark)
+    written = side_by_side(spark, lambda name: write_table(tables[name], folder, name), tables)
+    return dict(zip(tables, written))

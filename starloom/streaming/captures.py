@@ -15,6 +15,7 @@ from starloom.sources.tables import read_stream, use_all_cores
 from starloom.storage.scratch import measure, scratch_folder, stage
 from starloom.streaming.runner import LiveTable, LiveTables, append_to_table, replacing
 
+DIGEST_FIELDS = ("facility_code", "facility_name", DOCTORS)
 SESSION_PAUSE_MINUTES = 10
 PAIRING_MINUTES = 15
 
@@ -28,7 +29,8 @@ CAPTURE_TIMES = LiveTable(
 )
 SESSIONS = LiveTable(
     "sessions",
-    "search_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, captures bigint, slots bigint",
+    "search_id bigint, first_at timestamp_ntz, last_at timestamp_ntz,"
+    " captures bigint, slots bigint",
     key=("search_id", "first_at"),
 )
 
@@ -47,9 +49,9 @@ def stream_page_extraction(
     items = [f"nvl(array_size({quoted(rule.field_name)}), 0)" for rule in rules if rule.is_list]
 
     pages = read_stream(spark, data_dir, "detail_pages", files_per_batch)
-    pages = use_all_cores(pages.select("capture_id", "captured_at", "html"), data_dir, "detail_pages")
+    pages = pages.select("capture_id", "captured_at", "html")
     records = (
-        extract_fields(pages, readers, "capture_id")
+        extract_fields(use_all_cores(pages, data_dir, "detail_pages"), readers, "capture_id")
         .dropDuplicates(["capture_id"])
         .selectExpr(
             "*",
@@ -59,7 +61,7 @@ def stream_page_extraction(
         )
     )
     table = append_to_table(records, f"{output_dir or scratch_folder(spark)}/page_records")
-    shown = [f"nullif({name}, '') AS {name}" for name in ("facility_code", "facility_name", DOCTORS)]
+    shown = [f"nullif({name}, '') AS {name}" for name in DIGEST_FIELDS]
     return table.selectExpr("capture_id", "captured_at", *shown, "fields_found", "service_items")
 
 
@@ -184,5 +186,6 @@ def stream_listing_capture_join(
     result = paired = stored.where("delay_seconds IS NOT NULL")
     for own_id, other_id in (("fetch_id", "capture_id"), ("capture_id", "fetch_id")):
         alone = stored.where(f"{other_id} IS NULL").distinct()
-        result = result.unionByName(alone.join(paired.select(own_id).distinct(), own_id, "left_anti"))
+        unpaired = alone.join(paired.select(own_id).distinct(), own_id, "left_anti")
+        result = result.unionByName(unpaired)
     return result

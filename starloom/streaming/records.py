@@ -40,11 +40,15 @@ def stream_area_staffing(
     live = LiveTables(spark, folder, [STANDING, AREA_TOTALS])
     area = AREA_TOTALS.key
     fields = [*area, "operation_status", DOCTORS, BEDS]
-    amounts = dict(zip(FIGURES, (F.lit(1).cast("bigint"), headcount(DOCTORS), headcount(BEDS))))
-    adds = [F.when(F.expr(IS_OPERATING), amounts[name]).otherwise(0).alias(name) for name in FIGURES]
+    amounts = (F.lit(1).cast("bigint"), headcount(DOCTORS), headcount(BEDS))
+    adds = [
+        F.when(F.expr(IS_OPERATING), amount).otherwise(0).alias(name)
+        for name, amount in zip(FIGURES, amounts)
+    ]
 
     def changes(arrived: DataFrame) -> dict[LiveTable, DataFrame]:
-        newest = measure(newest_records(arrived, fields).select("facility_code", *RECENCY, *area, *adds))
+        arrived = newest_records(arrived, fields)
+        newest = measure(arrived.select("facility_code", *RECENCY, *area, *adds))
         before = stage(live.read(STANDING, only=newest.select("facility_code")))
         after = stage(newest_per_key(newest.frame.unionByName(before), STANDING.key, RECENCY))
         taken_back = before.selectExpr(*area, *[f"-{name} AS {name}" for name in FIGURES])
@@ -63,7 +67,7 @@ def stream_area_staffing(
 
 
 def license_losses(records: DataFrame) -> DataFrame:
-    """The records of operating facilities that are unlicensed, but were licensed the time before."""
+    """The records of operating facilities that are unlicensed, but were licensed last time."""
     seen = records.withColumn("seen", F.struct("license_status", "scraped_at"))
     return (
         with_previous(seen, ["facility_code"], RECENCY, "seen", "before")
@@ -101,6 +105,7 @@ def stream_license_alerts(
         return {LICENSES: arrived, ALERTS: upserts}
 
     records = read_stream(spark, data_dir, "facility_records", files_per_batch)
-    records = cleaned(records.select("facility_code", *RECENCY, "operation_status", "license_status"))
+    statuses = ["operation_status", "license_status"]
+    records = cleaned(records.select("facility_code", *RECENCY, *statuses))
     live.follow(records.where("facility_code IS NOT NULL AND license_status IS NOT NULL"), changes)
     return live.read(ALERTS)

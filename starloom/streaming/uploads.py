@@ -22,7 +22,8 @@ STAR_TABLES = {
     for table in REGISTER_STAR.tables
 }
 BAD_RECORDS = LiveTable(
-    "bad_records", "file_id bigint, file_name string, record_no int, record_text string, reason string"
+    "bad_records",
+    "file_id bigint, file_name string, record_no int, record_text string, reason string",
 )
 COUNTED_KEYS = {
     "institutions": "institution_key",
@@ -55,7 +56,7 @@ def stream_csv_to_star(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge arriving uploads into the stored star; returns how much of it each facility takes up."""
+    """Merge arriving uploads into the stored star; returns each facility's share of it."""
     live = live_star(spark, output_dir or scratch_folder(spark))
     uploads = read_stream(spark, data_dir, "csv_files", files_per_batch)
     records = use_all_cores(upload_records(uploads), data_dir, "csv_files", RECORD_ID)
