@@ -1,6 +1,7 @@
 """Expressions over columns by name, where names may hold dots, slashes or spaces."""
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(*groups: Iterable[str]) -> list[str]:
+    """The different names in ``groups``, quoted for ``selectExpr`` and ``groupBy``."""
+    return [quoted(name) for name in dict.fromkeys(chain(*groups))]
+
+
 def struct_of(names: Iterable[str]) -> Column:
     """The columns as one value. Structs compare field by field, with nulls equal and first."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")

@@ -24,12 +24,18 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 def parse_attributes(source: str) -> dict[str, str]:
     """Attribute values by lower-case name; the first of a repeated attribute counts."""
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape("".join(values)) for name, *values in found}
+    return {name.lower(): _decoded("".join(values)) for name, *values in found}
 
 
 def _closes_itself(source: str) -> bool:
@@ -71,7 +77,7 @@ class Page:
 
     def __init__(self, html: str, attributes_of: Callable[[str], dict] = parse_attributes):
         parts = _MARKUP.split(html)
-        self._texts = [unescape(text) if "&" in text else text for text in parts[::4]]
+        self._texts = [_decoded(text) if "&" in text else text for text in parts[::4]]
         self._root = Element("", {}, 0)
         self._first_with_id = {}
         opened, depth_of = [self._root], defaultdict(int)

@@ -40,7 +40,7 @@ class Items:
     arrow_type = pa.list_(pa.string())
 
     def read(self, page: Page, element: Element) -> list[str]:
-        return [page.text(item) for item in element.descendants_tagged(self.item_tag)]
+        return [page.text(item) for item in element.descendants_tagged(self.item_tag.lower())]
 
 
 @dataclass(frozen=True)

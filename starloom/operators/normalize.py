@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starloom.functions.columns import named, quoted
 from starloom.functions.lists import parse_list
 
 
@@ -47,7 +48,7 @@ class MultiValued:
     def _row_per_source(self, frame: DataFrame) -> DataFrame:
         if not self.tag:
             return frame.withColumnRenamed(self.sources[0], "_list")
-        by_label = F.map_from_arrays(F.lit(list(self.labels)), F.array(*self.sources))
+        by_label = F.map_from_arrays(F.lit(list(self.labels)), F.array(*named(self.sources)))
         return frame.select("*", F.explode(by_label).alias(self.tag, "_list")).drop(*self.sources)
 
     def _row_per_item(self, lists: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def parse_sources(frame: DataFrame, lists: Sequence[MultiValued]) -> DataFrame:
 
 @cache
 def _parsed_column(source: str, parse: Callable[[Column], Column]) -> Column:
-    return parse(F.col(source))
+    return parse(F.col(quoted(source)))
 
 
 def to_first_normal_form(frame: DataFrame, lists: Sequence[MultiValued]) -> DataFrame:

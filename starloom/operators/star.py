@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import content_hash
+from starloom.functions.columns import content_hash, named, quoted
 from starloom.operators.joins import lookup
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import number_each, number_rows
@@ -83,16 +83,16 @@ class StarSchema:
 def distinct_members(rows: DataFrame, schema: StarSchema, dimension: Dimension) -> DataFrame:
     """A dimension's members, without keys, from cleaned rows whose lists are not exploded."""
     if lists := schema.list_behind(dimension):
-        rows = lists.vocabulary(rows.select(*schema.narrowed([dimension]).input_columns))
+        rows = lists.vocabulary(rows.selectExpr(*named(schema.narrowed([dimension]).input_columns)))
     if not dimension.attributes:
-        return rows.select(*dimension.columns).distinct()
-    smallest = [F.min(name).alias(name) for name in dimension.attributes]
-    return rows.groupBy(*dimension.columns).agg(*smallest)
+        return rows.selectExpr(*named(dimension.columns)).distinct()
+    smallest = [F.min(quoted(name)).alias(name) for name in dimension.attributes]
+    return rows.groupBy(*named(dimension.columns)).agg(*smallest)
 
 
 def number_members(members: DataFrame, dimension: Dimension) -> Measured:
     """One dimension's table, from its distinct members."""
-    return _with_key(number_rows(members, dimension.columns, "_number"), dimension, after=0)
+    return _with_key(number_rows(members, named(dimension.columns), "_number"), dimension, after=0)
 
 
 def number_dimensions(
@@ -105,7 +105,7 @@ def number_dimensions(
     Keys go on ``after`` the given ones, in the order of ``first_by`` and then of the columns.
     """
     in_order = [
-        frame.selectExpr(*dict.fromkeys([*first_by, *dimension.columns, *dimension.attributes]))
+        frame.selectExpr(*named(first_by, dimension.columns, dimension.attributes))
         for dimension, frame in members.items()
     ]
     return {
@@ -116,8 +116,8 @@ def number_dimensions(
 
 def _with_key(numbered: Measured, dimension: Dimension, after: int) -> Measured:
     dimension.require_room_for(after + numbered.rows)
-    key = f"CAST(_number + {after} AS {dimension.key_type}) AS {dimension.key}"
-    keyed = numbered.frame.selectExpr(key, *dimension.columns, *dimension.attributes)
+    key = f"CAST(_number + {after} AS {dimension.key_type}) AS {quoted(dimension.key)}"
+    keyed = numbered.frame.selectExpr(key, *named(dimension.columns, dimension.attributes))
     return replace(numbered, frame=keyed)
 
 
@@ -150,13 +150,14 @@ class Star:
         Rows that can give equal fact rows are brought together while they are still unexploded,
         so the far more numerous exploded rows are told apart without another shuffle.
         """
-        entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
-        sources = [source for lists in self.schema.lists for source in lists.sources]
+        entry = named([each.key for each in self.schema.dimensions_of(None)], self.schema.measures)
+        sources = named(*[lists.sources for lists in self.schema.lists])
         rows = self.keyed_rows().selectExpr(*entry, *sources)
         if entry and sources:
             # The number is given, or Spark would merge partitions by their size before exploding.
             rows = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), *entry)
-        return self._exploded(rows).selectExpr(*self.schema.keys, *self.schema.measures).distinct()
+        columns = named(self.schema.keys, self.schema.measures)
+        return self._exploded(rows).selectExpr(*columns).distinct()
 
     def tables(self) -> dict[str, DataFrame]:
         """The fact and every dimension, by table name."""
@@ -173,7 +174,7 @@ class Star:
         for dimension in self.schema.dimensions_of(lists):
             keys = self.members[dimension.table]
             if dimension.attributes:
-                keys = keys.select(dimension.key, *dimension.columns)
+                keys = keys.select(*named([dimension.key], dimension.columns))
             rows = lookup(rows, keys, dimension.columns, keys_from=source)
         return rows
 

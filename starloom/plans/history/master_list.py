@@ -14,6 +14,7 @@ from starloom.storage.scratch import scratch_folder, stage
 CRAWLS_UNTIL_DELISTED = 2
 DETAILS = (*RECENCY, *(name for name in FIELDS if name != "facility_code"))
 SHOWN = ("record_id", "scraped_at", "facility_name", "state", "lga", "operation_status", DOCTORS)
+TALLIES = ("first_seen_at", "last_round_no", "sightings_by_month")
 BEGINNING = "0001-01-01"
 
 
@@ -74,9 +75,11 @@ class MasterList:
 
     def merge(self, batches: DataFrame, month: str) -> None:
         """Insert the new codes of one of the `monthly_batches`, and update the known ones."""
-        batch, known = batches.where(F.col("month") == month).drop("month"), self.read()
+        rows, known = batches.where(F.col("month") == month), self.read()
+        if known is not None:
+            rows = upserted(known.withColumn("record", struct_of(DETAILS)), rows)
         version = self._versions.begin(month)
-        version.write("master", batch if known is None else upserted(known, batch))
+        version.write("master", rows.selectExpr("facility_code", "record.*", *TALLIES))
         version.publish()
 
 

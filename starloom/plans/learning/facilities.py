@@ -18,6 +18,8 @@ from starloom.sources.tables import small_table
 from starloom.storage.scratch import stage
 
 CAPACITY_FIELDS = ("facility_level", *COUNTS, *LIST_FIELDS, *COMMON_SERVICES)
+# Tells the learner of all three levels, also where the training rows lack one.
+EVERY_LEVEL = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
 SEGMENTS = 6
 
 
@@ -36,8 +38,9 @@ def learn_facility_level(spark: SparkSession, data_dir: str) -> DataFrame:
             as_vector(capacity_features(COUNTS)).alias("features"),
         )
     )
-    training = examples.where("stated_level IS NOT NULL AND NOT held_out").withColumn(
-        "label", F.array_position(levels, F.col("stated_level")) - 1
+    label = F.array_position(levels, F.col("stated_level")) - 1
+    training = examples.where("stated_level IS NOT NULL AND NOT held_out").select(
+        "features", label.alias("label", metadata=EVERY_LEVEL)
     )
     if training.isEmpty():
         scored = examples.withColumn("prediction", F.lit(0))

@@ -18,6 +18,8 @@ from starloom.streaming.runner import LiveTable, LiveTables, append_to_table, re
 DIGEST_FIELDS = ("facility_code", "facility_name", DOCTORS)
 SESSION_PAUSE_MINUTES = 10
 PAIRING_MINUTES = 15
+# A page has 20 captures to a fetch, so this many copies of each fetch add little state.
+PAIRING_SALTS = 8
 
 WINDOW_COUNTS = LiveTable(
     "window_counts",
@@ -157,7 +159,7 @@ def stream_listing_capture_join(
 ) -> DataFrame:
     """Each capture with the fetches of its page in the 15 minutes before, and what stays unpaired.
 
-    The two streams are joined on page and quarter hour, so a busy page is spread over time. A
+    The two streams are joined on page, quarter hour and a salt, which spreads out a busy page. A
     partner may always still arrive; every row is therefore also stored alone, and shown alone only
     while the table holds no pair for it.
     """
@@ -167,13 +169,16 @@ def stream_listing_capture_join(
     captures = captures.select("capture_id", *PAGE, "captured_at")
 
     fetched_in = period_no("fetched_at", PAIRING_MINUTES)
-    waiting = once_each(fetches, "fetch_id").withColumn(
-        "period", F.explode(F.array(fetched_in, fetched_in + 1))
+    waiting = (
+        once_each(fetches, "fetch_id")
+        .withColumn("period", F.explode(F.array(fetched_in, fetched_in + 1)))
+        .withColumn("salt", F.expr(f"explode(sequence(0, {PAIRING_SALTS - 1}))"))
     )
     pairs = (
         once_each(captures, "capture_id")
         .withColumn("period", period_no("captured_at", PAIRING_MINUTES))
-        .join(waiting, [*PAGE, "period"])
+        .withColumn("salt", F.expr(f"int(pmod(xxhash64(capture_id), {PAIRING_SALTS}))"))
+        .join(waiting, [*PAGE, "period", "salt"])
         .withColumn("delay_seconds", seconds_between("fetched_at", "captured_at"))
         .where(F.col("delay_seconds").between(0, PAIRING_MINUTES * 60))
         .select("fetch_id", "capture_id", *PAGE, "delay_seconds")

@@ -57,6 +57,13 @@ def span_texts(element):
     return [text_of(span) for span in element.iter("span")]
 
 
+def listed_cells(html):
+    """The seven fields of each listing on a result page, by slot_no."""
+    rows = parse_html(html).findall(".//table[@id='hosp']/tbody/tr")
+    cells = [[text_of(cell) or None for cell in row.findall("td")] for row in rows[:20]]
+    return {slot_no: texts[1:8] for slot_no, texts in enumerate(cells, 1) if len(texts) >= 9}
+
+
 def once_each(rows, id_column):
     return list({row[id_column]: row for row in rows}.values())
 
@@ -80,10 +87,9 @@ def scraped_slots(tables):
         capture = last_capture.get(slot, {})
         elements = found_elements(capture.get("html"), rules)
         row = dict(zip(("search_id", "page_no", "slot_no"), slot))
-        for rule in rules:
-            element = elements[rule["field_name"]]
+        for rule, (name, element) in zip(rules, elements.items()):
             is_list = rule["is_list"] and element is not None
-            row[rule["field_name"]] = str(span_texts(element)) if is_list else text_of(element) or None
+            row[name] = str(span_texts(element)) if is_list else text_of(element) or None
         yield {**row, "capture_id": capture.get("capture_id")}
 
 
@@ -91,7 +97,7 @@ def uploaded_records(uploads):
     """The good records of the latest uploads, read by Python's own CSV reader."""
     in_order = sorted(uploads, key=lambda upload: (upload["landed_at"], upload["file_id"]))
     for upload in once_each(in_order, "file_name"):
-        text = (upload["csv_text"] or "").removeprefix("﻿")
+        text = (upload["csv_text"] or "").removeprefix("\ufeff")
         rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
         complete = rows[:-1] if text.count('"') % 2 else rows
         for record_no, row in enumerate(complete):
@@ -119,7 +125,8 @@ def edit_distance(first, second):
     for row, letter in enumerate(first, 1):
         before, costs = costs, [row]
         for place, other in enumerate(second):
-            costs.append(min(costs[-1] + 1, before[place + 1] + 1, before[place] + (letter != other)))
+            replaced = before[place] + (letter != other)
+            costs.append(min(costs[-1] + 1, before[place + 1] + 1, replaced))
     return costs[-1]
 
 

@@ -8,6 +8,12 @@ from starloom.session import start_session
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_rows
 
+# The tests' plans are many and short-lived, so the JVM's optimizing compiler would only cost time.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -64,6 +70,11 @@ def odd_dir(odd_rows, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def register_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     """An empty folder for the tables of one test."""

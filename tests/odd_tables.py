@@ -163,7 +163,7 @@ def _uploads(chance, facilities):
     named_texts = [
         ("sent_twice.csv", text()),
         ("sent_twice.csv", text("\r\n")),
-        ("marked.csv", "﻿" + text() + "\n\r\n"),
+        ("marked.csv", "\ufeff" + text() + "\n\r\n"),
         ("uneven.csv", text() + "too,few\n" + "," * 56 + "\n" + "," * 55),
         ("cut_off.csv", text() + "," * 55 + '"never\nclosed'),
         ("renamed.csv", "code" + text().removeprefix("Facility_Code")),

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from starloom.checking_sql import checking_sql
 from starloom.register.fields import FIELDS
-from starloom.sources.tables import SCHEMAS
+from starloom.sources.tables import SCHEMAS, small_table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -51,6 +51,12 @@ def write_rows(data_dir, table, rows):
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def write_listings(data_dir, listings):
+    """Store the 56 fields of ``listings`` as scraped records, numbered from 0."""
+    fields = [{name: listing[name] for name in FIELDS} for listing in listings]
+    write_rows(data_dir, "facility_records", [record(at, **own) for at, own in enumerate(fields)])
+
+
 def sql_rows(name, data_dir):
     """What the SQL statement of that name gives in DuckDB, as dicts."""
     return run_sql(checking_sql(name), data_dir)
@@ -66,6 +72,17 @@ def run_sql(statement, data_dir):
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def spread_table(spark, rows, schema):
+    """``rows``, given as tuples, as a DataFrame of several partitions."""
+    return small_table(spark, list(rows), schema).repartition(4)
+
+
+def results_of(spark, function, texts):
+    """What a function of one text column gives for each of the ``texts``, in their order."""
+    frame = small_table(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in tuples_of(frame.select(function(frame["text"])))]
+
+
 def dicts_of(frame):
     return frame.toArrow().to_pylist()
 
