@@ -10,9 +10,9 @@ from pathlib import Path
 LIBRARY = Path(__file__).parent
 
 
-def checking_sql(name: str, *more_folders: Path) -> str:
+def checking_sql(name: str) -> str:
     """The whole statement for ``name``, over the input tables alone."""
-    paths = {path.stem: path for root in (LIBRARY, *more_folders) for path in root.rglob("*.sql")}
+    paths = {path.stem: path for path in LIBRARY.rglob("*.sql")}
     steps = {}
 
     def add(use: str) -> None:

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import matches
 
 _SPACE = r"\p{IsWhite_Space}"
+_GAP = f"{_SPACE}*+"
 _ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-
-
-def _literal(gap: str) -> str:
-    return rf"(?s){gap}\[{gap}(?:{_ITEM}{gap}(?:,{gap}{_ITEM}{gap})*+)?\]{gap}"
-
-
-# Nearly all literals are of this form, which needs no more than a split.
-_PLAIN_LITERAL = r"\['[^'\\]*+'(?:, '[^'\\]*+')*+\]"
+_LITERAL = rf"(?s){_GAP}\[{_GAP}(?:{_ITEM}{_GAP}(?:,{_GAP}{_ITEM}{_GAP})*+)?\]{_GAP}"
+# Nearly all literals are free of escapes, and their items can be taken as they stand.
+_PLAIN_ITEM = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
+_PLAIN_LITERAL = rf"\[{_PLAIN_ITEM}(?:, {_PLAIN_ITEM})*+\]"
+_BETWEEN_QUOTES = r"""['"]((?<=')[^']*+|[^"]*+)['"]"""
+# White space after a comma or the start, or before a comma or the end.
+_AROUND_COMMAS = f"(?<![^,]){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?![^,])"
 _LENIENT_JSON = {
     "allowSingleQuotes": "true",
     "allowUnquotedControlChars": "true",
@@ -24,21 +24,18 @@ _LENIENT_JSON = {
 
 def parse_list_literal(text: Column) -> Column:
     """The items of a list literal, as Python prints one; null if it is malformed."""
-    plain = F.split(F.substr(text, F.lit(3), F.length(text) - 4), "', '")
+    plain = F.regexp_extract_all(text, F.lit(_BETWEEN_QUOTES), 1)
     items = F.array_join(F.regexp_extract_all(text, F.lit(f"(?s){_ITEM}"), 0), ",")
     # JSON knows all of Python's escapes but \xNN, which it spells \u00NN.
     items = F.regexp_replace(items, r"(?<!\\)((?:\\\\)*+)\\x(?=\p{XDigit}{2})", r"$1\\u00")
     general = F.from_json(F.concat(F.lit("["), items, F.lit("]")), "array<string>", _LENIENT_JSON)
-    return F.when(matches(text, _PLAIN_LITERAL), plain).when(
-        matches(text, _literal(f"{_SPACE}*+")), general
-    )
+    return F.when(matches(text, _PLAIN_LITERAL), plain).when(matches(text, _LITERAL), general)
 
 
 def parse_comma_list(text: Column) -> Column:
     """The pieces between commas, without surrounding white space of any kind."""
-    run = f"(?<!{_SPACE}){_SPACE}++"
-    trimmed = F.regexp_replace(text, rf"\A{_SPACE}++|{run}\z", "")
-    return F.split(trimmed, f"(?:{run})?,{_SPACE}*+")
+    # Spark would compile any longer pattern for ``split`` anew in every row.
+    return F.split(F.regexp_replace(text, _AROUND_COMMAS, ""), ",")
 
 
 def parse_list(text: Column) -> Column:

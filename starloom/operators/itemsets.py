@@ -1,0 +1,86 @@
+"""Exact frequent sets of items, mined in lots of bounded size.
+
+A set that is frequent overall is frequent in some lot (Savasere, Omiecinski and Navathe, 1995).
+Lots are dealt out by a hash and so are much alike. Each reports the sets that come anywhere near
+its share of the threshold, which nearly always settles every set in one pass.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.storage.scratch import Measured, stage
+
+# Smaller lots would differ too much from each other; larger ones would crowd a task's memory.
+SMALLEST_LOT = 5_000
+LARGEST_LOT = 1_000_000
+# How far below its share a lot still reports a set, in standard deviations.
+FIRST_MARGIN = 6.0
+
+# An item, and as the bits of a number, the baskets that hold it.
+Holders = tuple[str, int]
+
+
+def frequent_sets(
+    baskets: Measured, needed: int, lots: int | None = None, margin: float = FIRST_MARGIN
+) -> DataFrame:
+    """(items, baskets) for each sorted set of items that ``needed`` or more baskets hold in full.
+
+    ``baskets`` has a unique ``id`` and ``items``, an array of different non-null texts.
+    """
+    cores = baskets.frame.sparkSession.sparkContext.defaultParallelism
+    lots = lots or max(min(baskets.rows // SMALLEST_LOT, cores), baskets.rows // LARGEST_LOT + 1)
+    dealt = baskets.frame.repartition(lots, "id").select("items")
+    share = needed / lots
+    while True:
+        threshold = max(math.ceil(share - margin * math.sqrt(share * (1 - 1 / lots))), 1)
+        # A lot that is silent about a set holds it less often than the threshold.
+        at_most = F.col("baskets") + (lots - F.col("lots")) * (threshold - 1)
+        possible = stage(
+            _mined(dealt, threshold)
+            .groupBy("items")
+            .agg(F.sum("baskets").alias("baskets"), F.count("*").alias("lots"))
+            .where(at_most >= needed)
+        )
+        if possible.where(at_most > F.col("baskets")).isEmpty():
+            return possible.drop("lots")
+        margin *= 2
+
+
+def _mined(dealt: DataFrame, threshold: int) -> DataFrame:
+    """The sets that reach ``threshold`` in each partition, with their counts there."""
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = [batch["items"] for batch in batches]
+        singles = _holders(pa.concat_arrays(lists), threshold) if lists else []
+        if found := list(_extensions([], singles, threshold)):
+            items, counts = zip(*found)
+            yield pa.record_batch({"items": items, "baskets": counts})
+
+    return dealt.mapInArrow(mine, "items array<string>, baskets bigint")
+
+
+def _holders(lists: pa.ListArray, threshold: int) -> list[Holders]:
+    """The items that reach ``threshold``, rarest first, which keeps the search narrow."""
+    items = lists.flatten().dictionary_encode()
+    codes, owners = items.indices.to_numpy(), lists.value_parent_indices().to_numpy()
+    singles = []
+    for code in np.flatnonzero(np.bincount(codes) >= threshold):
+        is_held = np.bincount(owners[codes == code], minlength=len(lists)) > 0
+        singles.append((items.dictionary[code].as_py(), int.from_bytes(np.packbits(is_held))))
+    return sorted(singles, key=lambda single: single[1].bit_count())
+
+
+def _extensions(
+    chosen: list[str], candidates: list[Holders], threshold: int
+) -> Iterator[tuple[list[str], int]]:
+    """Every frequent set of ``chosen`` and some ``candidates``, depth first (Zaki, 2000)."""
+    for place, (item, holders) in enumerate(candidates, 1):
+        yield sorted([*chosen, item]), holders.bit_count()
+        shared = ((other, holders & theirs) for other, theirs in candidates[place:])
+        frequent = [(other, both) for other, both in shared if both.bit_count() >= threshold]
+        yield from _extensions([*chosen, item], frequent, threshold)

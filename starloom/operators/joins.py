@@ -1,17 +1,18 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Joining and gathering rows by key, in balance even if one key holds a large share of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import quoted, struct_of
+from starloom.functions.columns import named, quoted, struct_of
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Measured, measure, stage
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SMALLEST_HOT_SHARE = 0.001
+BEYOND_ANY_INT = 2**31
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,7 +46,7 @@ def lookup(
     """
     if isinstance(table, DataFrame):
         table = measure(table)
-    key = struct_of(on)
+    key = _as_one_key(on, table.frame, rows)
     values = [quoted(name) for name in table.frame.columns if name not in on]
     keyed_table = table.frame.select(key.alias("_key"), *values)
     if fits_broadcast(table):
@@ -55,7 +56,7 @@ def lookup(
         rows = keys_from = stage(rows)
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64("_key")
-    is_hot = key_hash.isin(hot_key_hashes(keys_from, on) if skewed else [])
+    is_hot = key_hash.isin(hot_key_hashes(keys_from, key) if skewed else [])
     # Salts come from the row's content, so a retried task deals its rows out the same way.
     salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -65,8 +66,30 @@ def lookup(
     return salted_rows.join(copied_table.hint("merge"), join_columns, how).drop(*join_columns)
 
 
-def hot_key_hashes(frame: DataFrame, on: Sequence[str]) -> list[int]:
+def _as_one_key(on: Sequence[str], *sides: DataFrame) -> Column:
+    """The columns as a key that is never null. Spark looks up a number far faster than a struct."""
+    if len(on) == 1 and all((on[0], "int") in side.dtypes for side in sides):
+        return F.expr(f"nvl(bigint({quoted(on[0])}), {BEYOND_ANY_INT})")
+    return struct_of(on)
+
+
+def gather_by(rows: Measured, key: Sequence[str]) -> list[DataFrame]:
+    """The rows in parts that share no key, such that the first is partitioned by ``key``.
+
+    Unless the rows are few, those of hot keys make a second part that stays spread out.
+    """
+    # The number is given, or Spark would merge partitions that are small now but about to grow.
+    partitions = shuffle_partitions(rows.frame.sparkSession)
+    if fits_broadcast(rows):
+        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
+        return [rows.frame.repartition(min(partitions, cores), *named(key))]
+    is_hot = F.xxhash64(struct_of(key)).isin(hot_key_hashes(rows.frame, struct_of(key)))
+    gathered = rows.frame.where(~is_hot).repartition(partitions, *named(key))
+    return [gathered, rows.frame.where(is_hot)]
+
+
+def hot_key_hashes(frame: DataFrame, key: Column) -> list[int]:
     """Hashes of at most 1,000 keys, among them every key that would overfill a partition."""
     share = max(0.5 / shuffle_partitions(frame.sparkSession), SMALLEST_HOT_SHARE)
-    hashes = frame.select(F.xxhash64(struct_of(on)).alias("hash"))
+    hashes = frame.select(F.xxhash64(key).alias("hash"))
     return sorted(hashes.freqItems(["hash"], share).first()[0])

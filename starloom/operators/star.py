@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import content_hash, named, quoted
-from starloom.operators.joins import lookup
+from starloom.operators.joins import gather_by, lookup
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import number_each, number_rows
-from starloom.session import shuffle_partitions, side_by_side
+from starloom.session import side_by_side
 from starloom.storage.scratch import Measured, measure, stage_wide
 
 GREATEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
@@ -148,16 +149,16 @@ class Star:
         """The distinct combinations of keys and measures.
 
         Rows that can give equal fact rows are brought together while they are still unexploded,
-        so the far more numerous exploded rows are told apart without another shuffle.
+        so the far more numerous exploded rows are told apart without another shuffle. Only those
+        of a hot combination of keys are exploded where they lie, and shuffled afterwards.
         """
-        entry = named([each.key for each in self.schema.dimensions_of(None)], self.schema.measures)
-        sources = named(*[lists.sources for lists in self.schema.lists])
-        rows = self.keyed_rows().selectExpr(*entry, *sources)
-        if entry and sources:
-            # The number is given, or Spark would merge partitions by their size before exploding.
-            rows = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), *entry)
+        entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
+        sources = [source for lists in self.schema.lists for source in lists.sources]
+        rows = self.keyed_rows().selectExpr(*named(entry, sources))
+        parts = gather_by(measure(rows.distinct()), entry) if entry and sources else [rows]
         columns = named(self.schema.keys, self.schema.measures)
-        return self._exploded(rows).selectExpr(*columns).distinct()
+        facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
+        return reduce(DataFrame.union, facts)
 
     def tables(self) -> dict[str, DataFrame]:
         """The fact and every dimension, by table name."""

@@ -101,7 +101,7 @@ def master_list_upsert(
     newest_crawl = records.agg(F.max("round_no")).first()[0] or 0
     return master.read().selectExpr(
         "facility_code",
-        *[f"record.{name}" for name in SHOWN],
+        *SHOWN,
         "first_seen_at",
         "aggregate(map_values(sightings_by_month), 0L, (total, more) -> total + more) AS sightings",
         f"{newest_crawl}L - last_round_no >= {CRAWLS_UNTIL_DELISTED} AS is_delisted",

@@ -11,7 +11,7 @@ from starloom.operators.ordering import newest_per_key
 from starloom.plans.crawl.rules import read_field_rules
 from starloom.plans.crawl.scrape import scraped_records
 from starloom.plans.ingest.records import RECORD_ID, good_records, read_upload_records
-from starloom.register.fields import DOCTORS, FIELDS, LISTINGS_PER_PAGE
+from starloom.register.fields import DOCTORS, LISTINGS_PER_PAGE
 from starloom.register.records import cleaned, raw_records
 from starloom.sources.tables import read_table
 

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import content_hash
 from starloom.plans.learning.features import (
     IS_HELD_OUT,
     LARGEST_PLAUSIBLE_COUNT,
@@ -91,11 +92,12 @@ def learn_facility_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = [f"log1p(greatest({name}, 0)) AS {name}" for name in COUNTS]
     profiles = current_facilities(spark, data_dir, COUNTS).selectExpr("facility_code", *profile)
     profiles = stage(profiles.withColumn("features", as_vector(COUNTS)))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
-    else:
+    profiles_differ = F.min(content_hash(COUNTS)) < F.max(content_hash(COUNTS))
+    if profiles.agg(profiles_differ).first()[0]:
         model = KMeans(k=SEGMENTS, seed=1, maxIter=20, tol=0.01).fit(profiles)
         assigned = model.transform(profiles)
+    else:
+        assigned = profiles.withColumn("prediction", F.lit(0))
 
     clusters = assigned.groupBy("prediction").agg(F.count("*"), F.array(*map(F.avg, COUNTS)))
     largest_first = sorted(clusters.collect(), key=lambda cluster: (-cluster[1], cluster[2]))

@@ -1,45 +1,39 @@
 """Sets of specialized services that many facilities offer together."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.itemsets import frequent_sets
 from starloom.operators.joins import lookup
 from starloom.register.fields import SERVICE_LISTS
 from starloom.register.records import current_facilities, offered_services
-from starloom.storage.scratch import measure, stage
+from starloom.storage.scratch import measure
 
 FEWEST_FACILITIES = 20
-SMALLEST_PERCENTAGE = 2
+RAREST_ONE_IN = 50
 
 
 def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of services that at least 20 facilities, and 2% of all, offer in full.
 
-    ``lift`` says how much more often than if its services were independent. Parallel FP-growth
-    finds the sets without listing the subsets of any facility's services.
+    ``lift`` says how much more often than if its services were independent.
     """
     facilities = current_facilities(spark, data_dir, SERVICE_LISTS)
-    baskets = measure(facilities.select(offered_services().alias("items")))
-    total = max(baskets.rows, 1)
-    needed = max(FEWEST_FACILITIES, -(-total * SMALLEST_PERCENTAGE // 100))
-    miner = FPGrowth(
-        # Half a facility less, so that rounding cannot lose a set that just qualifies.
-        minSupport=min((needed - 0.5) / total, 1.0),
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    bundles = stage(miner.fit(baskets.frame).freqItemsets.where(F.col("freq") >= needed))
-    singles = bundles.where("size(items) = 1")
-    shares = singles.selectExpr("items[0] AS item", f"freq / {total} AS share")
-    members = bundles.selectExpr("sort_array(items) AS sorted", "freq", "explode(items) AS item")
+    baskets = measure(facilities.select("facility_code", offered_services()).toDF("id", "items"))
+    needed = max(FEWEST_FACILITIES, math.ceil(baskets.rows / RAREST_ONE_IN))
+    bundles = frequent_sets(baskets, needed).withColumn("share", F.col("baskets") / baskets.rows)
+    singles = bundles.where("size(items) = 1").selectExpr("items[0] AS item", "share AS alone")
+    members = bundles.withColumn("item", F.explode("items"))
     return (
-        lookup(members, shares, ["item"], keys_from=members)
-        .groupBy("sorted", "freq")
-        .agg(F.product("share").alias("if_independent"))
+        lookup(members, singles, ["item"], keys_from=members)
+        .groupBy(*bundles.columns)
+        .agg(F.product("alone").alias("if_independent"))
         .selectExpr(
-            "array_join(sorted, '; ') AS bundle",
-            "size(sorted) AS bundle_size",
-            "freq AS facilities",
-            f"freq / {total} / if_independent AS lift",
+            "array_join(items, '; ') AS bundle",
+            "size(items) AS bundle_size",
+            "baskets AS facilities",
+            "share / if_independent AS lift",
         )
     )

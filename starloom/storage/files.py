@@ -1,7 +1,5 @@
 """File operations on whichever file system (HDFS, object store, local disk) holds a path."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -49,12 +47,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest that changes when the files under ``paths`` are replaced or added to."""
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        summary = file_system.getContentSummary(location)
-        changed_at = file_system.getFileStatus(location).getModificationTime()
-        facts = (path, summary.getLength(), summary.getFileCount(), changed_at)
-        digest.update(repr(facts).encode())
-    return digest.hexdigest()[:16]
+    """A short digest that changes when the files under ``paths`` are replaced or added to.
+
+    It covers each file's name, length and time. No content is read, and folders play no part,
+    because object stores keep no time for them.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = "hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return listed.selectExpr(digest).first()[0]

@@ -15,7 +15,8 @@ from starloom.functions.columns import quoted
 from starloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-WORTH_A_TABLE_BYTES = 1024**3
+# Spark estimates by the compressed size of the input; this much is a few hundred thousand records.
+WORTH_A_TABLE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def stage_as_table(frame: DataFrame) -> DataFrame:
 
 
 def stage_wide(frame: DataFrame) -> DataFrame:
-    """Stage rows of which each reader needs only some columns: as Parquet, unless they are few."""
+    """Stage rows of many columns as Parquet, which readers can prune, unless the rows are few."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return stage_as_table(frame) if int(str(estimate)) > WORTH_A_TABLE_BYTES else stage(frame)
 

@@ -3,8 +3,9 @@
 import csv
 import io
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from itertools import combinations
 from xml.etree.ElementTree import TreeBuilder
 
 from starloom.register.fields import FIELDS
@@ -120,6 +121,16 @@ def services_by_facility(data_dir):
     return {each["facility_code"]: offered[each["record_id"]] for each in facilities}
 
 
+def subset_counts(baskets):
+    """How many baskets hold each sorted, non-empty tuple of items."""
+    return Counter(
+        subset
+        for items in baskets
+        for size in range(1, len(items) + 1)
+        for subset in combinations(sorted(items), size)
+    )
+
+
 def edit_distance(first, second):
     costs = list(range(len(second) + 1))
     for row, letter in enumerate(first, 1):

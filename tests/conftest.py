@@ -17,8 +17,9 @@ JVM_OPTIONS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in which, as on a cluster, a failed task is tried again."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

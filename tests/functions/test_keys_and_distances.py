@@ -34,7 +34,8 @@ def test_a_content_hash_tells_which_column_holds_a_value(spark):
 
 
 def test_distances_hold_across_the_date_line_and_the_poles(spark):
-    pairs = [(8, 9, 8, 9), (8, 9, 8.00001, 9), (179.9, 1, -179.9, 1), (0, 89, 180, 89), (0, 1, 90, 0)]
+    pairs = [(8, 9, 8, 9), (8, 9, 8.00001, 9), (0, 1, 90, 0)]
+    pairs += [(179.9, 1, -179.9, 1), (0, 89, 180, 89)]
     frame = small_table(spark, pairs, "a double, b double, c double, d double").select(
         to_point(F.col("a"), F.col("b")).alias("first"),
         to_point(F.col("c"), F.col("d")).alias("second"),

@@ -12,6 +12,7 @@ LITERALS = {
     "[' padded ', '']": [" padded ", ""],
     "[', ', 'x']": [", ", "x"],
     "['a', ', ']": ["a", ", "],
+    """['say "hi"', "'", '"']""": ['say "hi"', "'", '"'],
     "[]": [],
 }
 MALFORMED = dict.fromkeys(["['A', 'B", "['A',]", "[A, B]", "['A' 'B']", "x['A']", "[1]"], [])

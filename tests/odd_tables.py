@@ -15,11 +15,12 @@ from tests.support import record
 
 CRAWLS = (1, 2, 4, 5)
 HOT_CODE = "F00"
-SERVICES = ("Wound Care", "Vaccination", "Children's Ward", "X-Ray, Dental", "Échographie", "Births")
-NAMES = ("St. Mary Clinic", "St Marys Clinic", "ST MARK CLINIC", "Ọ̀yọ́ Health Post", "Ab", "Abc", "--")
+SERVICES = ("Wound Care", "Vaccination", "Children's Ward", "X-Ray, Oral", "Échographie", "Births")
+NAMES = ("St. Mary Clinic", "St Marys Clinic", "ST MARK CLINIC", "Ọ̀yọ́ Post", "Ab", "Abc", "--")
 
-ODD_TEXTS = (None, "", "[]", " ", 'say "hi", twice', "back\\slash\\", "two\nlines", "a\r\nb", "𝔘", "ｚ")
-ODD_NUMBERS = (None, "", "two", "-1", "3.9", "1,200", " 7\t", "+2", "0042", "9999", "2147483648", "٣")
+ODD_TEXTS = (None, "", "[]", " ", 'say "hi", twice', "back\\slash\\", "a\nb", "a\r\nb", "𝔘", "ｚ")
+ODD_NUMBERS = (None, "", "two", "-1", "3.9", "1,200", " 7\t", "+2", "0042", "9999", str(2**31), "٣")
+ODD_DATES = ("2023-02-30", "0000-01-01", "0001-01-01", "2099-01-01", " 2001-05-06 ", "2001-5-6")
 ODD_LISTS = (
     None,
     "[]",
@@ -38,7 +39,7 @@ ODD_VALUES = {
     **dict.fromkeys(("longitude", "latitude"), (None, "0", "-0.0", "1e2", "NaN", "181", " 8.5 ")),
     "state_unique_id": ("LAGOS", "+23401", "0042", "42"),
     "postal_address": ("LAGOS", "+23401", "lagos", "Nil"),
-    "start_date": ("2023-02-30", "0000-01-01", "0001-01-01", "2099-01-01", " 2001-05-06 ", "2001-5-6"),
+    "start_date": ODD_DATES,
     "days_of_operation": (None, "Mon - Fri", "monday, Monday,,SUNDAY", "['Friday']"),
     "hours_of_operation": ("12am-12am", "10:30pm to 6AM", "24:00-08:00", "13pm-2pm", "8-4"),
     "phone_number": ("123", "[]", "00000000000", "0511 111 1111", "05111111111"),
@@ -129,8 +130,8 @@ def _records(chance, facilities):
         crawl = chance.choice(CRAWLS)
         scraped_at = datetime(2024, crawl, 28) + timedelta(hours=chance.randrange(120))
         landed_at = scraped_at + timedelta(days=chance.choice([0, 0, 0, 45]))
-        shown = _listing(chance, facilities)
-        records.append(record(record_id, crawl, scraped_at=scraped_at, landed_at=landed_at, **shown))
+        times = {"scraped_at": scraped_at, "landed_at": landed_at}
+        records.append(record(record_id, crawl, **times, **_listing(chance, facilities)))
     return records + chance.choices(records, k=20)
 
 
@@ -198,8 +199,11 @@ def _detail_page(chance, shown):
 
 
 def _result_page(codes):
-    cells = "<tr><td>1</td><td>North</td><td></td><td> W&amp;1 </td><td>{}</td>" + "<td><a>x</a></td>" * 4
-    rows = [cells.format(code) + "</tr>" if code != "-" else "<tr><td>ad</td></tr>" for code in codes]
+    def row(code):
+        cells = ["1", "North", "", " W&amp;1 ", code, *["<a>x</a>"] * 4] if code != "-" else ["ad"]
+        return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
+
+    rows = [row(code) for code in codes]
     table = "<table id={}><thead><tr><td>no.</td></tr></thead><tbody>{}</tbody></table>"
     return table.format("menu", "".join(rows[:1])) + table.format("hosp", "".join(rows))
 
@@ -230,6 +234,8 @@ def _crawl(chance, facilities):
         answer = {"http_status": 200, "html": _result_page(codes)}
         answer.update(chance.choice([{}] * 6 + [{"http_status": 503}, {"html": None}]))
         fetches.append({"fetch_id": fetch_id, "fetched_at": moment, **page, **answer})
+    full_page = {"search_id": 70, "http_status": 200, "html": _result_page([HOT_CODE, "-"] * 12)}
+    fetches.append({"fetch_id": 24, "page_no": 2, "fetched_at": start + timedelta(1), **full_page})
     for capture_id in range(90):
         page, moment = somewhere()
         content = _detail_page(chance, _listing(chance, facilities))
@@ -254,7 +260,7 @@ def _agencies(chance, facilities):
             "entry_id": entry_id,
             "list_name": "insurer",
             "facility_code": chance.choice([None, None, "F", f" {facility['facility_code']} "]),
-            "facility_name": chance.choice([None, *NAMES, "St Mar Clinik", "oyo health post"]),
+            "facility_name": chance.choice([None, *NAMES, "St Mar Clinik", "oyo post"]),
             "state": chance.choice([None, *[facility["state"].upper()] * 5]),
             "lga": facility["lga"] + " ",
             "phone_number": chance.choice([None, None, "123", facility["phone_number"]]),
@@ -280,10 +286,11 @@ def _order_lines(chance):
 
     texts = [None, "", "A", "a", "É"]
     words = [None, "", "red  green", "red red", "blue "]
+    sizes = [None, 2, 10]
     return {
         "customer": rows(5, "c_custkey", c_name=texts, c_mktsegment=texts),
         "orders": rows(10, "o_orderkey", o_custkey=[None, *range(6)]),
-        "part": rows(8, "p_partkey", p_name=words, p_brand=texts, p_type=texts, p_size=[None, 2, 10]),
+        "part": rows(8, "p_partkey", p_name=words, p_brand=texts, p_type=texts, p_size=sizes),
         "lineitem": rows(
             80,
             "l_orderkey",

@@ -1,0 +1,24 @@
+import random
+
+import pytest
+
+from starloom.operators.itemsets import FIRST_MARGIN, frequent_sets
+from starloom.storage.scratch import measure
+from tests.brute_force import subset_counts
+from tests.support import assert_same_rows, spread_table
+
+
+@pytest.mark.parametrize(("lots", "margin"), [(4, FIRST_MARGIN), (4, 0.5), (12, 1)])
+def test_counts_are_exact_even_where_a_lot_is_silent_at_first(spark, lots, margin):
+    chance = random.Random(6)
+    baskets = [chance.sample("abcdefÉ𝔘", chance.randrange(7)) for _ in range(4000)]
+    baskets += [["hot", "a", "É"]] * 2000
+    counts = subset_counts(baskets)
+    expected = [(list(items), count) for items, count in counts.items() if count >= 350]
+    frame = spread_table(spark, enumerate(baskets), "id int, items array<string>")
+    assert_same_rows(frequent_sets(measure(frame), 350, lots, margin), expected)
+
+
+def test_lots_without_baskets_or_items(spark):
+    frame = spread_table(spark, [(1, []), (2, ["a"])], "id int, items array<string>")
+    assert_same_rows(frequent_sets(measure(frame), 1, lots=8), [(["a"], 1)])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import BROADCAST_SETTING, lookup
+from starloom.operators.joins import BROADCAST_SETTING, gather_by, lookup
 from starloom.storage.scratch import measure
 from tests.support import (
     assert_same_rows,
@@ -37,6 +37,20 @@ def test_a_key_with_half_of_the_rows_is_spread_over_all_partitions(spark, as_if_
     assert largest_partition_share(result) < 0.2
 
 
+def test_a_null_among_whole_numbers_matches_only_null(spark, at_both_sizes):
+    keys = [None, 0, -(2**31), 2**31 - 1]
+    table = spread_table(spark, [(key, str(key)) for key in keys], "key int, label string")
+    found = lookup(table.select("key"), table, ["key"], keys_from=table)
+    assert_same_rows(found, [(key, str(key)) for key in keys])
+
+
+def test_gathering_leaves_a_hot_key_spread_out(spark, as_if_large):
+    rows = spark.range(0, 20_000, 1, 8).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 1000)"))
+    gathered, hot = gather_by(measure(rows), ["key"])
+    assert gathered.count() + hot.count() == 20_000 and hot.where("key = 0").count() == 10_000
+    assert max(map(largest_partition_share, (gathered, hot))) < 0.2
+
+
 def test_a_table_is_broadcast_only_up_to_its_measured_size(spark):
     rows = spark.range(10)
     table = measure(spark.range(1000).withColumn("text", F.repeat(F.lit("x"), 1000)))

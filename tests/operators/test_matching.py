@@ -28,7 +28,7 @@ def test_splitting_a_crowded_block_loses_no_pair(spark, max_edits, comparisons_p
         for (block, first), (other_block, second) in product(left, right)
         if block == other_block and (edits := edit_distance(first, second)) <= max_edits
     ]
-    sides = [spread_table(spark, [*side, *side], "block int, text string") for side in (left, right)]
+    sides = [spread_table(spark, [*side] * 2, "block int, text string") for side in (left, right)]
     assert_same_rows(within_edits(*sides, ["block"], max_edits, comparisons_per_text), expected)
 
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.operators.integrity import (
@@ -20,7 +21,7 @@ from starloom.operators.star import (
     extend_star,
 )
 from starloom.sources.tables import small_table
-from tests.support import assert_same_rows, largest_partition_share, spread_table, tuples_of
+from tests.support import assert_same_rows, spread_table, tuples_of
 
 SHOP = Dimension("dim_shop", "shop_key", ("town", "shop"))
 GOODS = Dimension("dim_goods", "goods_key", ("goods",), attributes=("aisle",))
@@ -63,6 +64,17 @@ def test_the_tables_of_a_declared_star(spark, at_both_sizes):
         assert_same_rows(built[table], expected)
 
 
+def test_tasks_that_fail_at_their_end_change_no_key_and_no_count(spark):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task's first attempt is lost")
+
+    rows = spread_table(spark, ROWS * 3, COLUMNS).mapInArrow(failing_at_first, COLUMNS)
+    assert measure(rows).rows == len(ROWS) * 3
+    assert_same_rows(build_star(rows, SHOPS).fact(), TABLES["fact_staff"])
+
+
 def test_column_names_may_hold_any_character(spark):
     kinds = MultiValued("one.kind", ("all kinds",))
     dimensions = (
@@ -86,15 +98,16 @@ def test_a_narrowed_star_reads_only_what_it_needs():
     assert SHOPS.narrowed([GOODS], ["staff"]).input_columns == ["staff", "food", "tools"]
 
 
-def test_one_shop_with_ever_different_lists_is_shared_among_tasks(spark, as_if_large):
+def test_a_hot_shop_with_ever_different_lists_gives_each_fact_row_once(spark, as_if_large):
     rows = spark.range(4000).selectExpr(
         "'Ur' AS town",
         "string(if(id % 2 = 0, 0, id)) AS shop",
         "string(id) AS food",
-        "string(id) AS tools",
+        "'axe' AS tools",
         "1 AS staff",
     )
-    assert largest_partition_share(build_star(rows, SHOPS).fact()) < 0.2
+    fact = tuples_of(build_star(rows, SHOPS).fact())
+    assert len(fact) == len(set(fact)) == 4000 + 2001
 
 
 def test_extending_a_star_changes_no_key(spark, tables):

@@ -2,22 +2,15 @@
 
 import math
 import random
-from collections import Counter
-from itertools import combinations
 
 from starloom.plans.reports.bundles import service_bundles
-from tests.brute_force import services_by_facility
+from tests.brute_force import services_by_facility, subset_counts
 from tests.support import assert_same_rows, record, write_rows
 
 
 def counted_bundles(data_dir):
-    offers = [sorted(names) for names in services_by_facility(data_dir).values()]
-    counts = Counter(
-        bundle
-        for names in offers
-        for size in range(1, len(names) + 1)
-        for bundle in combinations(names, size)
-    )
+    offers = services_by_facility(data_dir).values()
+    counts = subset_counts(offers)
     for bundle, count in counts.items():
         if count >= 20 and 50 * count >= len(offers):
             by_chance = math.prod(counts[name,] / len(offers) for name in bundle)

@@ -36,10 +36,12 @@ def listings(odd_rows, tmp_path_factory):
 def test_good_records_are_typed_and_bad_ones_set_aside(spark, odd_rows, odd_dir, tmp_path):
     records = list(uploaded_records(odd_rows["csv_files"]))
     typed = [name for name, kind in CLEAN_TYPES.items() if kind != "string"]
-    expected = [
-        {**raw, **{name: clean[name] for name in typed}}
-        for raw, clean in zip(records, cleaned_by_sql(records, tmp_path))
-    ]
+    expected = []
+    for raw, clean in zip(records, cleaned_by_sql(records, tmp_path)):
+        expected.append({**raw, **{name: clean[name] for name in typed}})
+        # Staging knows no placeholders, so this one is still a number.
+        if raw["state_unique_id"] == "+23401":
+            expected[-1]["state_unique_id"] = 23401
     staged = csv_typed_ingest(spark, odd_dir, str(tmp_path))
     assert dict(staged.dtypes) == {"file_id": "bigint", "record_no": "int", **CLEAN_TYPES}
     assert_same_rows(staged, expected)

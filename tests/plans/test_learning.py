@@ -1,4 +1,4 @@
-"""Models against simple baselines on held-out facilities, and on registers too poor to learn from."""
+"""Models against baselines on held-out facilities, and on registers too poor to learn from."""
 
 import hashlib
 import math
@@ -37,7 +37,7 @@ def test_levels_beat_the_commonest_level(spark, sample_dir):
 
 
 def test_doctors_beat_the_median(spark, sample_dir):
-    rows = [row for row in tuples_of(learn_missing_doctors(spark, sample_dir)) if row[1] is not None]
+    rows = tuples_of(learn_missing_doctors(spark, sample_dir).where("stated_doctors IS NOT NULL"))
     typical = median(stated for _, stated, held, _ in rows if not held)
     stated, predicted = np.log1p([(row[1], row[3]) for row in rows if row[2]]).T
     assert abs(predicted - stated).mean() <= 0.85 * abs(math.log1p(typical) - stated).mean()
@@ -45,7 +45,10 @@ def test_doctors_beat_the_median(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("job", "other_label"),
-    [(learn_facility_level, {"facility_level": "Tertiary"}), (learn_missing_doctors, {DOCTORS: "77"})],
+    [
+        (learn_facility_level, {"facility_level": "Tertiary"}),
+        (learn_missing_doctors, {DOCTORS: "77"}),
+    ],
 )
 def test_held_out_labels_change_no_prediction(spark, odd_rows, odd_dir, data_dir, job, other_label):
     relabelled = [

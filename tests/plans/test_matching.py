@@ -35,8 +35,8 @@ def test_a_crowd_of_copies_is_merged_without_pairing_it_off(spark, data_dir, out
         record(number, facility_code=f"F{number}", facility_name="Hope Clinic", **spot)
         for number in range(1, 20_001)
     ]
-    oldest = record(0, facility_code="F0", facility_name="Hope Clinik", number_of_doctors="4", **spot)
-    write_rows(data_dir, "facility_records", [oldest, *crowd])
+    oldest = record(0, facility_code="F0", facility_name="Hope Clinik", number_of_doctors="4")
+    write_rows(data_dir, "facility_records", [{**oldest, **spot}, *crowd])
     merge_duplicate_facilities(spark, data_dir, output_dir)
     merged = ("F20000", 20_001, "Hope Clinic", None, None, 4)
     assert_same_rows(read_table(spark, output_dir, "merged_facilities"), [merged])
