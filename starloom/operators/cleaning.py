@@ -90,7 +90,8 @@ def rule_hits(frame: DataFrame, rules: Sequence[Rule], ids: Sequence[str]) -> Da
     text = F.col("_text")
     flags = [f"_hit_{place}" for place in range(len(rules))]
     for flag, rule in zip(flags, rules):
-        applies = F.col("field_name").isin(*rule.columns)
+        is_for_all = set(fields) <= set(rule.columns)
+        applies = F.lit(True) if is_for_all else F.col("field_name").isin(*rule.columns)
         step = {flag: F.when(applies & rule.hits(text), rule.name)}
         if not isinstance(rule, Convert):
             step["_text"] = F.when(applies, rule.apply(text)).otherwise(text)

@@ -126,9 +126,9 @@ def with_previous(
     )
 
 
-def calendar(frame: DataFrame, value: Column | str, at_most: int = 10_000) -> list:
-    """The sorted distinct values of a column that counts loads or months, and so has few."""
-    rows = frame.select(value).distinct().limit(at_most + 1).collect()
+def calendar(frame: DataFrame, period: str, at_most: int = 10_000) -> dict:
+    """The crawls or months in column ``period``, in order, each with its number of rows."""
+    rows = frame.groupBy(period).count().limit(at_most + 1).collect()
     if len(rows) > at_most:
-        raise ValueError(f"expected at most {at_most} different values of {value}")
-    return sorted(row[0] for row in rows)
+        raise ValueError(f"expected at most {at_most} different values of {period}")
+    return dict(sorted(rows))

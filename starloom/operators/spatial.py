@@ -82,9 +82,8 @@ def nearest(
     per_probe = Window.partitionBy(probe_id, *by)
 
     def descend(frontier: DataFrame, level: Measured) -> DataFrame:
-        inner = f"explode(sequence(_box * {BOXES_PER_BOX}, (_box + 1) * {BOXES_PER_BOX} - 1))"
-        opened = frontier.selectExpr(*probes.columns, "_bound", f"{inner} AS _box")
-        return lookup(opened, level, [*by, "_box"])
+        inner = level.select("*", F.expr(f"_box div {BOXES_PER_BOX} AS _outer"))
+        return lookup(frontier.withColumnRenamed("_box", "_outer"), inner, [*by, "_outer"])
 
     frontier = probes.repartition(shuffle_partitions(probes.sparkSession), probe_id)
     frontier = frontier.selectExpr("*", "0L AS _box", "double('Infinity') AS _bound")

@@ -1,6 +1,6 @@
 """Comparisons of each crawl with the one before it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from starloom.register.star import INSTITUTIONS
 from starloom.sources.tables import read_table
 
 
-def before_and_after(frame: DataFrame, crawls: Sequence[int], key: Sequence[str]) -> DataFrame:
+def before_and_after(frame: DataFrame, crawls: Collection[int], key: Sequence[str]) -> DataFrame:
     """Turn (round_no, key, value) into (round_no, key, before, after) for all crawls but the first.
 
     ``before`` is the key's value in the preceding one of ``crawls``, and either is null where the

@@ -1,8 +1,9 @@
 """Catching up on scheduled loads: a star of its own for every crawl, all built in one pass."""
 
 import hashlib
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
@@ -18,8 +19,7 @@ from starloom.register.fields import FIELDS
 from starloom.register.records import cleaned, raw_records
 from starloom.register.star import REGISTER_STAR
 from starloom.session import side_by_side
-from starloom.sources.tables import read_table, small_table, table_path
-from starloom.storage import files
+from starloom.sources.tables import read_table, small_table
 from starloom.storage.batches import Batch, BatchStore
 from starloom.storage.scratch import scratch_folder
 
@@ -65,6 +65,14 @@ def _keys_within_crawl(star: Star) -> dict[str, Column]:
     return keys
 
 
+@dataclass(frozen=True)
+class LoadedCrawl:
+    """The load that holds a crawl, and how many of the crawl's rows had landed by then."""
+
+    batch: Batch
+    landed: int
+
+
 class CrawlArchive:
     """Every crawl's outputs. A crawl is read from the last complete load that included it."""
 
@@ -72,35 +80,38 @@ class CrawlArchive:
         self.spark = spark
         self._loads = BatchStore(spark, f"{folder}/crawls")
 
-    def loaded(self) -> dict[int, Batch]:
-        """The load that holds each complete crawl, by round_no."""
+    def loaded(self) -> dict[int, LoadedCrawl]:
+        """The complete crawls, by round_no."""
         return {
-            int(marker.removeprefix("crawl=")): batch
+            int(found[1]): LoadedCrawl(batch, int(found[2]))
             for batch in self._loads.published()
             for marker in batch.written()
-            if marker.startswith("crawl=")
+            if (found := re.fullmatch("crawl=(.+),landed=(.+)", marker))
         }
 
     def read(self, round_no: int, table: str) -> DataFrame:
-        rows = self.loaded()[round_no].read(table)
+        rows = self.loaded()[round_no].batch.read(table)
         return rows.where(F.col("round_no") == round_no).drop("round_no")
 
     def load_log(self) -> DataFrame:
         """The number of rows in each output of each complete crawl."""
         crawls_of = {}
-        for round_no, batch in self.loaded().items():
-            crawls_of.setdefault(batch, []).append(round_no)
+        for round_no, crawl in self.loaded().items():
+            crawls_of.setdefault(crawl.batch, []).append(round_no)
         logs = [
             batch.read(LOAD_LOG).where(F.col("round_no").isin(crawls))
             for batch, crawls in crawls_of.items()
         ]
         return reduce(DataFrame.union, logs, small_table(self.spark, [], LOAD_LOG_SCHEMA))
 
-    def load(
-        self, records: DataFrame, crawls: Sequence[int], input_id: str, on_table: OnTable
-    ) -> None:
-        """Replace ``crawls`` from raw records. A stopped load keeps the tables it has completed."""
-        batch = self._loads.begin(hashlib.sha256(f"{input_id} {crawls}".encode()).hexdigest()[:16])
+    def load(self, records: DataFrame, landed: Mapping[int, int], on_table: OnTable) -> None:
+        """Replace some crawls from raw records; ``landed`` gives their numbers of rows.
+
+        A stopped load keeps the tables that it completed, unless more rows have landed since.
+        """
+        crawls = sorted(landed)
+        load_id = hashlib.sha256(repr(sorted(landed.items())).encode()).hexdigest()[:16]
+        batch = self._loads.begin(load_id)
         outputs = outputs_per_crawl(records.where(F.col("round_no").isin(*crawls)))
         done = batch.written()
 
@@ -110,7 +121,7 @@ class CrawlArchive:
         side_by_side(self.spark, write, [table for table in outputs if table not in done])
         batch.write(LOAD_LOG, self._sizes({table: batch.read(table) for table in outputs}, crawls))
         for round_no in crawls:
-            batch.mark_written(f"crawl={round_no}")
+            batch.mark_written(f"crawl={round_no},landed={landed[round_no]}")
         batch.publish()
 
     def _sizes(self, written: Mapping[str, DataFrame], crawls: Sequence[int]) -> DataFrame:
@@ -127,13 +138,18 @@ def scheduled_round_backfill(
     reload: Sequence[int] = (),
     on_table: OnTable = log_table,
 ) -> DataFrame:
-    """Load every crawl that is not complete yet, and those in ``reload``; returns the load log."""
+    """Load every crawl that is new, unfinished or has late records; returns the load log.
+
+    Crawls in ``reload`` are loaded again in any case, as after a change of the cleaning rules.
+    """
     archive = CrawlArchive(spark, output_dir or scratch_folder(spark))
-    complete = set(archive.loaded()) - set(reload)
-    crawls = calendar(read_table(spark, data_dir, "facility_records"), "round_no")
-    pending = [round_no for round_no in crawls if round_no not in complete]
+    stored = {round_no: crawl.landed for round_no, crawl in archive.loaded().items()}
+    landed = calendar(read_table(spark, data_dir, "facility_records"), "round_no")
+    pending = {
+        round_no: rows
+        for round_no, rows in landed.items()
+        if rows != stored.get(round_no) or round_no in reload
+    }
     if pending:
-        input_id = files.fingerprint(spark, table_path(data_dir, "facility_records"))
-        records = raw_records(spark, data_dir, ["round_no", *FIELDS])
-        archive.load(records, pending, input_id, on_table)
+        archive.load(raw_records(spark, data_dir, ["round_no", *FIELDS]), pending, on_table)
     return archive.load_log()

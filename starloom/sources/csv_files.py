@@ -21,8 +21,13 @@ def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what `write_csv` wrote, by position under a declared schema. A broken record fails."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read what `write_csv` wrote, by position under a declared schema. A broken record fails.
+
+    A file with line breaks inside quotes cannot be split, so the rows of few files are dealt out.
+    """
+    rows = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    cores = spark.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:

@@ -80,6 +80,7 @@ def test_no_task_gets_the_whole_of_a_hot_key(spark, as_if_large):
 
 
 def test_a_calendar_refuses_to_fetch_too_many_values(spark):
-    assert calendar(spark.range(3, 0, -1), "id", at_most=3) == [1, 2, 3]
+    months = spark.range(4, 0, -1).selectExpr("id div 2 AS month")
+    assert list(calendar(months, "month", at_most=3).items()) == [(0, 1), (1, 2), (2, 1)]
     with pytest.raises(ValueError, match="at most 2"):
-        calendar(spark.range(3), "id", at_most=2)
+        calendar(months, "month", at_most=2)

@@ -84,7 +84,7 @@ def test_a_refresh_goes_on_from_its_first_unfinished_stage(
     assert dicts_of(report) == sql_rows("report_facilities_with_doctors", data_dir)
 
 
-def test_a_backfill_adds_missing_crawls_and_replaces_only_those_it_loads(
+def test_a_backfill_loads_new_crawls_and_those_with_late_records_but_no_others(
     spark, odd_rows, odd_dir, tmp_path, data_dir, output_dir
 ):
     records = odd_rows["facility_records"]
@@ -98,7 +98,7 @@ def test_a_backfill_adds_missing_crawls_and_replaces_only_those_it_loads(
 
     archive = CrawlArchive(spark, output_dir)
     with pytest.raises(Stop):
-        scheduled_round_backfill(spark, odd_dir, output_dir, reload=[2], on_table=stop)
+        scheduled_round_backfill(spark, odd_dir, output_dir, on_table=stop)
     assert_same_rows(archive.load_log(), first_log)
 
     expected = {
@@ -106,12 +106,17 @@ def test_a_backfill_adds_missing_crawls_and_replaces_only_those_it_loads(
         for crawl in CRAWLS
         for table in OUTPUTS
     }
-    log = scheduled_round_backfill(spark, odd_dir, output_dir, reload=[2])
+    log = scheduled_round_backfill(spark, odd_dir, output_dir)
     assert_same_rows(log, [(*key, len(rows)) for key, rows in expected.items()])
-    assert [archive.loaded()[crawl].number for crawl in CRAWLS] == [1, 2, 2, 2]
+    assert [archive.loaded()[crawl].batch.number for crawl in CRAWLS] == [1, 2, 2, 2]
     for table in REGISTER_STAR.tables:
         assert_same_rows(archive.read(4, table), expected[4, table])
 
+    scheduled_round_backfill(spark, odd_dir, output_dir, on_table=stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(CrawlArchive, "load", stop)
+        scheduled_round_backfill(spark, odd_dir, output_dir, reload=[1])
+
 
 def test_a_rerun_replaces_a_dimension_and_delivers_it_in_key_order(
     spark, as_if_large, sample_dir, odd_dir, output_dir
