@@ -30,9 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = _finish_in_memory(remaining.frame)
     for depth, leaders in enumerate(reversed(steps)):
         later = measure(components.withColumnRenamed("node", "leader"), as_table=depth > 0)
-        components = lookup(leaders.frame, later, ["leader"], "left", leaders.frame).selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
+        traced = lookup(leaders.frame, later, ["leader"], "left", keys_from=leaders.frame)
+        components = traced.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 

@@ -35,10 +35,8 @@ def within_edits(
         frame.selectExpr(*block, "text", f"{frame_is_left} AS is_left")
         for frame, frame_is_left in ((left, True), (right, False))
     ]
-    texts = (
-        sides[0].union(sides[1]).distinct()
-        .withColumns({"rest": F.col("text"), "bucket": F.xxhash64(F.struct(F.lit(0), *block))})
-    )
+    unsplit = {"rest": F.col("text"), "bucket": F.xxhash64(F.struct(F.lit(0), *block))}
+    texts = reduce(DataFrame.union, sides).distinct().withColumns(unsplit)
     is_crowded = (
         f"double(lefts) * rights > {comparisons_per_text} * (lefts + rights)"
         f" AND longest > {max_edits + 1}"
@@ -56,7 +54,8 @@ def within_edits(
             found.append(_compare(texts, block, max_edits))
             break
         calm, dense = (
-            lookup(texts, crowded, ["bucket"], how, texts) for how in ("left_anti", "left_semi")
+            lookup(texts, crowded, ["bucket"], how, keys_from=texts)
+            for how in ("left_anti", "left_semi")
         )
         found.append(_compare(calm, block, max_edits))
         texts = _split(_without_shared_ends(stage(dense)), max_edits)

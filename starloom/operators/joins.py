@@ -31,6 +31,7 @@ def lookup(
     table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
+    *,
     keys_from: DataFrame | None = None,
     skewed: bool = True,
 ) -> DataFrame:
@@ -73,19 +74,19 @@ def _as_one_key(on: Sequence[str], *sides: DataFrame) -> Column:
     return struct_of(on)
 
 
-def gather_by(rows: Measured, key: Sequence[str]) -> list[DataFrame]:
+def gather_by(rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
     """The rows in parts that share no key, such that the first is partitioned by ``key``.
 
     Unless the rows are few, those of hot keys make a second part that stays spread out.
     """
-    # The number is given, or Spark would merge partitions that are small now but about to grow.
-    partitions = shuffle_partitions(rows.frame.sparkSession)
-    if fits_broadcast(rows):
-        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-        return [rows.frame.repartition(min(partitions, cores), *named(key))]
-    is_hot = F.xxhash64(struct_of(key)).isin(hot_key_hashes(rows.frame, struct_of(key)))
-    gathered = rows.frame.where(~is_hot).repartition(partitions, *named(key))
-    return [gathered, rows.frame.where(is_hot)]
+    spark = rows.sparkSession
+    staged = measure(rows, as_table=True)
+    # A number is given, or Spark would merge partitions that are small now but about to grow.
+    if fits_broadcast(staged):
+        return [staged.frame.repartition(spark.sparkContext.defaultParallelism, *named(key))]
+    is_hot = F.xxhash64(struct_of(key)).isin(hot_key_hashes(staged.frame, struct_of(key)))
+    gathered = staged.frame.where(~is_hot).repartition(shuffle_partitions(spark), *named(key))
+    return [gathered, staged.frame.where(is_hot)]
 
 
 def hot_key_hashes(frame: DataFrame, key: Column) -> list[int]:

@@ -83,7 +83,7 @@ def _rare_trigram_buckets(members: DataFrame, texts: Measured, threshold: float)
     repeated = grams.groupBy("bucket", "gram").count().where("count > 1")
     rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "gram"))
     return (
-        lookup(grams, repeated, ["bucket", "gram"], "left", grams)
+        lookup(grams, repeated, ["bucket", "gram"], "left", keys_from=grams)
         .withColumn("rarity", rarity)
         .where(f"count IS NOT NULL AND rarity <= size - floor(size * {threshold}D) + 1")
         .selectExpr("id", "xxhash64(bucket, gram) AS bucket")

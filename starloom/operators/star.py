@@ -155,7 +155,7 @@ class Star:
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
         rows = self.keyed_rows().selectExpr(*named(entry, sources))
-        parts = gather_by(measure(rows.distinct()), entry) if entry and sources else [rows]
+        parts = gather_by(rows.distinct(), entry) if entry and sources else [rows]
         columns = named(self.schema.keys, self.schema.measures)
         facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
         return reduce(DataFrame.union, facts)

@@ -50,7 +50,7 @@ def greedy_cover(cover: DataFrame, picks: int) -> list[Row]:
         if not unbeaten or (len(chosen) == picks and rank(unbeaten[0]) >= rank(chosen[-1])):
             return chosen
         met = cover.where(F.col("site").isin([pick.site for pick in unbeaten])).select("need")
-        cover = lookup(cover, met, ["need"], "left_anti", cover)
+        cover = lookup(cover, met, ["need"], "left_anti", keys_from=cover)
 
 
 def new_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,12 +66,19 @@ def listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages of the newest crawl that were never fetched, or have listings uncaptured."""
     searches = read_table(spark, data_dir, "crawl_searches")
-    searches = searches.where(F.col("round_no") == searches.agg(F.max("round_no")).first()[0])
-    fetches = _good_fetches(spark, data_dir)
-    fetches = lookup(fetches, searches.select("search_id"), ["search_id"], "left_semi", fetches)
+    crawl, first_search = searches.selectExpr(
+        "max(round_no)", "min_by(search_id, struct(-bigint(round_no), search_id))"
+    ).first()
+    searches = searches.where(F.col("round_no") == crawl)
+    # This reaches the scans, which then skip the files that hold only earlier crawls' HTML.
+    may_be_of_crawl = F.col("search_id") >= first_search
+    fetches = _good_fetches(spark, data_dir).where(may_be_of_crawl)
+    planned = searches.select("search_id")
+    fetches = lookup(fetches, planned, ["search_id"], "left_semi", keys_from=fetches)
     listed = newest_per_key(_listed_codes(fetches), PAGE, ["fetched_at", "fetch_id"])
     captured = (
         read_table(spark, data_dir, "detail_pages")
+        .where(may_be_of_crawl)
         .where(f"slot_no BETWEEN 1 AND {LISTINGS_PER_PAGE} AND {SHOWS_DETAILS}")
         .groupBy(*PAGE)
         .agg(F.collect_set("slot_no").alias("done"))

@@ -40,8 +40,8 @@ def link_entries(entries: DataFrame, facilities: DataFrame) -> DataFrame:
     )
     entries = entries.withColumn("code", F.trim("facility_code"))
     entries = _comparable(entries, "entry_id", "list_name", "code")
-    linked = lookup(entries.distinct(), codes, ["code"], "left", entries)
-    linked = stage(lookup(linked, phones, ["phone"], "left", entries))
+    linked = lookup(entries.distinct(), codes, ["code"], "left", keys_from=entries)
+    linked = stage(lookup(linked, phones, ["phone"], "left", keys_from=entries))
 
     still_open = linked.where(f"coalesce(by_code, by_phone) IS NULL AND {HAS_NAME_IN_AREA}")
     named = facilities.where(HAS_NAME_IN_AREA)
@@ -54,7 +54,7 @@ def link_entries(entries: DataFrame, facilities: DataFrame) -> DataFrame:
         .groupBy("area_key", F.col("left_text").alias("text"))
         .agg(F.expr("min(struct(edits, code)).code AS by_name"))
     )
-    return lookup(linked, names, ["area_key", "text"], "left", linked).selectExpr(
+    return lookup(linked, names, ["area_key", "text"], "left", keys_from=linked).selectExpr(
         "entry_id",
         "list_name",
         "coalesce(by_code, by_phone, by_name) AS matched_code",

@@ -65,8 +65,8 @@ def canonical_names(spellings: DataFrame) -> DataFrame:
     remarks = vocabulary.select(F.col("text").alias("bare"), F.col("label").alias("by_remark"))
     terms = terms.withColumn("known", is_established)
     rows = lookup(spellings, terms, ["text"], keys_from=spellings)
-    rows = lookup(rows, remarks, ["bare"], "left", spellings)
-    return lookup(rows, typos, ["text"], "left", spellings).selectExpr(
+    rows = lookup(rows, remarks, ["bare"], "left", keys_from=spellings)
+    return lookup(rows, typos, ["text"], "left", keys_from=spellings).selectExpr(
         "service_name",
         "if(known, label, coalesce(by_remark, by_typo, label)) AS canonical_name",
         "CASE WHEN known THEN if(service_name = label, 'same', 'spelling')"

@@ -69,7 +69,7 @@ class LiveTables:
         if rows is None:
             return small_table(self.spark, [], table.schema)
         if only is not None:
-            rows = lookup(rows, only, only.frame.columns, "left_semi", rows)
+            rows = lookup(rows, only, only.frame.columns, "left_semi", keys_from=rows)
         if not table.key:
             return rows
         standing = newest_per_key(rows, table.key, ["batch_no"]).where("NOT is_deleted")

@@ -46,7 +46,7 @@ def test_a_null_among_whole_numbers_matches_only_null(spark, at_both_sizes):
 
 def test_gathering_leaves_a_hot_key_spread_out(spark, as_if_large):
     rows = spark.range(0, 20_000, 1, 8).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 1000)"))
-    gathered, hot = gather_by(measure(rows), ["key"])
+    gathered, hot = gather_by(rows, ["key"])
     assert gathered.count() + hot.count() == 20_000 and hot.where("key = 0").count() == 10_000
     assert max(map(largest_partition_share, (gathered, hot))) < 0.2
 
