@@ -82,11 +82,14 @@ def nearest(
     per_probe = Window.partitionBy(probe_id, *by)
 
     def descend(frontier: DataFrame, level: Measured) -> DataFrame:
-        inner = level.select("*", F.expr(f"_box div {BOXES_PER_BOX} AS _outer"))
+        """The boxes inside those of the frontier. A topmost box is inside itself."""
+        outer = "_box" if level is levels[-1] else f"_box div {BOXES_PER_BOX}"
+        inner = level.select("*", F.expr(outer).alias("_outer"))
         return lookup(frontier.withColumnRenamed("_box", "_outer"), inner, [*by, "_outer"])
 
     frontier = probes.repartition(shuffle_partitions(probes.sparkSession), probe_id)
-    frontier = frontier.selectExpr("*", "0L AS _box", "double('Infinity') AS _bound")
+    topmost = f"explode(sequence(0L, {BOXES_PER_BOX - 1})) AS _box"
+    frontier = frontier.selectExpr("*", topmost, "double('Infinity') AS _bound")
     for boxes in reversed(levels[1:]):
         enough = F.expr(f"if(targets >= {count}, {farthest_corner}, NULL)")
         frontier = (

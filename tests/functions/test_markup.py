@@ -1,11 +1,14 @@
 """Reading HTML. The broken pages are made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.functions.markup import Page, Selector
-from tests.brute_force import parse_html, text_of
+from tests.brute_force import found_elements, parse_html, text_of
+from tests.support import run_sql
 
 PIECES = (
     *("<div>", "<div id=x>", "<DIV ID='x'>", '<p id="x">', "</div>", "</p>", "<b>", "</b>", "<br>"),
@@ -60,6 +63,17 @@ def test_any_text_can_be_read(text):
     assert text_in(f"<div id=x>a</div>{text}") == "a"
 
 
+def test_the_sample_captures_agree_with_the_standard_parser(sample_dir):
+    rules = run_sql("FROM field_rules", sample_dir)
+    for capture in run_sql("FROM detail_pages WHERE html IS NOT NULL", sample_dir):
+        # Parsers differ on a page that is cut off inside a tag.
+        html = re.sub(r"<[^>]*\Z", "", capture["html"])
+        page = Page(html)
+        found = [page.find(Selector(rule["tag_name"], rule["element_id"])) for rule in rules]
+        expected = found_elements(html, rules).values()
+        assert [element and page.text(element) for element in found] == list(map(text_of, expected))
+
+
 def test_an_endless_character_reference_is_no_character():
     assert text_in(f"<div id=x>a&#{'9' * 5000};b&#{'0' * 5000}65;</div>") == "a\ufffdbA"
 
