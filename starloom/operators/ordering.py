@@ -23,7 +23,7 @@ def newest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Measured:
-    """Number all rows from 1 without gaps, in a bigint column. ``order`` must tell them apart."""
+    """Sort all rows and number them from 1, in a bigint column. ``order`` must tell them apart."""
     ranges = _sorted_ranges(frame, order)
     return _numbered(ranges, _extents(ranges), name)
 

@@ -92,7 +92,7 @@ def distinct_members(rows: DataFrame, schema: StarSchema, dimension: Dimension)
 
 
 def number_members(members: DataFrame, dimension: Dimension) -> Measured:
-    """One dimension's table, from its distinct members."""
+    """One dimension's table in key order, from its distinct members."""
     return _with_key(number_rows(members, named(dimension.columns), "_number"), dimension, after=0)
 
 

@@ -68,7 +68,8 @@ def _replace_dimension(
     columns = REGISTER_STAR.narrowed([dimension]).input_columns
     records = cleaned(read_table(spark, data_dir, "facility_records").select(*columns))
     members = number_members(distinct_members(records, REGISTER_STAR, dimension), dimension)
-    return write_table(members.frame, output_dir, dimension.table).orderBy(dimension.key)
+    write_table(members.frame, output_dir, dimension.table)
+    return members.frame
 
 
 def dim_institutions(
