@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import catalog
+from starloom.operators.integrity import check_keys
 from starloom.plans.crawl.scrape import scrape_to_raw_csv
 from starloom.plans.warehouse.database import publish_star
 from starloom.plans.warehouse.load import Warehouse, load_csv_files, load_raw_csv, load_uploads
 from starloom.plans.warehouse.refresh import pages_to_report_refresh
 from starloom.plans.warehouse.reports import institutions_with_doctors
-from starloom.register.star import FACT, INSTITUTIONS
+from starloom.register.star import FACT, INSTITUTIONS, REGISTER_STAR
 from starloom.register.views import create_views
 from starloom.session import start_session
 from starloom.sources.database import Database
@@ -48,6 +49,11 @@ def refresh(options: argparse.Namespace) -> None:
     pages_to_report_refresh(_session(options), options.data_dir, options.output_dir)
 
 
+def check(options: argparse.Namespace) -> None:
+    """Count the null, doubled, orphaned and unused keys of a loaded star."""
+    check_keys(_star(options), REGISTER_STAR).show(truncate=False)
+
+
 def publish(options: argparse.Namespace) -> None:
     """Copy a loaded star into a relational database, and print control totals."""
     database = Database.from_file(options.settings)
@@ -122,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         " whose bad records are set aside; scrape: the CSV folder that the scrape command wrote",
     )
     add(refresh, "data_dir", "output_dir")
+    add(check, "warehouse")
     add(publish, "warehouse", "settings")
     for query in (add(report, "warehouse"), add(sql, "warehouse", "statement")):
         query.add_argument("--rows", type=int, default=20, help="how many rows to print")

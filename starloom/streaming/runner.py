@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -69,6 +69,7 @@ class LiveTables:
         if rows is None:
             return small_table(self.spark, [], table.schema)
         if only is not None:
+            rows = rows.where(_in_range_of(only.frame))
             rows = lookup(rows, only, only.frame.columns, "left_semi", keys_from=rows)
         if not table.key:
             return rows
@@ -90,8 +91,7 @@ class LiveTables:
                 arrived.write.format("noop").mode("append").save()
                 return
             if len(self.batches.since_compaction()) >= BATCHES_PER_COMPACTION:
-                whole = {each.name: self._stamped(each, self.read(each), 0) for each in self.tables}
-                self.batches.compact(whole)
+                self.batches.compact({table.name: self._in_order(table) for table in self.tables})
             changed = changes(arrived)
             batch = self.batches.begin(label)
 
@@ -104,6 +104,11 @@ class LiveTables:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
         catch_up(self.spark, writer, self.folder)
 
+    def _in_order(self, table: LiveTable) -> DataFrame:
+        """The whole table, sorted so that each of its files will hold a narrow range of keys."""
+        rows = self.read(table)
+        return self._stamped(table, rows, batch_no=0).orderBy(*rows.columns)
+
     @staticmethod
     def _stamped(table: LiveTable, rows: DataFrame, batch_no: int) -> DataFrame:
         if not table.key:
@@ -112,6 +117,13 @@ class LiveTables:
         return rows.withColumns({"is_deleted": is_deleted, "batch_no": F.lit(batch_no)})
 
 
+def _in_range_of(keys: DataFrame) -> Column:
+    """A filter that all ``keys`` pass. Unlike a join it reaches the scan, which skips by it."""
+    leading = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    return leading.between(lowest, highest) | leading.isNull()
+
+
 def replacing(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The upserts that turn the rows ``old`` into the rows ``new``."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

@@ -3,6 +3,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.sources.tables import read_stream
 from starloom.storage.batches import COMPACTED, Batch
+from starloom.storage.scratch import measure
 from starloom.streaming import runner
 from starloom.streaming.runner import LiveTable, LiveTables
 from tests.support import assert_same_rows, stop, write_rows
@@ -35,3 +36,5 @@ def test_upserts_and_appends_survive_compaction_and_a_stop(spark, data_dir, tmp_
     assert live.batches.since_compaction()[0].label == COMPACTED
     assert_same_rows(live.read(LINKS), [(1, "kept"), (2, "newest")])
     assert_same_rows(live.read(VISITS), zip([1, 2, 2, 2, 3, 3]))
+    outer_pages = measure(spark.range(1, 4, 2).toDF("page_id"))
+    assert_same_rows(live.read(VISITS, only=outer_pages), zip([1, 3, 3]))

@@ -31,6 +31,11 @@ def test_load_sets_bad_records_aside(spark, warehouse):
     assert_same_rows(set_aside.select("record_no", "record_text"), [(3, "cut,off")])
 
 
+def test_check(warehouse, capsys):
+    main(["check", warehouse])
+    assert "|institution_key|3|0|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_report(spark, warehouse, output_dir):
     main(["report", warehouse, "--save", output_dir])
     assert_same_rows(spark.read.parquet(output_dir), [(3, "Grace")])
