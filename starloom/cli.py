@@ -92,7 +92,12 @@ def jobs(options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return start_session(options.master)
+    return start_session(options.master, dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _star(options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -109,6 +114,9 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, what spark-submit was given")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(action: Callable, *arguments: str) -> argparse.ArgumentParser:

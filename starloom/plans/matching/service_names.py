@@ -32,7 +32,7 @@ def canonical_names(spellings: DataFrame) -> DataFrame:
     """Map (service_name, facilities) to a ``canonical_name``; ``matched_by`` tells how.
 
     - 'same' or 'spelling': the name is, or is a spelling of, an established term.
-    - 'remark': it is one once a remark in round brackets is left out.
+    - 'remark': it is one once a remark in parentheses is left out.
     - 'typo': it is within one edit per six letters, and two at most, of one.
     - 'free_text': none of these. Its spellings are merged, but it stays a service of its own.
     """

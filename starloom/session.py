@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,11 +32,18 @@ def start_session(
 ) -> SparkSession:
     """A session tuned for these jobs. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def side_by_side(
