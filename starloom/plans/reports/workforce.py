@@ -20,21 +20,28 @@ TOP_PLACES = 10
 OUTLIER_SPREADS = 10
 
 
+def _with_blank_row(facilities: DataFrame) -> DataFrame:
+    """Spark gives no grand total of no rows. This row ensures one, and counts towards nothing."""
+    blank = facilities.sparkSession.range(0, 1, 1, 1).drop("id")
+    return facilities.unionByName(blank, allowMissingColumns=True)
+
+
 def staff_by_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities, beds and staff per ward, per lga, per state and in all, in one report."""
     level = "elt(bit_count(grouping_id()) + 1, 'ward', 'lga', 'state', 'all')"
     totals = {
-        "facilities": F.lit(1),
+        "facilities": F.expr("int(facility_code IS NOT NULL)"),
         "beds": headcount(BEDS),
         "doctors": headcount(DOCTORS),
         "nurses": headcount("number_of_nurses"),
         "all_staff": headcount(*STAFF),
     }
     return (
-        current_facilities(spark, data_dir, [*AREA, *COUNTS])
+        _with_blank_row(current_facilities(spark, data_dir, [*AREA, *COUNTS]))
         .withColumns(totals)
         .rollup(*AREA)
         .agg(F.expr(level).alias("area_level"), *[F.sum(name).alias(name) for name in totals])
+        .where("facilities > 0 OR area_level = 'all'")
         .select("area_level", *AREA, *totals)
     )
 
@@ -45,18 +52,20 @@ def ownership_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     The bits of ``rolled_up`` (8, 4, 2, 1) tell a summed-over column from a real null.
     """
     axes = ["state", "ownership", "facility_level", "operation_status"]
-    cube = (
-        without_negative_counts(current_facilities(spark, data_dir, [*axes, BEDS, DOCTORS]))
+    facilities = current_facilities(spark, data_dir, [*axes, BEDS, DOCTORS])
+    return (
+        _with_blank_row(without_negative_counts(facilities))
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("facilities"),
+            F.count("facility_code").alias("facilities"),
             F.count_if(F.col(DOCTORS) > 0).alias("with_doctor"),
             F.sum(headcount(BEDS)).alias("beds"),
             F.avg(DOCTORS).alias("mean_doctors"),
         )
+        .where(f"facilities > 0 OR bit_count(rolled_up) = {len(axes)}")
+        .select("rolled_up", *axes, "facilities", "with_doctor", "beds", "mean_doctors")
     )
-    return cube.select("rolled_up", *axes, "facilities", "with_doctor", "beds", "mean_doctors")
 
 
 def cadre_mix(spark: SparkSession, data_dir: str) -> DataFrame:

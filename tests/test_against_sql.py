@@ -4,7 +4,7 @@ import pytest
 
 from starloom import catalog
 from starloom.checking_sql import LIBRARY
-from tests.support import assert_same_rows, plan_of, sql_rows
+from tests.support import assert_same_rows, plan_of, record, sql_rows, write_rows
 
 JOBS = catalog.jobs()
 STATED = sorted(path.stem for path in LIBRARY.rglob("*.sql") if path.stem in JOBS)
@@ -32,6 +32,16 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert_job_agrees(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["staff_by_area_rollup", "ownership_level_cube", "warehouse_database_load"]
+)
+def test_totals_of_nothing_are_zero(spark, data_dir, name):
+    write_rows(data_dir, "facility_records", [record(1)])
+    for table in ("csv_files", "field_rules"):
+        write_rows(data_dir, table, [])
+    assert_job_agrees(spark, name, data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
