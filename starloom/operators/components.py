@@ -1,33 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node merges into the lowest-ranked of itself and its neighbours, under a new
-pseudo-random ranking. A hub's whole neighbourhood collapses at once and a chain loses a fixed
-share of its nodes, so the number of steps grows with the logarithm of the largest component.
+In each step every node merges into the lowest-ranked of itself and its neighbours. A ranking lasts
+for two steps, which collapses any hub with its whole neighbourhood. Each new pseudo-random ranking
+takes a fixed share of a chain's nodes, so the steps grow with the logarithm of the longest chain.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fits_broadcast, lookup
+from starloom.operators.joins import lookup
 from starloom.storage.scratch import Measured, measure
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node that ``links`` (a, b) joins to another.
 
     A component is named after one of its nodes; which one is arbitrary but repeatable.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     remaining = measure(_simplified(links))
     steps = []
-    while not steps or (remaining.rows and not fits_broadcast(remaining)):
-        leaders = measure(_leaders(remaining.frame, seed=len(steps)), as_table=bool(steps))
-        remaining = measure(_contracted(remaining.frame, leaders), as_table=bool(steps))
-        steps.append(leaders)
-
-    components = _finish_in_memory(remaining.frame)
+    while not steps or remaining.rows:
+        # The graph shrinks fast, and its last steps shouldn't start thousands of empty tasks.
+        tasks = max(cores, remaining.rows // LINKS_PER_TASK)
+        leaders = _leaders(remaining.frame, ranking=len(steps) // 2)
+        steps.append(measure(leaders.coalesce(tasks), as_table=bool(steps)))
+        contracted = _contracted(remaining.frame, steps[-1])
+        remaining = measure(contracted.coalesce(tasks), as_table=len(steps) > 1)
+
+    components = steps.pop().frame.withColumnRenamed("leader", "component")
     for depth, leaders in enumerate(reversed(steps)):
         later = measure(components.withColumnRenamed("node", "leader"), as_table=depth > 0)
         traced = lookup(leaders.frame, later, ["leader"], "left", keys_from=leaders.frame)
@@ -39,8 +42,10 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab"]
+def _leaders(links: DataFrame, ranking: int) -> DataFrame:
+    """The first ranking is the nodes' own order, in which callers tend to name their hubs."""
+    ranks = {end: f"xxhash64({ranking}, {end})" if ranking else "0" for end in "ab"}
+    ranked = [f"struct({rank} AS rank, {end} AS node)" for end, rank in ranks.items()]
     return (
         links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS lowest")
         .groupBy("node")
@@ -54,27 +59,3 @@ def _contracted(links: DataFrame, leaders: Measured) -> DataFrame:
         of_end = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"new_{end}"))
         renamed = lookup(renamed, of_end, [end], keys_from=links)
     return _simplified(renamed.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _finish_in_memory(links: DataFrame) -> DataFrame:
-    """Union-find over what contraction has left, once that is measured to be small."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lower, higher = sorted((root(a), root(b)))
-                parents[higher] = lower
-        if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
-
-    return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)
