@@ -9,22 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.session import tasks_for
 from starloom.storage.scratch import Measured, measure
 
-LINKS_PER_TASK = 1_000_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node that ``links`` (a, b) joins to another.
 
     A component is named after one of its nodes; which one is arbitrary but repeatable.
     """
-    cores = links.sparkSession.sparkContext.defaultParallelism
     remaining = measure(_simplified(links))
     steps = []
     while not steps or remaining.rows:
-        # The graph shrinks fast, and its last steps shouldn't start thousands of empty tasks.
-        tasks = max(cores, remaining.rows // LINKS_PER_TASK)
+        tasks = tasks_for(links.sparkSession, remaining.rows)
         leaders = _leaders(remaining.frame, ranking=len(steps) // 2)
         steps.append(measure(leaders.coalesce(tasks), as_table=bool(steps)))
         contracted = _contracted(remaining.frame, steps[-1])

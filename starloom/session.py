@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+NARROW_ROWS_PER_TASK = 1_000_000
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,6 +47,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for so many narrow rows, so that a loop's last steps start no empty ones."""
+    return max(spark.sparkContext.defaultParallelism, rows // NARROW_ROWS_PER_TASK)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
