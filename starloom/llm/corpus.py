@@ -1,12 +1,15 @@
 """The corpus tables, and adding an operator's results to documents without disturbing the rest."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators.joins import lookup
 from starloom.sources.tables import table_path
-from starloom.storage.scratch import Measured, stage_as_table
+from starloom.storage.scratch import Measured, measure, stage_as_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -26,17 +29,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, and have Spark free the shuffles that led to it.
-
-    They would otherwise stay until a garbage collection, and an operator's steps would add up.
-    """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    """Write ``frame`` to the shared folder, and have Spark free the shuffles that led to it."""
+    with _freeing_shuffles(frame.sparkSession):
         return stage_as_table(frame)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+def store_measured(frame: DataFrame) -> Measured:
+    """`store`, counting rows and bytes in the same pass."""
+    with _freeing_shuffles(frame.sparkSession):
+        return measure(frame, as_table=True)
 
 
 def with_fields(frame: DataFrame, results: Column) -> DataFrame:
@@ -65,5 +66,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files otherwise stay until a garbage collection, and those of all steps add up."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _other_columns(frame: DataFrame, replaced: list[str]) -> list[str]:
     return [name for name in frame.columns if name.lower() not in replaced]

@@ -1,12 +1,18 @@
 """Each operator applied to a whole corpus table, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_corpus
 from starloom.llm.decontamination import flag_leaks
 from starloom.llm.jaccard_join import similar_documents
+from starloom.llm.language import identify_languages, learn_languages
+from starloom.llm.line_dedup import delete_repeated_lines
 from starloom.llm.substring_dedup import remove_repeated_substrings
+from starloom.llm.tokenization import encode
+from starloom.llm.toxicity import learn_lexicon, score_toxicity
+from starloom.llm.web_archive import archive_pages, list_archive
+from starloom.storage.scratch import scratch_folder
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +21,12 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(docs, shingle_words=3, threshold=0.9).drop("version")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that have occurred before, and those runs."""
+    cleaned = delete_repeated_lines(read_corpus(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_deleted", "repeated_runs")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 13 words or more that repeat an earlier document, and a digest of the rest."""
     cleaned = remove_repeated_substrings(read_corpus(spark, data_dir, "documents"), min_words=13)
@@ -30,3 +42,40 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     flagged = flag_leaks(docs, benchmark)
     return flagged.select("doc_id", "contaminated", "leaked_items", "containment")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, checked for parity and by decoding them again."""
+    encoded = encode(read_corpus(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and list every record as it is read back from them."""
+    folder = output_dir or scratch_folder(spark)
+    archive_pages(read_corpus(spark, data_dir, "pages"), folder)
+    return list_archive(spark, folder)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model from which a third of them are held out."""
+    docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
+    model = learn_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model).selectExpr(
+        "doc_id", "held_out", "lang_pred", "lang_score AS score", "ambiguous"
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon from which a fifth of the labels are held out."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out)))
+    return scored.withColumn("held_out", held_out).selectExpr(
+        "doc_id", "held_out", "toxicity AS score", "int(is_toxic) AS predicted", "toxic_terms"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls into one of several folds. One without an id is in none."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
