@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.operators.joins import BROADCAST_SETTING
-from starloom.session import start_session
+from starloom.session import session_settings, start_session
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_rows
+from tests.support import plan_of, write_rows
 
 # The tests' plans are many and short-lived, so the JVM's optimizing compiler would only cost time.
 JVM_OPTIONS = (
@@ -45,6 +46,25 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all frames that are staged or written while the test runs."""
+    plans = []
+
+    def watch(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def watched(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, watched)
+
+    watch(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def at_both_sizes(request):
     if request.param == "as_if_large":
@@ -54,6 +74,8 @@ def at_both_sizes(request):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample register, which is large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables as sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

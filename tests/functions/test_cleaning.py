@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from starloom.functions.cleaning import hyphenate_phone, to_double, to_integer, to_midnight
-from tests.support import results_of, session_settings
+from starloom.session import session_settings
+from tests.support import results_of
 
 INTEGERS = {
     "7": 7,

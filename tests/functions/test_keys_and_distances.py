@@ -7,9 +7,10 @@ from starloom.functions.columns import content_hash
 from starloom.functions.geo import distance_km, is_located, to_point
 from starloom.functions.text import name_key, trigrams, without_accents
 from starloom.functions.times import seconds_between
+from starloom.session import session_settings
 from starloom.sources.tables import small_table
 from tests import brute_force
-from tests.support import results_of, session_settings, tuples_of
+from tests.support import results_of, tuples_of
 
 
 def test_name_keys_keep_letters_and_digits_of_any_script(spark):

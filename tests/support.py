@@ -1,7 +1,6 @@
 """Writing input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -125,18 +124,3 @@ def largest_partition_share(frame):
     counts = frame.selectExpr("spark_partition_id() AS part").groupBy("part").count()
     sizes = [size for _, size in counts.collect()]
     return max(sizes) / sum(sizes)
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

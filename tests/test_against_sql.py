@@ -17,19 +17,19 @@ RESTARTED = {
 }
 
 
-def assert_job_agrees(spark, name, data_dir):
+def assert_job_agrees(spark, name, data_dir, stored_plans=()):
     expected = sql_rows(name, data_dir)
     result = JOBS[name](spark, data_dir)
     assert expected, "the tables give this job nothing to do"
     assert sorted(result.columns) == sorted(expected[0])
     assert_same_rows(result, expected)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
-        assert unscalable not in plan_of(result)
+        assert not [plan for plan in (plan_of(result), *stored_plans) if unscalable in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in RESTARTED])
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_job_agrees(spark, name, odd_dir)
+def test_on_odd_rows(spark, odd_dir, stored_plans, name):
+    assert_job_agrees(spark, name, odd_dir, stored_plans)
 
 
 @pytest.mark.parametrize(
