@@ -18,7 +18,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -49,16 +49,22 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = SCHEMA, partition_bytes: int = PARTITION_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: str = SCHEMA,
+    where: Column | str = "true",
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
-    """The records of an archive, or of all archives under a folder. Absent headers are null.
+    """The records that pass ``where``, of an archive or of all under a folder.
 
-    A task reads one file, or small ones up to ``partition_bytes``. A damaged file raises an error.
-    Spark keeps one set of pushed filters per load, so call this anew for each side of a join.
+    Absent headers are null, a folder without archives is empty, and a damaged file raises an error.
+    A task reads one file, or several small ones up to ``partition_bytes``.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
-    return reader.load(path)
+    # Spark 4.1 applies the filters last pushed into a Python source to every later use of the same
+    # frame. No filter is pushed through a generator, so this one is safe to use more than once.
+    return reader.load(path).where(where).selectExpr("inline(array(struct(*)))")
 
 
 def write_warc(

@@ -64,19 +64,19 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     Size and digest are measured on the payload as it is read, for a revisit on that of its response.
     They are null for a revisit whose response is not in the folder.
     """
-    identity = "record_type string, page_id bigint, target_uri string"
+
+    def records(record_type: str, columns: str) -> DataFrame:
+        schema = f"record_type string, page_id bigint, target_uri string, {columns}"
+        return read_warc(spark, folder, schema, where=F.col("record_type") == record_type)
+
     responses = store(
-        read_warc(spark, folder, f"{identity}, record_id string, payload binary")
-        .where("record_type = 'response'")
+        records("response", "record_id string, payload binary")
         .withColumns({"payload_bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")})
         .withColumn("payload_digest", _base32("sha1"))
         .drop("payload", "sha1")
     )
-    revisits = store(
-        read_warc(spark, folder, f"{identity}, refers_to string")
-        .where("record_type = 'revisit'")
-        .withColumnRenamed("refers_to", "record_id")
-    )
+    revisits = records("revisit", "refers_to string")
+    revisits = store(revisits.withColumnRenamed("refers_to", "record_id"))
     revisited = (
         responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
         .selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
