@@ -1,13 +1,11 @@
 """The corpus tables, and adding an operator's results to documents without disturbing the rest."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators.joins import lookup
+from starloom.session import session_settings
 from starloom.sources.tables import table_path
 from starloom.storage.scratch import Measured, measure, stage_as_table
 
@@ -21,7 +19,8 @@ SCHEMAS = {
 # What tells documents apart. The version separates different texts that were given the same id.
 IDENTITY = {"doc_id": "bigint(doc_id) AS doc_id", "version": "xxhash64(text) AS version"}
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files otherwise stay until a garbage collection, and those of all steps add up.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,13 +29,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, and have Spark free the shuffles that led to it."""
-    with _freeing_shuffles(frame.sparkSession):
+    with session_settings(frame.sparkSession, _FREE_SHUFFLES):
         return stage_as_table(frame)
 
 
 def store_measured(frame: DataFrame) -> Measured:
     """`store`, counting rows and bytes in the same pass."""
-    with _freeing_shuffles(frame.sparkSession):
+    with session_settings(frame.sparkSession, _FREE_SHUFFLES):
         return measure(frame, as_table=True)
 
 
@@ -66,16 +65,5 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files otherwise stay until a garbage collection, and those of all steps add up."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def _other_columns(frame: DataFrame, replaced: list[str]) -> list[str]:
     return [name for name in frame.columns if name.lower() not in replaced]

@@ -57,6 +57,8 @@ class PieceModel:
         )
         if trainer.get(24, False) or not normalizer.get(5, True):
             raise ValueError("only models that mark a space at the start of a word are supported")
+        if any(piece.get(3) == Kind.USER_DEFINED for piece in pieces):
+            raise ValueError("models with user-defined pieces are not supported")
         return cls(
             pieces=tuple(
                 Piece(
@@ -78,9 +80,6 @@ class PieceModel:
         """A tokenizer with the same ids. Control strings such as ``<s>`` are ordinary text."""
         tokenizer = Tokenizer(self._bpe() if self.algorithm == Algorithm.BPE else self._unigram())
         tokenizer.normalizer = self._normalizer()
-        whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
-        if whole:
-            raise ValueError(f"user-defined pieces such as {whole[0]!r} are not supported")
         return tokenizer
 
     def splits_at_spaces(self) -> bool:

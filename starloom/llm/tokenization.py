@@ -5,7 +5,6 @@ word is encoded once. The same words go through the ``sentencepiece`` library to
 """
 
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +17,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm.corpus import with_fields
 from starloom.llm.piece_model import METASPACE, Kind, PieceModel
-from starloom.llm.words import (
-    Lists,
-    binary_array,
-    bounds_of,
-    by_chunks,
-    byte_lengths,
-    bytes_of,
-    chunk_slices,
-)
+from starloom.llm.words import Lists, binary_array, bounds_of, by_chunks, bytes_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The larger a chunk, the smaller the share of its words that are new.
