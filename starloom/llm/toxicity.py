@@ -80,8 +80,9 @@ def learn_lexicon(
     """Add to ``start`` the words that mark toxic documents, and fit the threshold, on all labels.
 
     ``labels`` has doc_id and toxic (0 or 1). Null labels and ids teach nothing, and a document is
-    toxic if any of its labels says so. Without a toxic document that it matches, ``start`` is
-    returned. ``max_terms`` bounds the lexicon, which every task holds, to the best attested words.
+    toxic if any of its labels says so. A word of ``start`` goes if more clean documents have it than
+    toxic ones, and without labels ``start`` is returned. ``max_terms`` bounds the lexicon, which
+    every task holds, to the best attested words.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -90,9 +91,15 @@ def learn_lexicon(
     )
     texts = docs.selectExpr(IDENTITY["doc_id"], "text")
     labelled = with_findings(texts, store_measured(verdicts)).where("toxic IS NOT NULL")
+    folded = dict(zip(start.weights, map(str.strip, Folding()(list(start.weights)))))
+    is_known = F.col("word").isin(list(folded.values()))
+    marks = F.expr(f"toxic >= {min_documents} AND toxic >= {min_precision} * (toxic + clean)")
+    counts = store(_word_counts(labelled).where(marks | is_known))
+    harmless = {row.word for row in counts.where(is_known).where("clean > toxic").collect()}
+    upheld = {term: start.weights[term] for term in folded if folded[term] not in harmless}
+    start = replace(start, weights=upheld)
     marking = (
-        _word_counts(labelled)
-        .where(f"toxic >= {min_documents} AND toxic >= {min_precision} * (toxic + clean)")
+        counts.where(marks)
         .selectExpr("word", f"toxic / (toxic + clean + {min_documents}) AS weight")
         .orderBy(F.desc("weight"), "word")
         .limit(max_terms)
