@@ -2,14 +2,15 @@
 
 import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.itemsets import frequent_sets
 from starloom.operators.joins import lookup
 from starloom.register.fields import SERVICE_LISTS
 from starloom.register.records import current_facilities, offered_services
-from starloom.storage.scratch import measure
+from starloom.session import shuffle_partitions
+from starloom.storage.scratch import measure, stage
 
 FEWEST_FACILITIES = 20
 RAREST_ONE_IN = 50
@@ -21,9 +22,14 @@ def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lift`` says how much more often than if its services were independent.
     """
     facilities = current_facilities(spark, data_dir, SERVICE_LISTS)
-    baskets = measure(facilities.select("facility_code", offered_services()).toDF("id", "items"))
+    baskets = measure(facilities.select(offered_services().alias("items")))
     needed = max(FEWEST_FACILITIES, math.ceil(baskets.rows / RAREST_ONE_IN))
-    bundles = frequent_sets(baskets, needed).withColumn("share", F.col("baskets") / baskets.rows)
+    # Half a facility less, so that rounding the share can neither add nor lose a bundle.
+    support = (needed - 0.5) / max(baskets.rows, needed)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
+    enough = baskets.frame if baskets.rows >= needed else baskets.frame.limit(0)
+    bundles = stage(miner.fit(enough).freqItemsets)
+    bundles = bundles.withColumn("share", F.try_divide("freq", F.lit(baskets.rows)))
     singles = bundles.where("size(items) = 1").selectExpr("items[0] AS item", "share AS alone")
     members = bundles.withColumn("item", F.explode("items"))
     return (
@@ -31,9 +37,9 @@ def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*bundles.columns)
         .agg(F.product("alone").alias("if_independent"))
         .selectExpr(
-            "array_join(items, '; ') AS bundle",
+            "array_join(sort_array(items), '; ') AS bundle",
             "size(items) AS bundle_size",
-            "baskets AS facilities",
+            "freq AS facilities",
             "share / if_independent AS lift",
         )
     )

@@ -40,3 +40,13 @@ def test_a_bundle_of_exactly_two_percent_counts_and_one_facility_less_does_not(s
 def test_too_few_facilities_have_no_bundles(spark, data_dir):
     write_rows(data_dir, "facility_records", [record(1, facility_code="F1", og_services="Births")])
     assert_same_rows(service_bundles(spark, data_dir), [])
+
+
+def test_a_long_list_just_below_the_support_is_never_taken_apart(spark, data_dir):
+    rare = ", ".join(f"service {number}" for number in range(60))
+    records = [
+        record(number, facility_code=f"F{number}", og_services=rare if number < 180 else "Births")
+        for number in range(12_000)
+    ]
+    write_rows(data_dir, "facility_records", records)
+    assert_same_rows(service_bundles(spark, data_dir), [("Births", 1, 11_820, 1.0)])
