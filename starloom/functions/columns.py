@@ -30,7 +30,9 @@ def content_hash(names: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
-def number_map(entries: Mapping[int, int], value_type: str = "bigint") -> Column:
+def number_map(
+    entries: Mapping[int, int], value_type: str = "bigint", key_type: str = "int"
+) -> Column:
     """A literal map between whole numbers, to look up in without a join."""
     listed = ", ".join(f"{key}, {value}" for key, value in entries.items())
-    return F.expr(f"CAST(map({listed}) AS map<int, {value_type}>)")
+    return F.expr(f"CAST(map({listed}) AS map<{key_type}, {value_type}>)")

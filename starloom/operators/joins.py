@@ -1,17 +1,20 @@
 """Joining and gathering rows by key, in balance even if one key holds a large share of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import named, quoted, struct_of
+from starloom.functions.columns import named, number_map, quoted, struct_of
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import Measured, measure, stage
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SMALLEST_HOT_SHARE = 0.001
+# The least support that Spark's search for frequent items takes.
+SMALLEST_HOT_SHARE = 0.0001
+SALTS_PER_PARTITION = 4
 BEYOND_ANY_INT = 2**31
 
 
@@ -39,7 +42,7 @@ def lookup(
 
     ``how`` is inner, left, left_semi or left_anti. The table is measured first and broadcast if
     it is small. Otherwise both sides are shuffled, with the rows of every hot key dealt out over
-    all partitions and that key's part of the table copied to each.
+    as many partitions as they need, and that key's part of the table copied to each.
 
     Finding the hot keys takes a pass over ``rows``, which are staged for it. Where a frame that
     is cheap to read has the same keys, such as the table ``rows`` came from, pass it as
@@ -55,12 +58,12 @@ def lookup(
 
     if skewed and keys_from is None:
         rows = keys_from = stage(rows)
-    salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64("_key")
-    is_hot = key_hash.isin(hot_key_hashes(keys_from, key) if skewed else [])
+    hot = hot_keys(keys_from, key) if skewed else {}
+    salts = F.when(key_hash.isin(list(hot)), number_map(hot, "int", "bigint")[key_hash]).otherwise(1)
     # Salts come from the row's content, so a retried task deals its rows out the same way.
-    salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt = F.when(salts > 1, F.pmod(F.hash("*"), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted_rows = rows.withColumn("_key", key).withColumns({"_hash": key_hash, "_salt": salt})
     copied_table = keyed_table.withColumn("_hash", key_hash).withColumn("_salt", every_salt)
     join_columns = ["_hash", "_salt", "_key"]
@@ -74,23 +77,37 @@ def _as_one_key(on: Sequence[str], *sides: DataFrame) -> Column:
     return struct_of(on)
 
 
-def gather_by(rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+def gather_by(rows: DataFrame, key: Sequence[str], in_ranges: bool = False) -> list[DataFrame]:
     """The rows in parts that share no key, such that the first is partitioned by ``key``.
 
-    Unless the rows are few, those of hot keys make a second part that stays spread out.
+    Unless the rows are few, those of any hot keys make a second part that stays spread out.
     """
     spark = rows.sparkSession
     staged = measure(rows, as_table=True)
+    are_few = fits_broadcast(staged)
+    hot = [] if are_few else list(hot_keys(staged.frame, struct_of(key)))
+    is_hot = F.xxhash64(struct_of(key)).isin(hot)
+    calm = staged.frame.where(~is_hot)
     # A number is given, or Spark would merge partitions that are small now but about to grow.
-    if fits_broadcast(staged):
-        return [staged.frame.repartition(spark.sparkContext.defaultParallelism, *named(key))]
-    is_hot = F.xxhash64(struct_of(key)).isin(hot_key_hashes(staged.frame, struct_of(key)))
-    gathered = staged.frame.where(~is_hot).repartition(shuffle_partitions(spark), *named(key))
-    return [gathered, staged.frame.where(is_hot)]
+    count = spark.sparkContext.defaultParallelism if are_few else shuffle_partitions(spark)
+    gathered = (calm.repartitionByRange if in_ranges else calm.repartition)(count, *named(key))
+    return [gathered, staged.frame.where(is_hot)] if hot else [gathered]
 
 
-def hot_key_hashes(frame: DataFrame, key: Column) -> list[int]:
-    """Hashes of at most 1,000 keys, among them every key that would overfill a partition."""
-    share = max(0.5 / shuffle_partitions(frame.sparkSession), SMALLEST_HOT_SHARE)
+def hot_keys(frame: DataFrame, key: Column) -> dict[int, int]:
+    """The hash of each key that would fill over half a partition, with the salts that it needs.
+
+    One pass names the candidates, at most 10,000 and among them false ones, and another counts
+    them. A salt takes a fraction of a partition, so that salts which meet by chance do no harm.
+    """
+    partitions = shuffle_partitions(frame.sparkSession)
+    share = max(0.5 / partitions, SMALLEST_HOT_SHARE)
     hashes = frame.select(F.xxhash64(key).alias("hash"))
-    return sorted(hashes.freqItems(["hash"], share).first()[0])
+    listed = ", ".join(f"{each}L" for each in hashes.freqItems(["hash"], share).first()[0] or [0])
+    counts = dict(hashes.groupBy(F.expr(f"if(hash IN ({listed}), hash, NULL)")).count().collect())
+    rows = sum(counts.values())
+    return {
+        key_hash: min(math.ceil(SALTS_PER_PARTITION * partitions * count / rows), partitions)
+        for key_hash, count in counts.items()
+        if key_hash is not None and count > share * rows
+    }

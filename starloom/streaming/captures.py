@@ -1,5 +1,7 @@
 """Following the crawl as its pages arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from starloom.operators.joins import lookup
 from starloom.plans.crawl.listings import PAGE, SHOWS_DETAILS
 from starloom.plans.crawl.rules import read_field_rules
 from starloom.register.fields import DOCTORS, FIELDS
+from starloom.session import shuffle_partitions
 from starloom.sources.tables import read_stream, use_all_cores
+from starloom.storage import files
 from starloom.storage.scratch import measure, scratch_folder, stage
 from starloom.streaming.runner import LiveTable, LiveTables, append_to_table, replacing
 
 DIGEST_FIELDS = ("facility_code", "facility_name", DOCTORS)
 SESSION_PAUSE_MINUTES = 10
 PAIRING_MINUTES = 15
-# A page has 20 captures to a fetch, so this many copies of each fetch add little state.
-PAIRING_SALTS = 8
+FEWEST_PAIRING_SALTS = 8
 
 WINDOW_COUNTS = LiveTable(
     "window_counts",
@@ -151,6 +154,17 @@ def stream_crawl_sessions(
     return live.read(SESSIONS)
 
 
+def _pairing_salts(spark: SparkSession, folder: str) -> int:
+    """Into how many parts a page's quarter hour is split. The stream's state fixes it for good.
+
+    Each part holds a copy of the page's fetches, so the number grows as the root of the partitions.
+    """
+    if not files.names_in(spark, f"{folder}/salts"):
+        salts = max(FEWEST_PAIRING_SALTS, math.isqrt(shuffle_partitions(spark)))
+        files.touch(spark, f"{folder}/salts/{salts}")
+    return int(files.names_in(spark, f"{folder}/salts")[0])
+
+
 def stream_listing_capture_join(
     spark: SparkSession,
     data_dir: str,
@@ -168,16 +182,18 @@ def stream_listing_capture_join(
     captures = read_stream(spark, data_dir, "detail_pages", files_per_batch)
     captures = captures.select("capture_id", *PAGE, "captured_at")
 
+    folder = f"{output_dir or scratch_folder(spark)}/capture_pairs"
+    salts = _pairing_salts(spark, folder)
     fetched_in = period_no("fetched_at", PAIRING_MINUTES)
     waiting = (
         once_each(fetches, "fetch_id")
         .withColumn("period", F.explode(F.array(fetched_in, fetched_in + 1)))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {PAIRING_SALTS - 1}))"))
+        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     )
     pairs = (
         once_each(captures, "capture_id")
         .withColumn("period", period_no("captured_at", PAIRING_MINUTES))
-        .withColumn("salt", F.expr(f"int(pmod(xxhash64(capture_id), {PAIRING_SALTS}))"))
+        .withColumn("salt", F.expr(f"int(pmod(xxhash64(capture_id), {salts}))"))
         .join(waiting, [*PAGE, "period", "salt"])
         .withColumn("delay_seconds", seconds_between("fetched_at", "captured_at"))
         .where(F.col("delay_seconds").between(0, PAIRING_MINUTES * 60))
@@ -186,7 +202,7 @@ def stream_listing_capture_join(
     rows = pairs
     for alone in (fetches.drop("fetched_at"), captures.drop("captured_at")):
         rows = rows.unionByName(alone, allowMissingColumns=True)
-    stored = append_to_table(rows, f"{output_dir or scratch_folder(spark)}/capture_pairs")
+    stored = append_to_table(rows, folder)
 
     result = paired = stored.where("delay_seconds IS NOT NULL")
     for own_id, other_id in (("fetch_id", "capture_id"), ("capture_id", "fetch_id")):

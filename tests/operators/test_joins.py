@@ -1,13 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import BROADCAST_SETTING, gather_by, lookup
+from starloom.operators.joins import BROADCAST_SETTING, gather_by, hot_keys, lookup
+from starloom.session import session_settings
 from starloom.storage.scratch import measure
 from tests.support import (
     assert_same_rows,
     largest_partition_share,
     plan_of,
-    session_settings,
     spread_table,
 )
 
@@ -37,6 +37,14 @@ def test_a_key_with_half_of_the_rows_is_spread_over_all_partitions(spark, as_if_
     assert largest_partition_share(result) < 0.2
 
 
+def test_only_keys_that_are_hot_get_salts_and_only_as_many_as_they_need(spark):
+    rows = spark.range(0, 120_000, 1, 4)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert hot_keys(rows, F.col("id")) == {}
+        skewed = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1200 = 1 THEN -2 ELSE id END")
+        assert sorted(hot_keys(rows, skewed).values()) == [7, 2000]
+
+
 def test_a_null_among_whole_numbers_matches_only_null(spark, at_both_sizes):
     keys = [None, 0, -(2**31), 2**31 - 1]
     table = spread_table(spark, [(key, str(key)) for key in keys], "key int, label string")
