@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import content_hash
+from starloom.operators.arrivals import landed
 from starloom.operators.normalize import parse_sources
 from starloom.plans.reports.workforce import stated_counts
 from starloom.register.fields import CONTACTS, COUNTS, SERVICE_LISTS
@@ -65,18 +66,20 @@ def approx_facilities_per_service(
 ) -> DataFrame:
     """About how many facilities have ever listed each service, per state and nationwide.
 
-    Sketches are stored per crawl. A later run reads only the records that landed on or after the
-    last day it saw; those it reads again are harmless, as a sketch counts nothing twice.
+    Sketches are stored per crawl. A later run sketches only the crawls that are new or have gained
+    records; those it reads again are harmless, as a sketch counts nothing twice.
     """
     store = BatchStore(spark, f"{output_dir or scratch_folder(spark)}/service_sketches")
-    latest = store.latest()
-    since = latest.label if latest else "0001-01-01"
     records = read_table(spark, data_dir, "facility_records")
-    records = records.where(f"landed_at >= TIMESTAMP_NTZ '{since}'")
-    batch = store.begin(str(records.selectExpr("date(max(landed_at))").first()[0] or since))
-    records = records.select("round_no", "state", "facility_code", *SERVICE_LISTS)
-    batch.write("sketches", service_sketches(use_all_cores(records, data_dir, "facility_records")))
-    batch.publish()
+    crawls, sketched = landed(records, "round_no"), store.everything_written()
+    pending = [round_no for round_no, label in crawls.items() if label not in sketched]
+    if pending or not sketched:
+        records = records.where(F.col("round_no").isin(pending))
+        records = records.select("round_no", "state", "facility_code", *SERVICE_LISTS)
+        sketches = service_sketches(use_all_cores(records, data_dir, "facility_records"))
+        batch = store.begin_for([crawls[round_no] for round_no in pending])
+        batch.write("sketches", sketches)
+        batch.publish()
     return (
         store.accumulated("sketches")
         .groupingSets([["state", "service_name"], ["service_name"]], "state", "service_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import struct_of
-from starloom.operators.ordering import calendar
+from starloom.operators.arrivals import landed
 from starloom.register.fields import DOCTORS, FIELDS
 from starloom.register.records import RECENCY, cleaned
 from starloom.sources.tables import read_table
@@ -15,7 +15,8 @@ CRAWLS_UNTIL_DELISTED = 2
 DETAILS = (*RECENCY, *(name for name in FIELDS if name != "facility_code"))
 SHOWN = ("record_id", "scraped_at", "facility_name", "state", "lga", "operation_status", DOCTORS)
 TALLIES = ("first_seen_at", "last_round_no", "sightings_by_month")
-BEGINNING = "0001-01-01"
+LANDING_MONTH = "string(trunc(date(landed_at), 'month'))"
+MONTHS_PER_COMPACTION = 12
 
 
 def monthly_batches(records: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def monthly_batches(records: DataFrame) -> DataFrame:
     month, so that merging a month again replaces its count and doesn't add to it.
     """
     key = ["month", "facility_code"]
-    month = F.expr("string(trunc(date(landed_at), 'month')) AS month")
+    month = F.expr(LANDING_MONTH).alias("month")
     raw = struct_of(DETAILS).alias("raw")
     coded = cleaned(records.select(month, "facility_code", "round_no", *RECENCY, raw))
     coded = coded.where("facility_code IS NOT NULL")
@@ -39,48 +40,46 @@ def monthly_batches(records: DataFrame) -> DataFrame:
     return newest.join(seen, key)
 
 
-def upserted(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ``known`` list with a batch merged in. Each side has one row per code."""
-    old, new = (f"({side}.record.scraped_at, {side}.record.record_id)" for side in ("old", "new"))
-    sightings = """map_zip_with(
-        nvl(old.sightings_by_month, map()),
-        nvl(new.sightings_by_month, map()),
-        (month, before, now) -> greatest(before, now))"""
-    both = known.alias("old").join(batch.alias("new"), "facility_code", "full")
-    return both.selectExpr(
-        "facility_code",
-        f"if({new} > {old}, new.record, old.record) AS record",
-        "least(old.first_seen_at, new.first_seen_at) AS first_seen_at",
-        "greatest(old.last_round_no, new.last_round_no) AS last_round_no",
-        f"{sightings} AS sightings_by_month",
+def upserted(entries: DataFrame) -> DataFrame:
+    """One row per code from its entries in several batches, whatever their order or repeats."""
+    sightings = """aggregate(
+        collect_list(sightings_by_month),
+        CAST(map() AS map<string, bigint>),
+        (so_far, more) -> map_zip_with(so_far, more, (month, a, b) -> greatest(a, b)))"""
+    merged = entries.groupBy("facility_code").agg(
+        F.max_by(struct_of(DETAILS), struct_of(RECENCY)).alias("record"),
+        F.expr("min(first_seen_at) AS first_seen_at"),
+        F.expr("max(last_round_no) AS last_round_no"),
+        F.expr(f"{sightings} AS sightings_by_month"),
     )
+    return merged.selectExpr("facility_code", "record.*", *TALLIES)
 
 
 class MasterList:
     """One row per facility code with its newest record's 56 cleaned fields, stored in ``folder``.
 
+    A batch writes only the codes that it names, and now and then all are compacted into one table.
     Batches may repeat and come in any order. Each becomes visible as a whole, so a stop leaves
     the previous list readable.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._versions = BatchStore(spark, folder)
+        self._batches = BatchStore(spark, folder)
 
     def read(self) -> DataFrame | None:
-        latest = self._versions.latest()
-        return latest.read("master") if latest else None
+        entries = self._batches.accumulated("master")
+        return None if entries is None else upserted(entries)
 
-    def merged_months(self) -> list[str]:
-        return [version.label for version in self._versions.published()]
+    def merged_labels(self) -> list[str]:
+        return [batch.label for batch in self._batches.published()]
 
-    def merge(self, batches: DataFrame, month: str) -> None:
+    def merge(self, entries: DataFrame, label: str) -> None:
         """Insert the new codes of one of the `monthly_batches`, and update the known ones."""
-        rows, known = batches.where(F.col("month") == month), self.read()
-        if known is not None:
-            rows = upserted(known.withColumn("record", struct_of(DETAILS)), rows)
-        version = self._versions.begin(month)
-        version.write("master", rows.selectExpr("facility_code", "record.*", *TALLIES))
-        version.publish()
+        if len(self._batches.since_compaction()) >= MONTHS_PER_COMPACTION:
+            self._batches.compact({"master": self.read()})
+        batch = self._batches.begin(label)
+        batch.write("master", entries.selectExpr("facility_code", "record.*", *TALLIES))
+        batch.publish()
 
 
 def master_list_upsert(
@@ -88,15 +87,18 @@ def master_list_upsert(
 ) -> DataFrame:
     """Merge the records of each month of landing into the master list, oldest month first.
 
-    A later run starts at the last month that was merged, which may have grown since. Nothing is
+    A later run merges the months that are new or have gained records, however old. Nothing is
     ever deleted: a facility that the last two crawls missed is only marked as delisted.
     """
     master = MasterList(spark, f"{output_dir or scratch_folder(spark)}/master_list")
     records = read_table(spark, data_dir, "facility_records")
-    since = max(master.merged_months(), default=BEGINNING)
-    batches = stage(monthly_batches(records.where(f"landed_at >= TIMESTAMP_NTZ '{since}'")))
-    for month in calendar(batches, "month") or [since]:
-        master.merge(batches, month)
+    months, merged = landed(records, F.expr(LANDING_MONTH)), master.merged_labels()
+    pending = [month for month, label in months.items() if label not in merged]
+    batches = stage(monthly_batches(records.where(F.expr(LANDING_MONTH).isin(pending))))
+    for month in pending:
+        master.merge(batches.where(F.col("month") == month), months[month])
+    if not pending and not merged:
+        master.merge(batches, "empty")
 
     newest_crawl = records.agg(F.max("round_no")).first()[0] or 0
     return master.read().selectExpr(

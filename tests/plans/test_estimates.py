@@ -13,8 +13,10 @@ from starloom.plans.estimates.sketches import (
     approx_staff_quantiles,
 )
 from starloom.register.star import LISTING_DIMENSIONS
+from starloom.storage.batches import Batch
 from tests.brute_force import services_by_record
-from tests.support import assert_same_rows, sql_rows, tuples_of, write_rows
+from tests.odd_tables import shuffled_deliveries
+from tests.support import assert_same_rows, sql_rows, stop, tuples_of, write_rows
 
 
 def about(members):
@@ -31,14 +33,20 @@ def test_dimension_sizes(spark, register_dir):
     assert found == {group: (len(own), about(own)) for group, own in keys.items()}
 
 
-def test_stored_sketches_stand_in_for_the_old_records(spark, odd_rows, odd_dir, tmp_path):
-    records = sorted(odd_rows["facility_records"], key=lambda row: row["landed_at"])
-    for part, rows in {"old": records[:200], "new": records[200:]}.items():
-        write_rows(tmp_path / part, "facility_records", rows)
-        estimates = approx_facilities_per_service(spark, str(tmp_path / part), str(tmp_path))
+def test_sketches_take_records_in_any_order_and_stand_in_for_them(
+    spark, odd_rows, data_dir, tmp_path, output_dir
+):
+    for delivery in shuffled_deliveries(odd_rows["facility_records"]):
+        write_rows(data_dir, "facility_records", delivery)
+        approx_facilities_per_service(spark, data_dir, output_dir)
+    write_rows(tmp_path / "archived", "facility_records", [])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Batch, "write", stop)
+        approx_facilities_per_service(spark, data_dir, output_dir)
+        estimates = approx_facilities_per_service(spark, str(tmp_path / "archived"), output_dir)
 
-    codes, services = defaultdict(set), services_by_record(odd_dir)
-    for row in sql_rows("clean_records", odd_dir):
+    codes, services = defaultdict(set), services_by_record(data_dir)
+    for row in sql_rows("clean_records", data_dir):
         for service in services[row["record_id"]] if row["facility_code"] else ():
             codes["state", row["state"], service].add(row["facility_code"])
             codes["all", None, service].add(row["facility_code"])
