@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import content_hash
-from starloom.plans.learning.features import (
-    IS_HELD_OUT,
-    LARGEST_PLAUSIBLE_COUNT,
-    as_vector,
-    capacity_features,
-)
+from starloom.plans.learning.features import IS_HELD_OUT, as_vector, capacity_features
 from starloom.register.fields import COMMON_SERVICES, COUNTS, DOCTORS, LEVELS, LIST_FIELDS
 from starloom.register.records import current_facilities
 from starloom.sources.tables import small_table
@@ -22,6 +17,7 @@ CAPACITY_FIELDS = ("facility_level", *COUNTS, *LIST_FIELDS, *COMMON_SERVICES)
 # Tells the learner of all three levels, also where the training rows lack one.
 EVERY_LEVEL = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
 SEGMENTS = 6
+GREATEST_STATABLE_COUNT = 2**31 - 1
 
 
 def learn_facility_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +51,8 @@ def learn_facility_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_missing_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's stated doctors beside an estimate from its other fields.
 
-    Ridge regression on ln(1 + doctors), solved in a single pass over the training rows.
+    Regression on ln(1 + doctors) over every stated count. Huber's loss keeps fillers such as 9999
+    from pulling the fit towards them.
     """
     features = [
         *capacity_features([name for name in COUNTS if name != DOCTORS]),
@@ -70,17 +67,18 @@ def learn_missing_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
             as_vector(features).alias("features"),
         )
     )
-    training = examples.where(f"stated_doctors <= {LARGEST_PLAUSIBLE_COUNT} AND NOT held_out")
+    training = examples.where("stated_doctors IS NOT NULL AND NOT held_out")
     training = training.withColumn("label", F.log1p("stated_doctors"))
     if training.isEmpty():
         scored = examples.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(solver="normal", regParam=0.01).fit(training).transform(examples)
+        learner = LinearRegression(loss="huber", regParam=0.01, maxIter=40, tol=1e-4)
+        scored = learner.fit(training).transform(examples)
     return scored.selectExpr(
         "facility_code",
         "stated_doctors",
         "held_out",
-        f"least(greatest(expm1(prediction), 0D), {LARGEST_PLAUSIBLE_COUNT}D) AS predicted_doctors",
+        f"least(greatest(expm1(prediction), 0D), {GREATEST_STATABLE_COUNT}D) AS predicted_doctors",
     )
 
 

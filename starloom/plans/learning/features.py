@@ -10,7 +10,7 @@ from starloom.register.fields import COMMON_SERVICES, LIST_FIELDS
 
 # A quarter of the facilities is held out, by a hash that no rerun or new record can change.
 IS_HELD_OUT = "left(sha2(facility_code, 256), 1) IN ('0', '1', '2', '3')"
-# Larger counts are fillers such as 9999, and would dominate a fit.
+# As a feature, a larger count is taken for a filler such as 9999 and flagged as not stated.
 LARGEST_PLAUSIBLE_COUNT = 5000
 
 

@@ -43,6 +43,14 @@ def test_doctors_beat_the_median(spark, sample_dir):
     assert abs(predicted - stated).mean() <= 0.85 * abs(math.log1p(typical) - stated).mean()
 
 
+def test_very_large_counts_of_doctors_are_learnt_too(spark, data_dir):
+    sizes = [{DOCTORS: "2", "ownership": "Private"}, {DOCTORS: "8000", "ownership": "Public"}]
+    records = [record(n, facility_code=f"F{n}", **sizes[n % 2]) for n in range(80)]
+    write_rows(data_dir, "facility_records", records)
+    for _, stated, _, predicted in tuples_of(learn_missing_doctors(spark, data_dir)):
+        assert predicted == pytest.approx(stated, rel=0.2)
+
+
 @pytest.mark.parametrize(
     ("job", "other_label"),
     [
@@ -81,6 +89,23 @@ def test_matches_reach_a_good_f1(spark, sample_dir):
     assert 2 * hits / (2 * hits + misses) >= 0.85
 
 
+def test_held_out_verdicts_change_no_score(spark, odd_rows, odd_dir, data_dir):
+    reviews = [
+        {**review, "is_same": not review["is_same"]}
+        if is_held_out(review["facility_code"]) and review["is_same"] is not None
+        else review
+        for review in odd_rows["match_reviews"]
+    ]
+    for table in ("facility_records", "agency_entries"):
+        write_rows(data_dir, table, odd_rows[table])
+    write_rows(data_dir, "match_reviews", reviews)
+    before, after = (
+        {row[:2]: row[-1] for row in tuples_of(learn_agency_match(spark, folder))}
+        for folder in (odd_dir, data_dir)
+    )
+    assert after == pytest.approx(before)
+
+
 def test_each_judged_pair_is_scored_once_under_its_last_verdict(spark, odd_rows, odd_dir):
     codes = {row["facility_code"] for row in sql_rows("facilities", odd_dir)}
     verdicts = {
