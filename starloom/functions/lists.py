@@ -15,6 +15,8 @@ _PLAIN_LITERAL = rf"\[{_PLAIN_ITEM}(?:, {_PLAIN_ITEM})*+\]"
 _BETWEEN_QUOTES = r"""['"]((?<=')[^']*+|[^"]*+)['"]"""
 # White space after a comma or the start, or before a comma or the end.
 _AROUND_COMMAS = f"(?<![^,]){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?![^,])"
+_CODE_POINT = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
+_PIECE = rf"(?s){_CODE_POINT}|(?:[^\\]++|(?!{_CODE_POINT})\\.)++"
 _LENIENT_JSON = {
     "allowSingleQuotes": "true",
     "allowUnquotedControlChars": "true",
@@ -26,12 +28,20 @@ def parse_list_literal(text: Column) -> Column:
     """The items of a list literal, as Python prints one; null if it is malformed."""
     plain = F.regexp_extract_all(text, F.lit(_BETWEEN_QUOTES), 1)
     items = F.array_join(F.regexp_extract_all(text, F.lit(f"(?s){_ITEM}"), 0), ",")
-    # JSON knows all of Python's escapes but \xNN, which it spells \u00NN.
-    items = F.regexp_replace(items, r"(?<!\\)((?:\\\\)*+)\\x(?=\p{XDigit}{2})", r"$1\\u00")
+    items = F.array_join(F.transform(F.regexp_extract_all(items, F.lit(_PIECE), 0), _as_json), "")
     general = F.from_json(F.concat(F.lit("["), items, F.lit("]")), "array<string>", _LENIENT_JSON)
     return F.when(matches(text, _PLAIN_LITERAL), plain).when(matches(text, _LITERAL), general)
 
 
+def _as_json(piece: Column) -> Column:
+    """JSON knows all of Python's escapes but x and U, whose code points it spells in UTF-16."""
+    code = F.conv(F.substring(piece, 3, 8), 16, 10).cast("int")
+    beyond = code - 0x10000
+    pair = F.format_string(r"\u%x\u%x", 0xD800 + F.shiftright(beyond, 10), 0xDC00 + beyond % 0x400)
+    escape = F.when(beyond < 0, F.format_string(r"\u%04x", code)).otherwise(pair)
+    return F.when(matches(piece, _CODE_POINT), escape).otherwise(piece)
+
+
 def parse_comma_list(text: Column) -> Column:
     """The pieces between commas, without surrounding white space of any kind."""
     # Spark would compile any longer pattern for ``split`` anew in every row.

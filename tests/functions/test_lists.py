@@ -13,6 +13,7 @@ LITERALS = {
     "[', ', 'x']": [", ", "x"],
     "['a', ', ']": ["a", ", "],
     """['say "hi"', "'", '"']""": ['say "hi"', "'", '"'],
+    r"['\U000e0001\x00', '\\U000e0001']": ["\U000e0001\x00", r"\U000e0001"],
     "[]": [],
 }
 MALFORMED = dict.fromkeys(["['A', 'B", "['A',]", "[A, B]", "['A' 'B']", "x['A']", "[1]"], [])
@@ -30,7 +31,7 @@ def test_literals_and_comma_lists(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.text("a ,'\"\\[]\n\t\u00a0é𝔘x0", max_size=6)), min_size=30))
+@given(st.lists(st.lists(st.text("a ,'\"\\[]\n\t\u00a0é𝔘\U000e0001xU0", max_size=6)), min_size=30))
 def test_whatever_python_prints_is_read_back(spark, lists):
     assert results_of(spark, parse_list, map(repr, lists)) == lists
 
