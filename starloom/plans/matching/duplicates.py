@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.geo import distance_km
+from starloom.functions.geo import AXES, EARTH_RADIUS_KM, distance_km
 from starloom.functions.text import name_key
 from starloom.operators.components import connected_components
 from starloom.operators.edit_distance import within_edits
 from starloom.operators.joins import lookup
 from starloom.operators.similar_texts import similar_texts
-from starloom.operators.spatial import nearby_cells, own_cell
+from starloom.operators.spatial import nearby_cells, nearest, own_cell
 from starloom.register.areas import located
 from starloom.register.fields import COORDINATES, DOCTORS
 from starloom.register.records import RECENCY, current_facilities
 from starloom.sources.tables import write_tables
-from starloom.storage.scratch import measure, stage
+from starloom.storage.scratch import Measured, measure, stage
 
 SAME_PLACE_KM = 0.2
 SAME_NAME_EDITS = 3
+# A cell of this reach is a cube whose diagonal is just under SAME_PLACE_KM.
+HUDDLE_KM = SAME_PLACE_KM / 3.5
 SIMILAR_LISTING = 0.8
 MERGED_DETAILS = ("facility_name", "phone_number", "email_address", DOCTORS)
 
@@ -30,15 +32,15 @@ def named_sites(facilities: DataFrame) -> DataFrame:
     return sites.where("text <> ''")
 
 
-def close_namesakes(sites: DataFrame) -> DataFrame:
-    """The pairs of sites within 200 m whose names are at most three edits apart.
+def close_namesakes(sites: DataFrame, km: float = SAME_PLACE_KM) -> DataFrame:
+    """The pairs of sites within ``km`` whose names are at most three edits apart.
 
     Names are matched once per grid cell, and only then traced back to their sites. So a crowd of
-    facilities on one spot is never paired off.
+    differently named facilities on one spot is never paired off.
     """
     sites = stage(sites)
-    visiting = sites.withColumn("cell", F.explode(nearby_cells("point", SAME_PLACE_KM)))
-    at_home = sites.withColumn("cell", own_cell("point", SAME_PLACE_KM))
+    visiting = sites.withColumn("cell", F.explode(nearby_cells("point", km)))
+    at_home = sites.withColumn("cell", own_cell("point", km))
     names = within_edits(visiting, at_home, ["cell"], SAME_NAME_EDITS)
     first = visiting.selectExpr("cell", "text AS left_text", "code AS code_a", "point AS point_a")
     second = at_home.selectExpr("cell", "text AS right_text", "code AS code_b", "point AS point_b")
@@ -46,11 +48,58 @@ def close_namesakes(sites: DataFrame) -> DataFrame:
     return (
         lookup(matched, second, ["cell", "right_text"])
         .withColumn("distance_km", distance_km("point_a", "point_b"))
-        .where(f"code_a < code_b AND distance_km <= {SAME_PLACE_KM}D")
+        .where(f"code_a < code_b AND distance_km <= {km}D")
         .selectExpr("code_a", "code_b", "edits AS name_edits", "distance_km")
     )
 
 
+def spanning_links(sites: DataFrame) -> DataFrame:
+    """Links (a, b) that chain the same sites as all `close_namesakes`, but are few in a crowd.
+
+    Sites of one name in one small cell form a huddle, and are all duplicates of each other. Two
+    huddles need a single close pair between them, which a search for nearest sites finds.
+    """
+    sites = stage(sites.withColumn("cell", own_cell("point", HUDDLE_KM)))
+    sides = " + ".join(f"pow(max(point.{axis}) - min(point.{axis}), 2)" for axis in AXES)
+    huddles = measure(
+        sites.groupBy("text", "cell").agg(
+            F.min("code").alias("huddle"),
+            F.min_by("point", "code").alias("point"),
+            F.expr(f"1.001D * {EARTH_RADIUS_KM}D * sqrt({sides}) AS across_km"),
+        )
+    )
+    named = huddles.select("text", "cell", "huddle")
+    members = lookup(sites, named, ["text", "cell"], keys_from=sites).drop("text", "cell")
+
+    firsts = huddles.frame.selectExpr("huddle AS code", "text", "point")
+    pairs = stage(close_namesakes(firsts, 3 * SAME_PLACE_KM))
+    is_close = F.col("distance_km") <= SAME_PLACE_KM
+    links = members.select("huddle", "code").union(pairs.where(is_close).select("code_a", "code_b"))
+    in_doubt = measure(_within_reach(pairs.where(~is_close), huddles))
+    if in_doubt.rows:
+        links = links.union(_witnessed(in_doubt, members))
+    return links.toDF("a", "b")
+
+
+def _within_reach(pairs: DataFrame, huddles: Measured) -> DataFrame:
+    """The pairs of huddles that are wide enough for some of their sites to be close."""
+    sized = pairs
+    for side in "ab":
+        widths = huddles.select(F.col("huddle").alias(f"code_{side}"), F.col("across_km").alias(side))
+        sized = lookup(sized, widths, [f"code_{side}"], keys_from=pairs)
+    return sized.where(f"distance_km <= {SAME_PLACE_KM}D + a + b").select("code_a", "code_b")
+
+
+def _witnessed(pairs: Measured, members: DataFrame) -> DataFrame:
+    """The pairs of huddles in which a site of the one has a close site in the other."""
+    own = members.withColumnRenamed("huddle", "code_a")
+    others = members.selectExpr("huddle AS code_b", "code AS other", "point")
+    probes = lookup(own, pairs, ["code_a"], keys_from=own)
+    targets = lookup(others, pairs, ["code_b"], "left_semi", keys_from=others)
+    closest = nearest(probes, "code", targets, "other", by=["code_b"])
+    return closest.where(F.col("distance_km") <= SAME_PLACE_KM).select("code_a", "code_b").distinct()
+
+
 def duplicate_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities registered twice: different codes, close together, nearly the same name."""
     facilities = current_facilities(spark, data_dir, ["facility_name", *COORDINATES])
@@ -66,13 +115,7 @@ def merge_duplicate_facilities(
     that any member has. Returns every facility with its group's details.
     """
     facilities = stage(current_facilities(spark, data_dir, [*MERGED_DETAILS, *COORDINATES]))
-    # Exact copies are linked through one of them, which stands in for all when sites are paired.
-    sites = named_sites(facilities)
-    originals = measure(sites.groupBy("text", "point").agg(F.min("code").alias("a")))
-    copies = lookup(sites, originals, ["text", "point"], keys_from=sites)
-    namesakes = close_namesakes(originals.frame.withColumnRenamed("a", "code"))
-    links = copies.selectExpr("a", "code AS b").union(namesakes.select("code_a", "code_b"))
-
+    links = spanning_links(named_sites(facilities))
     groups = connected_components(links).withColumnRenamed("node", "facility_code")
     members = lookup(facilities, groups, ["facility_code"], "left", skewed=False)
     members = members.withColumn("component", F.coalesce("component", "facility_code"))
