@@ -22,8 +22,8 @@ SLOT = [*PAGE, "slot_no"]
 RAW_CSV = "raw_csv"
 
 
-def slot_records(searches: DataFrame, captures: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
-    """The 56 raw fields of each planned slot, from the slot's last capture that has any HTML.
+def slot_records(slots: DataFrame, captures: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
+    """The 56 raw fields of each of the ``slots``, from its last capture that has any HTML.
 
     A slot without one keeps its row with every field null, so failed listings stay countable.
     """
@@ -38,19 +38,25 @@ def slot_records(searches: DataFrame, captures: DataFrame, rules: Sequence[Field
     records = extract_fields(captures.where("html <> ''"), readers, "capture_id").selectExpr(
         *SLOT, "captured_at", "capture_id", f"struct({record}) AS record"
     )
-    slots = planned_pages(searches).select(
-        *PAGE, F.expr(f"explode(sequence(1, {LISTINGS_PER_PAGE})) AS slot_no")
-    )
     # The records are already sorted by slot, and merging keeps them spread over their tasks.
     newest = newest_per_key(records, SLOT, ["captured_at", "capture_id"]).hint("merge")
     return slots.join(newest, SLOT, "left").select(*SLOT, "capture_id", "record.*")
 
 
 def scraped_records(spark: SparkSession, data_dir: str, rules: Sequence[FieldRule]) -> DataFrame:
-    """`slot_records` for every search of which anything has been captured."""
+    """`slot_records` for all planned slots of the searches of which anything is captured."""
     started = read_table(spark, data_dir, "detail_pages").select("search_id").distinct()
     searches = read_table(spark, data_dir, "crawl_searches").join(started, "search_id", "left_semi")
-    return slot_records(searches, read_captures(spark, data_dir, [*SLOT, "captured_at"]), rules)
+    slots = planned_pages(searches).select(
+        *PAGE, F.expr(f"explode(sequence(1, {LISTINGS_PER_PAGE})) AS slot_no")
+    )
+    return slot_records(slots, read_captures(spark, data_dir, [*SLOT, "captured_at"]), rules)
+
+
+def captured_records(spark: SparkSession, data_dir: str, rules: Sequence[FieldRule]) -> DataFrame:
+    """`slot_records` for the slots that have a capture, planned or not."""
+    slots = read_table(spark, data_dir, "detail_pages").select(*SLOT).distinct()
+    return slot_records(slots, read_captures(spark, data_dir, [*SLOT, "captured_at"]), rules)
 
 
 def scrape_to_raw_csv(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import newest_per_key
 from starloom.plans.crawl.rules import read_field_rules
-from starloom.plans.crawl.scrape import scraped_records
+from starloom.plans.crawl.scrape import captured_records
 from starloom.plans.ingest.records import RECORD_ID, good_records, read_upload_records
 from starloom.register.fields import DOCTORS, LISTINGS_PER_PAGE
 from starloom.register.records import cleaned, raw_records
@@ -30,7 +30,7 @@ def delivered_listings(spark: SparkSession, data_dir: str, fields: Sequence[str]
     channels = {
         "records": (records, ["record_id"]),
         "uploads": (uploads, RECORD_ID),
-        "pages": (scraped_records(spark, data_dir, rules), ["page_no", "slot_no"]),
+        "pages": (captured_records(spark, data_dir, rules), ["page_no", "slot_no"]),
     }
     listings = [
         frame.select(
@@ -60,7 +60,9 @@ def current_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each planned search has delivered, to find those that never ran or mostly failed.
 
-    A listing is usable if it has a facility code. ``usable_share`` is out of the planned slots.
+    A slot that was never captured has delivered nothing. A listing is usable if it has a facility
+    code. ``usable_share`` is the share of the planned slots that usable listings fill, and listings
+    for which the plan had no room are counted as ``beyond_plan``.
     """
     delivered = (
         delivered_listings(spark, data_dir, ["facility_code"])
@@ -77,6 +79,7 @@ def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
             f"greatest(page_count, 0) * {LISTINGS_PER_PAGE}L AS planned_slots",
             "listings",
             "usable",
-            "try_divide(usable, planned_slots) AS usable_share",
+            "greatest(listings - planned_slots, 0) AS beyond_plan",
+            "try_divide(least(usable, planned_slots), planned_slots) AS usable_share",
         )
     )

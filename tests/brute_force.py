@@ -69,8 +69,8 @@ def once_each(rows, id_column):
     return list({row[id_column]: row for row in rows}.values())
 
 
-def scraped_slots(tables):
-    """The raw record of every planned slot of the searches that have captures."""
+def scraped_slots(tables, planned=True):
+    """The raw record of every planned slot of searches with captures, or of every captured slot."""
     rules, captures = tables["field_rules"], tables["detail_pages"]
     last_capture = {
         (each["search_id"], each["page_no"], each["slot_no"]): each
@@ -84,7 +84,8 @@ def scraped_slots(tables):
         for page_no in range(1, (search["page_count"] or 0) + 1)
         for slot_no in range(1, 21)
     ]
-    for slot in slots:
+    captured = {(each["search_id"], each["page_no"], each["slot_no"]) for each in captures}
+    for slot in slots if planned else sorted(captured):
         capture = last_capture.get(slot, {})
         elements = found_elements(capture.get("html"), rules)
         row = dict(zip(("search_id", "page_no", "slot_no"), slot))

@@ -7,7 +7,7 @@ from starloom.plans.ingest.uploads import csv_typed_ingest
 from starloom.register.fields import CLEAN_TYPES
 from starloom.sources.tables import read_table
 from tests.brute_force import once_each, scraped_slots, uploaded_records
-from tests.support import assert_same_rows, sql_rows, write_listings
+from tests.support import assert_same_rows, record, sql_rows, write_listings, write_rows
 
 
 def cleaned_by_sql(listings, folder):
@@ -22,7 +22,7 @@ def listings(odd_rows, tmp_path_factory):
     channels = {
         "records": once_each(odd_rows["facility_records"], "record_id"),
         "uploads": uploads,
-        "pages": scraped_slots(odd_rows),
+        "pages": scraped_slots(odd_rows, planned=False),
     }
     raw = [{**row, "channel": channel} for channel, rows in channels.items() for row in rows]
     raw.sort(key=lambda row: row["search_id"])
@@ -67,7 +67,24 @@ def test_every_search_is_reconciled_with_what_it_delivered(spark, odd_rows, odd_
     for search in odd_rows["crawl_searches"]:
         own = [row for row in listings if row["search_id"] == search["search_id"]]
         usable = sum(row["facility_code"] is not None for row in own)
-        planned = 20 * max(search["page_count"] or 0, 0)
-        share = usable / planned if planned else None
-        expected.append((search["search_id"], search["round_no"], planned, len(own), usable, share))
-    assert_same_rows(search_yield(spark, odd_dir), expected)
+        expected.append((search["search_id"], search["round_no"], len(own), usable))
+    found = search_yield(spark, odd_dir).select("search_id", "round_no", "listings", "usable")
+    assert_same_rows(found, expected)
+
+
+def test_only_captured_slots_are_delivered_and_no_share_exceeds_one(spark, odd_rows, data_dir):
+    page_counts = {1: 1, 7: 2, 8: 1, 9: None}
+    capture = {"capture_id": 1, "search_id": 7, "page_no": 1, "slot_no": 3}
+    tables = {
+        "field_rules": odd_rows["field_rules"],
+        "crawl_searches": [{"search_id": at, "page_count": n} for at, n in page_counts.items()],
+        "detail_pages": [{**capture, "html": '<div id="unique_id">F1</div>'}] * 2,
+        "facility_records": [record(0), *(record(n, facility_code="F2") for n in range(1, 23))],
+        "csv_files": [],
+    }
+    for table, rows in tables.items():
+        write_rows(data_dir, table, rows)
+    assert_same_rows(
+        search_yield(spark, data_dir).drop("round_no"),
+        [(1, 20, 23, 22, 3, 1.0), (7, 40, 1, 1, 0, 0.025), (8, 20, 0, 0, 0, 0.0), (9, 0, 0, 0, 0, None)],
+    )
