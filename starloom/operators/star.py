@@ -1,11 +1,11 @@
 """Building a declared star schema: dimensions with gap-free keys, and the fact that uses them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import content_hash, named, quoted
@@ -133,37 +133,43 @@ class Star:
     schema: StarSchema
     parsed: DataFrame
     members: Mapping[str, Measured]
+    keyed: DataFrame | None = None
 
     def dimension(self, table: str) -> DataFrame:
         return self.members[table].frame
 
     def keyed_rows(self) -> DataFrame:
         """The input rows, lists unexploded, with the keys that describe whole rows."""
-        return self._with_keys(self.parsed, None)
+        return self._with_keys(self.parsed, None) if self.keyed is None else self.keyed
+
+    def keyed_once(self) -> "Star":
+        """The same star with its `keyed_rows` staged, for jobs that derive several outputs."""
+        return replace(self, keyed=stage_wide(self.keyed_rows(), sized_like=self.parsed))
 
     def normalized_rows(self) -> DataFrame:
         """The input in first normal form, with all of its columns and every key."""
         return self._exploded(self.keyed_rows())
 
-    def fact(self) -> DataFrame:
-        """The distinct combinations of keys and measures.
+    def fact(self, in_order: bool = False) -> DataFrame:
+        """The distinct combinations of keys and measures; ``in_order`` sorts them, keys first.
 
         Rows that can give equal fact rows are brought together while they are still unexploded,
-        so the far more numerous exploded rows are told apart without another shuffle. Only those
-        of a hot combination of keys are exploded where they lie, and shuffled afterwards.
+        so the far more numerous exploded rows are told apart and sorted without another shuffle.
+        Only those of a hot combination of keys are exploded where they lie, and shuffled afterwards.
         """
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
         rows = self.keyed_rows().selectExpr(*named(entry, sources))
-        parts = gather_by(rows.distinct(), entry) if entry and sources else [rows]
+        parts = gather_by(rows.distinct(), entry, in_order) if entry and sources else [rows]
         columns = named(self.schema.keys, self.schema.measures)
         facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
-        return reduce(DataFrame.union, facts)
+        fact = reduce(DataFrame.union, facts)
+        return fact.orderBy(*named(entry, self.schema.keys)) if in_order else fact
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, in_order: bool = False) -> dict[str, DataFrame]:
         """The fact and every dimension, by table name."""
         dimensions = {table: self.dimension(table) for table in self.members}
-        return {self.schema.fact: self.fact(), **dimensions}
+        return {self.schema.fact: self.fact(in_order), **dimensions}
 
     def _exploded(self, rows: DataFrame) -> DataFrame:
         for lists in self.schema.lists:
@@ -215,11 +221,14 @@ def extend_star(
     schema: StarSchema,
     stored: Mapping[str, DataFrame],
     first_by: Sequence[str] = (),
+    greatest_keys: Mapping[str, int] | None = None,
+    narrowing: Callable[[Dimension, Measured], Column] = lambda *_: F.lit(True),
 ) -> tuple[Star, dict[str, Measured]]:
     """Key cleaned ``rows`` against ``stored`` dimensions (all, or none yet), changing no key.
 
     Returns the star of these rows, and the new members that each dimension must be given. Stored
-    dimensions are only scanned: what is sorted and staged grows with the rows alone.
+    dimensions are only scanned: what is sorted and staged grows with the rows alone. A store can
+    spare the scans by knowing its ``greatest_keys``, and a filter that all wanted members pass.
     """
     parsed = stage_wide(parse_sources(rows, schema.lists))
     members = {each: distinct_members(parsed, schema, each) for each in schema.dimensions}
@@ -227,14 +236,19 @@ def extend_star(
         added = number_dimensions(members, first_by=first_by)
         return Star(schema, parsed, added), added
 
-    known, unknown, greatest_keys = {}, {}, {}
+    known, unknown, after = {}, {}, {}
 
     def sort_out(dimension: Dimension) -> None:
         table, columns, wanted = dimension.table, dimension.columns, measure(members[dimension])
-        known[table] = measure(lookup(stored[table], wanted, columns, "left_semi", skewed=False))
+        likely = stored[table].where(narrowing(dimension, wanted))
+        likely = likely.selectExpr(*named([dimension.key], columns, dimension.attributes))
+        known[table] = measure(lookup(likely, wanted, columns, "left_semi", skewed=False))
         unknown[dimension] = lookup(wanted.frame, known[table], columns, "left_anti", skewed=False)
-        greatest_keys[dimension] = stored[table].agg(F.max(dimension.key)).first()[0] or 0
+        if greatest_keys is None:
+            after[dimension] = stored[table].agg(F.max(dimension.key)).first()[0] or 0
+        else:
+            after[dimension] = greatest_keys[table]
 
     side_by_side(rows.sparkSession, sort_out, schema.dimensions)
-    added = number_dimensions(unknown, greatest_keys, first_by)
+    added = number_dimensions(unknown, after, first_by)
     return Star(schema, parsed, {table: known[table].union(added[table]) for table in added}), added

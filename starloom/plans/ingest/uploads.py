@@ -10,8 +10,9 @@ from starloom.plans.crawl.rules import read_field_rules
 from starloom.plans.ingest.records import (
     RECORD_ID,
     bad_records,
+    checked_once,
     good_records,
-    is_good,
+    only_good,
     read_upload_records,
     superseded_uploads,
 )
@@ -54,7 +55,7 @@ def csv_typed_ingest(
 
     Only numbers and the date are converted. Text keeps its leading zeros, signs and spaces.
     """
-    records = read_upload_records(spark, data_dir, latest_only=True)
+    records = checked_once(read_upload_records(spark, data_dir, latest_only=True))
     tables = {
         "bad_records": bad_records(records),
         "staged_records": clean(good_records(records, RECORD_ID), TYPING_RULES),
@@ -91,8 +92,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
              ELSE 'string' END AS inferred_type"""
     is_numeric = F.col("inferred_type").isin("int", "bigint", "double")
     return (
-        read_upload_records(spark, data_dir, latest_only=False)
-        .where(is_good())
+        only_good(read_upload_records(spark, data_dir, latest_only=False))
         .select("file_id", fields)
         .withColumn("kind", kind)
         .groupBy("file_id", F.expr("place + 1 AS field_no"))

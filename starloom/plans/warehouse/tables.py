@@ -31,8 +31,11 @@ def records_star(spark: SparkSession, data_dir: str, schema: StarSchema = REGIST
     return build_star(cleaned(listings.distinct()), schema)
 
 
-def _star_by_record(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(cleaned(raw_records(spark, data_dir, FIELDS)), REGISTER_STAR)
+def _star_by_record(
+    spark: SparkSession, data_dir: str, schema: StarSchema = REGISTER_STAR
+) -> Star:
+    fields = [name for name in FIELDS if name in schema.input_columns]
+    return build_star(cleaned(raw_records(spark, data_dir, fields)), schema)
 
 
 def rows_with_doctors(star: Star) -> DataFrame:
@@ -42,7 +45,8 @@ def rows_with_doctors(star: Star) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the first normal form with its six gap-free keys."""
-    rows = _star_by_record(spark, data_dir).normalized_rows()
+    without_counts = REGISTER_STAR.narrowed(REGISTER_STAR.dimensions)
+    rows = _star_by_record(spark, data_dir, without_counts).normalized_rows()
     return rows.select("record_id", *ITEM_COLUMNS, *REGISTER_STAR.keys)
 
 
@@ -55,10 +59,11 @@ def doctors_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def fact_personnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the fact of beds and staff counts, and return it in key order."""
-    fact = write_table(records_star(spark, data_dir).fact(), output_dir, FACT)
-    # Sorting by all keys lets one institution's rows span several ranges.
-    return fact.orderBy(*REGISTER_STAR.keys)
+    """Replace the fact of beds and staff counts, which is stored and returned in key order."""
+    fact = records_star(spark, data_dir).fact(in_order=True)
+    write_table(fact, output_dir, FACT)
+    # A scan takes files in any order, and exploding again costs less than sorting what it reads.
+    return fact
 
 
 def _replace_dimension(

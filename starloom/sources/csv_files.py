@@ -2,8 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+from starloom.functions.csv_text import ends_inside_quotes
+from starloom.operators.joins import lookup
+from starloom.storage.scratch import stage_wide
 
 # Quotes are doubled, as spreadsheets expect. Spark's own default would escape them by a backslash.
 _DIALECT = {
@@ -30,12 +35,71 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files from elsewhere, one row each like the ``csv_files`` table, to be checked first."""
-    location = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64(location).alias("file_id"),
-        location.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("csv_text"),
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, file_name, record_no, record_text) for each record after a file's header.
+
+    Files may be of any size and their records broken. They are read in blocks of lines. Whether a
+    block begins inside quotes isn't known in its task, so it is numbered for both cases, and a
+    summary of each block then settles which of them holds.
+    """
+    lines = stage_wide(_numbered_both_ways(spark, path))
+    block = ["file_name", "block"]
+    summaries = lines.groupBy(*block).agg(
+        *[F.max_by(name, "place").alias(name) for name in ("ends_open", "begun")]
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    settled = (
+        summaries.withColumn("open_after", _open_after(in_file, at_first=0))
+        .withColumn("begins_open", F.lag("open_after", 1, 0).over(in_file))
+        .withColumn("own", F.expr("begun[begins_open]"))
+        .select(*block, "begins_open", (F.sum("own").over(in_file) - F.col("own")).alias("before"))
     )
+    text = F.expr(r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')")
+    return (
+        lookup(lines, settled, block, skewed=False)
+        .where("in_record[begins_open]")
+        .groupBy("file_name", F.expr("before + begun[begins_open] - 1 AS record_no"))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+        .where("record_no > 0")
+        .select(F.xxhash64("file_name").alias("file_id"), "*")
+    )
+
+
+def _numbered_both_ways(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with pairs of values: if their block begins outside quotes, and if it begins inside.
+
+    These say whether the line ``ends_open`` and is ``in_record``, and how many have ``begun``.
+    """
+    line = F.col("value")
+    alone = [ends_inside_quotes(text).cast("int") for text in (line, F.concat(F.lit('"'), line))]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+        F.array(*alone).alias("ends_open"),
+    )
+    in_block = Window.partitionBy("file_name", "block").orderBy("place")
+    cases, is_filled = (0, 1), ~F.col("line").isin("", "\r")
+    was_open = [F.lag(F.col("ends_open")[case], 1, case).over(in_block) == 1 for case in cases]
+    begins = [is_filled & ~F.col("was_open")[case] for case in cases]
+    return (
+        lines.withColumn("ends_open", F.array(*[_open_after(in_block, case) for case in cases]))
+        .withColumn("was_open", F.array(*was_open))
+        .withColumn("in_record", F.array(*[is_filled | F.col("was_open")[case] for case in cases]))
+        .withColumn("begun", F.array(*[F.count_if(each).over(in_block) for each in begins]))
+        .drop("was_open")
+    )
+
+
+def _open_after(in_order: WindowSpec, at_first: int) -> Column:
+    """1 if quotes are open after a piece of text, given how each piece ``ends_open`` on its own.
+
+    A piece ends alike however it begins, or keeps the state, or flips it. So the state is that of
+    the last piece of the first kind, flipped as often as has happened since.
+    """
+    from_outside, from_inside = F.col("ends_open")[0], F.col("ends_open")[1]
+    flips = F.count_if(from_outside > from_inside).over(in_order)
+    fixed = F.when(from_outside == from_inside, from_outside + flips)
+    last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(in_order), F.lit(at_first))
+    return ((last_fixed + flips) % 2).cast("int")

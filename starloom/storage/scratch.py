@@ -70,9 +70,13 @@ def stage_as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stage_wide(frame: DataFrame) -> DataFrame:
-    """Stage rows of many columns as Parquet, which readers can prune, unless the rows are few."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def stage_wide(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Stage rows of many columns as Parquet, which readers can prune, unless the rows are few.
+
+    Spark vastly overrates the size of a join, so name the frame that one is ``sized_like``.
+    """
+    sized = frame if sized_like is None else sized_like
+    estimate = sized._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return stage_as_table(frame) if int(str(estimate)) > WORTH_A_TABLE_BYTES else stage(frame)
 
 

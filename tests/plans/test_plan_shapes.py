@@ -42,7 +42,10 @@ def test_the_html_of_a_large_table_is_read_where_it_is_scanned(spark, odd_dir, m
     assert not shuffles_in(before_extraction)
 
 
-def test_exploded_fact_rows_are_not_shuffled(spark, odd_dir):
-    schema = REGISTER_STAR.narrowed([CONTACTS, OPERATING_DAYS], [DOCTORS])
-    after_exploding, _ = plan_of(records_star(spark, odd_dir, schema).fact()).split("Generate ")
-    assert "HashAggregate" in after_exploding and not shuffles_in(after_exploding)
+def test_exploded_fact_rows_are_not_shuffled_even_to_sort_them(spark, odd_dir):
+    star = records_star(spark, odd_dir, REGISTER_STAR.narrowed([CONTACTS, OPERATING_DAYS], [DOCTORS]))
+    for in_order in (False, True):
+        after_exploding, _ = plan_of(star.fact(in_order)).split("Generate ")
+        assert "HashAggregate" in after_exploding and not shuffles_in(after_exploding)
+    assert plan_of(star.normalized_rows()).count("Join") == 2
+    assert plan_of(star.keyed_once().normalized_rows()).count("Join") == 1

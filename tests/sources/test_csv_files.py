@@ -1,9 +1,11 @@
 import csv
+import random
 from pathlib import Path
 
 import pytest
 
-from starloom.sources.csv_files import read_csv, write_csv
+from starloom.session import session_settings
+from starloom.sources.csv_files import read_csv, read_records, write_csv
 from starloom.sources.tables import small_table
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows
@@ -31,3 +33,25 @@ def test_a_broken_record_is_not_passed_over(spark, tmp_path):
     (tmp_path / "part.csv").write_text("name,N/M\na,b,c\n")
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+@pytest.mark.parametrize("block_bytes", ["97", "1000000"])
+def test_records_are_found_wherever_the_blocks_of_a_file_are_cut(spark, tmp_path, block_bytes):
+    """The broken records are made up for the test."""
+    kinds = ["a,b", "few", '"one\n\n""two""\r\n",c', '5" nail,x', '"\n"', '",\n' + "long\n" * 50 + '"']
+    chance = random.Random(1)
+    expected = {
+        "first.csv": [*chance.choices(kinds, k=50), 'cut,"off\nhere'],
+        "second.csv": chance.choices(kinds, k=10),
+        "header.csv": [],
+    }
+    for name, records in expected.items():
+        ends = chance.choices(["\n", "\r\n", "\n\r\n\n"], k=len(records))
+        body = "".join(end + text for end, text in zip(ends, records))
+        (tmp_path / name).write_bytes(f'\ufeff\n"head\ner"{body}'.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        found = read_records(spark, str(tmp_path))
+    assert_same_rows(
+        found.selectExpr("substring_index(file_name, '/', -1)", "record_no", "record_text"),
+        [(name, *numbered) for name in expected for numbered in enumerate(expected[name], 1)],
+    )
