@@ -19,6 +19,7 @@ from starloom.register.views import create_views
 from starloom.session import start_session
 from starloom.sources.database import Database
 from starloom.sources.tables import table_path, write_table
+from starloom.storage.batches import BatchStore
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ ARGUMENTS = {
     "input": "where the raw records are; see --source",
     "settings": "INI file with a [database] section",
     "statement": "a query over fact_personnel and the dim_* views",
+    "store": "a folder of numbered batches, such as <warehouse>/star",
     "job": "a name that the jobs command lists",
 }
 
@@ -85,6 +87,13 @@ def run(options: argparse.Namespace) -> None:
     log.info("wrote %s", table_path(results, options.job))
 
 
+def superseded(options: argparse.Namespace) -> None:
+    """List the batches of a store that are beyond its retention, and may be deleted."""
+    store = BatchStore(_session(options), options.store)
+    for batch in store.superseded(options.keep):
+        print(batch.folder)
+
+
 def jobs(options: argparse.Namespace) -> None:
     """List every job with its purpose."""
     for name, job in catalog.jobs().items():
@@ -132,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--source",
         choices=LOADERS,
         default="table",
-        help="table: a folder that holds csv_files.parquet (default); files: uploaded CSV files,"
+        help="table: a folder that holds csv_files.parquet (default); files: CSV files of any size,"
         " whose bad records are set aside; scrape: the CSV folder that the scrape command wrote",
     )
     add(refresh, "data_dir", "output_dir")
@@ -142,6 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
         query.add_argument("--rows", type=int, default=20, help="how many rows to print")
         query.add_argument("--save", help="write all rows to this new Parquet folder instead")
     add(run, "job", "data_dir", "output_dir")
+    add(superseded, "store").add_argument(
+        "--keep", type=int, default=2, help="how many whole versions readers may still be using"
+    )
     add(jobs)
     return parser
 

@@ -4,11 +4,13 @@ import pytest
 
 from starloom import catalog
 from starloom.cli import main
+from starloom.plans.warehouse.load import Warehouse
 from starloom.register.fields import DOCTORS
+from starloom.register.star import FACT
 from starloom.sources.database import embedded_database
 from starloom.sources.tables import read_table
 from tests.odd_tables import csv_text
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, dicts_of, sql_rows
 
 LISTINGS = [
     {"facility_code": "F1", "facility_name": "Hope", DOCTORS: "0", "number_of_nm": "5"},
@@ -53,10 +55,26 @@ def test_publish(spark, warehouse, tmp_path, capsys):
     settings = tmp_path / "database.ini"
     with embedded_database(spark) as database:
         settings.write_text(f"[database]\nurl={database.url}\njdbc_class={database.jdbc_class}\n")
-        main(["publish", warehouse, str(settings)])
+        for _ in range(2):
+            main(["publish", warehouse, str(settings)])
+        report = """
+            SELECT DISTINCT i."Facility_Key" FROM FACT_PERSONNEL f JOIN DIM_INSTITUTIONS i
+            ON f."Facility_Key" = i."Facility_Key" WHERE "Number_of_Doctors" > 0"""
+        assert_same_rows(database.query(spark, report), [(3,)])
     assert "|factPersonnel|4|23|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_scrape_and_load_give_the_star_that_refresh_replaces(spark, odd_dir, output_dir, capsys):
+    main(["scrape", odd_dir, output_dir])
+    main(["load", f"{output_dir}/raw_csv", output_dir, "--source", "scrape"])
+    first = Warehouse(spark, output_dir).latest()
+    main(["refresh", odd_dir, output_dir])
+    assert_same_rows(Warehouse(spark, output_dir).tables()[FACT], dicts_of(first.read(FACT)))
+
+    main(["superseded", f"{output_dir}/star", "--keep", "1"])
+    assert capsys.readouterr().out.split() == [first.folder]
+
+
 def test_run_writes_what_a_job_returns(spark, odd_dir, output_dir):
     main(["run", "search_page_urls", odd_dir, output_dir])
     written = read_table(spark, f"{output_dir}/results", "search_page_urls")
