@@ -1,27 +1,38 @@
 """Live totals and alerts from scraped records as they land."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starloom.operators.joins import lookup
 from starloom.operators.ordering import newest_per_key, with_previous
 from starloom.register.fields import BEDS, DOCTORS
-from starloom.register.records import IS_OPERATING, RECENCY, cleaned, headcount, newest_records
+from starloom.register.records import IS_OPERATING, RECENCY, cleaned, headcount
 from starloom.sources.tables import read_stream
 from starloom.storage.scratch import measure, scratch_folder, stage
 from starloom.streaming.runner import LiveTable, LiveTables, replacing
 
-_RECORD = "facility_code string, scraped_at timestamp_ntz, record_id bigint"
-_TOTALS = "state string, lga string, facilities bigint, doctors bigint, beds bigint"
 FIGURES = ("facilities", "doctors", "beds")
+_TOTALS = "state string, lga string, facilities bigint, doctors bigint, beds bigint"
+_STANDING = f"scraped_micros bigint, record_id bigint, {_TOTALS}"
+_LICENSE = (
+    "facility_code string, scraped_at timestamp_ntz, record_id bigint, operation_status string,"
+    " license_status string"
+)
+_BY_TIME = ("facility_code", "scraped_at")
 
-STANDING = LiveTable("standing_records", f"{_RECORD}, {_TOTALS}", key=("facility_code",))
 AREA_TOTALS = LiveTable("area_totals", _TOTALS, key=("state", "lga"))
-LICENSES = LiveTable("licenses", f"{_RECORD}, operation_status string, license_status string")
+LICENSES = LiveTable("licenses", _LICENSE, sorted_by=_BY_TIME)
+DAY_ENDS = LiveTable("day_ends", f"{_LICENSE}, day date", ("facility_code", "day"), _BY_TIME)
 ALERTS = LiveTable(
     "alerts",
     "record_id bigint, facility_code string, scraped_at timestamp_ntz, license_status string,"
     " last_licensed_at timestamp_ntz",
     key=("record_id",),
+    sorted_by=_BY_TIME,
 )
 
 
@@ -33,39 +44,60 @@ def stream_area_staffing(
 ) -> DataFrame:
     """Operating facilities, doctors and beds per lga, each facility by its newest record.
 
-    What each facility adds is stored, so that a newer record can take it back. A micro-batch
-    changes only the facilities it names and the areas that they leave or enter.
+    What each facility adds is its state in the stream, so that a newer record can take it back. A
+    micro-batch touches only the facilities it names and the areas that they leave or enter.
     """
-    folder = f"{output_dir or scratch_folder(spark)}/area_staffing"
-    live = LiveTables(spark, folder, [STANDING, AREA_TOTALS])
+    live = LiveTables(spark, f"{output_dir or scratch_folder(spark)}/area_staffing", [AREA_TOTALS])
     area = AREA_TOTALS.key
-    fields = [*area, "operation_status", DOCTORS, BEDS]
     amounts = (F.lit(1).cast("bigint"), headcount(DOCTORS), headcount(BEDS))
     adds = [
         F.when(F.expr(IS_OPERATING), amount).otherwise(0).alias(name)
         for name, amount in zip(FIGURES, amounts)
     ]
 
-    def changes(arrived: DataFrame) -> dict[LiveTable, DataFrame]:
-        arrived = newest_records(arrived, fields)
-        newest = measure(arrived.select("facility_code", *RECENCY, *area, *adds))
-        before = stage(live.read(STANDING, only=newest.select("facility_code")))
-        after = stage(newest_per_key(newest.frame.unionByName(before), STANDING.key, RECENCY))
-        taken_back = before.selectExpr(*area, *[f"-{name} AS {name}" for name in FIGURES])
-        moves = after.select(*area, *FIGURES).unionByName(taken_back)
-        totals = (
-            moves.unionByName(live.read(AREA_TOTALS, only=measure(moves.select(*area).distinct())))
-            .groupBy(*area)
-            .agg(*[F.sum(name).alias(name) for name in FIGURES])
-            .withColumn("is_deleted", F.col("facilities") == 0)
-        )
-        return {STANDING: after, AREA_TOTALS: totals}
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*area).agg(*[F.sum(name).alias(name) for name in FIGURES])
+
+    def changes(moves: DataFrame) -> dict[LiveTable, DataFrame]:
+        moved = measure(summed(moves))
+        totals = summed(moved.frame.unionByName(live.read(AREA_TOTALS, only=moved.select(*area))))
+        return {AREA_TOTALS: totals.withColumn("is_deleted", F.col("facilities") == 0)}
 
     records = read_stream(spark, data_dir, "facility_records", files_per_batch)
-    live.follow(records.select("facility_code", *RECENCY, *fields), changes)
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', scraped_at) AS scraped_micros"
+    sightings = (
+        cleaned(records.select("facility_code", *RECENCY, *area, "operation_status", DOCTORS, BEDS))
+        .where("facility_code IS NOT NULL")
+        .select("facility_code", F.expr(micros), "record_id", *area, *adds)
+    )
+    moves = (
+        sightings.mapInPandas(_thinned_out, sightings.schema)
+        .groupBy("facility_code")
+        .applyInPandasWithState(_moves, _TOTALS, _STANDING, "append", GroupStateTimeout.NoTimeout)
+    )
+    live.follow(moves, changes)
     return live.read(AREA_TOTALS)
 
 
+def _thinned_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's newest record per facility, so that a much-scraped one floods no task."""
+    for batch in batches:
+        by_age = batch.sort_values(["scraped_micros", "record_id"])
+        yield by_age.drop_duplicates("facility_code", keep="last")
+
+
+def _moves(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a facility's newest record adds to an area, and takes back from its former one."""
+    newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
+    standing = state.getOption
+    if standing is None or newest[:2] > tuple(standing[:2]):
+        state.update(newest)
+        moves = [newest[2:]]
+        if standing is not None:
+            moves.append((*standing[2:4], *(-amount for amount in standing[4:])))
+        yield pd.DataFrame(moves, columns=[*AREA_TOTALS.key, *FIGURES])
+
+
 def license_losses(records: DataFrame) -> DataFrame:
     """The records of operating facilities that are unlicensed, but were licensed last time."""
     seen = records.withColumn("seen", F.struct("license_status", "scraped_at"))
@@ -91,18 +123,36 @@ def stream_license_alerts(
 ) -> DataFrame:
     """An alert for each time that an operating facility is seen to lose its license.
 
-    A late record can add, correct or withdraw an alert, so the alerts of the facilities that a
-    micro-batch touches are worked out anew from their stored license history.
+    A late record can add, correct or withdraw an alert. So a facility's alerts are worked out anew
+    from the day of its earliest arrival on, and of the days before only the last record is needed.
     """
     folder = f"{output_dir or scratch_folder(spark)}/license_alerts"
-    live = LiveTables(spark, folder, [LICENSES, ALERTS])
+    live = LiveTables(spark, folder, [LICENSES, DAY_ENDS, ALERTS])
 
     def changes(arrived: DataFrame) -> dict[LiveTable, DataFrame]:
         arrived = stage(arrived.distinct())
-        touched = measure(arrived.select("facility_code").distinct())
-        history = arrived.unionByName(live.read(LICENSES, only=touched)).distinct()
-        upserts = replacing(live.read(ALERTS, only=touched), license_losses(history), ALERTS.key)
-        return {LICENSES: arrived, ALERTS: upserts}
+        midnight = F.expr("CAST(date(min(scraped_at)) AS timestamp_ntz) AS since")
+        touched = measure(arrived.groupBy("facility_code").agg(midnight))
+        earliest = F.lit(touched.frame.selectExpr("date(min(since))").first()[0])
+
+        def stored(table: LiveTable) -> DataFrame:
+            rows = live.read(table, only=touched.select("facility_code"))
+            return lookup(rows, touched, ["facility_code"])
+
+        def reopened(table: LiveTable) -> DataFrame:
+            # The first bound is the same for all facilities, and so reaches the scan.
+            rows = stored(table).where(F.col("scraped_at") >= earliest.cast("timestamp_ntz"))
+            return rows.where("scraped_at >= since").drop("since")
+
+        recent = stage(arrived.unionByName(reopened(LICENSES)).distinct())
+        closed = stored(DAY_ENDS).where("scraped_at < since").drop("day", "since")
+        history = recent.unionByName(newest_per_key(closed, ["facility_code"], RECENCY))
+        dated = recent.withColumn("day", F.to_date("scraped_at"))
+        return {
+            LICENSES: arrived,
+            DAY_ENDS: newest_per_key(dated, DAY_ENDS.key, RECENCY),
+            ALERTS: replacing(reopened(ALERTS), license_losses(history), ALERTS.key),
+        }
 
     records = read_stream(spark, data_dir, "facility_records", files_per_batch)
     statuses = ["operation_status", "license_status"]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import newest_per_key
-from starloom.session import side_by_side
+from starloom.session import session_settings, side_by_side
 from starloom.sources.tables import small_table
 from starloom.storage.batches import BatchStore
 from starloom.storage.scratch import Measured
@@ -17,19 +17,18 @@ from starloom.storage.scratch import Measured
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCHES_PER_COMPACTION = 50
+# Stored tables are sorted and cut into small pages, and a scan skips the pages without a wanted key.
+ROWS_PER_PAGE = 500
+MOST_PROBED_KEYS = 1000
+PROBING_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has landed since the checkpoint in ``folder``."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    use_default = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if use_default:
-        spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
-    try:
+    state_store = spark.conf.get(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
+    with session_settings(spark, {STATE_STORE_SETTING: state_store}):
         query = writer.start()
-    finally:
-        if use_default:
-            spark.conf.unset(STATE_STORE_SETTING)
     query.awaitTermination()
 
 
@@ -44,12 +43,18 @@ def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
 class LiveTable:
     """A table that micro-batches append to or, if it has a ``key``, upsert into.
 
-    An upserted row with a true ``is_deleted`` removes its key.
+    An upserted row with a true ``is_deleted`` removes its key. Rows are stored in the order of
+    ``sorted_by``, or else of the first column, and are found fastest by the first of these.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return self.sorted_by or (self.schema.split()[0],)
 
 
 class LiveTables:
@@ -61,7 +66,8 @@ class LiveTables:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[LiveTable]):
         self.spark, self.folder, self.tables = spark, folder, tables
-        self.batches = BatchStore(spark, f"{folder}/tables")
+        paging = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        self.batches = BatchStore(spark, f"{folder}/tables", paging)
 
     def read(self, table: LiveTable, only: Measured | None = None) -> DataFrame:
         """A table as it stands; or just the rows that match a row of ``only`` in its columns."""
@@ -69,7 +75,7 @@ class LiveTables:
         if rows is None:
             return small_table(self.spark, [], table.schema)
         if only is not None:
-            rows = rows.where(_in_range_of(only.frame))
+            rows = rows.where(probe_for(only))
             rows = lookup(rows, only, only.frame.columns, "left_semi", keys_from=rows)
         if not table.key:
             return rows
@@ -96,18 +102,20 @@ class LiveTables:
             batch = self.batches.begin(label)
 
             def write(table: LiveTable) -> None:
-                batch.write(table.name, self._stamped(table, changed[table], batch.number))
+                rows = self._stamped(table, changed[table], batch.number)
+                batch.write(table.name, rows.sortWithinPartitions(*table.order))
 
             side_by_side(self.spark, write, self.tables)
             batch.publish()
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-        catch_up(self.spark, writer, self.folder)
+        with session_settings(self.spark, {PROBING_SETTING: str(MOST_PROBED_KEYS)}):
+            catch_up(self.spark, writer, self.folder)
 
     def _in_order(self, table: LiveTable) -> DataFrame:
         """The whole table, sorted so that each of its files will hold a narrow range of keys."""
         rows = self.read(table)
-        return self._stamped(table, rows, batch_no=0).orderBy(*rows.columns)
+        return self._stamped(table, rows, batch_no=0).orderBy(*table.order, *rows.columns)
 
     @staticmethod
     def _stamped(table: LiveTable, rows: DataFrame, batch_no: int) -> DataFrame:
@@ -117,11 +125,17 @@ class LiveTables:
         return rows.withColumns({"is_deleted": is_deleted, "batch_no": F.lit(batch_no)})
 
 
-def _in_range_of(keys: DataFrame) -> Column:
-    """A filter that all ``keys`` pass. Unlike a join it reaches the scan, which skips by it."""
-    leading = F.col(keys.columns[0])
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    return leading.between(lowest, highest) | leading.isNull()
+def probe_for(keys: Measured) -> Column:
+    """A filter on their first column that all ``keys`` pass. Unlike a join, it reaches the scan.
+
+    It lists the values if they are few, and otherwise takes everything between their extremes.
+    """
+    leading = F.col(keys.frame.columns[0])
+    if keys.rows > MOST_PROBED_KEYS:
+        lowest, highest = keys.frame.agg(F.min(leading), F.max(leading)).first()
+        return leading.between(lowest, highest) | leading.isNull()
+    values = {value for (value,) in keys.frame.select(leading).collect()}
+    return leading.isin(list(values - {None})) | (leading.isNull() & F.lit(None in values))
 
 
 def replacing(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

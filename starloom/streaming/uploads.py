@@ -1,10 +1,17 @@
 """A star that grows as CSV uploads land. Keys never change, and nothing is deleted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.star import extend_star
-from starloom.plans.ingest.records import RECORD_ID, bad_records, good_records, upload_records
+from starloom.functions.columns import content_hash
+from starloom.operators.star import Dimension, extend_star
+from starloom.plans.ingest.records import (
+    RECORD_ID,
+    bad_records,
+    checked_once,
+    good_records,
+    upload_records,
+)
 from starloom.register.records import cleaned
 from starloom.register.star import (
     FACT,
@@ -13,14 +20,19 @@ from starloom.register.star import (
     declared_types,
     with_attributes,
 )
-from starloom.sources.tables import read_stream, use_all_cores
+from starloom.sources.tables import read_stream, small_table, use_all_cores
 from starloom.storage.scratch import scratch_folder
-from starloom.streaming.runner import LiveTable, LiveTables
+from starloom.streaming.runner import LiveTable, LiveTables, probe_for
 
+_SCHEMAS = {
+    table: ", ".join(map(" ".join, declared_types(table).items())) for table in REGISTER_STAR.tables
+}
+# A member is stored with the hash of its values, by which a micro-batch finds it.
 STAR_TABLES = {
-    table: LiveTable(table, ", ".join(map(" ".join, declared_types(table).items())))
-    for table in REGISTER_STAR.tables
+    table: LiveTable(table, schema if table == FACT else f"member_hash bigint, {schema}")
+    for table, schema in _SCHEMAS.items()
 }
+GREATEST_KEYS = LiveTable("greatest_keys", "table_name string, greatest bigint", ("table_name",))
 BAD_RECORDS = LiveTable(
     "bad_records",
     "file_id bigint, file_name string, record_no int, record_text string, reason string",
@@ -35,19 +47,41 @@ COUNTED_KEYS = {
 
 def live_star(spark: SparkSession, output_dir: str) -> LiveTables:
     """The stored star. New members and the fact rows that use them become visible together."""
-    return LiveTables(spark, f"{output_dir}/live_star", [*STAR_TABLES.values(), BAD_RECORDS])
+    tables = [*STAR_TABLES.values(), GREATEST_KEYS, BAD_RECORDS]
+    return LiveTables(spark, f"{output_dir}/live_star", tables)
 
 
 def star_additions(live: LiveTables, records: DataFrame) -> dict[LiveTable, DataFrame]:
     """The members and fact rows in CSV ``records`` that the stored star doesn't have yet."""
+    records = checked_once(records)
     dimensions = live.batches.all_accumulated([each.table for each in REGISTER_STAR.dimensions])
-    star, added = extend_star(cleaned(good_records(records)), REGISTER_STAR, dimensions)
+    greatest = dict(live.read(GREATEST_KEYS).collect())
+    star, added = extend_star(
+        cleaned(good_records(records)),
+        REGISTER_STAR,
+        dimensions,
+        greatest_keys=greatest,
+        narrowing=lambda dimension, wanted: probe_for(wanted.select(_member_hash(dimension))),
+    )
     fact = star.fact()
     if dimensions:
         institutions = star.members[INSTITUTIONS.table].select(INSTITUTIONS.key)
         fact = fact.subtract(live.read(STAR_TABLES[FACT], only=institutions).select(*fact.columns))
-    members = {STAR_TABLES[table]: new.frame for table, new in added.items()}
-    return {**members, STAR_TABLES[FACT]: fact, BAD_RECORDS: bad_records(records)}
+    members = {
+        STAR_TABLES[each.table]: added[each.table].frame.select(_member_hash(each), "*")
+        for each in REGISTER_STAR.dimensions
+    }
+    raised = [(table, greatest.get(table, 0) + new.rows) for table, new in added.items()]
+    return {
+        **members,
+        STAR_TABLES[FACT]: fact,
+        GREATEST_KEYS: small_table(live.spark, raised, GREATEST_KEYS.schema),
+        BAD_RECORDS: bad_records(records),
+    }
+
+
+def _member_hash(dimension: Dimension) -> Column:
+    return content_hash(dimension.columns).alias("member_hash")
 
 
 def stream_csv_to_star(

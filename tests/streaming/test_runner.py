@@ -1,11 +1,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.session import session_settings
 from starloom.sources.tables import read_stream
 from starloom.storage.batches import COMPACTED, Batch
 from starloom.storage.scratch import measure
 from starloom.streaming import runner
-from starloom.streaming.runner import LiveTable, LiveTables
+from starloom.streaming.runner import MOST_PROBED_KEYS, PROBING_SETTING, LiveTable, LiveTables
 from tests.support import assert_same_rows, stop, write_rows
 
 LINKS = LiveTable("links", "page_id bigint, url string", key=("page_id",))
@@ -38,3 +39,21 @@ def test_upserts_and_appends_survive_compaction_and_a_stop(spark, data_dir, tmp_
     assert_same_rows(live.read(VISITS), zip([1, 2, 2, 2, 3, 3]))
     outer_pages = measure(spark.range(1, 4, 2).toDF("page_id"))
     assert_same_rows(live.read(VISITS, only=outer_pages), zip([1, 3, 3]))
+
+
+def test_finding_a_few_scattered_keys_reads_no_more_of_a_longer_history(spark, data_dir, tmp_path):
+    write_rows(data_dir, "pages", [{"page_id": 1}])
+    settings = {PROBING_SETTING: str(MOST_PROBED_KEYS), "spark.sql.adaptive.enabled": "false"}
+
+    def rows_scanned(stored):
+        live = LiveTables(spark, str(tmp_path / str(stored)), [VISITS])
+        history = spark.range(0, stored, 1, 1).selectExpr(f"id * 7919 % {stored} AS page_id")
+        live.follow(read_stream(spark, data_dir, "pages"), lambda _: {VISITS: history})
+        with session_settings(spark, settings):
+            keys = measure(spark.range(0, stored, stored // 20).toDF("page_id"))
+            found = live.read(VISITS, only=keys)
+            assert len(found.collect()) == 20
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(1_000_000) <= 1.2 * rows_scanned(100_000) < 20_000
