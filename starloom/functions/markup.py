@@ -79,7 +79,7 @@ class Page:
         parts = _MARKUP.split(html)
         self._texts = [_decoded(text) if "&" in text else text for text in parts[::4]]
         self._root = Element("", {}, 0)
-        self._first_with_id = {}
+        self._first_with_id, self._identified = {}, []
         opened, depth_of = [self._root], defaultdict(int)
         for place, (slash, tag, source) in enumerate(zip(parts[1::4], parts[2::4], parts[3::4]), 1):
             if tag is None:
@@ -90,6 +90,7 @@ class Page:
                 opened[-1].children.append(element)
                 if "id" in element.attributes:
                     self._first_with_id.setdefault((tag, element.attributes["id"]), element)
+                    self._identified.append(element)
                 if tag in VOID_TAGS or (source.endswith("/") and _closes_itself(source)):
                     element.end = place
                 else:
@@ -112,6 +113,10 @@ class Page:
                 return element
         return None
 
+    def identified(self) -> list[Element]:
+        """The elements that have an id, in the order in which they open."""
+        return self._identified
+
     def text(self, element: Element) -> str:
         """All text inside the element, with character references decoded and nothing trimmed."""
         return "".join(self._texts[element.start : element.end])

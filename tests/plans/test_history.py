@@ -1,13 +1,31 @@
 """Stored tables that are kept up to date over several runs."""
 
+from datetime import datetime
+from itertools import compress
+
 import pytest
 
+from starloom.plans.history.current_star import CurrentStar, current_star_refresh
 from starloom.plans.history.master_list import MasterList, master_list_upsert, monthly_batches
 from starloom.plans.history.stable_keys import GROWING_STAR, stable_dimension_keys
 from starloom.register.fields import FIELDS
+from starloom.register.star import FACT, REGISTER_STAR
 from starloom.sources.tables import read_table
 from starloom.storage.batches import Batch, BatchStore
-from tests.support import Stop, assert_same_rows, dicts_of, sql_rows, stop, write_rows
+from tests.brute_force import once_each
+from tests.odd_tables import CRAWLS, shuffled_deliveries
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    dicts_of,
+    record,
+    sql_rows,
+    stop,
+    write_listings,
+    write_rows,
+)
+
+NO_CODE = (None, "", "[]")
 
 
 def run_until_publishing(job, *arguments):
@@ -16,23 +34,77 @@ def run_until_publishing(job, *arguments):
         job(*arguments)
 
 
-def test_the_master_list_survives_a_stop_and_a_repeated_batch(spark, odd_rows, data_dir, tmp_path):
-    records = sorted(odd_rows["facility_records"], key=lambda row: row["landed_at"])
+def test_the_master_list_takes_records_in_any_order_and_survives_a_stop(
+    spark, odd_rows, data_dir, tmp_path
+):
+    first, *later = shuffled_deliveries(odd_rows["facility_records"])
     arguments = spark, data_dir, str(tmp_path)
-    write_rows(data_dir, "facility_records", records[:150])
+    write_rows(data_dir, "facility_records", first)
     assert_same_rows(master_list_upsert(*arguments), sql_rows("master_list_upsert", data_dir))
 
     master = MasterList(spark, f"{tmp_path}/master_list")
     assert set(FIELDS) <= set(master.read().columns)
-    before = dicts_of(master.read())
-    write_rows(data_dir, "facility_records", records[150:])
-    run_until_publishing(master_list_upsert, *arguments)
-    assert_same_rows(master.read(), before)
+    for delivery in later:
+        before = dicts_of(master.read())
+        write_rows(data_dir, "facility_records", delivery)
+        run_until_publishing(master_list_upsert, *arguments)
+        assert_same_rows(master.read().drop("sightings_by_month"), before)
+        assert_same_rows(master_list_upsert(*arguments), sql_rows("master_list_upsert", data_dir))
+
+    batches = monthly_batches(read_table(spark, data_dir, "facility_records"))
+    master.merge(batches.where("month = '2024-01-01'"), "again")
+    merged = master.merged_labels()
+    write_rows(data_dir, "facility_records", [record(5000, crawl=2, facility_code="late")])
     assert_same_rows(master_list_upsert(*arguments), sql_rows("master_list_upsert", data_dir))
+    assert [label[:7] for label in master.merged_labels() if label not in merged] == ["2024-02"]
+
+
+def star_by_values(tables):
+    """Each table's rows as a set, with every key replaced by its member's values."""
+    members = {
+        each.key: {row[each.key]: tuple(map(row.get, each.columns)) for row in tables[each.table]}
+        for each in REGISTER_STAR.dimensions
+    }
+    assert all(len(members[each.key]) == len(tables[each.table]) for each in REGISTER_STAR.dimensions)
+    fact = {
+        (*(members[key][row[key]] for key in members), *map(row.get, REGISTER_STAR.measures))
+        for row in tables[FACT]
+    }
+    dimensions = {each.table: set(members[each.key].values()) for each in REGISTER_STAR.dimensions}
+    return {FACT: fact, **dimensions}
+
 
-    complete = dicts_of(master.read())
-    master.merge(monthly_batches(read_table(spark, data_dir, "facility_records")), "2024-01-01")
-    assert_same_rows(master.read(), complete)
+def test_the_current_star_follows_new_crawls_and_late_records(spark, odd_rows, data_dir, tmp_path):
+    records = [*odd_rows["facility_records"], record(900, crawl=6)]
+    records.append(record(901, crawl=6, facility_code="F00", scraped_at=datetime(2020, 1, 1)))
+    expected, before = [], dict.fromkeys(REGISTER_STAR.tables, frozenset())
+    for crawl in (*CRAWLS, 6):
+        so_far = [r for r in records if r["round_no"] <= crawl and r["facility_code"] not in NO_CODE]
+        so_far.sort(key=lambda row: (row["scraped_at"], row["record_id"]))
+        write_listings(tmp_path / str(crawl), once_each(so_far, "facility_code"))
+        after = star_by_values({table: sql_rows(table, tmp_path / str(crawl)) for table in before})
+        for table, rows in after.items():
+            changes = len(rows - before[table]), len(before[table] - rows)
+            expected.append((crawl, table, *changes, len(rows)))
+        before = after
+
+    arguments = spark, data_dir, str(tmp_path)
+    is_early = [row["round_no"] == 1 or row["round_no"] == 2 and row["record_id"] % 2 for row in records]
+    write_rows(data_dir, "facility_records", list(compress(records, is_early)))
+    current_star_refresh(*arguments)
+    star = CurrentStar(spark, str(tmp_path))
+    first_keys = dict(star.tables()["dim_operational_day"].select("day", "do_key").collect())
+
+    write_rows(data_dir, "facility_records", records)
+    run_until_publishing(current_star_refresh, *arguments)
+    assert_same_rows(current_star_refresh(*arguments), expected)
+    tables = {table: dicts_of(frame) for table, frame in star.tables().items()}
+    assert star_by_values(tables) == before
+    days = tables["dim_operational_day"]
+    assert all(first_keys.get(row["day"], row["do_key"]) == row["do_key"] for row in days)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Batch, "publish", stop)
+        current_star_refresh(*arguments)
 
 
 def test_later_crawls_and_a_stop_change_no_stable_key(spark, odd_rows, data_dir, tmp_path):
@@ -49,3 +121,9 @@ def test_later_crawls_and_a_stop_change_no_stable_key(spark, odd_rows, data_dir,
     for dimension in GROWING_STAR.dimensions:
         keys = store.accumulated(dimension.table).select(dimension.key)
         assert_same_rows(keys, sql_rows(dimension.table, data_dir))
+
+
+@pytest.mark.parametrize("job", [master_list_upsert, current_star_refresh])
+def test_no_records(spark, data_dir, job):
+    write_rows(data_dir, "facility_records", [])
+    assert job(spark, data_dir).collect() == []

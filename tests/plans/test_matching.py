@@ -1,9 +1,18 @@
 """Duplicates and service names. The misspellings are made up for the tests."""
 
+import random
 from itertools import combinations
 
-from starloom.plans.matching.duplicates import approx_similar_listings, merge_duplicate_facilities
+from starloom.plans.matching.duplicates import (
+    approx_similar_listings,
+    merge_duplicate_facilities,
+    named_sites,
+    spanning_links,
+)
 from starloom.plans.matching.service_names import canonical_service_names
+from starloom.plans.matching.wards import official_ward_assignment
+from starloom.register.fields import COORDINATES
+from starloom.register.records import current_facilities
 from starloom.sources.tables import read_table
 from tests.brute_force import jaccard, trigrams
 from tests.support import assert_same_rows, record, sql_rows, tuples_of, write_rows
@@ -29,14 +38,36 @@ def test_similar_listings_against_all_pairs(spark, register_dir):
     assert len(found) == len(set(found)) >= 0.95 * len(true_pairs) > 0
 
 
+def site(number, name, east_km, north_km, **fields):
+    """A facility that lies so far from a spot on the equator."""
+    place = {"longitude": f"{8 + east_km / 111.195:.8f}", "latitude": f"{north_km / 111.195:.8f}"}
+    return record(number, facility_code=f"F{number}", facility_name=name, **place, **fields)
+
+
+def test_groups_near_the_limit_are_merged_as_by_all_pairs(spark, data_dir):
+    chance = random.Random(3)
+    spots = [(0.26 * (group % 8), 0.27 * (group // 8)) for group in range(40)] * 6
+    sites = [
+        site(number, "Hope Clinic", east + 0.08 * chance.random(), north + 0.08 * chance.random())
+        for number, (east, north) in enumerate(spots)
+    ]
+    write_rows(data_dir, "facility_records", sites)
+    expected = sql_rows("merge_duplicate_facilities", data_dir)
+    assert 5 < len({row["master_code"] for row in expected}) < 38
+    assert_same_rows(merge_duplicate_facilities(spark, data_dir), expected)
+
+
 def test_a_crowd_of_copies_is_merged_without_pairing_it_off(spark, data_dir, output_dir):
-    spot = {"longitude": "8", "latitude": "9"}
+    chance = random.Random(3)
     crowd = [
-        record(number, facility_code=f"F{number}", facility_name="Hope Clinic", **spot)
+        site(number, "Hope Clinic", 0.3 * chance.random(), 0.3 * chance.random())
         for number in range(1, 20_001)
     ]
-    oldest = record(0, facility_code="F0", facility_name="Hope Clinik", number_of_doctors="4")
-    write_rows(data_dir, "facility_records", [{**oldest, **spot}, *crowd])
+    oldest = site(0, "Hope Clinik", 0, 0, number_of_doctors="4")
+    write_rows(data_dir, "facility_records", [oldest, *crowd])
+    facilities = current_facilities(spark, data_dir, ["facility_name", *COORDINATES])
+    assert spanning_links(named_sites(facilities)).count() < 1.05 * len(crowd)
+
     merge_duplicate_facilities(spark, data_dir, output_dir)
     merged = ("F20000", 20_001, "Hope Clinic", None, None, 4)
     assert_same_rows(read_table(spark, output_dir, "merged_facilities"), [merged])
@@ -67,3 +98,25 @@ def test_spellings_of_a_service_get_one_name(spark, data_dir):
     ]
     write_rows(data_dir, "facility_records", [*records, record(999)])
     assert_same_rows(canonical_service_names(spark, data_dir), expected)
+
+
+def test_names_choose_a_ward_before_coordinates_do(spark, data_dir):
+    official = [("Ọyo", "Hill", 0), ("Ọyo", "Hall", 10), ("Kano", "Hill", 100)]
+    wards = [
+        dict(ward_id=at, state=state, lga="A", ward=ward, longitude=8 + km / 111.195, latitude=0.0)
+        for at, (state, ward, km) in enumerate(official)
+    ]
+    cases = [
+        (" oyo ", "HILL", 10, 0, "name"),
+        ("Kano", None, 0, 2, "name"),
+        ("Ọyo", "Hell", 6, 1, "coordinates"),
+        (None, "Hill", 11, 0, "coordinates"),
+        ("Ọyo", "Hell", 100, None, "none"),
+        ("Elsewhere", "Hill", 125.0004, 2, "coordinates"),
+        ("Elsewhere", "Hill", 125.002, None, "none"),
+    ]
+    sites = [site(n, None, km, 0, state=s, ward=w) for n, (s, w, km, _, _) in enumerate(cases)]
+    write_rows(data_dir, "wards", wards)
+    write_rows(data_dir, "facility_records", sites)
+    found = official_ward_assignment(spark, data_dir).select("facility_code", "ward_id", "matched_by")
+    assert_same_rows(found, [(f"F{number}", *case[3:]) for number, case in enumerate(cases)])

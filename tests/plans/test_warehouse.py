@@ -1,18 +1,28 @@
 """Loads that are stopped, restarted and repeated, and what readers see meanwhile."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators.integrity import IntegrityError
+from starloom.plans.warehouse import load
 from starloom.plans.warehouse.backfill import OUTPUTS, CrawlArchive, scheduled_round_backfill
+from starloom.plans.warehouse.data_model import DOCTORS_REPORT, data_model_publish
 from starloom.plans.warehouse.load import Warehouse, load_uploads, warehouse_load
 from starloom.plans.warehouse.refresh import pages_to_report_refresh
-from starloom.plans.warehouse.tables import dim_contacts, fact_personnel, records_star
+from starloom.plans.warehouse.tables import (
+    dim_contacts,
+    fact_personnel,
+    records_star,
+    rows_with_doctors,
+)
 from starloom.plans.warehouse.variants import hash_keyed_fact
 from starloom.register.fields import FIELDS, LIST_FIELDS
 from starloom.register.star import FACT, REGISTER_STAR
 from starloom.sources.tables import read_table
+from starloom.storage.batches import Batch
 from tests.brute_force import scraped_slots, uploaded_records
 from tests.odd_tables import CRAWLS
 from tests.support import (
@@ -39,22 +49,39 @@ def assert_holds_star_of(warehouse, data_dir):
         assert_same_rows(frame, sql_rows(table, data_dir))
 
 
+def assert_stored_in_key_order(folder):
+    parts = sorted(Path(folder).glob("part-*"))
+    keys = [key for part in parts for key in pq.read_table(part)["institution_key"].to_pylist()]
+    assert keys and keys == sorted(keys)
+
+
 def test_readers_keep_the_old_star_until_a_stopped_load_is_finished(
     spark, odd_rows, odd_dir, earlier_star, data_dir, output_dir
 ):
     warehouse = Warehouse(spark, output_dir)
-    warehouse.load_star(earlier_star, "earlier", with_extract=False)
+    warehouse.load_star(earlier_star, "earlier", beside={"doctors": rows_with_doctors(earlier_star)})
+    earlier_extract = dicts_of(warehouse.doctors_extract())
     with pytest.raises(Stop):
         load_uploads(warehouse, odd_dir, on_table=stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Batch, "publish", stop)
+        load_uploads(warehouse, odd_dir)
     assert_holds_star_of(Warehouse(spark, output_dir), odd_dir)
+    for extract in (warehouse.doctors_extract(), read_table(spark, output_dir, "doctors")):
+        assert_same_rows(extract, earlier_extract)
 
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(load, "write_tables", stop)
+        load_uploads(warehouse, odd_dir)
     loaded = warehouse_load(spark, odd_dir, output_dir)
+    assert warehouse.latest().number == 2
+    assert_stored_in_key_order(warehouse.latest().path(FACT))
     assert_same_rows(loaded, sql_rows("warehouse_load", odd_dir))
     write_listings(data_dir, uploaded_records(odd_rows["csv_files"]))
     assert_holds_star_of(warehouse, data_dir)
     assert read_table(spark, output_dir, "bad_records").count() == 3
 
-    extract = warehouse.doctors_extract()
+    extract = read_table(spark, output_dir, "doctors")
     derived = ["day", "service_type", "service_name", *REGISTER_STAR.keys]
     assert set(extract.columns) == {*FIELDS, *derived} - set(LIST_FIELDS)
     assert_same_rows(extract.select(*derived), sql_rows("doctors_extract", data_dir))
@@ -133,6 +160,43 @@ def test_failed_listings_make_one_fact_row_and_the_fact_comes_in_key_order(spark
     assert keys == list(range(1, 32))
 
 
+def test_the_stored_fact_is_in_key_order_even_with_a_hot_institution(
+    spark, as_if_large, data_dir, output_dir
+):
+    codes = [f"F{number % 90 if number % 2 else 45}" for number in range(400)]
+    records = [record(at, facility_code=code, og_services=f"S{at}") for at, code in enumerate(codes)]
+    write_rows(data_dir, "facility_records", records)
+    assert_same_rows(fact_personnel(spark, data_dir, output_dir), sql_rows(FACT, data_dir))
+    assert_stored_in_key_order(f"{output_dir}/{FACT}.parquet")
+
+
+def test_the_data_model_is_published_to_other_sessions(spark, odd_rows, odd_dir, data_dir, tmp_path):
+    write_rows(tmp_path / "none", "csv_files", [])
+    empty = dicts_of(data_model_publish(spark, str(tmp_path / "none"), str(tmp_path), "analysts"))
+    assert [row["row_count"] for row in empty] == [0] * 64
+
+    dictionary = tuples_of(data_model_publish(spark, odd_dir, str(tmp_path), "analysts"))
+    write_listings(data_dir, uploaded_records(odd_rows["csv_files"]))
+    described = {row[:2]: row[2:] for row in dictionary}
+    days, times = "dim_days_of_operation", "timestamp without time zone"
+    for table, column, published, kind, refers_to in [
+        (FACT, "do_key", (FACT, "DO_Key"), "integer", days),
+        (FACT, "number_of_nm", (FACT, "Number_of_N/M"), "integer", None),
+        (FACT, "number_of_jchew", (FACT, "Number_of_JCHEW"), "integer", None),
+        ("dim_operational_day", "day", (days, "Days"), "text", None),
+        ("dim_location", "latitude", ("dim_location", "Latitude"), "double precision", None),
+        ("dim_institutions", "start_date", ("dim_institutions", "Start_Date"), times, None),
+    ]:
+        values = [row[column] for row in sql_rows(table, data_dir)]
+        counts = len(values), values.count(None), len(set(values) - {None})
+        assert described[published] == (kind, refers_to, *counts)
+    assert described["dim_specialized_services", "Service_Type"][-1] is None
+
+    report = spark.newSession().sql(DOCTORS_REPORT.format(database="analysts"))
+    expected = sql_rows("report_facilities_with_doctors", data_dir)
+    assert tuples_of(report) == [tuple(row.values()) for row in expected]
+
+
 def test_the_hash_keyed_fact_is_the_ranked_one_under_other_keys(spark, odd_dir, output_dir):
     fact = hash_keyed_fact(spark, odd_dir, output_dir)
     expected = sql_rows(FACT, odd_dir)
