@@ -21,13 +21,17 @@ from starloom.llm.words import Lists, binary_array, bounds_of, by_chunks, bytes_
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The larger a chunk, the smaller the share of its words that are new.
-_CHUNK_BYTES = 12 * 1024 * 1024
+_CHUNK_BYTES = 6 * 1024 * 1024
+# The libraries need a hundred times a batch's size, and much time for each text in it.
+_CALL_BYTES = 512 * 1024
+_WORDS_PER_TEXT = 24
+_IDS = pa.list_(pa.int32())
 
 
 def encode(docs: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
     """Add the ``token_ids`` of each whole text, ``n_tokens``, and two checks of them.
 
-    ``parity`` says that SentencePiece itself gives the same ids, and ``round_trip`` that they decode
+    ``parity`` says that SentencePiece gives the same ids, and ``round_trip`` that they decode
     to the very text, which fails where the model normalises or the text holds the space marker. An
     empty text has no tokens, and a null text gives null in all four columns. There is no shuffle.
 
@@ -75,32 +79,54 @@ class Encoder:
     def __init__(self, serialized: bytes, model: PieceModel, threads: int):
         self._serialized, self._threads = serialized, threads
         self._definition = model.tokenizer().to_str()
-        self._splits = model.splits_at_spaces()
+        self._by_words = model.splits_at_spaces() and model.byte_fallback
+        self._widths = np.array([len(surface) for surface in model.surfaces()])
         self._tokenizer = self._original = None
 
     def encode(self, texts: pa.Array) -> tuple[Lists, np.ndarray]:
         """Each text's ids, and whether SentencePiece agrees on all of them."""
-        parts, bounds = _cut(texts, self._splits)
-        parts = parts.dictionary_encode()
-        distinct = pc.binary_slice(parts.dictionary, 1, 2**31).cast(pa.string())
-        encoded = by_chunks(self._encode_both_ways, distinct)
-        tokens = Lists.from_arrow(encoded.field("ids").take(parts.indices))
-        disputed = np.flatnonzero(encoded.field("disputed").take(parts.indices))
+        if not self._by_words:
+            ours, theirs = self._encode_both_ways(texts)
+            return ours, _agreement(ours, theirs)
+        words, bounds = _cut_into_words(texts)
+        words = words.dictionary_encode()
+        ours, theirs = self._encode_words(words.dictionary)
+        tokens = Lists.from_arrow(ours.to_arrow().take(words.indices))
+        disputed = np.flatnonzero(~_agreement(ours, theirs)[words.indices.to_numpy()])
         parity = np.diff(disputed.searchsorted(bounds)) == 0
         return Lists(tokens.values, tokens.bounds[bounds]), parity
 
-    def _encode_both_ways(self, parts: pa.Array) -> pa.StructArray:
+    def _encode_words(self, words: pa.Array) -> list[Lists]:
+        """Words are encoded a few dozen to a text, and told apart again by their tokens' widths."""
+        data, offsets = bytes_of(words)
+        is_cut = np.arange(len(offsets)) % _WORDS_PER_TEXT == 0
+        # What ends in a space would run into the next word, and so is encoded alone.
+        alone = np.flatnonzero(data[offsets[1:] - 1] == ord(" "))
+        is_cut[alone] = is_cut[alone + 1] = is_cut[-1] = True
+        texts = pc.binary_slice(binary_array(data, offsets[is_cut]), 1, len(data)).cast(pa.string())
+        widths = np.diff(offsets)
+        ends = bounds_of(np.where(widths == 1, 0, widths))
+        return [
+            Lists(tokens.values, bounds_of(self._widths[tokens.values]).searchsorted(ends))
+            for tokens in self._encode_both_ways(texts)
+        ]
+
+    def _encode_both_ways(self, texts: pa.Array) -> list[Lists]:
+        """The texts' ids by the rebuilt tokenizer, and by SentencePiece."""
         if self._tokenizer is None:
             os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._original = SentencePieceProcessor(model_proto=self._serialized)
-        texts = parts.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        expected = self._original.encode(texts, num_threads=1)
-        disputed = [ours != theirs for ours, theirs in zip(ids, expected)]
-        columns = {"ids": pa.array(ids, pa.list_(pa.int32())), "disputed": pa.array(disputed)}
-        return pa.record_batch(columns).to_struct_array()
+
+        def ours(some: pa.Array) -> pa.Array:
+            batch = some.to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+        def theirs(some: pa.Array) -> pa.Array:
+            return pa.array(self._original.encode(some.to_pylist(), num_threads=1), _IDS)
+
+        return [Lists.from_arrow(by_chunks(way, texts, _CALL_BYTES)) for way in (ours, theirs)]
 
 
 class Decoder:
@@ -130,19 +156,24 @@ def _read_model(path: str | None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
-def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """The parts to encode, and where each text's begin.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the spaces before them, and where each text's begin.
 
-    Every part starts with a space, which stands for the marker that the model puts before a text.
+    Every text gets one more space in front, for the marker that the model puts there.
     """
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-    data, offsets = bytes_of(pc.binary_join_element_wise(nothing, texts, space))
+    unmarked = pc.replace_substring(texts, METASPACE, " ")
+    data, offsets = bytes_of(pc.binary_join_element_wise(nothing, unmarked, space))
     is_start = np.zeros(len(data) + 1, bool)
-    if into_words:
-        follows_word = (data[:-1] != ord(" ")) & (data[:-1] != METASPACE.encode()[-1])
-        is_start[1:-1] = (data[1:] == ord(" ")) & follows_word
-        # A last space stays with its word, since an empty part would get no marker.
-        is_start[offsets[1:] - 1] = False
+    is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    # A last space stays with its word, since a lone one stands for the empty text.
+    is_start[offsets[1:] - 1] = False
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     return binary_array(data, starts), starts.searchsorted(offsets)
+
+
+def _agreement(ours: Lists, theirs: Lists) -> np.ndarray:
+    if np.array_equal(ours.values, theirs.values) and np.array_equal(ours.bounds, theirs.bounds):
+        return np.ones(len(ours), bool)
+    return np.array([np.array_equal(ours[row], theirs[row]) for row in range(len(ours))])
