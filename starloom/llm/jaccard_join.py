@@ -75,7 +75,9 @@ def similar_documents(
         .sortWithinPartitions(*_SEARCH, "slice", "size", "set_id")
         .mapInArrow(partial(_search_all, least=least), "set_id bigint, root bigint, links bigint")
     )
-    return rows.join(_classes(sets, forests), "digest", "left").selectExpr(
+    # Most rows have no set. They go past the join, where their null digest would be a hot key.
+    classed = rows.join(_classes(sets, forests), "digest")
+    return classed.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id",
         "version",
         "n_shingles",
@@ -145,13 +147,14 @@ def _unshared_counts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shingled(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Every row's number of shingles and, if it may have a partner, its set and that's digest."""
+    """Every row's number of shingles and, if it may have a partner, its set with a digest."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = shingles(chunk["text"], width).distinct()
             shared = sets.sizes - chunk["unshared"].fill_null(0).to_numpy()
-            hopeful = sets.where(np.repeat(shared >= _overlap_needed(sets.sizes, least), sets.sizes))
+            may_pair = shared >= _overlap_needed(sets.sizes, least)
+            hopeful = sets.where(np.repeat(may_pair, sets.sizes))
             described = chunk.select(list(IDENTITY)).append_column("n_shingles", sets.sizes)
             yield described.append_column("shingles", hopeful.to_arrow())
 
