@@ -28,7 +28,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of 13 words or more that repeat an earlier document, and a digest of the rest."""
+    """The runs of 13 words or more that repeat an earlier document, and a digest of the rest."""
     cleaned = remove_repeated_substrings(read_corpus(spark, data_dir, "documents"), min_words=13)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     kept_sha256 = F.sha2(single_spaced, 256)

@@ -106,7 +106,7 @@ class SuffixArray:
 
 
 def _ranked(suffixes: DataFrame, tasks: int) -> DataFrame:
-    """Add a ``rank`` that rises with (head, tail), and whether other suffixes have ``shared`` it."""
+    """Add a ``rank`` that rises with (head, tail), and whether it is ``shared`` with others."""
     ranks = (
         suffixes.groupBy("head", "tail")
         .agg(F.expr("count(*) > 1 AS shared"))

@@ -80,7 +80,7 @@ def learn_lexicon(
     """Add to ``start`` the words that mark toxic documents, and fit the threshold, on all labels.
 
     ``labels`` has doc_id and toxic (0 or 1). Null labels and ids teach nothing, and a document is
-    toxic if any of its labels says so. A word of ``start`` goes if more clean documents have it than
+    toxic if any label says so. A word of ``start`` goes if more clean documents have it than
     toxic ones, and without labels ``start`` is returned. ``max_terms`` bounds the lexicon, which
     every task holds, to the best attested words.
     """

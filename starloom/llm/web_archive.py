@@ -35,7 +35,7 @@ def archive_pages(
     originals = (
         described.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha1")
-        .agg(F.expr("min(struct(page_id IS NULL, page_id, name)) AS first"), F.count("*").alias("n"))
+        .agg(F.expr("min(struct(page_id IS NULL, page_id, name)) AS first"), F.expr("count(*) n"))
         .where("n > 1")
         .selectExpr("sha1", "first.name AS original")
     )
@@ -61,7 +61,7 @@ def archive_pages(
 def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, url) for every record.
 
-    Size and digest are measured on the payload as it is read, for a revisit on that of its response.
+    Size and digest are measured on the payload as it is read, for a revisit on its response's.
     They are null for a revisit whose response is not in the folder.
     """
 

@@ -28,7 +28,7 @@ def segments_by_conversation(formatted):
 
 def test_only_the_assistant_is_learnt(spark):
     rows = turns(spark, [(1, 7, "assistant", "Hi"), (1, 3, "user", "a\\ </s>")])
-    opening = [("<s>[INST]", False), ("a\\\\ <\\/s>", False), ("[/INST]", False), ("[REPLY]", False)]
+    opening = [(text, False) for text in ("<s>[INST]", "a\\\\ <\\/s>", "[/INST]", "[REPLY]")]
     for learnt in (False, True):
         formatted = format_turns(rows, replace(INSTRUCT, loss_on_closing=learnt))
         assert segments_by_conversation(formatted)[1] == [*opening, ("Hi", True), ("</s>", learnt)]

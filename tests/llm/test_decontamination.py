@@ -34,7 +34,8 @@ def test_every_leak_is_found_and_nothing_else(spark, item_bytes_per_pass):
 
 def test_odd_rows(spark, as_if_large):
     question = "Où est le chat, mon ami?"
-    items = [(1, question), (1, question), (2, question), (3, None), (4, "yes"), (None, "a b c d e")]
+    items = [(1, question), (1, question), (2, question), (3, None), (4, "yes")]
+    items.append((None, "a b c d e"))
     loud = "so ... OÙ EST\nLE CHAT!! MON AMI"
     rows = [(1, loud), (1, loud), (1, "yes"), (2, None), (3, ""), (None, "a b c d e")]
     leaked, clean = (True, [1, 2], 1.0), (False, [], 0.0)

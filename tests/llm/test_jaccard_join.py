@@ -32,7 +32,7 @@ def test_the_search_finds_exactly_the_sets_with_enough_overlap(sets, overlap):
 def odd_corpus():
     chain = prose("chain", 160).split()
     crowd, long, common = prose("crowd", 130), prose("long", 150_000), prose("common", 20)
-    texts = [None, "", " \n", "two words", "TWO\twords", "two", "é a b", "É a b", "a " * 50, "a a a"]
+    texts = [None, "", " \n", "two words", "TWO\twords", "two", "é a b", "É a b", "a " * 9, "a a a"]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 60, 4)]
     # Beginnings of one text, on both sides of each threshold and of the edges of the size bands.
     texts += [prose("nested", words) for words in (11, 12, 14, 20, 22, 31, 33, 34, 37, 62, 66, 69)]
@@ -51,7 +51,8 @@ def brute_force(rows, width, percent):
         shared = len(one & other)
         return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    links = [[b for b in range(len(rows)) if a != b and linked(sets[a], sets[b])] for a in range(len(rows))]
+    numbers = range(len(rows))
+    links = [[b for b in numbers if a != b and linked(sets[a], sets[b])] for a in numbers]
     for row, (doc_id, _) in enumerate(rows):
         reached, frontier = {row}, {row}
         while frontier := {other for known in frontier for other in links[known]} - reached:

@@ -38,3 +38,10 @@ def test_held_out_toxicity(spark, sample_dir):
 def test_all_documents_keep_parity(spark, smallest_dir):
     encoded = queries.tokenized_documents(spark, smallest_dir)
     assert encoded.selectExpr("every(parity AND round_trip)").first()[0]
+
+
+def test_the_example_in_the_readme_runs(spark):
+    readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    names = {}
+    exec(readme.partition("```python")[2].partition("```")[0], names)
+    assert_same_rows(names["tokens"].select("doc_id", "round_trip"), [(1, True)])

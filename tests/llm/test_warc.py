@@ -113,15 +113,18 @@ def test_pages_are_archived_once_per_payload(spark, as_if_large, tmp_path, least
     pages = [(100 - at, f"http://example.org/{at}", html) for at, html in enumerate(htmls)]
     pages += [pages[2], pages[3], (None, None, "copy!"), (200, "http://a/\r\nWARC-Type: x", "own")]
     schema = f"{SCHEMAS['pages']}, {CLASHING_SCHEMA}"
-    archive_pages(spread_table(spark, [(*p, *CLASHING) for p in pages], schema), str(tmp_path), least)
+    table = spread_table(spark, [(*page, *CLASHING) for page in pages], schema)
+    archive_pages(table, str(tmp_path), least)
 
     expected = []
     for page_id, url, html in pages:
         payload = (html or "").encode()
         first = min(other for other, _, same in pages if (same or "") == (html or "") and other)
-        kind = ("revisit", first) if page_id != first and len(payload) >= least else ("response", None)
+        is_revisit = page_id != first and len(payload) >= least
+        kind = ("revisit", first) if is_revisit else ("response", None)
         digest = b32encode(sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, *kind, url and url.replace("\r\n", "%0D%0A")))
+        on_one_line = url and url.replace("\r\n", "%0D%0A")
+        expected.append((page_id, len(payload), digest, *kind, on_one_line))
     assert_same_rows(list_archive(spark, str(tmp_path)), expected)
     stated = read_warc(spark, str(tmp_path), "page_id bigint, payload_digest string")
     assert_same_rows(stated, [(row[0], f"sha1:{row[2]}") for row in expected])
