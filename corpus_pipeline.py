@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables ``labels`` and
 ``benchmark``. All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py <data_dir> <new folder for the token ids>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from starloom.llm.jaccard_join import drop_near_duplicates
 from starloom.llm.line_dedup import delete_repeated_lines
 from starloom.llm.tokenization import encode
 from starloom.llm.toxicity import learn_lexicon, score_toxicity
+from starloom.session import start_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,3 +75,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole row, out of reach of the columns that it adds."""
     return docs.selectExpr("doc_id", "text", "struct(*) AS document")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents, labels and benchmark, as Parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(start_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
