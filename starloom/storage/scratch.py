@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starloom.functions.columns import quoted
+from starloom.session import is_single_process
 from starloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,9 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starloom-")
+        folder = f"{tempfile.gettempdir()}/starloom-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
