@@ -60,7 +60,8 @@ def lookup(
         rows = keys_from = stage(rows)
     key_hash = F.xxhash64("_key")
     hot = hot_keys(keys_from, key) if skewed else {}
-    salts = F.when(key_hash.isin(list(hot)), number_map(hot, "int", "bigint")[key_hash]).otherwise(1)
+    salts_of_hot = number_map(hot, "int", "bigint")
+    salts = F.when(key_hash.isin(list(hot)), salts_of_hot[key_hash]).otherwise(1)
     # Salts come from the row's content, so a retried task deals its rows out the same way.
     salt = F.when(salts > 1, F.pmod(F.hash("*"), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -155,7 +155,7 @@ class Star:
 
         Rows that can give equal fact rows are brought together while they are still unexploded,
         so the far more numerous exploded rows are told apart and sorted without another shuffle.
-        Only those of a hot combination of keys are exploded where they lie, and shuffled afterwards.
+        Only those of a hot combination of keys are exploded where they lie, and then shuffled.
         """
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]

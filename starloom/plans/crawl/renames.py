@@ -23,7 +23,7 @@ GAP, SUPPORTS, RULES_OUT = range(3)
 def new_element_ids(captures: DataFrame, rules: Sequence[FieldRule]) -> dict[FieldRule, str]:
     """For each rule whose element seems renamed, the new id. Captures must not be repeated.
 
-    A gap is a capture that has the elements of a rule's neighbours but not its own. The new id opens
+    A gap is a capture with the elements of a rule's neighbours but not its own. The new id opens
     between the neighbours in most gaps, and never occurs together with the old element.
     """
 

@@ -85,7 +85,7 @@ def _within_reach(pairs: DataFrame, huddles: Measured) -> DataFrame:
     """The pairs of huddles that are wide enough for some of their sites to be close."""
     sized = pairs
     for side in "ab":
-        widths = huddles.select(F.col("huddle").alias(f"code_{side}"), F.col("across_km").alias(side))
+        widths = huddles.select(F.expr(f"huddle AS code_{side}"), F.expr(f"across_km AS {side}"))
         sized = lookup(sized, widths, [f"code_{side}"], keys_from=pairs)
     return sized.where(f"distance_km <= {SAME_PLACE_KM}D + a + b").select("code_a", "code_b")
 
@@ -97,7 +97,8 @@ def _witnessed(pairs: Measured, members: DataFrame) -> DataFrame:
     probes = lookup(own, pairs, ["code_a"], keys_from=own)
     targets = lookup(others, pairs, ["code_b"], "left_semi", keys_from=others)
     closest = nearest(probes, "code", targets, "other", by=["code_b"])
-    return closest.where(F.col("distance_km") <= SAME_PLACE_KM).select("code_a", "code_b").distinct()
+    witnesses = closest.where(F.col("distance_km") <= SAME_PLACE_KM)
+    return witnesses.select("code_a", "code_b").distinct()
 
 
 def duplicate_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

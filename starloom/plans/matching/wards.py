@@ -64,7 +64,8 @@ def _best_fits(areas: DataFrame, patterns: DataFrame) -> DataFrame:
             .where("left_text IS NULL OR right_text IS NOT NULL")
             .selectExpr(*areas.columns, f"right_text AS {level}", f"nvl(edits, 0) AS {level}_edits")
         )
-    sized = patterns.groupBy("pattern").agg(F.count("*").alias("wards"), F.min("ward_id").alias("id"))
+    sizes = [F.count("*").alias("wards"), F.min("ward_id").alias("id")]
+    sized = patterns.groupBy("pattern").agg(*sizes)
     per_area = Window.partitionBy("stated")
     return (
         lookup(areas.withColumn("pattern", F.struct(*AREA)), sized, ["pattern"])

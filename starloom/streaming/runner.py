@@ -17,7 +17,7 @@ from starloom.storage.scratch import Measured
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCHES_PER_COMPACTION = 50
-# Stored tables are sorted and cut into small pages, and a scan skips the pages without a wanted key.
+# Stored tables are sorted and cut into small pages, and a scan skips those without a wanted key.
 ROWS_PER_PAGE = 500
 MOST_PROBED_KEYS = 1000
 PROBING_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"

@@ -304,6 +304,7 @@ def _order_lines(chance):
 
 def shuffled_deliveries(records):
     """The records in three deliveries of no order, the first with one from the far future."""
-    misdated = record(9999, facility_code="F99", og_services="Births", landed_at=datetime(2099, 1, 1))
+    misdated = record(9999, facility_code="F99", og_services="Births")
+    misdated["landed_at"] = datetime(2099, 1, 1)
     shuffled = random.Random(5).sample(records, len(records))
     return [misdated, *shuffled[0::3]], shuffled[1::3], shuffled[2::3]

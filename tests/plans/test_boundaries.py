@@ -1,6 +1,6 @@
 """Cases at the edges of the jobs' rules, worked out by hand."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from starloom.plans.history.crawls import late_rows_restatement
 from starloom.plans.history.timelines import status_transitions
@@ -51,15 +51,20 @@ def test_a_record_that_lands_at_the_close_is_late(spark, data_dir):
     write_rows(data_dir, "facility_records", records)
     assert_same_rows(
         late_rows_restatement(spark, data_dir),
-        [(1, "North", 1, 0, 3, 0, True), (1, "South", 0, 1, 0, 4, True), (1, None, 1, 1, 0, 0, False)],
+        [
+            (1, "North", 1, 0, 3, 0, True),
+            (1, "South", 0, 1, 0, 4, True),
+            (1, None, 1, 1, 0, 0, False),
+        ],
     )
 
 
 def test_a_stay_runs_from_the_first_of_equal_statuses_and_over_missing_ones(spark, data_dir):
-    seen = [(1, 0, "Open"), (2, 0, None), (3, 0, "Open"), (5, 12, "Shut"), (6, 0, "Open"), (7, 12, "Shut")]
+    seen = {0: "Open", 1: None, 2: "Open", 4.5: "Shut", 5: "Open", 6.5: "Shut"}
+    start = datetime(2024, 1, 1)
     records = [
-        record(day, facility_code="A", scraped_at=datetime(2024, 1, day, hour), operation_status=status)
-        for day, hour, status in seen
+        record(at, facility_code="A", scraped_at=start + timedelta(days), operation_status=status)
+        for at, (days, status) in enumerate(seen.items())
     ]
     write_rows(data_dir, "facility_records", records[::-1] * 2)
     expected = [("Open", "Shut", 2, 1, 3.0), ("Shut", "Open", 1, 1, 0.5)]

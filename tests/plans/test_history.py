@@ -65,7 +65,8 @@ def star_by_values(tables):
         each.key: {row[each.key]: tuple(map(row.get, each.columns)) for row in tables[each.table]}
         for each in REGISTER_STAR.dimensions
     }
-    assert all(len(members[each.key]) == len(tables[each.table]) for each in REGISTER_STAR.dimensions)
+    for each in REGISTER_STAR.dimensions:
+        assert len(members[each.key]) == len(tables[each.table])
     fact = {
         (*(members[key][row[key]] for key in members), *map(row.get, REGISTER_STAR.measures))
         for row in tables[FACT]
@@ -79,7 +80,8 @@ def test_the_current_star_follows_new_crawls_and_late_records(spark, odd_rows, d
     records.append(record(901, crawl=6, facility_code="F00", scraped_at=datetime(2020, 1, 1)))
     expected, before = [], dict.fromkeys(REGISTER_STAR.tables, frozenset())
     for crawl in (*CRAWLS, 6):
-        so_far = [r for r in records if r["round_no"] <= crawl and r["facility_code"] not in NO_CODE]
+        coded = [row for row in records if row["facility_code"] not in NO_CODE]
+        so_far = [row for row in coded if row["round_no"] <= crawl]
         so_far.sort(key=lambda row: (row["scraped_at"], row["record_id"]))
         write_listings(tmp_path / str(crawl), once_each(so_far, "facility_code"))
         after = star_by_values({table: sql_rows(table, tmp_path / str(crawl)) for table in before})
@@ -89,7 +91,7 @@ def test_the_current_star_follows_new_crawls_and_late_records(spark, odd_rows, d
         before = after
 
     arguments = spark, data_dir, str(tmp_path)
-    is_early = [row["round_no"] == 1 or row["round_no"] == 2 and row["record_id"] % 2 for row in records]
+    is_early = [row["round_no"] <= 1 + row["record_id"] % 2 for row in records]
     write_rows(data_dir, "facility_records", list(compress(records, is_early)))
     current_star_refresh(*arguments)
     star = CurrentStar(spark, str(tmp_path))

@@ -25,10 +25,15 @@ def listings(odd_rows, tmp_path_factory):
         "pages": scraped_slots(odd_rows, planned=False),
     }
     raw = [{**row, "channel": channel} for channel, rows in channels.items() for row in rows]
-    raw.sort(key=lambda row: row["search_id"])
     searches = {search["search_id"]: search for search in odd_rows["crawl_searches"]}
+    raw.sort(key=lambda row: (row["search_id"] in searches, row["search_id"]))
     return [
-        {**clean, **searches[row["search_id"]], "channel": row["channel"]}
+        {
+            **clean,
+            "search_id": row["search_id"],
+            "round_no": searches.get(row["search_id"], {}).get("round_no"),
+            "channel": row["channel"],
+        }
         for row, clean in zip(raw, cleaned_by_sql(raw, tmp_path_factory.mktemp("listings")))
     ]
 
@@ -86,5 +91,10 @@ def test_only_captured_slots_are_delivered_and_no_share_exceeds_one(spark, odd_r
         write_rows(data_dir, table, rows)
     assert_same_rows(
         search_yield(spark, data_dir).drop("round_no"),
-        [(1, 20, 23, 22, 3, 1.0), (7, 40, 1, 1, 0, 0.025), (8, 20, 0, 0, 0, 0.0), (9, 0, 0, 0, 0, None)],
+        [
+            (1, 20, 23, 22, 3, 1.0),
+            (7, 40, 1, 1, 0, 0.025),
+            (8, 20, 0, 0, 0, 0.0),
+            (9, 0, 0, 0, 0, None),
+        ],
     )

@@ -118,5 +118,5 @@ def test_names_choose_a_ward_before_coordinates_do(spark, data_dir):
     sites = [site(n, None, km, 0, state=s, ward=w) for n, (s, w, km, _, _) in enumerate(cases)]
     write_rows(data_dir, "wards", wards)
     write_rows(data_dir, "facility_records", sites)
-    found = official_ward_assignment(spark, data_dir).select("facility_code", "ward_id", "matched_by")
+    found = official_ward_assignment(spark, data_dir).drop("state", "lga", "ward")
     assert_same_rows(found, [(f"F{number}", *case[3:]) for number, case in enumerate(cases)])

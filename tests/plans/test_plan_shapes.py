@@ -43,7 +43,8 @@ def test_the_html_of_a_large_table_is_read_where_it_is_scanned(spark, odd_dir, m
 
 
 def test_exploded_fact_rows_are_not_shuffled_even_to_sort_them(spark, odd_dir):
-    star = records_star(spark, odd_dir, REGISTER_STAR.narrowed([CONTACTS, OPERATING_DAYS], [DOCTORS]))
+    schema = REGISTER_STAR.narrowed([CONTACTS, OPERATING_DAYS], [DOCTORS])
+    star = records_star(spark, odd_dir, schema)
     for in_order in (False, True):
         after_exploding, _ = plan_of(star.fact(in_order)).split("Generate ")
         assert "HashAggregate" in after_exploding and not shuffles_in(after_exploding)

@@ -59,7 +59,8 @@ def test_readers_keep_the_old_star_until_a_stopped_load_is_finished(
     spark, odd_rows, odd_dir, earlier_star, data_dir, output_dir
 ):
     warehouse = Warehouse(spark, output_dir)
-    warehouse.load_star(earlier_star, "earlier", beside={"doctors": rows_with_doctors(earlier_star)})
+    beside = {"doctors": rows_with_doctors(earlier_star)}
+    warehouse.load_star(earlier_star, "earlier", beside=beside)
     earlier_extract = dicts_of(warehouse.doctors_extract())
     with pytest.raises(Stop):
         load_uploads(warehouse, odd_dir, on_table=stop)
@@ -164,13 +165,13 @@ def test_the_stored_fact_is_in_key_order_even_with_a_hot_institution(
     spark, as_if_large, data_dir, output_dir
 ):
     codes = [f"F{number % 90 if number % 2 else 45}" for number in range(400)]
-    records = [record(at, facility_code=code, og_services=f"S{at}") for at, code in enumerate(codes)]
+    records = [record(n, facility_code=code, og_services=f"S{n}") for n, code in enumerate(codes)]
     write_rows(data_dir, "facility_records", records)
     assert_same_rows(fact_personnel(spark, data_dir, output_dir), sql_rows(FACT, data_dir))
     assert_stored_in_key_order(f"{output_dir}/{FACT}.parquet")
 
 
-def test_the_data_model_is_published_to_other_sessions(spark, odd_rows, odd_dir, data_dir, tmp_path):
+def test_other_sessions_see_the_data_model(spark, odd_rows, odd_dir, data_dir, tmp_path):
     write_rows(tmp_path / "none", "csv_files", [])
     empty = dicts_of(data_model_publish(spark, str(tmp_path / "none"), str(tmp_path), "analysts"))
     assert [row["row_count"] for row in empty] == [0] * 64

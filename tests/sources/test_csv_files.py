@@ -38,7 +38,8 @@ def test_a_broken_record_is_not_passed_over(spark, tmp_path):
 @pytest.mark.parametrize("block_bytes", ["97", "1000000"])
 def test_records_are_found_wherever_the_blocks_of_a_file_are_cut(spark, tmp_path, block_bytes):
     """The broken records are made up for the test."""
-    kinds = ["a,b", "few", '"one\n\n""two""\r\n",c', '5" nail,x', '"\n"', '",\n' + "long\n" * 50 + '"']
+    kinds = ["a,b", "few", '"one\n\n""two""\r\n",c', '5" nail,x', '"\n"']
+    kinds.append('",\n' + "long\n" * 50 + '"')
     chance = random.Random(1)
     expected = {
         "first.csv": [*chance.choices(kinds, k=50), 'cut,"off\nhere'],
