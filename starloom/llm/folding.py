@@ -1,4 +1,7 @@
-"""Folding the usual disguises out of words: case, accents, homoglyphs and digits for letters."""
+"""Folding the usual disguises out of words: case, homoglyphs, digits for letters and stray marks.
+
+Accented letters stay, since in many languages they tell a harmless word from an offensive one.
+"""
 
 import unicodedata
 
@@ -60,8 +63,7 @@ def _fold(character: str) -> int:
         return _DROPPED
     if category[0] not in "LMN" and character not in SUBSTITUTES:
         return _SPACE
-    base, *marks = unicodedata.normalize("NFD", character.lower())
-    letter = base if all(map(unicodedata.combining, marks)) else character
+    letter = character.lower()[0]
     letter = HOMOGLYPHS.get(letter, letter)
     return ord(MERGED_LETTERS.get(letter, letter))
 

@@ -35,6 +35,9 @@ EXCEPTIONS = (
 )
 # Every text counts as this many words longer, so that one word can't condemn a short one.
 PADDING_WORDS = 50
+# A stem is learnt only if toxic documents have it in several different words.
+STEM_LENGTHS = range(3, 9)
+FEWEST_WORDS_PER_STEM = 5
 
 _STEPS_PER_DOUBLING = 4
 _WORDS_PER_FLUSH = 200_000
@@ -44,12 +47,13 @@ _WORDS_PER_FLUSH = 200_000
 class Lexicon:
     """Words or phrases with positive weights, and phrases inside which they don't count.
 
-    A text is toxic from ``threshold`` on, in matched weight per word.
+    A term that ends in * is a stem, and stands for every longer word that begins so. A text is
+    toxic from ``threshold`` on, in matched weight over the square root of its length in words.
     """
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
-    threshold: float = 0.02
+    threshold: float = 0.2
 
     def __post_init__(self):
         if min([self.threshold, *self.weights.values()]) <= 0:
@@ -62,8 +66,8 @@ STARTER_LEXICON = Lexicon(dict.fromkeys(INSULTS, 1.0) | dict.fromkeys(CONTEMPT,
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, ``is_toxic`` from 0.5 on, and the folded ``toxic_terms``.
 
-    Terms match whole words only, each time they occur, and are listed heaviest first. Null and
-    empty texts score 0. There is no shuffle.
+    Of the terms that match at a word, the heaviest counts, and terms are listed heaviest first.
+    Null and empty texts score 0. There is no shuffle.
     """
     scored = with_fields(docs, _assessment(lexicon))
     return scored.withColumn("is_toxic", F.col("toxicity") >= 0.5)
@@ -74,10 +78,10 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     min_documents: int = 3,
-    min_precision: float = 0.9,
+    min_precision: float = 0.7,
     max_terms: int = 50_000,
 ) -> Lexicon:
-    """Add to ``start`` the words that mark toxic documents, and fit the threshold, on all labels.
+    """Add to ``start`` the words and stems that mark toxic documents, and fit the threshold.
 
     ``labels`` has doc_id and toxic (0 or 1). Null labels and ids teach nothing, and a document is
     toxic if any label says so. A word of ``start`` goes if more clean documents have it than
@@ -94,7 +98,7 @@ def learn_lexicon(
     folded = dict(zip(start.weights, map(str.strip, Folding()(list(start.weights)))))
     is_known = F.col("word").isin(list(folded.values()))
     marks = F.expr(f"toxic >= {min_documents} AND toxic >= {min_precision} * (toxic + clean)")
-    counts = store(_word_counts(labelled).where(marks | is_known))
+    counts = store(_with_stems(_word_counts(labelled)).where(marks | is_known))
     harmless = {row.word for row in counts.where(is_known).where("clean > toxic").collect()}
     upheld = {term: start.weights[term] for term in folded if folded[term] not in harmless}
     start = replace(start, weights=upheld)
@@ -127,32 +131,39 @@ class Matcher:
         # Of terms that fold alike, the heaviest is added last and so prevails.
         entries = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
         entries += [(phrase, 0.0) for phrase in lexicon.exceptions]
-        for folded, (_, weight) in zip(self._fold([term for term, _ in entries]), entries):
-            if folded.strip():
-                self._automaton.add_word(folded, (folded, weight))
+        for folded, (term, weight) in zip(self._fold([term for term, _ in entries]), entries):
+            if name := folded.strip():
+                pattern, name = (f" {name}", f"{name}*") if term.endswith("*") else (folded, name)
+                self._automaton.add_word(pattern, (len(pattern), weight, name))
         self._automaton.make_automaton()
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         scores, terms = [], []
         for text in self._fold(texts.to_pylist()):
             found = self._matches(text) if len(self._automaton) else []
-            density = sum(weight for weight, _ in found) / (text.count(" ") - 1 + PADDING_WORDS)
+            length = text.count(" ") - 1 + PADDING_WORDS
+            density = sum(weight for weight, _ in found) / length**0.5
             scores.append(density / (density + self._threshold))
             terms.append([term for _, term in sorted({(-weight, term) for weight, term in found})])
         columns = {"toxicity": scores, "toxic_terms": pa.array(terms, pa.list_(pa.string()))}
         return pa.record_batch(columns).to_struct_array()
 
     def _matches(self, text: str) -> list[tuple[float, str]]:
-        """The weight and term of every match that no exception phrase encloses."""
-        found = [(end - len(hit[0]), end, *hit) for end, hit in self._automaton.iter(text)]
-        excused = sorted((start, end) for start, end, _, weight in found if not weight)
+        """The weight and term of the heaviest match at each word, unless an exception holds it."""
+        found = [
+            (end - length, weight, end, term)
+            for end, (length, weight, term) in self._automaton.iter(text)
+            if text[end] == " " or text[end + 1] != " "
+        ]
+        excused = sorted((start, end) for start, weight, end, _ in found if not weight)
         starts = [start for start, _ in excused]
         reach = [-1, *accumulate((end for _, end in excused), max)]
-        return [
-            (weight, term.strip())
-            for start, end, term, weight in found
+        heaviest = {
+            start: (weight, term)
+            for start, weight, end, term in sorted(found)
             if reach[bisect_right(starts, start)] < end
-        ]
+        }
+        return list(heaviest.values())
 
 
 def _assessment(lexicon: Lexicon) -> Column:
@@ -196,6 +207,22 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Add a row for each stem, with the sums of the counts of its words."""
+    stems = [f"if(length(word) > {size}, left(word, {size}) || '*', NULL)" for size in STEM_LENGTHS]
+    return (
+        words.withColumn("word", F.expr(f"explode(array(word, {', '.join(stems)}))"))
+        .where("word IS NOT NULL")
+        .groupBy("word")
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.count_if(words["toxic"] > 0).alias("toxic_words"),
+        )
+        .where(f"toxic_words >= {FEWEST_WORDS_PER_STEM} OR NOT endswith(word, '*')")
+    )
+
+
 def _calibrated(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
     """Move the threshold to the middle of those that misjudge the fewest labelled documents."""
     doublings = "log2(toxicity / (1 - toxicity))"

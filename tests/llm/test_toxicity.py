@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, in_order, prose, results
 from tests.support import spread_table
 
 LABELS = "doc_id bigint, toxic int"
-LEXICON = Lexicon({"snark": 1.0, "old snark": 2.0, "boojum": 0.5}, ("snark hunt",), threshold=0.01)
+LEXICON = Lexicon({"snark": 1.0, "old snark": 2.0, "boojum": 0.5}, ("snark hunt",), threshold=0.1)
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +32,10 @@ def matcher():
 
 
 def test_disguises_are_folded_away(fold):
-    disguised = ["IDIOTS", "1d10t5", "іdіоtѕ", "ídïöts", "ｉｄｉｏｔｓ", "𝐢𝐝𝐢𝐨𝐭𝐬", "id​iot$", "!d!ots!!"]
+    disguised = ["IDIOTS", "1d10t5", "іdіоtѕ", "i\u0336diots", "ｉｄｉｏｔｓ", "𝐢𝐝𝐢𝐨𝐭𝐬", "!d!ots!!"]
+    disguised.append("id\u200biot$")
     assert set(fold(disguised)) == {" idiots "}
+    assert fold(["Año", "an\u0303o"]) == [" año "] * 2
     assert fold(["l0ser"]) == fold(["1oser"]) == fold(["Loser"])
 
 
@@ -43,15 +45,22 @@ def test_numbers_and_punctuation_spell_nothing(fold):
 
 @settings(deadline=None)
 @given(words=st.lists(st.sampled_from(["snark", "old", "hunt", "boojum", "snarky", "x"])))
-def test_the_score_is_the_weight_per_word_outside_exceptions(matcher, words):
+def test_the_score_is_the_normalised_weight_outside_exceptions(matcher, words):
     weight = 0.5 * words.count("boojum")
     for before, word, after in zip(["", *words], words, [*words[1:], ""]):
         weight += (word == "snark") * ((after != "hunt") + 2 * (before == "old"))
-    density = weight / (len(words) + PADDING_WORDS)
+    density = weight / (len(words) + PADDING_WORDS) ** 0.5
     (found,) = matcher.assess(pa.array([", ".join(words)])).to_pylist()
     assert found["toxicity"] == pytest.approx(density / (density + LEXICON.threshold))
 
 
+def test_a_stem_matches_longer_words_and_each_word_counts_once():
+    matcher = Matcher(Lexicon({"snark*": 1.0, "snarky": 3.0}, ("snarks hunt",)))
+    texts = ["snark", "snarks", "unsnarked", "snarky", "snarks hunt"]
+    terms = matcher.assess(pa.array(texts)).field("toxic_terms").to_pylist()
+    assert terms == [[], ["snark*"], [], ["snarky"], []]
+
+
 def test_odd_rows(spark):
     cases = [
         (1, "You 0ld SN4RK!", True, ["oid snark", "snark"]),
@@ -76,11 +85,13 @@ def test_a_learnt_lexicon_judges_unlabelled_documents(spark, as_if_large):
         rows.append((doc_id, prose(doc_id, 40 + doc_id, vocabulary=300) + abuse))
     copies = [(doc_id, "snark boojum bystander") for doc_id in range(300, 320, 5)]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in [*range(200), *range(300, 320)]]
+    inflected = [(doc_id, f"a gyre{'abcdefg'[doc_id % 7]}") for doc_id in range(500, 535, 5)]
+    labels += [(doc_id, 1) for doc_id, _ in inflected[1:]]
     labels += [(0, 0), (0, 1), (1, None), (None, 1), (999, 1)]
-    docs = documents(spark, rows + copies + [(301, None), (401, "bystander bystander")])
+    docs = documents(spark, rows + copies + inflected + [(301, None), (401, "bystander " * 2)])
 
     lexicon = learn_lexicon(docs, spread_table(spark, labels, LABELS))
-    assert set(lexicon.weights) - set(STARTER_LEXICON.weights) == set(slurs)
+    assert set(lexicon.weights) - set(STARTER_LEXICON.weights) == {*slurs, "gyre*"}
     verdicts = results(score_toxicity(docs, lexicon), "doc_id", "is_toxic")
     assert all(is_toxic == (doc_id % 5 == 0) for doc_id, is_toxic in verdicts)
 
