@@ -36,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.expr("if(n_deleted = 0, document.n_chars, length(text))")
         document = document.withField("n_chars", n_chars)
-    return cleaned.select(F.inline(F.array(document)))
+    return cleaned.select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
