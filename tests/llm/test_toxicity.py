@@ -85,7 +85,7 @@ def test_a_learnt_lexicon_judges_unlabelled_documents(spark, as_if_large):
         rows.append((doc_id, prose(doc_id, 40 + doc_id, vocabulary=300) + abuse))
     copies = [(doc_id, "snark boojum bystander") for doc_id in range(300, 320, 5)]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in [*range(200), *range(300, 320)]]
-    inflected = [(doc_id, f"a gyre{'abcdefg'[doc_id % 7]}") for doc_id in range(500, 535, 5)]
+    inflected = [(doc_id, f"w1 gyre{'abcdefg'[doc_id % 7]}") for doc_id in range(500, 535, 5)]
     labels += [(doc_id, 1) for doc_id, _ in inflected[1:]]
     labels += [(0, 0), (0, 1), (1, None), (None, 1), (999, 1)]
     docs = documents(spark, rows + copies + inflected + [(301, None), (401, "bystander " * 2)])
