@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import store, store_measured
 from starloom.operators.joins import lookup
 from starloom.session import tasks_for
-from starloom.storage.scratch import Measured
 
 _COLUMNS = ("sequence", "offset", "remaining", "ranks")
 
@@ -27,7 +26,7 @@ class SuffixArray:
     Suffixes that are equal to their ends lie side by side.
     """
 
-    suffixes: Measured
+    suffixes: DataFrame
 
     @classmethod
     def build(cls, sequences: DataFrame) -> "SuffixArray":
@@ -46,7 +45,7 @@ class SuffixArray:
             done, unsorted, rows = _split(paired.select(*_COLUMNS, "head", "tail", "is_open"))
             finished.append(done.select(*_COLUMNS))
             if not rows:
-                return cls(store_measured(reduce(DataFrame.union, finished)))
+                return cls(store(reduce(DataFrame.union, finished)))
             tasks = tasks_for(sequences.sparkSession, rows)
             is_tied = F.col("shared") & (F.col("remaining") >= 2**level)
             doubled = {
@@ -70,7 +69,7 @@ class SuffixArray:
         last = F.lead(first, depth - 2**level).over(along) if depth > 2**level else first
         interval = F.struct(first.alias("first"), last.alias("last"))
         return (
-            self.suffixes.frame.withColumn("interval", interval)
+            self.suffixes.withColumn("interval", interval)
             .where(f"remaining >= {depth} AND size(ranks) > {level}")
             .select("sequence", "offset", "interval")
         )
@@ -98,11 +97,13 @@ class SuffixArray:
                 return reduce(DataFrame.union, finished)
 
     def _with_ranks(self, pairs: DataFrame, side: str) -> DataFrame:
-        """Add the ranks of what follows the part known to be common, on one side of each pair."""
+        """Add the ranks of what follows the part known to be common, on one side of each pair.
+
+        In a plain join Spark splits the pairs of a common suffix, and broadcasts them once few.
+        """
         names = [f"{side}{name}" for name in ("sequence", "at", "remaining", "ranks")]
-        renamed = (F.col(old).alias(new) for old, new in zip(_COLUMNS, names))
         advanced = pairs.selectExpr("*", f"{side}offset + common AS {side}at")
-        return lookup(advanced, self.suffixes.select(*renamed), names[:2])
+        return advanced.join(self.suffixes.toDF(*names), names[:2])
 
 
 def _ranked(suffixes: DataFrame, tasks: int) -> DataFrame:

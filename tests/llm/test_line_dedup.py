@@ -15,7 +15,7 @@ def test_the_suffix_array_sorts_suffixes_and_knows_their_common_prefixes(spark):
     array = SuffixArray.build(
         spread_table(spark, enumerate(sequences), "sequence bigint, symbols array<bigint>")
     )
-    places = tuples_of(array.suffixes.frame.orderBy("ranks").select("sequence", "offset"))
+    places = tuples_of(array.suffixes.orderBy("ranks").select("sequence", "offset"))
     suffixes = [sequences[sequence][offset:] for sequence, offset in places]
     assert suffixes == sorted(own[at:] for own in sequences for at in range(len(own)))
 
