@@ -108,7 +108,11 @@ def _partial_copies(stretches: DataFrame, min_lines: int) -> DataFrame:
         .where("is_run OR is_long")
         .select("is_run", "interval", F.struct("place", "sequence", "offset").alias("suffix"))
     )
-    earliest = members.groupBy("is_run", "interval").agg(F.min("suffix").alias("earliest"))
+    earliest = (
+        members.groupBy("is_run", "interval")
+        .agg(F.min("suffix").alias("earliest"), F.expr("count(*) > 1 AS is_shared"))
+        .where("is_shared")
+    )
     later = store(
         lookup(members, store_measured(earliest), ["is_run", "interval"], keys_from=members)
         .where("suffix > earliest")
