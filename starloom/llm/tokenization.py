@@ -21,9 +21,9 @@ from starloom.llm.words import Lists, binary_array, bounds_of, by_chunks, bytes_
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The larger a chunk, the smaller the share of its words that are new.
-_CHUNK_BYTES = 6 * 1024 * 1024
+_CHUNK_BYTES = 3 * 1024 * 1024
 # The libraries need a hundred times a batch's size, and much time for each text in it.
-_CALL_BYTES = 512 * 1024
+_CALL_BYTES = 64 * 1024
 _WORDS_PER_TEXT = 24
 _IDS = pa.list_(pa.int32())
 
@@ -44,6 +44,7 @@ def encode(docs: DataFrame, model_path: str | None = None, threads: int = 2) ->
     def encode_chunk(texts: pa.Array) -> pa.StructArray:
         tokens, parity = encoder.encode(texts.fill_null(""))
         round_trip = pc.equal(decoder.decode(tokens), texts)
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(
             [tokens.to_arrow(), pa.array(tokens.sizes), pa.array(parity), round_trip],
             ["token_ids", "n_tokens", "parity", "round_trip"],
@@ -116,6 +117,8 @@ class Encoder:
         if self._tokenizer is None:
             os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
             self._tokenizer = Tokenizer.from_str(self._definition)
+            # The model would cache whole texts, which hardly ever recur, in every thread.
+            self._tokenizer.model._resize_cache(0)
             self._original = SentencePieceProcessor(model_proto=self._serialized)
 
         def ours(some: pa.Array) -> pa.Array:
