@@ -19,8 +19,12 @@ SCHEMAS = {
 # What tells documents apart. The version separates different texts that were given the same id.
 IDENTITY = {"doc_id": "bigint(doc_id) AS doc_id", "version": "xxhash64(text) AS version"}
 
-# Shuffle files otherwise stay until a garbage collection, and those of all steps add up.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Shuffle files otherwise stay until a garbage collection, and those of all steps add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the JVM's heap and again in Python, which only needs a chunk of it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,13 +33,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, and have Spark free the shuffles that led to it."""
-    with session_settings(frame.sparkSession, _FREE_SHUFFLES):
+    with session_settings(frame.sparkSession, _WHILE_STORING):
         return stage_as_table(frame)
 
 
 def store_measured(frame: DataFrame) -> Measured:
     """`store`, counting rows and bytes in the same pass."""
-    with session_settings(frame.sparkSession, _FREE_SHUFFLES):
+    with session_settings(frame.sparkSession, _WHILE_STORING):
         return measure(frame, as_table=True)
 
 

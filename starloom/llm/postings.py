@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.corpus import IDENTITY
-from starloom.llm.words import Lists, changes, mix, text_chunks
+from starloom.llm.words import Lists, changes, mix, release_memory, text_chunks
 from starloom.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
@@ -97,3 +97,4 @@ def sorted_groups(
 
     for value, group in groupby(pieces(), itemgetter(0)):
         yield value, map(itemgetter(1), group)
+    release_memory()

@@ -20,8 +20,6 @@ from starloom.llm.piece_model import METASPACE, Kind, PieceModel
 from starloom.llm.words import Lists, binary_array, bounds_of, by_chunks, bytes_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The larger a chunk, the smaller the share of its words that are new.
-_CHUNK_BYTES = 3 * 1024 * 1024
 # The libraries need a hundred times a batch's size, and much time for each text in it.
 _CALL_BYTES = 64 * 1024
 _WORDS_PER_TEXT = 24
@@ -44,7 +42,6 @@ def encode(docs: DataFrame, model_path: str | None = None, threads: int = 2) ->
     def encode_chunk(texts: pa.Array) -> pa.StructArray:
         tokens, parity = encoder.encode(texts.fill_null(""))
         round_trip = pc.equal(decoder.decode(tokens), texts)
-        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(
             [tokens.to_arrow(), pa.array(tokens.sizes), pa.array(parity), round_trip],
             ["token_ids", "n_tokens", "parity", "round_trip"],
@@ -53,7 +50,7 @@ def encode(docs: DataFrame, model_path: str | None = None, threads: int = 2) ->
 
     @F.arrow_udf("token_ids array<int>, n_tokens bigint, parity boolean, round_trip boolean")
     def encoded(texts: pa.Array) -> pa.Array:
-        return by_chunks(encode_chunk, texts, _CHUNK_BYTES)
+        return by_chunks(encode_chunk, texts)
 
     return with_fields(docs, encoded("text"))
 

@@ -185,6 +185,12 @@ def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed, or a worker keeps its peak from task to task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -192,11 +198,15 @@ def text_chunks(
     for batch in batches:
         for rows in chunk_slices(byte_lengths(batch["text"]), limit):
             yield batch[rows]
+        release_memory()
 
 
 def by_chunks(
     work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = CHUNK_BYTES
 ) -> pa.Array:
     """Apply ``work``, which gives a value per text, to one chunk of the texts at a time."""
-    slices = chunk_slices(byte_lengths(texts), limit)
-    return pa.concat_arrays([work(texts[rows]) for rows in slices])
+    results = []
+    for rows in chunk_slices(byte_lengths(texts), limit):
+        results.append(work(texts[rows]))
+        release_memory()
+    return pa.concat_arrays(results)
