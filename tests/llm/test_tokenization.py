@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.piece_model import PieceModel
 from starloom.llm.tokenization import DEFAULT_MODEL, Decoder, Encoder, decode, encode
-from starloom.llm.words import Lists
+from starloom.llm.words import CHUNK_BYTES, Lists
 from starloom.sources.tables import small_table
 from tests.llm.corpora import documents, in_order, prose, results
 from tests.support import tuples_of
@@ -81,6 +81,15 @@ def test_documents_make_the_round_trip(spark):
     assert encode(documents(spark, [])).collect() == []
 
 
+def test_a_batch_of_several_chunks_keeps_each_text_with_its_ids(spark):
+    original = codec("as published")[2]
+    rows = [(doc_id, prose(doc_id, 9000, vocabulary=20_000)) for doc_id in range(50)]
+    assert sum(len(text) for _, text in rows) > CHUNK_BYTES
+    found = encode(documents(spark, rows).coalesce(1))
+    expected = [(doc_id, original.encode(text), True, True) for doc_id, text in rows]
+    assert results(found, "doc_id", "token_ids", "parity", "round_trip") == in_order(expected)
+
+
 def test_impossible_ids_read_as_unknown(spark):
     ids = small_table(spark, [([272, None],), ([-1],), ([32_000],)], "ids array<int>")
     assert tuples_of(ids.select(decode("ids"))) == [("the ⁇ ",), (" ⁇ ",), (" ⁇ ",)]
