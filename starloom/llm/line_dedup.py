@@ -16,13 +16,14 @@ from starloom.llm.suffix_array import SuffixArray
 from starloom.operators.joins import lookup
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 50) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 1, long_line: int = 50) -> DataFrame:
     """Delete from ``text`` every run of lines that has occurred before, in any document or its own.
 
-    A run counts if it has ``min_lines`` lines, or is a single line of ``long_line`` characters or
-    more. Earlier means a smaller id and then an earlier line. Blank lines are passed over: they
-    neither count towards a run nor break it, and go only from inside one. Adds ``n_deleted`` and
-    ``repeated_runs``, the maximal runs as ranges of line numbers from 0, without their end.
+    By default a single line of any length is a run. With a greater ``min_lines``, a run counts if
+    it has that many lines, or is a single line of ``long_line`` characters or more. Earlier means a
+    smaller id and then an earlier line. Blank lines are passed over: they neither count towards a
+    run nor break it, and go only from inside one. Adds ``n_deleted`` and ``repeated_runs``, the
+    maximal runs as ranges of line numbers from 0, without their end.
 
     A null text stays null, and a text that loses all its lines is empty. Repeated rows are one
     document and get the same result. Different texts under one id are ordered by their hashes, and
@@ -30,6 +31,10 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
+    if min_lines == 1:
+        # Every line counts alone. Pairs are still searched, as a run may go on further than it did
+        # where its first line first occurred.
+        min_lines, long_line = 2, 0
     stretches = _repeated_stretches(docs, min_lines, long_line)
     runs = _whole_copies(stretches, min_lines).union(_partial_copies(stretches, min_lines))
     lines = unused_name(docs, "lines")

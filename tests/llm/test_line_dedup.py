@@ -31,10 +31,10 @@ def brute_force(rows, min_lines):
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for width in {1, min_lines}:
+        for width in {1, 2, min_lines}:
             for at in range(len(filled) - width + 1):
                 run = tuple(lines[number] for number in filled[at : at + width])
-                if run in seen and (width == min_lines or len(run[0]) >= 50):
+                if run in seen and (width >= min_lines or len(run[0]) >= 50):
                     deleted.update(range(filled[at], filled[at + width - 1] + 1))
                 seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in deleted]
@@ -58,6 +58,19 @@ def test_later_copies_of_runs_go(spark):
     assert_exact(spark, min_lines=2)
 
 
+def test_no_later_copy_of_any_line_stays(spark):
+    assert_exact(spark, min_lines=1)
+
+
+def test_a_short_footer_stays_only_where_it_first_occurs(spark):
+    bodies = [prose(doc_id, 20) for doc_id in range(32)]
+    footers = ["All rights reserved."] * 30 + ["Top"] * 2
+    rows = list(enumerate(map("\n".join, zip(bodies, footers))))
+    expected = [(doc_id, text if doc_id in (0, 30) else bodies[doc_id]) for doc_id, text in rows]
+    found = delete_repeated_lines(documents(spark, rows))
+    assert results(found, "doc_id", "text") == in_order(expected)
+
+
 def test_a_run_length_that_is_no_power_of_two(spark, as_if_large):
     assert_exact(spark, min_lines=3)
 
@@ -67,8 +80,8 @@ def test_odd_rows(spark):
         (None, LONG, LONG, []),
         (1, "a\nb\nc", "a\nb\nc", []),
         (1, "a\nb\nc", "a\nb\nc", []),
-        (2, "x\n\na\n\nb\n\ny\nc", "x\n\n\ny\nc", [{"start": 2, "end": 5}]),
-        (2, "same id\nother text\nb", "same id\nother text\nb", []),
+        (2, "x\n\na\n\nb\n\ny\nc", "x\n\n\ny", [{"start": 2, "end": 5}, {"start": 7, "end": 8}]),
+        (2, "same id\nother text\nb", "same id\nother text", [{"start": 2, "end": 3}]),
         (3, None, None, []),
         (4, "", "", []),
         (5, LONG, "", [{"start": 0, "end": 1}]),
