@@ -38,9 +38,10 @@ def flag_leaks(
     """Add ``contaminated``, the ``leaked_items`` in order, and their greatest ``containment``.
 
     An item of ``benchmark`` (item_id, text) has leaked if a document holds ``threshold`` or more of
-    its shingles, whatever the case and the ASCII punctuation. Null texts, and texts shorter than a
-    shingle, match nothing. A clean document has no items and a containment of 0. An item without an
-    id contaminates but isn't listed, and a repeated item is listed once.
+    its shingles, whatever the case and the ASCII punctuation. An item shorter than a shingle has
+    leaked if a document holds all its words in a row. Null texts, and texts without words, match
+    nothing. A clean document has no items and a containment of 0. An item without an id
+    contaminates but isn't listed, and a repeated item is listed once.
 
     Every task gets the index, so a large benchmark is searched in lots, each in a pass of its own.
     """
@@ -100,19 +101,31 @@ class ContainmentIndex:
                     yield doc, item, held.mean()
 
 
-def _shingles(texts: pa.Array, width: int) -> Lists:
-    return windows(Words(lowered_without(texts, string.punctuation)).hashes(), width)
+def _words(texts: pa.Array) -> Lists:
+    return Words(lowered_without(texts, string.punctuation)).hashes()
+
+
+def _indexes(items: Lists, width: int, least: Fraction) -> dict[int, ContainmentIndex]:
+    """An index for each width of shingle. An item of under ``width`` words is a single shingle."""
+    widths = np.minimum(items.sizes, width)[items.rows]
+    return {
+        each: ContainmentIndex(windows(items.where(widths == each), each).distinct(), least)
+        for each in np.unique(widths).tolist()
+    }
 
 
 def _leaks(docs: DataFrame, items: DataFrame, width: int, least: Fraction) -> DataFrame:
     """The leaks of one lot of items, stored so that its index can be let go."""
     lot = items.toArrow()
-    index = ContainmentIndex(_shingles(lot["text"].combine_chunks(), width).distinct(), least)
+    indexes = _indexes(_words(lot["text"].combine_chunks()), width, least)
     item_ids = lot["item_id"].combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            if found := list(index.search(_shingles(chunk["text"], width))):
+            words, found = _words(chunk["text"]), []
+            for each, index in indexes.items():
+                found.extend(index.search(windows(words, each)))
+            if found:
                 rows, items, containments = map(pa.array, zip(*found))
                 leaks = chunk.select(list(IDENTITY)).take(rows)
                 leaks = leaks.append_column("item_id", item_ids.take(items))

@@ -32,15 +32,25 @@ def test_every_leak_is_found_and_nothing_else(spark, item_bytes_per_pass):
     assert leaks(spark, rows, items, item_bytes_per_pass=item_bytes_per_pass) == in_order(expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = [(words, prose(f"item {words}", words)) for words in range(1, 7)]
+    rows = [(n, f"{prose(n, 30)} {item.upper()}, {prose('end', 30)}") for n, item in items]
+    broken = [(-n, item.replace(" ", " gap ", 1)) for n, item in items[1:]]
+    rows += [*broken, (7, f"{items[1][1]} {items[5][1]}")]
+    expected = [(n, True, [n], 1.0) for n, _ in items] + [(7, True, [2, 6], 1.0)]
+    expected += [(doc_id, False, [], 0.0) for doc_id, _ in broken]
+    assert leaks(spark, rows, [*items, (8, ""), (9, "?!")]) == in_order(expected)
+
+
 def test_odd_rows(spark, as_if_large):
     question = "Où est le chat, mon ami?"
     items = [(1, question), (1, question), (2, question), (3, None), (4, "yes")]
     items.append((None, "a b c d e"))
     loud = "so ... OÙ EST\nLE CHAT!! MON AMI"
     rows = [(1, loud), (1, loud), (1, "yes"), (2, None), (3, ""), (None, "a b c d e")]
-    leaked, clean = (True, [1, 2], 1.0), (False, [], 0.0)
+    leaked, short, clean = (True, [1, 2], 1.0), (True, [4], 1.0), (False, [], 0.0)
     assert leaks(spark, rows, items) == in_order(
-        [(1, *leaked), (1, *leaked), (1, *clean), (2, *clean), (3, *clean), (None, True, [], 1.0)]
+        [(1, *leaked), (1, *leaked), (1, *short), (2, *clean), (3, *clean), (None, True, [], 1.0)]
     )
 
 
