@@ -41,6 +41,7 @@ FEWEST_WORDS_PER_STEM = 5
 
 _STEPS_PER_DOUBLING = 4
 _WORDS_PER_FLUSH = 200_000
+_TERMS_PER_PASS = 50_000
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,10 @@ def learn_lexicon(
     """Add to ``start`` the words and stems that mark toxic documents, and fit the threshold.
 
     ``labels`` has doc_id and toxic (0 or 1). Null labels and ids teach nothing, and a document is
-    toxic if any label says so. A word of ``start`` goes if more clean documents have it than
-    toxic ones, and without labels ``start`` is returned. ``max_terms`` bounds the lexicon, which
-    every task holds, to the best attested words.
+    toxic if any label says so. Copies of a text with the same verdict attest its words only once.
+    A word of ``start`` goes if more clean texts have it than toxic ones, and without labels
+    ``start`` is returned. Every task holds the lexicon, so it is an error if more than
+    ``max_terms`` new terms are needed. There may be any number of candidates.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -98,27 +100,30 @@ def learn_lexicon(
     folded = dict(zip(start.weights, map(str.strip, Folding()(list(start.weights)))))
     is_known = F.col("word").isin(list(folded.values()))
     marks = F.expr(f"toxic >= {min_documents} AND toxic >= {min_precision} * (toxic + clean)")
-    counts = store(_with_stems(_word_counts(labelled)).where(marks | is_known))
+    words = _word_counts(_without_copies(texts, labelled))
+    counts = store(_with_stems(words).where(marks | is_known))
     harmless = {row.word for row in counts.where(is_known).where("clean > toxic").collect()}
     upheld = {term: start.weights[term] for term in folded if folded[term] not in harmless}
     start = replace(start, weights=upheld)
-    marking = (
-        counts.where(marks)
-        .selectExpr("word", f"toxic / (toxic + clean + {min_documents}) AS weight")
-        .orderBy(F.desc("weight"), "word")
-        .limit(max_terms)
-    )
-    drafted = {**start.weights, **dict(marking.collect())}
-
-    # Any rare word of a much-copied toxic text marks toxic documents. A word stays only if some
-    # toxic document has no two heavier ones.
-    leading = (
-        score_toxicity(labelled.where("toxic"), replace(start, weights=drafted))
-        .selectExpr("explode(slice(toxic_terms, 1, 2))")
-        .distinct()
-    )
-    needed = {term for (term,) in leading.collect()}
-    weights = {term: drafted[term] for term in drafted if term in needed or term in start.weights}
+    weight = f"toxic / (toxic + clean + {min_documents}) AS weight"
+    marking = counts.where(marks).selectExpr("word", weight)
+    in_start = F.col("word").isin(list(start.weights))
+    weights = {**start.weights, **dict(marking.where(in_start).collect())}
+
+    # Any rare word of a toxic text with many near copies marks toxic documents. A word stays only
+    # if some toxic document has no two heavier ones, which the lighter lots cannot change.
+    for lot in _heaviest_first(marking.where(~in_start)):
+        drafted = weights | lot
+        leading = (
+            score_toxicity(labelled.where("toxic"), replace(start, weights=drafted))
+            .selectExpr("explode(slice(toxic_terms, 1, 2))")
+            .distinct()
+        )
+        needed = {term for (term,) in leading.collect()}
+        kept = needed.union(start.weights)
+        weights = {term: drafted[term] for term in drafted if term in kept}
+        if len(weights) - len(start.weights) > max_terms:
+            raise ValueError(f"the labels call for over {max_terms} new terms; raise max_terms")
     return _calibrated(replace(start, weights=weights), labelled) if needed else start
 
 
@@ -176,6 +181,36 @@ def _assessment(lexicon: Lexicon) -> Column:
     return assess("text")
 
 
+def _without_copies(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(text, toxic), each pair once. Copies are found by hash, to spare a shuffle of the texts."""
+    firsts = (
+        labelled.selectExpr(*IDENTITY.values(), "toxic")
+        .groupBy(*IDENTITY, "toxic")
+        .count()
+        .groupBy("version", "toxic")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("min_by(count, doc_id) > 1 AS is_repeated"))
+    )
+    firsts = store_measured(firsts)
+    marked = with_findings(texts, firsts)
+    single = marked.where("NOT is_repeated").select("text", "toxic")
+    if firsts.frame.where("is_repeated").isEmpty():
+        return single
+    return single.union(marked.where("is_repeated").select("text", "toxic").distinct())
+
+
+def _heaviest_first(terms: DataFrame) -> Iterator[dict[str, float]]:
+    """All rows (word, weight) in lots that a task can hold. The last lot may be empty."""
+    remaining = terms
+    while True:
+        lot = remaining.orderBy(F.desc("weight"), "word").take(_TERMS_PER_PASS)
+        yield dict(lot)
+        if len(lot) < _TERMS_PER_PASS:
+            return
+        word, weight = lot[-1]
+        tied_after = (F.col("weight") == weight) & (F.col("word") > word)
+        remaining = terms.where((F.col("weight") < weight) | tied_after)
+
+
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """(word, toxic, clean): in how many documents of either kind each folded word occurs."""
     fold = Folding()

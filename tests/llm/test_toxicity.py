@@ -96,6 +96,32 @@ def test_a_learnt_lexicon_judges_unlabelled_documents(spark, as_if_large):
     assert all(is_toxic == (doc_id % 5 == 0) for doc_id, is_toxic in verdicts)
 
 
+def learnt_terms(spark, toxic_rows, **options):
+    labels = spread_table(spark, [(doc_id, 1) for doc_id, _ in toxic_rows], LABELS)
+    lexicon = learn_lexicon(documents(spark, toxic_rows), labels, Lexicon({}), **options)
+    return dict(lexicon.weights)
+
+
+def test_copies_and_repeated_rows_attest_a_word_once(spark):
+    rows = [(doc_id, f"snark {prose(doc_id, 1)}") for doc_id in (1, 1, 1, 2, 3)]
+    rows += [(doc_id, "bystander") for doc_id in range(10, 30)]
+    assert learnt_terms(spark, rows) == {"snark": 0.5}
+
+
+def test_chance_words_displace_no_needed_term(spark, monkeypatch):
+    rows = [(n, f"boojum frumious passer stranger watcher {n}") for n in range(9)]
+    rows += [(n, f"snark {n}") for n in range(10, 13)]
+    expected = {"boojum": 0.75, "frumious": 0.75, "snark": 0.5}
+    assert learnt_terms(spark, rows, max_terms=3) == expected
+    monkeypatch.setattr("starloom.llm.toxicity._TERMS_PER_PASS", 3)
+    assert learnt_terms(spark, rows, max_terms=3) == expected
+
+
+def test_needing_too_many_terms_is_an_error(spark):
+    with pytest.raises(ValueError, match="max_terms"):
+        learnt_terms(spark, [(n, f"snark boojum {n}") for n in range(3)], max_terms=1)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_labels_that_teach_nothing(spark, labels):
     docs = documents(spark, [(1, "some words")])
