@@ -9,7 +9,7 @@ from starloom.functions.columns import quoted
 from starloom.plans.warehouse.load import Warehouse, load_uploads
 from starloom.register.star import FACT, REGISTER_STAR, declared_types
 from starloom.register.views import model_column, model_table
-from starloom.sources.tables import write_table
+from starloom.sources.tables import small_table, write_table
 from starloom.storage.scratch import scratch_folder
 
 DOCTORS_REPORT = """
@@ -24,6 +24,10 @@ MODEL_TYPES = {
     "double": "double precision",
     "timestamp_ntz": "timestamp without time zone",
 }
+DECLARED_COLUMNS = (
+    "table_name string, column_name string, data_type string, refers_to string,"
+    " is_attribute boolean"
+)
 
 
 def publish_views(warehouse: Warehouse, database: str = "default") -> None:
@@ -43,29 +47,52 @@ def publish_views(warehouse: Warehouse, database: str = "default") -> None:
 
 def data_dictionary(spark: SparkSession, database: str = "default") -> DataFrame:
     """A row for each published column: its type, what it refers to, and counts of its values."""
-    return reduce(DataFrame.union, (_described(spark, database, t) for t in REGISTER_STAR.tables))
-
-
-def _described(spark: SparkSession, database: str, table: str) -> DataFrame:
     referred = {each.key: model_table(each.table) for each in REGISTER_STAR.dimensions}
     # Where rows disagree on an attribute, its value is a choice, so its variety means nothing.
     attributes = {name for each in REGISTER_STAR.dimensions for name in each.attributes}
-    entries = []
-    for name, kind in declared_types(table).items():
-        column = F.col(quoted(model_column(name)))
-        distinct = F.lit(None).cast("bigint") if name in attributes else F.count_distinct(column)
-        entry = {
-            "table_name": F.lit(model_table(table)),
-            "column_name": F.lit(model_column(name)),
-            "data_type": F.lit(MODEL_TYPES[kind]),
-            "refers_to": F.lit(referred.get(name) if table == FACT else None).cast("string"),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "distinct_values": distinct,
-        }
-        entries.append(F.struct(*(value.alias(field) for field, value in entry.items())))
-    published = spark.table(f"{quoted(database)}.{model_table(table)}")
-    return published.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    declared, alike = [], {}
+    for table in REGISTER_STAR.tables:
+        for name, kind in declared_types(table).items():
+            view, column = model_table(table), model_column(name)
+            refers_to = referred.get(name) if table == FACT else None
+            declared.append((view, column, MODEL_TYPES[kind], refers_to, name in attributes))
+            alike.setdefault((view, kind), []).append(column)
+    values = [_value_counts(spark, database, view, names) for (view, _), names in alike.items()]
+    counts = reduce(DataFrame.union, values)
+    return (
+        small_table(spark, declared, DECLARED_COLUMNS)
+        .join(counts, ["table_name", "column_name"], "left")
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "data_type",
+            "refers_to",
+            "nvl(row_count, 0) AS row_count",
+            "nvl(null_count, 0) AS null_count",
+            "if(is_attribute, NULL, nvl(distinct_values, 0)) AS distinct_values",
+        )
+    )
+
+
+def _value_counts(spark: SparkSession, database: str, view: str, columns: list[str]) -> DataFrame:
+    """Rows, nulls and different values in a view's ``columns``, which must be of one type.
+
+    Cells are counted by value where they are read. A distinct count for each column would instead
+    copy every row, at its full width, once per column.
+    """
+    return (
+        spark.table(f"{quoted(database)}.{view}")
+        .select(F.posexplode(F.array(*map(quoted, columns))).alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("cells"))
+        .groupBy(F.lit(columns)[F.col("place")].alias("column_name"))
+        .agg(
+            F.expr("sum(cells) AS row_count"),
+            F.expr("sum(if(value IS NULL, cells, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_values"),
+        )
+        .withColumn("table_name", F.lit(view))
+    )
 
 
 def data_model_publish(
