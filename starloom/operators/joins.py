@@ -1,14 +1,14 @@
 """Joining and gathering rows by key, in balance even if one key holds a large share of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named, number_map, quoted, struct_of
 from starloom.session import shuffle_partitions
-from starloom.storage.scratch import Measured, measure, stage
+from starloom.storage.scratch import Measured, measure, stage, stage_as_table
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -71,10 +71,34 @@ def lookup(
     return salted_rows.join(copied_table.hint("merge"), join_columns, how).drop(*join_columns)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, Measured], keys_from: DataFrame) -> DataFrame:
+    """An inner `lookup` in several tables, each given under the one column that it is joined on.
+
+    The rows are shuffled once at most. Tables that are too large to broadcast are first joined to
+    the combinations of their keys in ``keys_from``, and the others are joined last.
+    """
+    columns = named(rows.columns, *(table.frame.columns for table in tables.values()))
+    large = [on for on, table in tables.items() if not fits_broadcast(table)]
+    if len(large) > 1:
+        joined = combinations = stage_as_table(keys_from.select(*named(large)).distinct())
+        for on in large:
+            joined = lookup(joined, tables[on], [on], keys_from=combinations)
+        rows = lookup(rows, measure(joined, as_table=True), large, keys_from=keys_from)
+    elif large:
+        rows = lookup(rows, tables[large[0]], large, keys_from=keys_from)
+    for on, table in tables.items():
+        if on not in large:
+            rows = lookup(rows, table, [on])
+    return rows.selectExpr(*columns)
+
+
 def _as_one_key(on: Sequence[str], *sides: DataFrame) -> Column:
-    """The columns as a key that is never null. Spark looks up a number far faster than a struct."""
+    """The columns as a key that loses no match. Spark finds a number far faster than a struct."""
     if len(on) == 1 and all((on[0], "int") in side.dtypes for side in sides):
         return F.expr(f"nvl(bigint({quoted(on[0])}), {BEYOND_ANY_INT})")
+    is_bigint = len(on) == 1 and all((on[0], "bigint") in side.dtypes for side in sides)
+    if is_bigint and not any(side.schema[on[0]].nullable for side in sides):
+        return F.col(quoted(on[0]))
     return struct_of(on)
 
 

@@ -1,7 +1,7 @@
 """Building a declared star schema: dimensions with gap-free keys, and the fact that uses them."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import chain
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import content_hash, named, quoted
-from starloom.operators.joins import gather_by, lookup
+from starloom.operators.joins import fits_broadcast, gather_by, lookup, lookup_each
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import number_each, number_rows
 from starloom.session import side_by_side
@@ -33,6 +33,10 @@ class Dimension:
     attributes: tuple[str, ...] = ()
     key_type: str = "int"
 
+    @property
+    def hash_name(self) -> str:
+        return f"_{self.key}_hash"
+
     def require_room_for(self, members: int) -> None:
         if members > GREATEST_KEY[self.key_type]:
             raise OverflowError(f"{self.table} has too many members for {self.key_type} keys")
@@ -122,18 +126,39 @@ def _with_key(numbered: Measured, dimension: Dimension, after: int) -> Measured:
     return replace(numbered, frame=keyed)
 
 
+def _keys_by_hash(members: Measured, dimension: Dimension, rows: DataFrame) -> Measured | None:
+    """A large dimension's keys beside the hashes of their members, if that is an exact stand-in.
+
+    Each of the ``rows`` holds one of the members. So its hash finds the right key, provided that
+    equal values hash alike and that no two members share a hash.
+    """
+    row_types, member_types = dict(rows.dtypes), dict(members.frame.dtypes)
+    hash_alike = all(
+        row_types.get(name) == member_types[name] and "collate" not in member_types[name]
+        for name in dimension.columns
+    )
+    if fits_broadcast(members) or not hash_alike:
+        return None
+    hashed = content_hash(dimension.columns).alias(dimension.hash_name)
+    keys = measure(members.frame.select(hashed, quoted(dimension.key)))
+    shared = keys.frame.groupBy(quoted(dimension.hash_name)).count().where("count > 1")
+    return None if shared.count() else keys
+
+
 @dataclass(frozen=True)
 class Star:
     """Staged rows together with dimensions that hold all of their members.
 
     Keys that describe a whole row are looked up before its lists are exploded, so the long
-    natural keys are compared once per row and not once per combination of items.
+    natural keys are compared once per row and not once per combination of items. In a large
+    dimension they are looked up by their hash, so that they need not be shuffled at all.
     """
 
     schema: StarSchema
     parsed: DataFrame
     members: Mapping[str, Measured]
     keyed: DataFrame | None = None
+    _by_hash: dict[Dimension, Measured | None] = field(default_factory=dict, init=False)
 
     def dimension(self, table: str) -> DataFrame:
         return self.members[table].frame
@@ -178,12 +203,21 @@ class Star:
 
     def _with_keys(self, rows: DataFrame, lists: MultiValued | None) -> DataFrame:
         source = lists.explode(self.parsed) if lists else self.parsed
-        for dimension in self.schema.dimensions_of(lists):
+        dimensions = self.schema.dimensions_of(lists)
+        columns = named(rows.columns, [each.key for each in dimensions])
+        for each in dimensions:
+            if each not in self._by_hash:
+                self._by_hash[each] = _keys_by_hash(self.members[each.table], each, source)
+        if hashed := [each for each in dimensions if self._by_hash[each]]:
+            hashes = {each.hash_name: content_hash(each.columns) for each in hashed}
+            tables = {each.hash_name: self._by_hash[each] for each in hashed}
+            rows = lookup_each(rows.withColumns(hashes), tables, source.withColumns(hashes))
+        for dimension in [each for each in dimensions if each not in hashed]:
             keys = self.members[dimension.table]
             if dimension.attributes:
                 keys = keys.select(*named([dimension.key], dimension.columns))
             rows = lookup(rows, keys, dimension.columns, keys_from=source)
-        return rows
+        return rows.selectExpr(*columns) if hashed else rows
 
 
 class HashKeyedStar(Star):
