@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named, number_map, quoted, struct_of
-from starloom.session import shuffle_partitions
+from starloom.session import FACT_ROWS_PER_TASK, shuffle_partitions, tasks_for
 from starloom.storage.scratch import Measured, measure, stage, stage_as_table
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
@@ -102,10 +102,13 @@ def _as_one_key(on: Sequence[str], *sides: DataFrame) -> Column:
     return struct_of(on)
 
 
-def gather_by(rows: DataFrame, key: Sequence[str], in_ranges: bool = False) -> list[DataFrame]:
+def gather_by(
+    rows: DataFrame, key: Sequence[str], in_ranges: bool = False, grows_to: Column | None = None
+) -> list[DataFrame]:
     """The rows in parts that share no key, such that the first is partitioned by ``key``.
 
     Unless the rows are few, those of any hot keys make a second part that stays spread out.
+    Where each row ``grows_to`` several afterwards, partitions are cut so that those fit in memory.
     """
     spark = rows.sparkSession
     staged = measure(rows, as_table=True)
@@ -115,6 +118,9 @@ def gather_by(rows: DataFrame, key: Sequence[str], in_ranges: bool = False) -> l
     calm = staged.frame.where(~is_hot)
     # A number is given, or Spark would merge partitions that are small now but about to grow.
     count = spark.sparkContext.defaultParallelism if are_few else shuffle_partitions(spark)
+    if grows_to is not None:
+        grown = calm.agg(F.sum(grows_to)).first()[0] or 0
+        count = max(count, tasks_for(spark, grown, FACT_ROWS_PER_TASK))
     gathered = (calm.repartitionByRange if in_ranges else calm.repartition)(count, *named(key))
     return [gathered, staged.frame.where(is_hot)] if hot else [gathered]
 

@@ -34,6 +34,11 @@ class MultiValued:
         """Replace the parsed sources by a row per item. Empty lists and items give a null item."""
         return self._row_per_item(self._row_per_source(parsed))
 
+    def exploded_rows(self) -> Column:
+        """How many rows `explode` makes of a parsed row."""
+        sizes = [f"greatest(size({source}), 1L)" for source in named(self.sources)]
+        return F.expr(" + ".join(sizes))
+
     def vocabulary(self, frame: DataFrame) -> DataFrame:
         """The rows that `explode` would give, without regard to how often each occurs.
 

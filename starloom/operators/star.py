@@ -1,5 +1,6 @@
 """Building a declared star schema: dimensions with gap-free keys, and the fact that uses them."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -185,7 +186,10 @@ class Star:
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
         rows = self.keyed_rows().selectExpr(*named(entry, sources))
-        parts = gather_by(rows.distinct(), entry, in_order) if entry and sources else [rows]
+        parts = [rows]
+        if entry and sources:
+            grows_to = math.prod(lists.exploded_rows() for lists in self.schema.lists)
+            parts = gather_by(rows.distinct(), entry, in_order, grows_to)
         columns = named(self.schema.keys, self.schema.measures)
         facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
         fact = reduce(DataFrame.union, facts)

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 NARROW_ROWS_PER_TASK = 1_000_000
+# So many rows of two dozen numbers are grouped and sorted in about 250 MB.
+FACT_ROWS_PER_TASK = 400_000
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -64,9 +66,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Enough tasks for so many narrow rows, so that a loop's last steps start no empty ones."""
-    return max(spark.sparkContext.defaultParallelism, rows // NARROW_ROWS_PER_TASK)
+def tasks_for(spark: SparkSession, rows: int, per_task: int = NARROW_ROWS_PER_TASK) -> int:
+    """Enough tasks for so many rows, and no more, so that none is started for nothing."""
+    return max(spark.sparkContext.defaultParallelism, rows // per_task)
 
 
 def side_by_side(
