@@ -1,11 +1,34 @@
 """Dropping repeated deliveries of a row, in batch jobs and in streams."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.functions.columns import named
+from starloom.operators.joins import fits_broadcast, lookup
+from starloom.storage.scratch import measure
+
+
+def reduce_repeated(
+    rows: DataFrame,
+    key: Sequence[str],
+    reduced: Callable[[DataFrame], DataFrame],
+    more_than: int = 1,
+) -> DataFrame:
+    """Wide ``rows``, with at least those ``reduced`` whose key occurs ``more_than`` so often.
+
+    The keys alone are counted first, so the other rows are not shuffled, unless the repeated keys
+    are too many to broadcast. The rows are read several times and should be a stored table.
+    """
+    counts = rows.groupBy(*named(key)).count()
+    repeated = measure(counts.where(f"count > {more_than}").drop("count"))
+    if not fits_broadcast(repeated):
+        return reduced(rows)
+    rare, frequent = (lookup(rows, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return rare.unionByName(reduced(frequent))
+
 
 def first_of_each(batch: pa.RecordBatch, id_column: str) -> pa.RecordBatch:
     """One row per id of an Arrow batch."""

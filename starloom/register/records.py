@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.cleaning import hyphenate_phone, to_double, to_integer, to_midnight
 from starloom.functions.lists import distinct_items
 from starloom.operators.cleaning import Convert, Placeholders, Rewrite, clean
+from starloom.operators.copies import reduce_repeated
 from starloom.operators.normalize import MultiValued, parse_sources
 from starloom.operators.ordering import newest_per_key
 from starloom.register.fields import (
@@ -19,7 +20,7 @@ from starloom.register.fields import (
     SERVICE_TYPES,
     WEEKDAYS,
 )
-from starloom.sources.tables import read_table
+from starloom.sources.tables import fills_all_cores, read_table
 
 TYPING_RULES = (
     Convert("unreadable", INTEGERS, to_integer),
@@ -51,8 +52,15 @@ def cleaned(records: DataFrame) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """``record_id`` and the given columns, once per record however often it was delivered."""
-    return read_table(spark, data_dir, "facility_records").select("record_id", *columns).distinct()
+    """``record_id`` and the given columns, once per record however often it was delivered.
+
+    Of a large table only the repeated records are shuffled. A small one is shuffled whole, which
+    also deals it out to all cores.
+    """
+    records = read_table(spark, data_dir, "facility_records").select("record_id", *columns)
+    if fills_all_cores(spark, data_dir, "facility_records"):
+        return reduce_repeated(records, ["record_id"], lambda rows: rows.distinct())
+    return records.distinct()
 
 
 def newest_records(

@@ -71,6 +71,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def fills_all_cores(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is large enough to give every core a part of its scan."""
+    cores = spark.sparkContext.defaultParallelism
+    return files.size_in_bytes(spark, table_path(data_dir, name)) >= cores * _BYTES_PER_SCAN_TASK
+
+
 def use_all_cores(
     frame: DataFrame, data_dir: str, name: str, by: Sequence[str] = ("_metadata.row_index",)
 ) -> DataFrame:
@@ -80,7 +86,7 @@ def use_all_cores(
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, table_path(data_dir, name)) >= cores * _BYTES_PER_SCAN_TASK:
+    if fills_all_cores(spark, data_dir, name):
         return frame
     return frame.withColumn("_lot", F.hash(*by)).repartition(cores, "_lot").drop("_lot")
 
