@@ -19,6 +19,11 @@ from starloom.sources.tables import read_table, write_table
 
 ITEM_COLUMNS = ("day", "service_type", "service_name")
 DOCTORS_EXTRACT = "doctors"
+# The extract is unsorted, so the bounds of its many columns cost time and spare readers little.
+EXTRACT_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def records_star(spark: SparkSession, data_dir: str, schema: StarSchema = REGISTER_STAR) -> Star:
@@ -53,7 +58,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctors_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``doctors.parquet``: all fields and keys of the listings that have a doctor."""
     rows = rows_with_doctors(_star_by_record(spark, data_dir))
-    return write_table(rows, output_dir, DOCTORS_EXTRACT).select(
+    return write_table(rows, output_dir, DOCTORS_EXTRACT, EXTRACT_OPTIONS).select(
         "record_id", "facility_code", "facility_name", *ITEM_COLUMNS, DOCTORS, *REGISTER_STAR.keys
     )
 

@@ -110,11 +110,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, layout), schema)
 
 
-def write_table(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+def write_table(
+    frame: DataFrame, output_dir: str | None, name: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace ``<output_dir>/<name>.parquet`` and return the table as written."""
     spark = frame.sparkSession
     path = table_path(output_dir or scratch_folder(spark), name)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
