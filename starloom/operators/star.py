@@ -176,21 +176,23 @@ class Star:
         """The input in first normal form, with all of its columns and every key."""
         return self._exploded(self.keyed_rows())
 
-    def fact(self, in_order: bool = False) -> DataFrame:
+    def fact(self, in_order: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """The distinct combinations of keys and measures; ``in_order`` sorts them, keys first.
 
         Rows that can give equal fact rows are brought together while they are still unexploded,
         so the far more numerous exploded rows are told apart and sorted without another shuffle.
         Only those of a hot combination of keys are exploded where they lie, and then shuffled.
+
+        The input's columns ``keep`` are returned too, and tell rows apart like measures.
         """
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
-        rows = self.keyed_rows().selectExpr(*named(entry, sources))
+        rows = self.keyed_rows().selectExpr(*named(entry, keep, sources))
         parts = [rows]
         if entry and sources:
             grows_to = math.prod(lists.exploded_rows() for lists in self.schema.lists)
             parts = gather_by(rows.distinct(), entry, in_order, grows_to)
-        columns = named(self.schema.keys, self.schema.measures)
+        columns = named(self.schema.keys, self.schema.measures, keep)
         facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
         fact = reduce(DataFrame.union, facts)
         return fact.orderBy(*named(entry, self.schema.keys)) if in_order else fact

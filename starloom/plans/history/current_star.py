@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import struct_of
 from starloom.operators.arrivals import landed
+from starloom.operators.copies import reduce_repeated
 from starloom.operators.joins import lookup
+from starloom.operators.ordering import newest_per_key
 from starloom.operators.star import Dimension, extend_star
 from starloom.register.fields import FIELDS
-from starloom.register.records import RECENCY, newest_records
+from starloom.register.records import RECENCY, cleaned
 from starloom.register.star import FACT, REGISTER_STAR, declared_types
-from starloom.session import side_by_side
+from starloom.session import FACT_ROWS_PER_TASK, side_by_side, tasks_for
 from starloom.sources.tables import read_table, small_table
 from starloom.storage.batches import BatchStore
 from starloom.storage.scratch import scratch_folder, stage_wide
 
 COUNTS_SCHEMA = "round_no int, table_name string, inserted bigint, deleted bigint"
+# So many whole records are sorted in about 150 MB.
+RECORDS_PER_TASK = 100_000
+# A facility with more records in one crawl is reduced to its newest before they meet in a task.
+FEW_SIGHTINGS = 8
 
 
 class CurrentStar:
@@ -39,8 +45,12 @@ class CurrentStar:
     def changes(self, table: str) -> DataFrame:
         """Each row that a crawl ``round_no`` has inserted (``is_insert``) or deleted."""
         so_far = Window.partitionBy(*declared_types(table)).orderBy("round_no")
+        log = self._store.accumulated(table)
+        tasks = tasks_for(log.sparkSession, log.count(), FACT_ROWS_PER_TASK)
+        # One shuffle by the first key serves both sums, and keeps like rows together to compress.
+        first_key = next(iter(declared_types(table)))
         return (
-            _netted(self._store.accumulated(table))
+            _netted(log.repartition(tasks, first_key))
             .withColumn("uses_after", F.sum("uses").over(so_far))
             .where("uses_after = uses OR uses_after = 0")
             .selectExpr(*declared_types(table), "round_no", "uses_after > 0 AS is_insert")
@@ -58,12 +68,8 @@ class CurrentStar:
             if table != FACT
         }
         star, added = extend_star(_changed_states(records, since), REGISTER_STAR, ever)
-        columns = list(declared_types(FACT))
-        steps = (
-            star.normalized_rows()
-            .select(*columns, "round_no", "until")
-            .distinct()
-            .selectExpr(*columns, "stack(2, round_no, 1L, until, -1L) AS (round_no, uses)")
+        steps = star.fact(keep=["round_no", "until"]).selectExpr(
+            *declared_types(FACT), "stack(2, round_no, 1L, until, -1L) AS (round_no, uses)"
         )
         if logs:
             steps = steps.unionByName(logs[FACT].withColumn("uses", -F.col("uses")))
@@ -87,15 +93,25 @@ def _changed_states(records: DataFrame, since: int) -> DataFrame:
     """
     fields = [name for name in FIELDS if name != "facility_code"]
     records = records.withColumn("round_no", F.greatest("round_no", F.lit(since - 1)))
-    by_crawl = Window.partitionBy("facility_code").orderBy("round_no")
+    sighting = ["round_no", "facility_code"]
+    coded = cleaned(records.select(*sighting, *RECENCY, struct_of(fields).alias("_raw")))
+    coded = coded.where("facility_code IS NOT NULL").select(*sighting, *RECENCY, "_raw.*")
+    thinned = reduce_repeated(
+        coded, sighting, lambda rows: newest_per_key(rows, sighting, RECENCY), FEW_SIGHTINGS
+    )
+    tasks = tasks_for(records.sparkSession, records.count(), RECORDS_PER_TASK)
+    by_crawl = Window.partitionBy("_code").orderBy("round_no", *map(F.desc, RECENCY))
     recency, state = struct_of(RECENCY), struct_of(fields)
+    newest_before = F.max(recency).over(by_crawl.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        newest_records(records, fields, within=["round_no"])
-        .withColumn("is_newest", recency == F.max(recency).over(by_crawl))
+        cleaned(thinned.withColumnRenamed("facility_code", "_code").repartition(tasks, "_code"))
+        .withColumn("is_newest", F.nvl(recency > newest_before, F.lit(True)))
         .where("is_newest")
         .withColumn("is_unchanged", state.eqNullSafe(F.lag(state).over(by_crawl)))
         .where("NOT is_unchanged")
-        .select(*FIELDS, "round_no", F.lead("round_no").over(by_crawl).alias("until"))
+        .withColumn("until", F.lead("round_no").over(by_crawl))
+        .withColumnRenamed("_code", "facility_code")
+        .select(*FIELDS, "round_no", "until")
         .where(f"round_no >= {since} OR until IS NOT NULL")
     )
 
