@@ -105,6 +105,7 @@ def _without_shared_ends(texts: DataFrame) -> DataFrame:
 def _split(texts: DataFrame, max_edits: int) -> DataFrame:
     """A right text goes to the bucket of each of its segments; a left text goes to the bucket of
     each substring that could be such a segment, for every length that the right text could have.
+    Most of those buckets hold no right text, and their copies are dropped where they are made.
     """
     segments = max_edits + 1
 
@@ -122,7 +123,7 @@ def _split(texts: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(extra - shift) <= max_edits - segment
     )
-    return (
+    copies = (
         texts.selectExpr("*", f"inline(if(is_left, {probed}, {own}))")
         .selectExpr(
             "*",
@@ -141,5 +142,7 @@ def _split(texts: DataFrame, max_edits: int) -> DataFrame:
             }
         )
         .select(*texts.columns)
-        .distinct()
     )
+    left, right = copies.where("is_left"), copies.where("NOT is_left")
+    met = lookup(left, right.select("bucket").distinct(), ["bucket"], "left_semi", keys_from=left)
+    return met.unionByName(right).distinct()

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.geo import AXES, chord_of_km, distance_km
+from starloom.functions.geo import AXES, EARTH_RADIUS_KM, chord_of_km, distance_km
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import number_rows
 from starloom.session import shuffle_partitions
@@ -36,6 +36,17 @@ def nearby_cells(point: str, km: float) -> Column:
     return F.expr(f"array({', '.join(f'struct({corner})' for corner in corners)})")
 
 
+def to_cells_in_reach(points: DataFrame, reach_km: Column, km: float) -> DataFrame:
+    """Each row once per ``cell`` of the grid for ``km`` that may hold something in its reach."""
+    reach, side = reach_km / EARTH_RADIUS_KM + _ROUNDING_ERROR, 2 * _reach(km)
+    copies = points
+    for axis in AXES:
+        ends = [F.floor((F.col("point")[axis] + step) / side) for step in (-reach, reach)]
+        copies = copies.withColumn(f"_{axis}", F.explode(F.sequence(*ends)))
+    cell = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
+    return copies.select(*points.columns, cell.alias("cell"))
+
+
 def within_km(points: DataFrame, centres: DataFrame, km: float) -> DataFrame:
     """Every point with each centre at most ``km`` away, and their ``distance_km``.
 

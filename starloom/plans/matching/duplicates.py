@@ -9,7 +9,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.edit_distance import within_edits
 from starloom.operators.joins import lookup
 from starloom.operators.similar_texts import similar_texts
-from starloom.operators.spatial import nearby_cells, nearest, own_cell
+from starloom.operators.spatial import nearest, own_cell, to_cells_in_reach
 from starloom.register.areas import located
 from starloom.register.fields import COORDINATES, DOCTORS
 from starloom.register.records import RECENCY, current_facilities
@@ -32,24 +32,40 @@ def named_sites(facilities: DataFrame) -> DataFrame:
     return sites.where("text <> ''")
 
 
-def close_namesakes(sites: DataFrame, km: float = SAME_PLACE_KM) -> DataFrame:
+def close_namesakes(
+    sites: DataFrame, km: float = SAME_PLACE_KM, margin: str | None = None
+) -> DataFrame:
     """The pairs of sites within ``km`` whose names are at most three edits apart.
 
+    A column ``margin`` gives each site some kilometres by which its pairs may be further apart.
+
     Names are matched once per grid cell, and only then traced back to their sites. So a crowd of
-    differently named facilities on one spot is never paired off.
+    differently named facilities on one spot is never paired off. A pair is sought by the site with
+    the wider margin, or else the lower cell, so a few wide margins don't widen everyone's search.
     """
-    sites = stage(sites)
-    visiting = sites.withColumn("cell", F.explode(nearby_cells("point", km)))
+    margins = F.col(margin) if margin else F.lit(0.0)
+    sites = stage(sites.select("code", "text", "point", margins.alias("margin")))
     at_home = sites.withColumn("cell", own_cell("point", km))
+    visiting = to_cells_in_reach(sites, km + 2 * F.col("margin"), km).where(
+        (F.col("margin") > 0) | (F.col("cell") >= own_cell("point", km))
+    )
     names = within_edits(visiting, at_home, ["cell"], SAME_NAME_EDITS)
-    first = visiting.selectExpr("cell", "text AS left_text", "code AS code_a", "point AS point_a")
-    second = at_home.selectExpr("cell", "text AS right_text", "code AS code_b", "point AS point_b")
+    traced = ("code", "point", "margin")
+    first = visiting.selectExpr("cell", "text AS left_text", *[f"{n} AS {n}_a" for n in traced])
+    second = at_home.selectExpr("cell", "text AS right_text", *[f"{n} AS {n}_b" for n in traced])
     matched = lookup(first, names, ["cell", "left_text"], keys_from=first)
     return (
         lookup(matched, second, ["cell", "right_text"])
+        .withColumn("cell_a", own_cell("point_a", km))
+        .where("code_a <> code_b AND (margin_b, cell_a, code_a) < (margin_a, cell, code_b)")
         .withColumn("distance_km", distance_km("point_a", "point_b"))
-        .where(f"code_a < code_b AND distance_km <= {km}D")
-        .selectExpr("code_a", "code_b", "edits AS name_edits", "distance_km")
+        .where(f"distance_km <= {km}D + margin_a + margin_b")
+        .selectExpr(
+            "least(code_a, code_b) AS code_a",
+            "greatest(code_a, code_b) AS code_b",
+            "edits AS name_edits",
+            "distance_km",
+        )
     )
 
 
@@ -71,25 +87,16 @@ def spanning_links(sites: DataFrame) -> DataFrame:
     named = huddles.select("text", "cell", "huddle")
     members = lookup(sites, named, ["text", "cell"], keys_from=sites).drop("text", "cell")
 
-    firsts = huddles.frame.selectExpr("huddle AS code", "text", "point")
-    pairs = stage(close_namesakes(firsts, 3 * SAME_PLACE_KM))
+    firsts = huddles.frame.selectExpr("huddle AS code", "text", "point", "across_km")
+    pairs = stage(close_namesakes(firsts, margin="across_km"))
     is_close = F.col("distance_km") <= SAME_PLACE_KM
     links = members.select("huddle", "code").union(pairs.where(is_close).select("code_a", "code_b"))
-    in_doubt = measure(_within_reach(pairs.where(~is_close), huddles))
+    in_doubt = measure(pairs.where(~is_close).select("code_a", "code_b"))
     if in_doubt.rows:
         links = links.union(_witnessed(in_doubt, members))
     return links.toDF("a", "b")
 
 
-def _within_reach(pairs: DataFrame, huddles: Measured) -> DataFrame:
-    """The pairs of huddles that are wide enough for some of their sites to be close."""
-    sized = pairs
-    for side in "ab":
-        widths = huddles.select(F.expr(f"huddle AS code_{side}"), F.expr(f"across_km AS {side}"))
-        sized = lookup(sized, widths, [f"code_{side}"], keys_from=pairs)
-    return sized.where(f"distance_km <= {SAME_PLACE_KM}D + a + b").select("code_a", "code_b")
-
-
 def _witnessed(pairs: Measured, members: DataFrame) -> DataFrame:
     """The pairs of huddles in which a site of the one has a close site in the other."""
     own = members.withColumnRenamed("huddle", "code_a")
