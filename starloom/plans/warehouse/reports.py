@@ -21,7 +21,7 @@ from starloom.register.star import (
     Dimensions,
     with_attributes,
 )
-from starloom.storage.scratch import stage_wide
+from starloom.storage.scratch import stage_as_table, stage_wide
 
 VIEW_ATTRIBUTES = (
     "facility_code",
@@ -93,7 +93,8 @@ def report_facilities_with_doctors(spark: SparkSession, data_dir: str) -> DataFr
 def star_reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads' star as one wide table for analysts."""
     star = uploads_star(spark, data_dir)
-    return reporting_view(star.fact(), star.members)
+    fact = stage_as_table(star.fact().select(*REGISTER_STAR.keys, BEDS, DOCTORS))
+    return reporting_view(fact, star.members)
 
 
 def star_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +107,4 @@ def star_weekday_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays each state has a doctor for each service, in the uploads' star."""
     dimensions = [INSTITUTIONS, LOCATIONS, OPERATING_DAYS, SPECIALIZED_SERVICES]
     star = uploads_star(spark, data_dir, REGISTER_STAR.narrowed(dimensions, [DOCTORS]))
-    return weekday_coverage(star.fact(), star.members)
+    return weekday_coverage(stage_as_table(star.fact()), star.members)

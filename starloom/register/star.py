@@ -8,11 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import fits_broadcast, lookup_each
 from starloom.operators.star import Dimension, StarSchema
 from starloom.register import fields
 from starloom.register.records import LISTS
-from starloom.storage.scratch import Measured
+from starloom.storage.scratch import Measured, measure
 
 Dimensions = Mapping[str, DataFrame | Measured]
 
@@ -87,11 +87,20 @@ def declared_types(table: str) -> dict[str, str]:
 
 
 def with_attributes(fact: DataFrame, dimensions: Dimensions, columns: Sequence[str]) -> DataFrame:
-    """Add dimension columns to rows that hold the keys, joining only the dimensions needed."""
-    rows = fact
+    """Add dimension columns to rows that hold the keys, joining only the dimensions needed.
+
+    Beside large dimensions the keys of ``fact`` are read several times, so it should be stored.
+    """
+    tables = {}
     for dimension in REGISTER_STAR.dimensions:
         wanted = [name for name in columns if name in dimension.columns + dimension.attributes]
         if wanted:
             members = dimensions[dimension.table].select(dimension.key, *wanted)
-            rows = lookup(rows, members, [dimension.key], keys_from=fact)
-    return rows
+            # A few columns may be small enough to broadcast although the whole dimension isn't.
+            is_small = isinstance(members, Measured) and fits_broadcast(members)
+            tables[dimension.key] = members if is_small else measure(_frame_of(members))
+    return lookup_each(fact, tables, keys_from=fact)
+
+
+def _frame_of(table: DataFrame | Measured) -> DataFrame:
+    return table.frame if isinstance(table, Measured) else table
