@@ -1,11 +1,7 @@
 """Live totals and alerts from scraped records as they land."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import newest_per_key, with_previous
@@ -17,7 +13,7 @@ from starloom.streaming.runner import LiveTable, LiveTables, replacing
 
 FIGURES = ("facilities", "doctors", "beds")
 _TOTALS = "state string, lga string, facilities bigint, doctors bigint, beds bigint"
-_STANDING = f"scraped_micros bigint, record_id bigint, {_TOTALS}"
+_STANDING = f"facility_code string, scraped_at timestamp_ntz, record_id bigint, {_TOTALS}"
 _LICENSE = (
     "facility_code string, scraped_at timestamp_ntz, record_id bigint, operation_status string,"
     " license_status string"
@@ -25,6 +21,7 @@ _LICENSE = (
 _BY_TIME = ("facility_code", "scraped_at")
 
 AREA_TOTALS = LiveTable("area_totals", _TOTALS, key=("state", "lga"))
+STANDING = LiveTable("standing", _STANDING, key=("facility_code",))
 LICENSES = LiveTable("licenses", _LICENSE, sorted_by=_BY_TIME)
 DAY_ENDS = LiveTable("day_ends", f"{_LICENSE}, day date", ("facility_code", "day"), _BY_TIME)
 ALERTS = LiveTable(
@@ -44,10 +41,11 @@ def stream_area_staffing(
 ) -> DataFrame:
     """Operating facilities, doctors and beds per lga, each facility by its newest record.
 
-    What each facility adds is its state in the stream, so that a newer record can take it back. A
-    micro-batch touches only the facilities it names and the areas that they leave or enter.
+    What each facility adds is stored under its code, so that a newer record can take it back. A
+    micro-batch writes only the facilities it renews and the areas that they leave or enter.
     """
-    live = LiveTables(spark, f"{output_dir or scratch_folder(spark)}/area_staffing", [AREA_TOTALS])
+    folder = f"{output_dir or scratch_folder(spark)}/area_staffing"
+    live = LiveTables(spark, folder, [STANDING, AREA_TOTALS])
     area = AREA_TOTALS.key
     amounts = (F.lit(1).cast("bigint"), headcount(DOCTORS), headcount(BEDS))
     adds = [
@@ -58,46 +56,33 @@ def stream_area_staffing(
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*area).agg(*[F.sum(name).alias(name) for name in FIGURES])
 
-    def changes(moves: DataFrame) -> dict[LiveTable, DataFrame]:
-        moved = measure(summed(moves))
+    def changes(arrived: DataFrame) -> dict[LiveTable, DataFrame]:
+        newest = measure(newest_per_key(arrived, STANDING.key, RECENCY))
+        standing = live.read(STANDING, only=newest.select(*STANDING.key))
+        former = standing.select(*STANDING.key, F.struct("*").alias("former"))
+        renewed = lookup(newest.frame, former, STANDING.key, "left", skewed=False).where(
+            "former IS NULL OR (scraped_at, record_id) > (former.scraped_at, former.record_id)"
+        )
+        taken_back = renewed.where("former IS NOT NULL").select("former.*")
+        taken_back = taken_back.withColumns({name: -F.col(name) for name in FIGURES})
+        added = renewed.drop("former")
+        moved = measure(summed(added.unionByName(taken_back)))
         totals = summed(moved.frame.unionByName(live.read(AREA_TOTALS, only=moved.select(*area))))
-        return {AREA_TOTALS: totals.withColumn("is_deleted", F.col("facilities") == 0)}
+        return {
+            STANDING: added,
+            AREA_TOTALS: totals.withColumn("is_deleted", F.col("facilities") == 0),
+        }
 
     records = read_stream(spark, data_dir, "facility_records", files_per_batch)
-    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', scraped_at) AS scraped_micros"
     sightings = (
         cleaned(records.select("facility_code", *RECENCY, *area, "operation_status", DOCTORS, BEDS))
         .where("facility_code IS NOT NULL")
-        .select("facility_code", F.expr(micros), "record_id", *area, *adds)
+        .select("facility_code", *RECENCY, *area, *adds)
     )
-    moves = (
-        sightings.mapInPandas(_thinned_out, sightings.schema)
-        .groupBy("facility_code")
-        .applyInPandasWithState(_moves, _TOTALS, _STANDING, "append", GroupStateTimeout.NoTimeout)
-    )
-    live.follow(moves, changes)
+    live.follow(sightings, changes)
     return live.read(AREA_TOTALS)
 
 
-def _thinned_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each batch's newest record per facility, so that a much-scraped one floods no task."""
-    for batch in batches:
-        by_age = batch.sort_values(["scraped_micros", "record_id"])
-        yield by_age.drop_duplicates("facility_code", keep="last")
-
-
-def _moves(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a facility's newest record adds to an area, and takes back from its former one."""
-    newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-    standing = state.getOption
-    if standing is None or newest[:2] > tuple(standing[:2]):
-        state.update(newest)
-        moves = [newest[2:]]
-        if standing is not None:
-            moves.append((*standing[2:4], *(-amount for amount in standing[4:])))
-        yield pd.DataFrame(moves, columns=[*AREA_TOTALS.key, *FIGURES])
-
-
 def license_losses(records: DataFrame) -> DataFrame:
     """The records of operating facilities that are unlicensed, but were licensed last time."""
     seen = records.withColumn("seen", F.struct("license_status", "scraped_at"))
