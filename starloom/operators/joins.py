@@ -65,8 +65,14 @@ def lookup(
     # Salts come from the row's content, so a retried task deals its rows out the same way.
     salt = F.when(salts > 1, F.pmod(F.hash("*"), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted_rows = rows.withColumn("_key", key).withColumns({"_hash": key_hash, "_salt": salt})
-    copied_table = keyed_table.withColumn("_hash", key_hash).withColumn("_salt", every_salt)
+    # Rows sort fastest by a number. A key that is one needs no hash, which would not compress.
+    is_number = len(on) == 1 and all(
+        dict(side.dtypes).get(on[0]) in ("int", "bigint") for side in (rows, table.frame)
+    )
+    digest = F.expr(f"nvl(bigint({quoted(on[0])}), 0L)") if is_number else F.xxhash64(key)
+    salted_rows = rows.withColumn("_key", key).withColumns({"_hash": digest, "_salt": salt})
+    copied_table = table.frame.select(key.alias("_key"), *values, digest.alias("_hash"))
+    copied_table = copied_table.withColumn("_salt", every_salt)
     join_columns = ["_hash", "_salt", "_key"]
     return salted_rows.join(copied_table.hint("merge"), join_columns, how).drop(*join_columns)
 

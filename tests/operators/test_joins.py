@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def test_a_table_is_broadcast_only_up_to_its_measured_size(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, ["id"]))
     with session_settings(spark, {BROADCAST_SETTING: "1000000"}):
         assert "Broadcast" not in plan_of(lookup(rows, table, ["id"], skewed=False))
+
+
+def test_a_number_is_shuffled_without_a_hash_and_null_stays_apart_from_zero(spark, as_if_large):
+    rows = [(None, "none"), (0, "zero"), (2**63 - 1, "greatest")]
+    table = spread_table(spark, rows, "key bigint, label string")
+    found = lookup(table.select("key"), table, ["key"], skewed=False)
+    assert not re.search(r"xxhash64\([^ ]*( [^ ]*)?, 42\) AS _hash", plan_of(found))
+    assert_same_rows(found, rows)
