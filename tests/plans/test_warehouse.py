@@ -83,6 +83,10 @@ def test_readers_keep_the_old_star_until_a_stopped_load_is_finished(
     assert read_table(spark, output_dir, "bad_records").count() == 3
 
     extract = read_table(spark, output_dir, "doctors")
+    for folder in (warehouse.latest().path("doctors"), f"{output_dir}/doctors.parquet"):
+        footers = [pq.read_metadata(part) for part in Path(folder).glob("part-*")]
+        columns = [footer.row_group(0).column(0) for footer in footers if footer.num_rows]
+        assert columns and not any(column.is_stats_set for column in columns)
     derived = ["day", "service_type", "service_name", *REGISTER_STAR.keys]
     assert set(extract.columns) == {*FIELDS, *derived} - set(LIST_FIELDS)
     assert_same_rows(extract.select(*derived), sql_rows("doctors_extract", data_dir))
