@@ -21,7 +21,7 @@ from starloom.register.star import (
     Dimensions,
     with_attributes,
 )
-from starloom.storage.scratch import stage_as_table, stage_wide
+from starloom.storage.scratch import stage_as_table
 
 VIEW_ATTRIBUTES = (
     "facility_code",
@@ -100,7 +100,7 @@ def star_reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds and staff per state and ownership in the uploads' star."""
     star = uploads_star(spark, data_dir, REGISTER_STAR.narrowed(LISTING_DIMENSIONS, COUNTS))
-    return headcount_by_owner(stage_wide(star.fact(), sized_like=star.parsed), star.members)
+    return headcount_by_owner(stage_as_table(star.fact()), star.members)
 
 
 def star_weekday_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
