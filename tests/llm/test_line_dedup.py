@@ -31,7 +31,7 @@ def brute_force(rows, min_lines):
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for width in {1, 2, min_lines}:
+        for width in {1, max(2, min_lines)}:
             for at in range(len(filled) - width + 1):
                 run = tuple(lines[number] for number in filled[at : at + width])
                 if run in seen and (width >= min_lines or len(run[0]) >= 50):
