@@ -1,15 +1,51 @@
 """Dropping repeated deliveries of a row, in batch jobs and in streams."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators.joins import fits_broadcast, lookup
 from starloom.storage.scratch import measure
 
+# The size of the bitmaps that Spark builds.
+ROWS_PER_BITMAP = 32_768
+
+
+def distinct_in_place(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows in text ``columns`` of a Parquet table, without shuffling the text.
+
+    Rows are compared by SHA-256, and a second scan keeps one of each kind by its place in its
+    file. That takes a broadcast of two bits per row; if even that is too much, rows are shuffled.
+    """
+    texts, block = named(columns), ["_file", "_block"]
+    rows = stored.selectExpr(
+        *texts,
+        "_metadata.file_path AS _file",
+        f"_metadata.row_index DIV {ROWS_PER_BITMAP} AS _block",
+        f"int(_metadata.row_index % {ROWS_PER_BITMAP}) AS _bit",
+    )
+    # The lengths tell where each text ends, and which ones are null.
+    lengths = [f"string(nvl(octet_length({text}), -1))" for text in texts]
+    digest = f"unhex(sha2(concat_ws(',', {', '.join(lengths + texts)}), 256)) AS _digest"
+    # Always keeping the first copy would leave the later work to the tasks of the first files.
+    place = "struct(hash(_file, _block, _bit) % 128 AS _lot, _file, _block, _bit) AS _at"
+    chosen = rows.selectExpr(digest, place).groupBy("_digest").agg(F.min("_at").alias("_at"))
+    bitmap = F.bitmap_construct_agg("_bit").alias("_map")
+    bitmaps = chosen.select("_at.*").groupBy(*block).agg(bitmap)
+    byte = "smallint(conv(hex(substring(_map, _no, 1)), 16, 10))"
+    as_bytes = f"transform(sequence(1, length(_map)), _no -> {byte}) AS _kept"
+    kept = measure(bitmaps.selectExpr(*block, as_bytes))
+    kept = replace(kept, size_in_bytes=kept.rows * ROWS_PER_BITMAP // 4)
+    if not fits_broadcast(kept):
+        return rows.selectExpr(*texts).distinct()
+    is_kept = "getbit(_kept[shiftright(_bit, 3)], _bit % 8) = 1"
+    return lookup(rows, kept, block).where(is_kept).selectExpr(*texts)
+
 
 def reduce_repeated(
     rows: DataFrame,

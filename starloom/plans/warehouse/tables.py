@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.copies import distinct_in_place
 from starloom.operators.star import (
     Dimension,
     Star,
@@ -32,8 +33,8 @@ def records_star(spark: SparkSession, data_dir: str, schema: StarSchema = REGIST
     Most listings look the same crawl after crawl. Repeats change no table of the star, so they are
     dropped before anything is cleaned, parsed or looked up.
     """
-    listings = read_table(spark, data_dir, "facility_records").select(*schema.input_columns)
-    return build_star(cleaned(listings.distinct()), schema)
+    records = read_table(spark, data_dir, "facility_records")
+    return build_star(cleaned(distinct_in_place(records, schema.input_columns)), schema)
 
 
 def _star_by_record(
