@@ -39,6 +39,12 @@ class MultiValued:
         sizes = [f"greatest(size({source}), 1L)" for source in named(self.sources)]
         return F.expr(" + ".join(sizes))
 
+    def item_set(self) -> Column:
+        """The different items that `explode` makes of a parsed row, as an array."""
+        filled = [f"if(size({each}) > 0, {each}, array(NULL))" for each in named(self.sources)]
+        items = f"transform(concat({', '.join(filled)}), _item -> nullif(_item, ''))"
+        return F.array_distinct(F.expr(items))
+
     def vocabulary(self, frame: DataFrame) -> DataFrame:
         """The rows that `explode` would give, without regard to how often each occurs.
 

@@ -17,6 +17,8 @@ from starloom.session import side_by_side
 from starloom.storage.scratch import Measured, measure, stage_wide
 
 GREATEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
+# The lists of so many rows are still cheap to hold in one row, and to search for every item.
+ROWS_MERGED_AS_SETS = 64
 
 
 @dataclass(frozen=True)
@@ -188,12 +190,14 @@ class Star:
         entry = [*(each.key for each in self.schema.dimensions_of(None)), *self.schema.measures]
         sources = [source for lists in self.schema.lists for source in lists.sources]
         rows = self.keyed_rows().selectExpr(*named(entry, keep, sources))
-        parts = [rows]
+        columns = named(self.schema.keys, self.schema.measures, keep)
+        parts, facts = [rows], []
         if entry and sources:
             grows_to = math.prod(lists.exploded_rows() for lists in self.schema.lists)
             parts = gather_by(rows.distinct(), entry, in_order, grows_to)
-        columns = named(self.schema.keys, self.schema.measures, keep)
-        facts = [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
+            if self._merges_as_sets(parts[0], [*entry, *keep]):
+                facts = [self._exploded_once(parts.pop(0), [*entry, *keep]).selectExpr(*columns)]
+        facts += [self._exploded(part).selectExpr(*columns).distinct() for part in parts]
         fact = reduce(DataFrame.union, facts)
         return fact.orderBy(*named(entry, self.schema.keys)) if in_order else fact
 
@@ -207,6 +211,33 @@ class Star:
             rows = self._with_keys(lists.explode(rows), lists)
         return rows
 
+    def _merges_as_sets(self, rows: DataFrame, group: Sequence[str]) -> bool:
+        """Whether several lists multiply, their items alone give the keys, and groups are small."""
+        keyed_by_item = [
+            {each.columns for each in self.schema.dimensions_of(lists)} == {(lists.item,)}
+            for lists in self.schema.lists
+        ]
+        if len(keyed_by_item) < 2 or not all(keyed_by_item):
+            return False
+        sizes = rows.groupBy(*named(group)).agg(F.count("*").alias("_rows"))
+        return not sizes.where(F.col("_rows") > ROWS_MERGED_AS_SETS).count()
+
+    def _exploded_once(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Each group's combinations of items, made once each so that none has to be dropped.
+
+        An item is combined only with the items of those rows of the group that list it.
+        """
+        in_key_order = [*dict.fromkeys(map(self.schema.list_behind, self.schema.dimensions))]
+        by_name = {f"items_{at}": lists for at, lists in enumerate(in_key_order) if lists}
+        sets = F.struct(*[lists.item_set().alias(name) for name, lists in by_name.items()])
+        rows = rows.groupBy(*named(group)).agg(F.collect_list(sets).alias("_sets"))
+        for name, lists in by_name.items():
+            items = F.sort_array(F.array_distinct(F.flatten(f"_sets.{name}")))
+            has_item = f"exists(_set.{name}, _item -> _item <=> {quoted(lists.item)})"
+            rows = self._with_keys(rows.withColumn(lists.item, F.explode_outer(items)), lists)
+            rows = rows.withColumn("_sets", F.expr(f"filter(_sets, _set -> {has_item})"))
+        return rows.drop("_sets")
+
     def _with_keys(self, rows: DataFrame, lists: MultiValued | None) -> DataFrame:
         source = lists.explode(self.parsed) if lists else self.parsed
         dimensions = self.schema.dimensions_of(lists)

@@ -25,6 +25,11 @@ EXTRACT_OPTIONS = {
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
+# The fact is sorted by its keys, so only their bounds let readers skip anything.
+FACT_OPTIONS = {
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in REGISTER_STAR.measures},
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def records_star(spark: SparkSession, data_dir: str, schema: StarSchema = REGISTER_STAR) -> Star:
@@ -67,7 +72,7 @@ def doctors_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 def fact_personnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the fact of beds and staff counts, which is stored and returned in key order."""
     fact = records_star(spark, data_dir).fact(in_order=True)
-    write_table(fact, output_dir, FACT)
+    write_table(fact, output_dir, FACT, FACT_OPTIONS)
     # A scan takes files in any order, and exploding again costs less than sorting what it reads.
     return fact
 
