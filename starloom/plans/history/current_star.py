@@ -22,7 +22,7 @@ from starloom.register.star import FACT, REGISTER_STAR, declared_types
 from starloom.session import FACT_ROWS_PER_TASK, side_by_side, tasks_for
 from starloom.sources.tables import read_table, small_table
 from starloom.storage.batches import BatchStore
-from starloom.storage.scratch import scratch_folder, stage_wide
+from starloom.storage.scratch import scratch_folder, stage, stage_wide
 
 COUNTS_SCHEMA = "round_no int, table_name string, inserted bigint, deleted bigint"
 # So many whole records are sorted in about 150 MB.
@@ -44,17 +44,41 @@ class CurrentStar:
 
     def changes(self, table: str) -> DataFrame:
         """Each row that a crawl ``round_no`` has inserted (``is_insert``) or deleted."""
-        so_far = Window.partitionBy(*declared_types(table)).orderBy("round_no")
         log = self._store.accumulated(table)
-        tasks = tasks_for(log.sparkSession, log.count(), FACT_ROWS_PER_TASK)
-        # One shuffle by the first key serves both sums, and keeps like rows together to compress.
-        first_key = next(iter(declared_types(table)))
-        return (
-            _netted(log.repartition(tasks, first_key))
-            .withColumn("uses_after", F.sum("uses").over(so_far))
-            .where("uses_after = uses OR uses_after = 0")
-            .selectExpr(*declared_types(table), "round_no", "uses_after > 0 AS is_insert")
+        if table == FACT:
+            # A fact row has one facility, which has one state at a time: it is never used twice.
+            changed = self._net_fact_log(log).withColumn("is_insert", F.col("uses") > 0)
+        else:
+            so_far = Window.partitionBy(*declared_types(table)).orderBy("round_no")
+            changed = (
+                _netted(_by_first_key(log, table, log.count()))
+                .withColumn("uses_after", F.sum("uses").over(so_far))
+                .where("uses_after = uses OR uses_after = 0")
+                .withColumn("is_insert", F.col("uses_after") > 0)
+            )
+        return changed.select(*declared_types(table), "round_no", "is_insert")
+
+    def _net_fact_log(self, log: DataFrame) -> DataFrame:
+        """The fact's log with at most one entry per row and crawl.
+
+        Every batch is netted as it is written, so only crawls that a later batch has corrected
+        are shuffled and summed again.
+        """
+        logged = [
+            batch.read(FACT).selectExpr("round_no", f"{batch.number} AS batch")
+            for batch in self._store.since_compaction()
+        ]
+        corrected = stage(
+            reduce(DataFrame.union, logged)
+            .groupBy("round_no")
+            .agg(F.expr("count(*) AS entries"), F.expr("min(batch) < max(batch) AS is_corrected"))
+            .where("is_corrected")
         )
+        entries = corrected.agg(F.sum("entries")).first()[0] or 0
+        # The broadcast is one row per crawl at most, whatever the size of the log.
+        crawls = F.broadcast(corrected.select("round_no"))
+        settled, rest = (log.join(crawls, "round_no", how) for how in ("left_anti", "left_semi"))
+        return settled.unionByName(_netted(_by_first_key(rest, FACT, entries)))
 
     def applied_labels(self) -> set[str]:
         return self._store.everything_written()
@@ -116,6 +140,12 @@ def _changed_states(records: DataFrame, since: int) -> DataFrame:
     )
 
 
+def _by_first_key(log: DataFrame, table: str, entries: int) -> DataFrame:
+    """One shuffle that serves every sum over a row, and keeps like rows together to compress."""
+    tasks = tasks_for(log.sparkSession, entries, FACT_ROWS_PER_TASK)
+    return log.repartition(tasks, next(iter(declared_types(table))))
+
+
 def _netted(log: DataFrame) -> DataFrame:
     summed = log.groupBy(*log.drop("uses").columns).agg(F.sum("uses").alias("uses"))
     return summed.where("uses <> 0")

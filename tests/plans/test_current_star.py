@@ -22,3 +22,30 @@ def test_fact_changes_are_logged_unshuffled_and_read_with_one_shuffle(
     assert len(re.findall(r"\bExchange ", plan_of(changes))) == 1
     expected = [(1, 19, True), (2, 19, False), (2, 31, True)]
     assert_same_rows(changes.select("round_no", "number_of_doctors", "is_insert"), expected)
+
+
+def plan_as_run(frame):
+    frame.collect()
+    return plan_of(frame).split("== Initial Plan ==")[0]
+
+
+def test_fact_changes_are_summed_again_only_after_a_correction(spark, data_dir, output_dir):
+    def changes_after(records):
+        write_rows(data_dir, "facility_records", records)
+        current_star_refresh(spark, data_dir, output_dir)
+        changes = CurrentStar(spark, output_dir).changes(FACT)
+        return changes.select("round_no", "number_of_doctors", "is_insert")
+
+    first = record(1, facility_code="A", number_of_doctors="1")
+    without_code = [record(2), record(3, facility_code="", number_of_doctors="9")]
+    changes_after([first, first, *without_code, record(4, facility_code="B")])
+    second = record(5, crawl=2, facility_code="A", number_of_doctors="2")
+    back_again = record(6, crawl=3, facility_code="A", number_of_doctors="1")
+    changes = changes_after([second, back_again])
+    assert not re.search(r"Exchange hashpartitioning|HashAggregate|Window", plan_as_run(changes))
+    at_first = [(1, 1, True), (1, None, True)]
+    assert_same_rows(changes, [*at_first, (2, 1, False), (2, 2, True), (3, 2, False), (3, 1, True)])
+
+    late = record(7, crawl=2, facility_code="A", number_of_doctors="1")
+    newer = record(8, crawl=4, facility_code="B", number_of_doctors="5")
+    assert_same_rows(changes_after([late, newer]), [*at_first, (4, None, False), (4, 5, True)])
