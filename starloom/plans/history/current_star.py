@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import struct_of
+from starloom.functions.columns import named, struct_of
 from starloom.operators.arrivals import landed
 from starloom.operators.copies import reduce_repeated
 from starloom.operators.joins import lookup
@@ -103,8 +103,10 @@ class CurrentStar:
         def write(dimension: Dimension) -> None:
             table, key = dimension.table, dimension.key
             uses = _netted(batch.read(FACT).select(key, "round_no", "uses"))
-            members = added[table].frame.unionByName(ever[table]) if ever else added[table]
-            batch.write(table, lookup(uses, members, [key], skewed=False))
+            members = added[table].frame.unionByName(ever[table]) if ever else added[table].frame
+            # The join holds the uses, which are three numbers each, and streams the long members.
+            used = lookup(members, uses, [key], skewed=False)
+            batch.write(table, used.select(*named(uses.columns, members.columns)))
 
         side_by_side(self._store.spark, write, REGISTER_STAR.dimensions)
         batch.publish()

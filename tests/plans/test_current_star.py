@@ -49,3 +49,19 @@ def test_fact_changes_are_summed_again_only_after_a_correction(spark, data_dir,
     late = record(7, crawl=2, facility_code="A", number_of_doctors="1")
     newer = record(8, crawl=4, facility_code="B", number_of_doctors="5")
     assert_same_rows(changes_after([late, newer]), [*at_first, (4, None, False), (4, 5, True)])
+
+
+def test_members_are_logged_without_holding_them_in_a_join(
+    spark, stored_plans, data_dir, output_dir
+):
+    unnamed = record(1, facility_code="A")
+    renamed = record(2, crawl=2, facility_code="A", facility_name="Hill Clinic")
+    write_rows(data_dir, "facility_records", [unnamed, renamed, renamed, record(3)])
+    current_star_refresh(spark, data_dir, output_dir)
+    (logging,) = [plan for plan in stored_plans if "uses#" in plan and "facility_name#" in plan]
+    assert "facility_name" not in logging.split("BroadcastExchange")[1]
+    assert "uses#" in logging.split("BroadcastExchange")[1]
+
+    changes = CurrentStar(spark, output_dir).changes("dim_institutions")
+    expected = [(1, None, True), (2, None, False), (2, "Hill Clinic", True)]
+    assert_same_rows(changes.select("round_no", "facility_name", "is_insert"), expected)
