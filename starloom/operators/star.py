warehouse_load_restart: go on from the stopped load's keyed records

Symptom: A restarted load cleaned, parsed and keyed every CSV record again, and planned a fact that was already written.
Evidence: On sf0.1 the restart ran 51 of the job's 163 stages, among them the fact's staging and size check, whose result it never used.
Fix: A load keeps its keyed records in its own batch instead of the scratch folder. A restart numbers the dimensions from them, reads the uploads only for the bad records, and doesn't plan a written fact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3046 -> 2750 s, shuffle 4.54 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.12 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 501 -> 501 MB; at 6 GB of input CPU 16801 -> 12328 s, shuffle 40.67 -> 33.05 GB, spill 0.08 -> 0.04 GB, read 29.65 -> 25.19 GB, longest task 473 -> 370 s, peak JVM execution memory of a task 975 -> 1042 MB; with hot keys, at 1 GB of input CPU 3910 -> 3029 s, shuffle 5.55 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.62 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 686 -> 686 MB.

@@ -170,9 +170,14 @@ class Star:
         """The input rows, lists unexploded, with the keys that describe whole rows."""
         return self._with_keys(self.parsed, None) if self.keyed is None else self.keyed
 
-    def keyed_once(self) -> "Star":
-        """The same star with its `keyed_rows` staged, for jobs that derive several outputs."""
-        return replace(self, keyed=stage_wide(self.keyed_rows(), sized_like=self.parsed))
+    def keyed_once(self, store: Callable[[DataFrame], DataFrame] | None = None) -> "Star":
+        """The same star with its `keyed_rows` staged, for jobs that derive several outputs.
+
+        To keep them elsewhere, pass a function that can ``store`` rows and return them as stored.
+        """
+        rows = self.keyed_rows()
+        staged = store(rows) if store else stage_wide(rows, sized_like=self.parsed)
+        return replace(self, keyed=staged)
 
     def normalized_rows(self) -> DataFrame:
         """The input in first normal form, with all of its columns and every key."""
@@ -287,6 +292,12 @@ def build_star(rows: DataFrame, schema: StarSchema) -> Star:
     return extend_star(rows, schema, stored={})[0]
 
 
+def restore_star(keyed: DataFrame, schema: StarSchema) -> Star:
+    """What `build_star` gave, from its stored `keyed_rows`. The same members get the same keys."""
+    members = {each: distinct_members(keyed, schema, each) for each in schema.dimensions}
+    return Star(schema, keyed.drop(*schema.keys), number_dimensions(members), keyed)
+
+
 def extend_star(
     rows: DataFrame,
     schema: StarSchema,
