@@ -1,5 +1,7 @@
 """The star of all scraped records, one table at a time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,11 @@ def _star_by_record(
 
 def rows_with_doctors(star: Star) -> DataFrame:
     """The keyed, normalized rows of listings with a doctor. Keys are those of the whole star."""
-    return star.normalized_rows().where(F.col(DOCTORS) > 0)
+    has_doctor = F.col(DOCTORS) > 0
+    if star.keyed is None:
+        # Keys in large dimensions are found by jobs of their own, which a later filter can't reach.
+        star = replace(star, parsed=star.parsed.where(has_doctor))
+    return star.normalized_rows().where(has_doctor)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

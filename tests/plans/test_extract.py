@@ -1,11 +1,12 @@
 """The files of the doctors extract."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from starloom.plans.warehouse.tables import doctors_extract
-from tests.support import assert_same_rows, record, write_rows
+from tests.support import assert_same_rows, record, sql_rows, write_rows
 
 
 def test_the_extract_keeps_no_column_bounds_and_can_still_be_filtered(spark, data_dir, output_dir):
@@ -17,3 +18,16 @@ def test_the_extract_keeps_no_column_bounds_and_can_still_be_filtered(spark, dat
     footers = map(pq.read_metadata, Path(output_dir).glob("doctors.parquet/part-*"))
     columns = [footer.row_group(0).column(0) for footer in footers if footer.num_rows]
     assert columns and not any(column.is_stats_set for column in columns)
+
+
+def test_keys_are_looked_up_only_for_listings_with_a_doctor(
+    spark, as_if_large, stored_plans, data_dir
+):
+    counts = enumerate([None, "many", "0", "-1", "2", "3"])
+    records = [record(n, facility_code=f"F{n}", number_of_doctors=count) for n, count in counts]
+    without_code = record(9, number_of_doctors="1", days_of_operation="Monday,,Monday")
+    write_rows(data_dir, "facility_records", [*records, records[-1], without_code])
+    extract = doctors_extract(spark, data_dir)
+    (combining,) = [plan for plan in stored_plans if "keys=[_institution_key_hash" in plan]
+    assert re.search(r"Filter .*number_of_doctors#\d+ > 0", combining)
+    assert_same_rows(extract, sql_rows("doctors_extract", data_dir))
